@@ -1,17 +1,31 @@
 """Calendar rules. Times are zone-less and hold UTC, so the session's time zone plays no part."""
 
+from datetime import date, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.text import as_column
+from tillbook.functions.columns import as_column
 
 # The shop's day runs six hours behind UTC all year.
-BUSINESS_DAY_OFFSET = "INTERVAL 6 HOURS"
+BUSINESS_DAY_OFFSET = timedelta(hours=6)
+
+UNDATED = "undated"
+
+
+def time_literal(time: datetime) -> Column:
+    """A zone-less time. `lit` would place it in the zone of the Python process."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
 def business_date(time: Column | str) -> Column:
     """The shop's date at a UTC time."""
-    return (as_column(time) - F.expr(BUSINESS_DAY_OFFSET)).cast("date")
+    return (as_column(time) - F.lit(BUSINESS_DAY_OFFSET)).cast("date")
+
+
+def start_of_business(day: date) -> datetime:
+    """The UTC time at which the shop's day begins."""
+    return datetime(day.year, day.month, day.day) + BUSINESS_DAY_OFFSET
 
 
 def month_of(day: Column | str) -> Column:
@@ -19,6 +33,11 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def month_name(day: Column | str) -> Column:
+    """The date's month as `yyyy-MM`, or `undated`: the name of a stored table's partition."""
+    return F.coalesce(F.substring_index(as_column(day).cast("string"), "-", 2), F.lit(UNDATED))
+
+
 def week_of(day: Column | str) -> Column:
     """The Monday on or before the date."""
     return F.trunc(day, "week")
@@ -33,3 +52,8 @@ def hour_of(time: Column | str) -> Column:
 def month_number(day: Column | str) -> Column:
     """Months since the year 0, so that calendar months can be subtracted."""
     return F.year(day) * 12 + F.month(day) - 1
+
+
+def even_steps(first: datetime, last: datetime, count: int) -> list[datetime]:
+    """The distinct ends of `count` equal spans from `first` to `last`, in order."""
+    return sorted({last - (last - first) * back / count for back in range(count)})

@@ -4,37 +4,60 @@ Fields come back as text, for the readers of `tillbook.functions.text` to type,
 leaves its neighbours readable. A malformed document, or one of the wrong kind, is null.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import as_column
+
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A field whose value is an unquoted number with a fraction or an exponent. A quote that follows
-# a word character always closes a string, so nothing inside a string can match.
-BARE_FRACTION = r'"(?<=\w")\s*:\s*(-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+# An unquoted JSON number that has a fraction or an exponent.
+BARE_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
+
 
+def read_object(text: Column | str, *path: str) -> Column:
+    """A JSON object as a struct that holds only the field at `path`."""
+    data_type = reduce(lambda inner, name: f"struct<{name}: {inner}>", reversed(path), "string")
+    return _parse(_quote_fractions(as_column(text), path[-1:]), data_type)
 
-def read_object(text: Column | str, fields: str) -> Column:
-    """A JSON object as a struct; `fields` is its DDL, such as `id: string`."""
-    return _parse(_quote_fractions(text), f"struct<{fields}>")
 
+def read_field(text: Column | str, *path: str) -> Column:
+    """The text of the field at `path` in a JSON object."""
+    return reduce(operator.getitem, path, read_object(text, *path))
 
-def read_array(text: Column | str, names: Sequence[str]) -> Column:
+
+def read_array(text: Column | str, names: Sequence[str], integers: Collection[str] = ()) -> Column:
     """A JSON array as an array of structs of the named fields.
 
     An element that is no object stays in its place with null fields. Name only the fields that
-    are needed: the parser skips the others.
+    are needed, as the others are skipped; those listed in `integers` are cheaper still.
     """
     element = f"struct<{', '.join(f'{name}: string' for name in names)}>"
-    text = _quote_fractions(text)
+    text = _quote_fractions(as_column(text), [name for name in names if name not in integers])
     return F.coalesce(_parse(text, f"array<{element}>"), _parse_mixed_array(text, element))
 
 
-def _quote_fractions(text: Column | str) -> Column:
-    """Spark reads an unquoted fraction through a double; quoting it keeps every digit."""
-    return F.regexp_replace(text, BARE_FRACTION, '":"$1"')
+def if_it_may_hold(text: Column | str, word: str) -> Column:
+    """The document, or null where `word` cannot be one of its strings, which saves parsing it."""
+    text = as_column(text)
+    return F.when(text.contains(f'"{word}"') | text.contains("\\u"), text)
+
+
+def _quote_fractions(text: Column, names: Sequence[str]) -> Column:
+    """Spark reads an unquoted fraction through a double; quoting it keeps every digit.
+
+    Looking for one name at a time lets the matcher skip ahead, so the many documents without such
+    a number pay almost nothing.
+    """
+    if not names:
+        return text
+    found = reduce(operator.or_, (text.rlike(rf'"{name}"\s*:\s*{BARE_FRACTION}') for name in names))
+    quoted = F.regexp_replace(text, rf'"({"|".join(names)})"\s*:\s*({BARE_FRACTION})', '"$1":"$2"')
+    return F.when(found, quoted).otherwise(text)
 
 
 def _parse(text: Column, data_type: str) -> Column:

@@ -1,10 +1,13 @@
 """Exact decimal arithmetic: sums that do not depend on row order, and ratios rounded once."""
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.functions.columns import as_column
+
 AMOUNT = "decimal(18,4)"
 TOTAL = "decimal(28,4)"
 ROUNDED = "decimal(28,2)"
@@ -35,6 +38,17 @@ def whole_totals(*names: str) -> list[Column]:
     return [whole_total(name).alias(name) for name in names]
 
 
+def array_total(elements: Column, amount: Callable[[Column], Column]) -> Column:
+    """The sum of an amount over one row's array, 0 when there is nothing to sum."""
+    return or_zero(
+        F.aggregate(
+            elements,
+            F.lit(0).cast(TOTAL),
+            lambda so_far, element: (so_far + or_zero(amount(element))).cast(TOTAL),
+        )
+    )
+
+
 def rounded_quotient(numerator: Column, denominator: Column, times: int = 1) -> Column:
     """`times × numerator / denominator` to two places, halves away from zero.
 
@@ -53,14 +67,14 @@ def ratio_or_zero(numerator: Column | str, denominator: Column | str, times: int
     return F.when(denominator > 0, quotient).otherwise(0).cast(ROUNDED)
 
 
-def fraction(numerator: Column, denominator: Column) -> Column:
+def fraction(numerator: Column | str, denominator: Column | str) -> Column:
     """An unrounded quotient, null when the denominator is 0."""
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+    return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
 
-def fraction_of_positive(numerator: Column, denominator: Column) -> Column:
+def fraction_of_positive(numerator: Column | str, denominator: Column | str) -> Column:
     """An unrounded quotient, null unless the denominator is positive."""
-    return F.when(denominator > 0, fraction(numerator, denominator))
+    return F.when(as_column(denominator) > 0, fraction(numerator, denominator))
 
 
 def quotient_sort_key(numerator: Column, denominator: Column) -> Column:

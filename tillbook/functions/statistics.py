@@ -52,3 +52,8 @@ def median_of(values: Column) -> Column:
     ordered, count = F.array_sort(values), F.size(values)
     lower, upper = F.shiftright(count - 1, 1), F.shiftright(count, 1)
     return (F.get(ordered, lower) + F.get(ordered, upper)) / 2
+
+
+def within(value: Column | str, least: float, most: float) -> Column:
+    """A non-null value, moved to the nearer bound if it lies outside them."""
+    return F.least(F.greatest(value, F.lit(least)), F.lit(most))

@@ -1,29 +1,25 @@
 """Readers for the numbers and times that connectors deliver as text.
 
 Each gives null for a value that does not fit its form, whatever the session's ANSI mode or time
-zone. `tillbook.quality.readability` reports such values.
+zone. `tillbook.staging.readability` reports such values.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import AMOUNT
+from tillbook.functions.columns import as_column
+from tillbook.functions.money import AMOUNT, or_zero
 
 # A bare cast would also take digits of other scripts, and would fail on an absurd exponent.
-DECIMAL_FORM = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?0*\d{1,4})?\s*$"
+DECIMAL_FORM = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?0*\d{1,4})?\s*\z"
 
 # The group is the clock time as written; a zone offset after it is accepted and left out.
 TIME_FORM = (
-    r"^\s*(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?)?)"
-    r"(?:Z|[+-]\d\d:\d\d)?\s*$"
+    r"^\s*(?!0000)(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?)?)"
+    r"(?:Z|[+-]\d\d:\d\d)?\s*\z"
 )
 
 
-def as_column(value: Column | str) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def read_decimal(text: Column | str) -> Column:
     """An amount to four places, halves away from zero."""
     text = as_column(text)
@@ -52,9 +48,21 @@ def read_date(text: Column | str) -> Column:
 
 def decimal_or_zero(text: Column | str) -> Column:
     """Like `read_decimal`, with 0 for a missing or unreadable value."""
-    return F.coalesce(read_decimal(text), F.lit(0))
+    return or_zero(read_decimal(text))
 
 
 def integer_or_zero(text: Column | str) -> Column:
     """Like `read_integer`, with 0 for a missing or unreadable value."""
-    return F.coalesce(read_integer(text), F.lit(0))
+    return or_zero(read_integer(text))
+
+
+def words(text: Column | str) -> Column:
+    """The distinct words and symbols of a whole text, in lower case."""
+    folded = F.lower(F.upper(text))
+    return F.array_distinct(F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}\p{N}]+|\p{S}"), 0))
+
+
+def tagged(kind: str, values: Column) -> Column:
+    """The non-null values of an array as `kind=value` features; empty for a null array."""
+    labels = F.transform(F.array_compact(values), lambda value: F.concat(F.lit(f"{kind}="), value))
+    return F.coalesce(labels, F.array())

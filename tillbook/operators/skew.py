@@ -1,4 +1,4 @@
-"""A join that spreads hot keys over many tasks.
+"""Joins that stay balanced when one key holds a large share of the rows.
 
 Spark's adaptive skew handling does not apply when one side of a join is an aggregate on the join
 key, which is the usual case here.
@@ -6,45 +6,72 @@ key, which is the usual case here.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A list that is kept by hand, such as the cost list, is broadcast up to this size.
+SMALL_TABLE_BYTES = 16 * 2**20
+
 ROWS_PER_SLICE = 100_000
 
 # Any key outside this many heaviest holds under a ten-thousandth of the rows and joins unsliced.
 HOT_KEYS = 10_000
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's size estimate: the file size for a table, and on the high side otherwise."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def broadcast_if_small(table: DataFrame, limit: int = SMALL_TABLE_BYTES) -> DataFrame:
+    """Mark a table for broadcast if it fits the limit; a larger one is shuffled as usual."""
+    return F.broadcast(table) if estimated_bytes(table) <= limit else table
+
+
+def balanced_join(
+    many: DataFrame, few: DataFrame, key: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`many.join(few, key, how)`, for an inner, left or anti join with hot keys in `many`.
+
+    While `few` is within the session's broadcast threshold no row of `many` moves, so a hot key
+    does no harm. Beyond it the join is salted.
+    """
+    threshold = many.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    key = [key] if isinstance(key, str) else list(key)
+    if estimated_bytes(few) <= threshold:
+        return many.join(few, key, how)
+    return salted_join(many, few, key, how)
+
+
 def salted_join(
     many: DataFrame,
     few: DataFrame,
-    key: str,
-    spread_by: Sequence[str],
+    key: Sequence[str],
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """`many.join(few, key, how)`, for an inner or left join where a key of `many` may be hot.
+    """An inner, left or anti join that cuts the hot keys of `many` into slices.
 
-    The rows of a hot key are cut into slices by a hash of `spread_by`, and only that key's rows
-    of `few` are repeated for each slice. The hash is deterministic, so a retried task sends its
-    rows the same way. `many` is read twice, once for its key alone.
+    Only a hot key's rows of `few` are repeated, once for each slice. A row's slice is a hash of
+    its values, so a retried task sends it the same way. `many` is read twice, once for its key.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a salted join is inner or left, not {how}")
+    if how not in ("inner", "left", "anti"):
+        raise ValueError(f"a salted join is inner, left or anti, not {how}")
     hot = F.broadcast(
-        many.groupBy(key)
-        .count()
-        .where(F.col("count") > rows_per_slice)
-        .orderBy(F.desc("count"), key)
+        many.groupBy(*key)
+        .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
+        .where(F.col("_slices") > 1)
+        .orderBy(F.desc("_slices"), *key)
         .limit(HOT_KEYS)
-        .select(F.col(key).alias("_hot_key"), F.ceil(F.col("count") / rows_per_slice).alias("_slices"))
+        .select(F.struct(*key).alias("_hot_key"), "_slices")
     )
     slices = F.coalesce("_slices", F.lit(1))
 
-    def with_slice(side: DataFrame, slice_number) -> DataFrame:
-        marked = side.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+    def with_slice(side: DataFrame, slice_number: Column) -> DataFrame:
+        # Structs are equal when their nulls agree, so a flood of null keys is spread as well.
+        marked = side.join(hot, F.struct(*key) == F.col("_hot_key"), "left")
         return marked.select(*side.columns, slice_number.alias("_slice"))
 
-    sliced = with_slice(many, F.pmod(F.xxhash64(*spread_by), slices))
+    sliced = with_slice(many, F.pmod(F.xxhash64(*many.columns), slices))
     repeated = with_slice(few, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return sliced.join(repeated, [key, "_slice"], how).drop("_slice")
+    return sliced.join(repeated, [*key, "_slice"], how).drop("_slice")

@@ -2,18 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.sources.schemas import EXTRACTED_AT
 
+# The columns that say how new a row is, most significant first. Only orders have the first.
+VERSION_COLUMNS = ("updated_at", EXTRACTED_AT)
 
-def version_columns(rows: DataFrame) -> list[str]:
-    """The columns that say how new a row is, most significant first."""
-    return [name for name in ("updated_at", EXTRACTED_AT) if name in rows.columns]
 
-
-def newest(rows: DataFrame, key: Sequence[str], through: str | None = None) -> DataFrame:
+def newest(
+    rows: DataFrame, key: Sequence[str], through: str | None = None, **also: Column
+) -> DataFrame:
     """The newest row of each key: latest update, latest extraction, then the greatest row.
 
     The choice is an aggregate, so every task keeps one row per key before the shuffle and a key
@@ -21,17 +21,20 @@ def newest(rows: DataFrame, key: Sequence[str], through: str | None = None) -> D
 
     Args:
         through: The last column that the caller needs. Columns to its right could only decide
-            between rows that agree on all the rest, so they are neither read nor shuffled.
+            between rows that agree on all the rest, so they are not read and come back null.
+        also: Further aggregates over all rows of the key, by the name of the column to add.
     """
-    columns, versions = rows.columns, version_columns(rows)
-    if through is not None:
-        needed = {*columns[: columns.index(through) + 1], *key, *versions}
-        columns = [name for name in columns if name in needed]
-    ranking = [name for name in dict.fromkeys(versions + columns) if name not in key]
+    columns = rows.columns
+    versions = [name for name in VERSION_COLUMNS if name in columns]
+    compared = columns if through is None else columns[: columns.index(through) + 1]
+    ranking = [name for name in dict.fromkeys(versions + compared) if name not in key]
+    values = {name: f"CAST(NULL AS {kind})" for name, kind in rows.dtypes}
+    values |= {name: name for name in key} | {name: f"newest.{name}" for name in ranking}
+    extras = [aggregate.alias(name) for name, aggregate in also.items()]
     return (
         rows.groupBy(*key)
-        .agg(F.max(F.struct(*ranking)).alias("newest"))
-        .selectExpr(*(name if name in key else f"newest.{name}" for name in columns))
+        .agg(F.max(F.struct(*ranking)).alias("newest"), *extras)
+        .selectExpr(*(f"{value} AS {name}" for name, value in values.items()), *also)
     )
 
 

@@ -33,16 +33,20 @@ def local_session(cores: int = 8, memory: str = "8g", **settings: str) -> SparkS
     return builder.config(map=defaults | settings).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
     Only a single-machine session may leave it unset; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return _temporary_folder()
 
@@ -56,15 +60,19 @@ def _temporary_folder() -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/tillbook-{label}-{uuid.uuid4().hex}"
+
 
+def materialize(frame: DataFrame, label: str) -> DataFrame:
+    """Compute `frame` now and keep it in the shared folder, where it outlives any executor.
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute `frame` now and keep it in the shared folder, where it outlives any executor."""
+    Unlike a checkpoint, a Parquet table is compressed, can be read a column at a time and tells
+    later joins its true size.
+    """
     spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return frame.checkpoint()
+    path = scratch_folder(spark, label)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def side_by_side(
@@ -77,3 +85,8 @@ def side_by_side(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run unrelated steps `side_by_side`."""
+    return side_by_side(spark, lambda step: step(), steps)

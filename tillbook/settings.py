@@ -1,8 +1,9 @@
 """The business parameters of a run."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from decimal import Decimal
+from typing import Any
 
 HALO_LAGS = (3, 5, 7)
 
@@ -30,5 +31,15 @@ class Settings:
         if self.tax_rate < 0:
             raise ValueError(f"the tax rate cannot be negative: {self.tax_rate}")
 
+    def to_record(self) -> dict[str, Any]:
+        """The settings as plain JSON values."""
+        return asdict(self) | {"tax_rate": str(self.tax_rate), "run_date": str(self.run_date)}
+
+    @classmethod
+    def from_record(cls, record: dict[str, Any]) -> "Settings":
+        """The inverse of `to_record`."""
+        run_date, lags = date.fromisoformat(record["run_date"]), tuple(record["halo_lags"])
+        return cls(**record | {"run_date": run_date, "halo_lags": lags})
+
 
 DEFAULTS = Settings()

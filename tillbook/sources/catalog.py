@@ -52,12 +52,21 @@ class Sources:
             return self.spark.read.schema(SCHEMAS[name]).parquet(place)
         if place.dtypes == [(f.name, f.dataType.simpleString()) for f in SCHEMAS[name]]:
             return place
-        present = set(place.columns)
+        values = {column: F.col(column) for column in place.columns}
         return place.select(
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in SCHEMAS[name]
+            [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS[name]]
         )
 
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
+        """A table as a stream of the Parquet files that land at its path, oldest first."""
+        place = self._place(name)
+        if not isinstance(place, str):
+            raise ValueError(f"{name} can only be streamed from a path")
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # As a one-choice glob the path may be a single file as well as a folder of files.
+        parent, _, leaf = place.rstrip("/").rpartition("/")
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{parent}/{{{leaf}}}")
+
     def require(self, needed: Mapping[str, Collection[str]]) -> None:
         """Raise `MissingSource` unless every named table exists and has the named columns.
 

@@ -1,6 +1,8 @@
 """Small files and listings on whichever file system Spark is configured for."""
 
+import json
 import uuid
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -15,9 +17,8 @@ class Folder:
 
     def names(self, child: str = ".") -> list[str]:
         """The sorted names inside a subfolder; none if it does not exist."""
-        if not self.exists(child):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._at(child)))
+        entries = self._system.listStatus(self._at(child)) if self.exists(child) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def exists(self, child: str) -> bool:
         return self._system.exists(self._at(child))
@@ -46,3 +47,35 @@ class Folder:
 
     def _at(self, child: str):
         return self._path_class(f"{self.path}/{child}")
+
+
+class Journal:
+    """Numbered JSON records in a folder. Each is written once and appears whole."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+        self._seen: tuple[int, dict[str, Any]] | None = None
+
+    def latest(self) -> tuple[int, dict[str, Any]]:
+        """The number and content of the newest record; 0 and nothing before the first."""
+        number = self._seen[0] if self._seen else self._highest_listed()
+        while self._folder.exists(_record_file(number + 1)):
+            number += 1
+        if self._seen is None or number != self._seen[0]:
+            text = self._folder.read_text(_record_file(number)) if number else "{}"
+            self._seen = (number, json.loads(text))
+        return self._seen
+
+    def add(self, number: int, record: dict[str, Any]) -> None:
+        """Write record `number`; raise `FileExistsError` if another writer got there first."""
+        text = json.dumps(record)
+        self._folder.create_text(_record_file(number), text)
+        self._seen = (number, json.loads(text))
+
+    def _highest_listed(self) -> int:
+        records = [name for name in self._folder.names() if name.endswith(".json")]
+        return int(records[-1].removesuffix(".json")) if records else 0
+
+
+def _record_file(number: int) -> str:
+    return f"{number:010d}.json"

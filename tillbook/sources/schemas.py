@@ -101,3 +101,22 @@ SCHEMAS = {
         components=ArrayType(_struct(sku=_TEXT, quantity=_INTEGER)),
     ),
 }
+
+# Versions of orders come from the first load and from the syncs after it.
+ORDER_FEEDS = ("raw_orders", "raw_order_updates")
+
+# The connector tables that the models read, and the columns that should identify a row in each.
+SYNC_KEYS = {
+    "raw_orders": ("id",),
+    "raw_refunds": ("id",),
+    "raw_market_shipments": ("amazon_order_id", "amazon_order_item_id"),
+    "raw_insights": ("ad_id", "date_start"),
+    "raw_ads": ("id",),
+    "raw_creatives": ("id",),
+}
+
+
+def columns_through(table: str, last: str) -> list[str]:
+    """A raw table's columns up to `last`, and the delivery time: enough to find its newest rows."""
+    names = SCHEMAS[table].names
+    return [*names[: names.index(last) + 1], EXTRACTED_AT]

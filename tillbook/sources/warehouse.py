@@ -1,11 +1,10 @@
 """Stored Parquet tables that change all at once or not at all.
 
 Spark's overwrite mode deletes a table before it writes the new rows, so a lost job leaves nothing
-and a reader can catch it half done. Here every write goes to a new folder and becomes the table
-only when a small commit file names it. A table has one writer at a time.
+and a reader can catch it half done. Here Spark writes to a new folder, which becomes the table
+only when a small JSON record names it. A table has one writer at a time.
 """
 
-import json
 import os
 import uuid
 from collections.abc import Collection, Mapping
@@ -13,11 +12,11 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.operators.frames import small_frame
 from tillbook.runtime import scratch_folder
-from tillbook.sources.folders import Folder
+from tillbook.sources.folders import Folder, Journal
 
 PARTITION = "part"
 WHOLE = ""
@@ -28,10 +27,10 @@ class MissingTable(Exception):
 
 
 @dataclass(frozen=True)
-class Commit:
-    """One version of a table: its schema, the folders of each partition, and the writer's notes."""
+class Version:
+    """One state of a table: its schema, the folders of each partition, and the writer's notes."""
 
-    version: int = 0
+    number: int = 0
     schema: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
@@ -45,49 +44,42 @@ class Commit:
 class StoredTable:
     """A table in a folder of its own.
 
-    Each write takes `notes`, which are committed together with the rows and carried over to later
+    Each write takes `notes`, which are published together with the rows and carried over to later
     versions. Jobs keep their progress there, so that rows and progress can never disagree.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.folder = Folder(spark, path)
-        self._latest: Commit | None = None
+        self._folder = Folder(spark, path)
+        self._versions = Journal(spark, f"{path}/_versions")
         self._own_writes: set[str] = set()
 
-    def latest(self) -> Commit:
-        """The newest commit; version 0 for a table that does not exist yet."""
-        if self._latest is None:
-            names = [name for name in self.folder.names("_commits") if name.endswith(".json")]
-            version = int(names[-1].removesuffix(".json")) if names else 0
-        else:
-            version = self._latest.version
-        while self.folder.exists(_commit_file(version + 1)):
-            version += 1
-        if self._latest is None or version != self._latest.version:
-            text = self.folder.read_text(_commit_file(version)) if version else "{}"
-            self._latest = Commit(**json.loads(text))
-        return self._latest
+    def latest(self) -> Version:
+        """The newest version; number 0 for a table that does not exist yet."""
+        return Version(**self._versions.latest()[1])
 
     def exists(self) -> bool:
-        return self.latest().version > 0
+        return self.latest().number > 0
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the newest version, or of some of its partitions."""
-        commit = self.latest()
-        if commit.schema is None:
-            raise MissingTable(f"no table has been written to {self.folder.path}")
-        paths = [
-            f"{self.folder.path}/{path}"
-            for partition, folders in commit.folders.items()
+    def note(self, name: str, default: Any = None) -> Any:
+        return self.latest().notes.get(name, default)
+
+    def paths(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The Parquet folders that make up the table now, or some of its partitions."""
+        return [
+            f"{self._folder.path}/{path}"
+            for partition, folders in self.latest().folders.items()
             if partitions is None or partition in partitions
             for path in folders
         ]
-        schema = StructType.fromJson(commit.schema)
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of the newest version, or of some of its partitions."""
+        if not self.exists():
+            raise MissingTable(f"no table has been written to {self._folder.path}")
+        schema, paths = StructType.fromJson(self.latest().schema), self.paths(partitions)
         if not paths:
-            return self.spark.range(0).select(
-                F.lit(None).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema
-            )
+            return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def replace(self, rows: DataFrame, partition: Column | None = None, **notes: Any) -> None:
@@ -95,26 +87,22 @@ class StoredTable:
         self._write(rows, partition, {}, notes)
 
     def replace_partitions(
-        self, rows: DataFrame, partition: Column, replaced: Collection[str], **notes: Any
+        self, replaced: Collection[str], rows: DataFrame, partition: Column, **notes: Any
     ) -> None:
-        """Make `rows` the contents of the `replaced` partitions and leave the others in place."""
-        kept = {name: paths for name, paths in self.latest().folders.items() if name not in replaced}
+        """Drop the `replaced` partitions and add `rows`. No other partition is rewritten."""
+        folders = self.latest().folders
+        kept = {name: folders[name] for name in folders if name not in replaced}
         self._write(rows, partition, kept, notes)
 
     def append(self, rows: DataFrame, partition: Column | None = None, **notes: Any) -> None:
         """Add `rows` to the table."""
         self._write(rows, partition, self.latest().folders, notes)
 
-    def annotate(self, **notes: Any) -> None:
-        """Commit notes without changing a row."""
-        last = self.latest()
-        self._commit(Commit(last.version + 1, last.schema, last.folders, last.notes | notes))
-
     def stale_folders(self) -> list[str]:
-        """Data folders that the table no longer reads, for a retention job to expire."""
+        """Data folders of earlier runs that the table no longer reads, for retention to expire."""
         live = self.latest().writes
-        stale = [name for name in self.folder.names() if name.startswith("v") and name not in live]
-        return [f"{self.folder.path}/{name}" for name in stale]
+        stale = [name for name in self._folder.names() if name.startswith("v") and name not in live]
+        return [f"{self._folder.path}/{name}" for name in stale]
 
     def _write(
         self,
@@ -124,35 +112,26 @@ class StoredTable:
         notes: Mapping[str, Any],
     ) -> None:
         last = self.latest()
-        name = f"v{last.version + 1}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.folder.path}/{name}"
+        name = f"v{last.number + 1}-{uuid.uuid4().hex[:12]}"
+        path = f"{self._folder.path}/{name}"
+        folders = {key: list(paths) for key, paths in kept.items()}
         if partition is None:
             rows.write.parquet(path)
-            written = {WHOLE: name}
+            folders.setdefault(WHOLE, []).append(name)
         else:
             rows.withColumn(PARTITION, partition).write.partitionBy(PARTITION).parquet(path)
-            children = [child for child in self.folder.names(name) if child.startswith(PARTITION)]
-            written = {child.partition("=")[2]: f"{name}/{child}" for child in children}
+            for child in self._folder.names(name):
+                if child.startswith(f"{PARTITION}="):
+                    folders.setdefault(child.partition("=")[2], []).append(f"{name}/{child}")
         self._own_writes.add(name)
 
-        folders = {key: list(paths) for key, paths in kept.items()}
-        for key, child in written.items():
-            folders.setdefault(key, []).append(child)
-        commit = Commit(last.version + 1, rows.schema.jsonValue(), folders, {**last.notes, **notes})
-        self._commit(commit)
-
-        # A long-running job clears up after itself, one version behind for readers' sake.
-        for own in self._own_writes - commit.writes - last.writes:
-            self.folder.remove(own)
-            self._own_writes.remove(own)
+        new = Version(last.number + 1, rows.schema.jsonValue(), folders, {**last.notes, **notes})
+        self._versions.add(new.number, asdict(new))
 
-    def _commit(self, commit: Commit) -> None:
-        self.folder.create_text(_commit_file(commit.version), json.dumps(asdict(commit)))
-        self._latest = commit
-
-
-def _commit_file(version: int) -> str:
-    return f"_commits/{version:010d}.json"
+        # A long-running job clears up what it wrote itself, one version behind for readers' sake.
+        for own in self._own_writes - new.writes - last.writes:
+            self._folder.remove(own)
+            self._own_writes.remove(own)
 
 
 class Warehouse:
@@ -166,7 +145,7 @@ class Warehouse:
     @classmethod
     def of(cls, spark: SparkSession, target: "Target") -> "Warehouse":
         """Accept a folder, a warehouse, or None for a new place under the shared folder."""
-        if isinstance(target, cls):
+        if isinstance(target, Warehouse):
             return target
         return cls(spark, scratch_folder(spark, "warehouse") if target is None else target)
 
