@@ -17,6 +17,7 @@ DAYS = 110
 BAD_NUMBERS = ["N/A", "1,299.00", "", " ", "$5", "1.2.3", "--4", "NaN", "٣"]
 BAD_TIMES = ["", "unknown", "2025-02-30", "01/02/2025", "2025-1-5", "2025-01-05T25:00:00"]
 SKUS = ["tea", "tea", "tea-1", "mate", "oat", "duo", "box", "loop", "hollow", "TEA ", "é", "", "😀"]
+STATES = [*["paid"] * 7, "partially_refunded", "refunded", "pending", "Paid"]
 CODES = ["hola", " HOLA ", "otoño", "OTOÑO", "", "amigo1", None]
 
 LANDING_PAGES = [
@@ -128,14 +129,15 @@ def _order(dice: Dice) -> dict:
 
     shipping = {"presentment_money": {"amount": "9"}, "shop_money": {"amount": dice.amount(99)}}
     shipping = dice.choice([shipping] * 9 + [{}, {"shop_money": None}, {"shop_money": "5"}])
+    updated = dice.coarse_time() + timedelta(seconds=dice.choice([0, 0, 20, 61]))
     return {
         "id": dice.key(500),
         "order_number": dice.one_of(1, 2),
         "customer_id": dice.key(60),
         "created_at": dice.time(),
-        "updated_at": dice.maybe(dice.coarse_time() + timedelta(seconds=dice.choice([0, 0, 20, 61]))),
+        "updated_at": dice.maybe(updated),
         "cancelled_at": dice.maybe(START, 0.9),
-        "financial_status": dice.one_of(*["paid"] * 6, "partially_refunded", "refunded", "Paid"),
+        "financial_status": dice.one_of(*STATES),
         "subtotal_price": dice.amount(),
         "total_discounts": dice.amount(90),
         "total_shipping_price_set": dice.spoiled(json.dumps(shipping), json.dumps([shipping])),

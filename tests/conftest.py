@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
     settings = {
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.session.timeZone": "Australia/Adelaide",
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     session = local_session(**settings)

@@ -70,7 +70,7 @@ def insight(ad_id, on=1, spend=10, purchases=0, value=0, version=0, **columns) -
 
 
 def ad(ad_id, creative_id=None, **columns) -> dict:
-    return {"id": ad_id, "creative": json.dumps({"id": creative_id}), EXTRACTED_AT: noon(1)} | columns
+    return named(ad_id, creative=json.dumps({"id": creative_id})) | columns
 
 
 def named(row_id, **columns) -> dict:

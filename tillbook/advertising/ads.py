@@ -1,10 +1,11 @@
-"""Single ads: whether they are wearing out, and whether their claimed sales are real."""
+"""Single ads: their totals, whether they are wearing out, and whether their sales are real."""
 
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.advertising.creatives import current_ads
 from tillbook.functions.money import (
     TOTAL,
     fraction,
@@ -13,6 +14,7 @@ from tillbook.functions.money import (
     total,
     totals,
 )
+from tillbook.marts.creatives import ad_lifetimes, scorecard
 from tillbook.operators.frames import stacked
 from tillbook.sources.catalog import Source, Sources
 from tillbook.staging import sales, social, storefront
@@ -27,15 +29,26 @@ FATIGUE_SHARE = Decimal("0.7")
 AD_PARAMETER = "utm_content"
 
 
+def ad_lifetime(spark: SparkSession, source: Source) -> DataFrame:
+    """The lifetime performance of each ad with metrics, and the creative that it shows now.
+
+    The creative performance table names no ad and leaves out deleted ones. These rows add up to
+    all spend; metrics without an ad form the null row.
+    """
+    sources = Sources.of(spark, source)
+    lifetimes = ad_lifetimes(social.insights(sources["raw_insights"]))
+    ads = lifetimes.join(current_ads(sources), "ad_id", "left")
+    return ads.select("ad_id", "creative_id", *scorecard())
+
+
 def ad_fatigue(spark: SparkSession, source: Source) -> DataFrame:
     """Find ads that are wearing out, from the click rate of their first and latest week on air."""
     raw = social.newest_insights(Sources.of(spark, source)["raw_insights"], through="clicks")
     # After restatements an ad has one row per date, so its window is as small as the calendar.
     shown = social.insights(raw).where(F.col("impressions") > 0)
     ad = Window.partitionBy("ad_id")
-    numbered = shown.withColumns(
-        {"day": F.row_number().over(ad.orderBy("insight_date")), "active_days": F.count("*").over(ad)}
-    )
+    day = F.row_number().over(ad.orderBy("insight_date"))
+    numbered = shown.withColumns({"day": day, "active_days": F.count("*").over(ad)})
     early = F.col("day") <= COMPARED_DAYS
     late = F.col("day") > F.col("active_days") - COMPARED_DAYS
 

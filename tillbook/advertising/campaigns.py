@@ -63,7 +63,8 @@ def campaign_budget_pacing(spark: SparkSession, source: Source) -> DataFrame:
         F.count_if(spend > 0).alias("active_days"),
         F.when(budget.isNotNull(), F.count_if(spend > budget)).alias("days_over_budget"),
     )
-    return months.select("*", fraction(spend, budget * F.col("active_days")).alias("pacing"), roas())
+    pacing = fraction(spend, budget * F.col("active_days"))
+    return months.select("*", pacing.alias("pacing"), roas())
 
 
 def sponsored_ads_performance(spark: SparkSession, source: Source) -> DataFrame:

@@ -53,7 +53,8 @@ def creative_ctr_model(
         scored = lasso.fit(encoder.transform(past)).transform(encoder.transform(later))
     else:
         scored = later.withColumn("prediction", F.lit(mean or 0.0))
-    return scored.select("creative_id", rate, within("prediction", 0.0, 100.0).alias("predicted_ctr"))
+    predicted = within("prediction", 0.0, 100.0)
+    return scored.select("creative_id", rate, predicted.alias("predicted_ctr"))
 
 
 def creative_examples(sources: Sources) -> DataFrame:

@@ -12,7 +12,14 @@ from tillbook.functions.money import (
     totals,
     whole_total,
 )
-from tillbook.marts.creatives import active_period, ad_lifetimes, ctr, metric_totals, roas, scorecard
+from tillbook.marts.creatives import (
+    active_period,
+    ad_lifetimes,
+    ctr,
+    metric_totals,
+    roas,
+    scorecard,
+)
 from tillbook.operators.ranking import running_totals
 from tillbook.operators.skew import balanced_join
 from tillbook.operators.versions import newest_by_id
@@ -80,7 +87,8 @@ def top_creatives_weekly(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col("spend") >= LEAST_WEEKLY_SPEND)
     )
     exact_return = quotient_sort_key(F.col("revenue"), F.col("spend"))
-    best_first = Window.partitionBy("week").orderBy(exact_return.desc(), F.desc("spend"), "creative_id")
+    week = Window.partitionBy("week")
+    best_first = week.orderBy(exact_return.desc(), F.desc("spend"), "creative_id")
     return (
         contenders.withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= WEEKLY_PLACES)

@@ -50,7 +50,9 @@ def creative_families(spark: SparkSession, source: Source) -> DataFrame:
     sources = Sources.of(spark, source)
     scores = scored_creatives(sources).select("creative_id", "spend", "revenue")
     scores, components = together(
-        spark, lambda: materialize(scores, "creatives"), lambda: connected_components(_links(sources))
+        spark,
+        lambda: materialize(scores, "creatives"),
+        lambda: connected_components(_links(sources)),
     )
     members = scores.join(components.toDF("creative_id", "family_id"), "creative_id", "left")
     members = members.withColumn("family_id", F.coalesce("family_id", "creative_id"))
@@ -75,7 +77,8 @@ def _links(sources: Sources) -> DataFrame:
         F.when(copy != "", F.sha2(copy, 256)),
     )
     creatives = newest_by_id(sources["raw_creatives"], through="body")
-    held = materialize(creatives.select("id", F.posexplode(traits).alias("kind", "trait")).dropna(), "traits")
-    firsts = held.groupBy("kind", "trait").agg(F.min("id").alias("first"), F.count("*").alias("users"))
+    held = creatives.select("id", F.posexplode(traits).alias("kind", "trait"))
+    held, key = materialize(held.dropna(), "traits"), ["kind", "trait"]
+    firsts = held.groupBy(key).agg(F.min("id").alias("first"), F.count("*").alias("users"))
     shared = firsts.where(F.col("users") > 1)
-    return balanced_join(held, shared, ["kind", "trait"]).select("id", "first")
+    return balanced_join(held, shared, key).select("id", "first")

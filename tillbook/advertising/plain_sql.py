@@ -1,6 +1,15 @@
 """The advertising reports in plain DuckDB SQL."""
 
-from tillbook.functions.plain_sql import amount, decimal, elements, field, month, newest, ratio, time
+from tillbook.functions.plain_sql import (
+    amount,
+    decimal,
+    elements,
+    field,
+    month,
+    newest,
+    ratio,
+    time,
+)
 from tillbook.marts.plain_sql import CREATIVE_OF_AD, MARTS
 
 _ROAS = f"{ratio('revenue', 'spend')} AS roas"
@@ -63,6 +72,11 @@ CREATIVE_SPEND_AUDIT = f"""WITH {MARTS},
         spend * (times_counted - 1) AS misstated
     FROM ad_lifetimes LEFT JOIN counted USING (ad_id) WHERE times_counted <> 1"""
 
+AD_LIFETIME = f"""WITH {_CREATIVES}
+    SELECT ad_id, creative_id, spend, impressions, clicks, conversions, revenue, {_ROAS},
+        {ratio("spend", "conversions")} AS cpa, {_CTR}, first_active, last_active
+    FROM ad_lifetimes LEFT JOIN ads USING (ad_id)"""
+
 AD_FATIGUE = f"""WITH {MARTS},
     shown AS (
         SELECT *, rank() OVER (PARTITION BY ad_id ORDER BY insight_date) <= 7 AS early,
@@ -149,7 +163,9 @@ CREATIVE_FAMILIES = f"""WITH RECURSIVE {_CREATIVES},
         SELECT id, id FROM creatives
         UNION
         SELECT creative_id, theirs.id
-        FROM reach JOIN traits AS ours ON ours.id = reach.relative JOIN traits AS theirs USING (trait))
+        FROM reach
+        JOIN traits AS ours ON ours.id = reach.relative
+        JOIN traits AS theirs USING (trait))
     SELECT creative_id, family_id, count(*) OVER kin AS family_size,
         sum(spend) OVER kin AS family_spend, sum(revenue) OVER kin AS family_revenue
     FROM creative_totals

@@ -40,6 +40,7 @@ def distinct_buyers(spark: SparkSession, source: Source, target: Target = None)
 
 def buyers_between(spark: SparkSession, target: Target, first: date, last: date) -> DataFrame:
     """The `orders` and estimated `buyers` from `first` to `last`, without reading any order."""
-    days = Warehouse.of(spark, target)[SKETCH_TABLE].read().where(F.col("date").between(first, last))
+    sketches = Warehouse.of(spark, target)[SKETCH_TABLE].read()
+    days = sketches.where(F.col("date").between(first, last))
     buyers = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return days.agg(*whole_totals("orders"), buyers.alias("buyers"))

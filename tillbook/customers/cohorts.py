@@ -14,9 +14,10 @@ def discount_code_performance(spark: SparkSession, source: Source) -> DataFrame:
 
     An order counts in full under each of its codes, and under the null code if it has none.
     """
-    orders = storefront.orders(Sources.of(spark, source)["raw_orders"], "customer_id", "discount_codes")
+    raw = Sources.of(spark, source)["raw_orders"]
     return (
-        orders.withColumn("code", F.explode_outer(storefront.discount_codes()))
+        storefront.orders(raw, "customer_id", "discount_codes")
+        .withColumn("code", F.explode_outer(storefront.discount_codes()))
         .groupBy("code")
         .agg(
             F.count("*").alias("orders"),
@@ -28,7 +29,7 @@ def discount_code_performance(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def customer_cohort_payback(spark: SparkSession, source: Source) -> DataFrame:
-    """Follow each month's new customers, and show how far they have repaid that month's ad spend."""
+    """Follow each month's new customers, and show how far they repay that month's ad spend."""
     sources = Sources.of(spark, source)
     # However often a customer orders, they bring one row per month to the window.
     customer_months = (

@@ -20,7 +20,8 @@ CUSTOMER_COHORT_PAYBACK = f"""WITH {STAGED},
         SELECT customer_id, gross_revenue - discounts AS paid, {month("order_date")} AS month,
             min(month) OVER (PARTITION BY customer_id) AS cohort_month
         FROM stg_orders WHERE order_date IS NOT NULL AND customer_id IS NOT NULL),
-    sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM placed GROUP BY 1),
+    sizes AS (
+        SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM placed GROUP BY 1),
     costs AS (
         SELECT {month("insight_date")} AS cohort_month, sum(spend) AS spend
         FROM stg_insights GROUP BY ALL),
@@ -44,3 +45,28 @@ EXACT_DISTINCT_BUYERS = f"""WITH {STAGED},
     FROM (SELECT DISTINCT order_date AS date FROM bought)
     JOIN bought ON order_date BETWEEN date - 364 AND date
     GROUP BY date"""
+
+_PLACED = f"""{STAGED},
+    placed AS (FROM clean_orders WHERE customer_id IS NOT NULL AND order_date <= '2026-01-01')"""
+
+CUSTOMER_SEGMENTS = f"""WITH {_PLACED}
+    SELECT customer_id, min(order_date) AS first_order, max(order_date) AS last_order,
+        count(*) AS orders, sum(gross_revenue - discounts) AS net_revenue,
+        DATE '2026-01-01' - last_order AS days_silent,
+        (last_order - first_order) / nullif(count(DISTINCT order_date) - 1, 0) AS usual_gap_days,
+        CASE WHEN days_silent > 365 THEN 'lost'
+            WHEN first_order = last_order THEN if(days_silent <= 90, 'new', 'one_off')
+            ELSE if(days_silent > 2 * usual_gap_days, 'slipping', 'regular') END AS segment
+    FROM placed GROUP BY customer_id"""
+
+FIRST_PRODUCT_RETENTION = f"""WITH {_PLACED},
+    visits AS (
+        SELECT customer_id, list_sort(list(DISTINCT order_date)) AS days FROM placed GROUP BY 1),
+    firsts AS (
+        SELECT DISTINCT customer_id, sku, days[2] - days[1] AS wait
+        FROM placed JOIN visits USING (customer_id) JOIN clean_line_items USING (order_id)
+        WHERE placed.order_date = days[1] AND days[1] + 90 <= '2026-01-01')
+    SELECT sku, count(*) AS new_customers, count(*) FILTER (WHERE wait <= 90) AS retained,
+        retained / new_customers AS retention,
+        avg(wait) FILTER (WHERE wait <= 90) AS mean_days_to_return
+    FROM firsts GROUP BY sku"""

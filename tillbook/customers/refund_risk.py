@@ -1,5 +1,6 @@
 """Learns from past refunds how likely a new storefront order is to be refunded."""
 
+import string
 from datetime import date
 
 from pyspark.ml import Pipeline
@@ -66,8 +67,9 @@ def order_examples(sources: Sources) -> DataFrame:
 
 
 def _traits() -> Column:
+    codes = storefront.discount_codes()
     # Personal codes differ only in their number.
-    families = F.transform(storefront.discount_codes(), lambda code: F.translate(code, "0123456789", ""))
+    families = F.transform(codes, lambda code: F.translate(code, string.digits, ""))
     return F.concat(
         tagged("sku", F.col("skus")),
         tagged("code", families),

@@ -11,6 +11,7 @@ from tillbook.functions.text import decimal_or_zero, read_decimal, read_integer
 from tillbook.marts import pnl
 from tillbook.operators.frames import computed_once, stacked
 from tillbook.operators.versions import newest_by_id
+from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.catalog import Source, Sources
 from tillbook.sources.schemas import EXTRACTED_AT
 from tillbook.staging import marketplace, sales, social, storefront
@@ -21,6 +22,9 @@ DAYS_TO_CLOSE = 3
 # Amounts that differ by no more than this agree.
 TOLERANCE = Decimal("0.01")
 
+# The age in days at which each band of unpaid orders begins.
+AGE_BANDS = (0, 3, 8, 31, 91)
+
 
 def pnl_leakage_audit(spark: SparkSession, source: Source) -> DataFrame:
     """List the refunds, product cost and ad spend that never reach the daily table.
@@ -31,8 +35,9 @@ def pnl_leakage_audit(spark: SparkSession, source: Source) -> DataFrame:
     sources = Sources.of(spark, source)
     # A dated line always shares its order's date, so only undated orders need their lines read.
     undated = sources.replacing(raw_orders=sources["raw_orders"].where(F.isnull("created_at")))
+    refunds = storefront.refunds(sources["raw_refunds"])
     amounts = {
-        "returns": storefront.refunds(sources["raw_refunds"]).select("refund_date", "refund_amount"),
+        "returns": refunds.select("refund_date", "refund_amount"),
         "cogs": pnl.product_cost(undated).select("date", "cogs"),
         "meta_ad_spend": social.spend(sources["raw_insights"]),
     }
@@ -87,13 +92,14 @@ def pnl_duplicate_impact(spark: SparkSession, source: Source) -> DataFrame:
         "orders": "clean_orders",
         "meta_ad_spend": "clean_ad_spend",
     }
+    entries = (*pnl.REVENUE_ENTRIES, pnl.ad_spend)
     reported, clean = (
-        pnl.daily(version, (*pnl.REVENUE_ENTRIES, pnl.ad_spend)).select("date", "platform", *clean_names)
+        pnl.daily(version, entries).select("date", "platform", *clean_names)
         for version in (sources, deduplicated)
     )
     months = pnl.month_totals(stacked(reported, clean.withColumnsRenamed(clean_names)))
-    side_by_side = [name for pair in clean_names.items() for name in pair]
-    return months.select("month", "platform", *(or_zero(name).alias(name) for name in side_by_side))
+    paired = [name for pair in clean_names.items() for name in pair]
+    return months.select("month", "platform", *(or_zero(name).alias(name) for name in paired))
 
 
 def order_total_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -117,3 +123,23 @@ def order_total_reconciliation(spark: SparkSession, source: Source) -> DataFrame
     )
     difference = (F.col("header_total") - F.col("lines_total")).cast(TOTAL)
     return compared.withColumn("difference", difference).where(F.abs("difference") > TOLERANCE)
+
+
+def unpaid_order_aging(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The storefront orders that still wait for payment, by state and age at the run date.
+
+    Their value is in no report yet, and will land on their own past dates if they are paid. An
+    undated order has a null band; one dated after the run date is in the first.
+    """
+    raw = newest_by_id(Sources.of(spark, source)["raw_orders"], through="total_shipping_price_set")
+    is_open = F.isnull("cancelled_at") & F.col("financial_status").isin(*storefront.OPEN_STATES)
+    age = F.datediff(F.lit(settings.run_date), "order_date")
+    first_band = F.when(age.isNotNull(), AGE_BANDS[0])
+    band = F.greatest(first_band, *(F.when(age >= start, start) for start in AGE_BANDS[1:]))
+    return (
+        storefront.typed_orders(raw.where(is_open))
+        .groupBy("status", band.alias("from_age_days"))
+        .agg(F.count("*").alias("orders"), total(sales.order_value()).alias("order_value"))
+    )

@@ -23,8 +23,6 @@ from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.catalog import Source, Sources
 from tillbook.staging import marketplace, sales, storefront
 
-FEE_TYPES = ("ItemFees", "OtherFees")
-
 
 def order_margin(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The profit of every valid storefront order, in its newest version.
@@ -90,7 +88,8 @@ def contribution_margin_monthly(
 
 
 def _spend_per_order(sources: Sources) -> DataFrame:
-    valid = newest_by_id(sources["raw_orders"], "financial_status").where(storefront.is_valid_order())
+    states = newest_by_id(sources["raw_orders"], through="financial_status")
+    valid = states.where(storefront.is_valid_order())
     days = valid.groupBy(business_date("created_at").alias("date")).count()
     return days.join(daily_spend(sources), "date").select(
         F.col("date").alias("order_date"), fraction("spend", "count").alias("ad_spend")
@@ -98,9 +97,7 @@ def _spend_per_order(sources: Sources) -> DataFrame:
 
 
 def _marketplace_costs(sources: Sources) -> DataFrame:
-    amount, kind = F.col("amount"), F.col("amount_type")
-    is_refund = (F.col("transaction_type") == "Refund") & (kind == "ItemPrice")
-    is_fee = kind.isin(*FEE_TYPES)
+    amount, is_refund, is_fee = F.col("amount"), marketplace.is_refund(), marketplace.is_fee()
     settled = marketplace.settlements(sources["raw_settlements"]).where(is_refund | is_fee)
     shipped = marketplace.sold_lines(sources["raw_market_shipments"])
     goods = storefront.with_costs(shipped, sources["sku_costs"])

@@ -1,14 +1,15 @@
 """Marketplace orders as a whole, and what the marketplace paid out for them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.finance.audits import TOLERANCE
-from tillbook.functions.money import TOTAL, total, totals, whole_totals
+from tillbook.functions.money import TOTAL, fraction, or_zero, total, totals, whole_totals
 from tillbook.operators.frames import stacked
 from tillbook.operators.versions import newest
+from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.catalog import Source, Sources
-from tillbook.staging import marketplace, sales
+from tillbook.staging import marketplace, sales, storefront
 
 
 def marketplace_order_totals(spark: SparkSession, source: Source) -> DataFrame:
@@ -34,13 +35,14 @@ def settlement_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     sources = Sources.of(spark, source)
     lines = marketplace.orders(marketplace.newest_shipments(sources["raw_market_shipments"]))
 
-    amount, kind = F.col("amount"), F.col("amount_type")
-    is_sale, is_fee = (F.col("transaction_type") == "Order") & (kind == "ItemPrice"), kind == "ItemFees"
+    amount, is_sale, is_fee = F.col("amount"), marketplace.is_sale(), marketplace.is_item_fee()
     payouts = marketplace.settlements(sources["raw_settlements"]).dropna(subset="order_id")
     entries = stacked(
         lines.select("order_id", F.col("gross_revenue").alias("shipped")),
         payouts.where(is_sale | is_fee).select(
-            "order_id", F.when(is_sale, amount).alias("settled"), F.when(is_fee, -amount).alias("fee")
+            "order_id",
+            F.when(is_sale, amount).alias("settled"),
+            F.when(is_fee, -amount).alias("fee"),
         ),
     )
     orders = entries.groupBy("order_id").agg(
@@ -58,3 +60,62 @@ def settlement_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     return orders.where(shipped.isNotNull() | settled.isNotNull()).select(
         "order_id", shipped, settled, outcome.alias("outcome"), "fees"
     )
+
+
+def settlement_payouts(spark: SparkSession, source: Source) -> DataFrame:
+    """Break each settlement down into what makes up the payout, to tick off the bank statement.
+
+    Amounts keep their signs, so the parts add up to `payout`; `other` is whatever is not named.
+    """
+    amounts = marketplace.settlements(Sources.of(spark, source)["raw_settlements"])
+    parts = {
+        "sales": marketplace.is_sale(),
+        "refunds": marketplace.is_refund(),
+        "promotions": marketplace.is_promotion(),
+        "fees": marketplace.is_fee(),
+    }
+    payouts = amounts.groupBy("settlement_id").agg(
+        F.min("posted_date").alias("first_posted"),
+        F.max("posted_date").alias("last_posted"),
+        total("amount").alias("payout"),
+        *(total(F.when(belongs, F.col("amount"))).alias(name) for name, belongs in parts.items()),
+    )
+    return payouts.withColumn("other", (F.col("payout") - sum(map(F.col, parts))).cast(TOTAL))
+
+
+def marketplace_product_margin(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What each SKU earns on the marketplace after tax, product cost and the marketplace's fees.
+
+    Fees are settled per order and are shared among its SKUs by the size of their gross revenue.
+    Every shipped line counts once. Refunds name no SKU and are not taken off.
+    """
+    sources = Sources.of(spark, source)
+    lines = marketplace.sold_lines(marketplace.newest_shipments(sources["raw_market_shipments"]))
+    sums = [*whole_totals("quantity"), *totals("gross_revenue", "discounts")]
+    # However many lines an order has, it brings one row per SKU to the join and the window.
+    order_skus = lines.groupBy("order_id", "sku").agg(*sums)
+    charges = marketplace.settlements(sources["raw_settlements"]).where(marketplace.is_item_fee())
+    fees = charges.groupBy("order_id").agg(total(-F.col("amount")).alias("fees"))
+    skus = (
+        order_skus.join(fees, "order_id", "left")
+        .withColumn("fees", or_zero("fees") * _share_of_order())
+        .groupBy("sku")
+        .agg(*sums, F.sum("fees").alias("fees"))
+    )
+    kept = sales.order_value().cast("double") / float(1 + settings.tax_rate)
+    return storefront.with_costs(skus, sources["sku_costs"]).select(
+        "sku",
+        F.col("quantity").alias("units"),
+        sales.order_value().alias("net_revenue"),
+        F.col("line_cogs").alias("cogs"),
+        "fees",
+        (kept - F.col("line_cogs") - F.col("fees")).alias("margin"),
+    )
+
+
+def _share_of_order() -> Column:
+    """A row's share of its order's gross revenue; equal shares if the order has none."""
+    order, size = Window.partitionBy("order_id"), F.abs("gross_revenue")
+    return F.coalesce(fraction(size, F.sum(size).over(order)), 1 / F.count("*").over(order))

@@ -141,7 +141,8 @@ MONTHLY_GROWTH = f"""WITH {MARTS}
     SELECT this.month, this.platform, this.net_revenue,
         (this.net_revenue - before.net_revenue) / nullif(abs(before.net_revenue), 0) AS mom_growth,
         (this.net_revenue - year.net_revenue) / nullif(abs(year.net_revenue), 0) AS yoy_growth,
-        sum(this.net_revenue) OVER (PARTITION BY this.platform, year(this.month) ORDER BY this.month)
+        sum(this.net_revenue)
+            OVER (PARTITION BY this.platform, year(this.month) ORDER BY this.month)
             AS ytd_net_revenue,
         this.net_revenue / nullif(overall.net_revenue, 0) AS share
     FROM monthly_pnl AS this
@@ -169,3 +170,41 @@ SORTED_ORDER_VALUES = f"""WITH {MARTS}
     SELECT {month("order_date")} AS month, platform,
         list_sort(list(gross_revenue - discounts)) AS amounts
     FROM sales GROUP BY ALL"""
+
+UNPAID_ORDER_AGING = f"""WITH {MARTS}
+    SELECT status,
+        CASE WHEN age < 3 THEN 0 WHEN age < 8 THEN 3 WHEN age < 31 THEN 8 WHEN age < 91 THEN 31
+            WHEN age >= 91 THEN 91 END AS from_age_days,
+        count(*) AS orders, sum(gross_revenue - discounts) AS order_value
+    FROM (SELECT *, DATE '2026-01-01' - order_date AS age FROM clean_all_orders)
+    WHERE status IN ('pending', 'authorized')
+        AND order_id IN (SELECT id FROM new_orders WHERE cancelled_at IS NULL)
+    GROUP BY ALL"""
+
+SETTLEMENT_PAYOUTS = f"""WITH {MARTS}
+    SELECT settlement_id, min(posted) AS first_posted, max(posted) AS last_posted,
+        sum(amount) AS payout, sum(if(part = 1, amount, 0)) AS sales,
+        sum(if(part = 2, amount, 0)) AS refunds, sum(if(part = 3, amount, 0)) AS promotions,
+        sum(if(part = 4, amount, 0)) AS fees, sum(if(part = 5, amount, 0)) AS other
+    FROM (
+        SELECT *, CASE WHEN amount_type = 'ItemPrice' AND transaction_type = 'Order' THEN 1
+            WHEN amount_type = 'ItemPrice' AND transaction_type = 'Refund' THEN 2
+            WHEN amount_type = 'Promotion' THEN 3
+            WHEN amount_type IN ('ItemFees', 'OtherFees') THEN 4 ELSE 5 END AS part
+        FROM settlements)
+    GROUP BY ALL"""
+
+MARKETPLACE_PRODUCT_MARGIN = f"""WITH {MARTS},
+    charged AS (
+        SELECT order_id, -sum(amount) AS fee FROM settlements
+        WHERE amount_type = 'ItemFees' GROUP BY ALL),
+    lines AS (
+        SELECT *, coalesce(
+            abs(gross_revenue) / nullif(sum(abs(gross_revenue)) OVER whole, 0),
+            1 / count(DISTINCT [sku]) OVER whole / count(*) OVER (PARTITION BY order_id, sku)
+        ) AS share
+        FROM clean_shipments WINDOW whole AS (PARTITION BY order_id))
+    SELECT sku, coalesce(sum(quantity), 0) AS units, sum(gross_revenue - discounts) AS net_revenue,
+        coalesce(sum(quantity::BIGINT * unit_cost), 0) AS cogs,
+        coalesce(sum(fee * share), 0) AS fees, net_revenue / 1.16 - cogs - fees AS margin
+    FROM lines LEFT JOIN charged USING (order_id) LEFT JOIN sku_costs USING (sku) GROUP BY sku"""

@@ -35,7 +35,8 @@ def pnl_rolling_trends(spark: SparkSession, source: Source) -> DataFrame:
     revenue = _dated_revenue(sources).select("date", "net_revenue")
     days = materialize(stacked(revenue, daily_spend(sources)), "days")
 
-    span = days.dropna(subset="net_revenue").agg(F.sequence(F.min("date"), F.max("date")).alias("all"))
+    selling = days.dropna(subset="net_revenue")
+    span = selling.agg(F.sequence(F.min("date"), F.max("date")).alias("all"))
     calendar = span.select(F.explode("all").alias("date"), F.lit(True).alias("listed"))
     # Each day's amounts are sent to the 28 dates whose totals include them.
     sent = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(27))))
@@ -97,9 +98,8 @@ def daily_revenue_anomalies(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("expected", median_of(F.col("history")))
         .withColumn("gaps", F.transform("history", lambda net: F.abs(net - F.col("expected"))))
     )
-    judged = computed_once(
-        judged, "date", "platform", "net_revenue", "expected", median_of(F.col("gaps")).alias("spread")
-    )
+    deviation = median_of(F.col("gaps")).alias("spread")
+    judged = computed_once(judged, "date", "platform", "net_revenue", "expected", deviation)
     excess, spread = F.col("net_revenue") - F.col("expected"), F.col("spread")
     return judged.where((spread > 0) & (F.abs(excess) > UNUSUAL_SPREADS * spread)).withColumns(
         {

@@ -1,5 +1,6 @@
 """Calendar rules. Times are zone-less and hold UTC, so the session's time zone plays no part."""
 
+from collections.abc import Collection, Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -12,6 +13,8 @@ BUSINESS_DAY_OFFSET = timedelta(hours=6)
 
 UNDATED = "undated"
 
+Day = date | None
+
 
 def time_literal(time: datetime) -> Column:
     """A zone-less time. `lit` would place it in the zone of the Python process."""
@@ -38,6 +41,17 @@ def month_name(day: Column | str) -> Column:
     return F.coalesce(F.substring_index(as_column(day).cast("string"), "-", 2), F.lit(UNDATED))
 
 
+def month_names(days: Iterable[Day]) -> set[str]:
+    """The `month_name` of each of the given days."""
+    return {UNDATED if day is None else f"{day.year:04d}-{day.month:02d}" for day in days}
+
+
+def is_one_of(day: Column, days: Collection[Day]) -> Column:
+    """Whether a date, possibly null, is among the given days."""
+    known = [each for each in days if each is not None]
+    return F.when(day.isNull(), None in days).otherwise(day.isin(known))
+
+
 def week_of(day: Column | str) -> Column:
     """The Monday on or before the date."""
     return F.trunc(day, "week")

@@ -2,6 +2,9 @@
 
 Fields come back as text, for the readers of `tillbook.functions.text` to type, so one bad field
 leaves its neighbours readable. A malformed document, or one of the wrong kind, is null.
+
+Parsing is most of the cost of a build. Connectors write nearly all small documents compactly and
+from plain strings, and a pattern reads those about twice as fast; the parser gets all the rest.
 """
 
 import operator
@@ -18,6 +21,9 @@ STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 # An unquoted JSON number that has a fraction or an exponent.
 BARE_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
+# The inside of a JSON string that needs no decoding: a name, a code or a number.
+PLAIN = r"[\w.-]*+"
+
 
 def read_object(text: Column | str, *path: str) -> Column:
     """A JSON object as a struct that holds only the field at `path`."""
@@ -27,7 +33,8 @@ def read_object(text: Column | str, *path: str) -> Column:
 
 def read_field(text: Column | str, *path: str) -> Column:
     """The text of the field at `path` in a JSON object."""
-    return reduce(operator.getitem, path, read_object(text, *path))
+    plain = F.nullif(F.regexp_extract(text, _plain_object(path), 1), F.lit(""))
+    return F.coalesce(plain, reduce(operator.getitem, path, read_object(text, *path)))
 
 
 def read_array(text: Column | str, names: Sequence[str], integers: Collection[str] = ()) -> Column:
@@ -41,10 +48,27 @@ def read_array(text: Column | str, names: Sequence[str], integers: Collection[st
     return F.coalesce(_parse(text, f"array<{element}>"), _parse_mixed_array(text, element))
 
 
-def if_it_may_hold(text: Column | str, word: str) -> Column:
-    """The document, or null where `word` cannot be one of its strings, which saves parsing it."""
+def read_tagged(text: Column | str, tag: str, wanted: str, field: str) -> Column:
+    """The text of `field` in each element of a JSON array whose field `tag` is `wanted`.
+
+    Null or empty if there is none. A document in which the word cannot occur is not parsed.
+    """
     text = as_column(text)
-    return F.when(text.contains(f'"{word}"') | text.contains("\\u"), text)
+    element = rf'\{{"{tag}":"{PLAIN}","{field}":"{PLAIN}"\}}'
+    is_plain = text.rlike(rf"^\[{element}(?:,{element})*+\]\z")
+    plain = F.regexp_extract_all(text, F.lit(f'"{wanted}","{field}":"({PLAIN})'), 1)
+    parsed = F.filter(read_array(text, [tag, field]), lambda entry: entry[tag] == wanted)[field]
+    may_occur = text.contains(f'"{wanted}"') | text.contains("\\u")
+    return F.when(may_occur, F.when(is_plain, plain).otherwise(parsed))
+
+
+def _plain_object(path: Sequence[str]) -> str:
+    """A pattern for a whole compact object that has `path` once; its group is the text there."""
+    pair, pattern = f'"{PLAIN}":"{PLAIN}"', f'"({PLAIN})"'
+    for name in reversed(path):
+        other = rf'"(?!{name}"){PLAIN}":(?:"{PLAIN}"|\{{{pair}(?:,{pair})*+\}})'
+        pattern = rf'\{{(?:{other},)*+"{name}":{pattern}(?:,{other})*+\}}'
+    return rf"^{pattern}\z"
 
 
 def _quote_fractions(text: Column, names: Sequence[str]) -> Column:

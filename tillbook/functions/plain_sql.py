@@ -49,7 +49,7 @@ def field(name: str, of: str = "element") -> str:
 
 def ratio(numerator: str, denominator: str) -> str:
     """A quotient to two places, 0 unless the denominator is positive, worked out in integers."""
-    top, bottom = (f"(({side})::DECIMAL(32,4) * 10000)::HUGEINT" for side in (numerator, denominator))
+    top, bottom = map("(({})::DECIMAL(32,4) * 10000)::HUGEINT".format, (numerator, denominator))
     cents = f"sign({top}) * ((200 * abs({top}) + {bottom}) // (2 * {bottom}))"
     return f"(CASE WHEN ({denominator}) > 0 THEN {cents} ELSE 0 END)::DECIMAL(28,0) * 0.01"
 

@@ -1,8 +1,8 @@
-"""The halo by lag, by campaign, by product and over time."""
+"""The halo by day, by lag, by campaign, by product and over time."""
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, total
@@ -24,6 +24,32 @@ LEAST_WINDOW_PAIRS = 30
 WINDOW_DAYS = 90
 
 
+def halo_pairs(spark: SparkSession, source: Source, lags: Iterable[int] = HALO_LAGS) -> DataFrame:
+    """List the pairs of days behind each halo correlation, with how much each one moves it.
+
+    `influence` is the correlation less what it would be without that pair, so a halo that rests
+    on a few sale days shows at once. It is null where the other pairs have no correlation.
+    """
+    lag = Window.partitionBy("lag_days")
+    pairs, correlation, _ = line_fit("spend", "revenue", lag)
+    x, y = (F.col(name).cast("double") for name in ("spend", "revenue"))
+    centred = lagged_pairs(Sources.of(spark, source), lags).select("*", pairs, correlation)
+    centred = centred.withColumns({"x": x - F.avg(x).over(lag), "y": y - F.avg(y).over(lag)})
+
+    def others(product: Column) -> Column:
+        weight = F.try_divide("pairs", F.col("pairs") - 1)
+        return F.sum(product).over(lag) - weight * product
+
+    def others_squares(name: str) -> Column:
+        square = F.col(name) ** 2
+        share = F.try_divide(others(square), F.sum(square).over(lag))
+        return F.when(denoised(share) > 0, others(square))
+
+    without = pearson(others(F.col("x") * F.col("y")), others_squares("x"), others_squares("y"))
+    influence = (F.col("correlation") - without).alias("influence")
+    return centred.select("lag_days", "date", "spend", "sales_date", "revenue", influence)
+
+
 def halo_lag_scan(spark: SparkSession, source: Source, longest: int = LONGEST_LAG) -> DataFrame:
     """Try every lag up to a month, to find how long spend takes to show in marketplace revenue."""
     lags = range(longest + 1)

@@ -87,8 +87,8 @@ def spend_shocks(days: DataFrame) -> DataFrame:
     )
     return (
         history.where(F.col("date") <= F.lit(last))
-        .select("date", or_zero(F.col("earlier")[0]).alias("spend"), median_of(before).alias("usual"))
-        .withColumn("shock", F.when(usual > 0, shock))
+        .withColumns({"spend": or_zero(F.col("earlier")[0]), "usual": median_of(before)})
+        .select("date", spend, usual, F.when(usual > 0, shock).alias("shock"))
     )
 
 

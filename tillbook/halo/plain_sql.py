@@ -2,6 +2,13 @@
 
 from tillbook.marts.plain_sql import BOTH_VARY, LINE_FIT, MARTS, STRENGTH, halo_pairs
 
+HALO_PAIRS = f"""WITH {MARTS}
+    SELECT lag_days, date, spend, date + lag_days AS sales_date, revenue,
+        corr(spend, revenue) OVER (PARTITION BY lag_days) - (
+            SELECT corr(spend, revenue) FROM halo_pairs
+            WHERE lag_days = pair.lag_days AND date <> pair.date HAVING {BOTH_VARY}) AS influence
+    FROM halo_pairs AS pair"""
+
 HALO_LAG_SCAN = f"""WITH {MARTS},
     paired AS {halo_pairs("range(31)")},
     fits AS (SELECT lag_days, {LINE_FIT} FROM paired GROUP BY ALL HAVING {BOTH_VARY})

@@ -22,7 +22,9 @@ RESAMPLES = 4000
 INTERVAL = (0.025, 0.975)
 
 
-def halo_adjusted(spark: SparkSession, source: Source, lags: Iterable[int] = HALO_LAGS) -> DataFrame:
+def halo_adjusted(
+    spark: SparkSession, source: Source, lags: Iterable[int] = HALO_LAGS
+) -> DataFrame:
     """Check whether the halo survives once growth and weekday patterns leave both series.
 
     Taking each weekday's mean off spend, revenue and time, and then the line in what remains of
@@ -100,12 +102,13 @@ _BLOCK = ["lag_days", "start", "length"]
 
 
 def _block_sums(series: DataFrame) -> DataFrame:
-    """The sums of every block that can be drawn: a whole one, or the shorter one that comes last."""
+    """The sums of every block that can be drawn: a whole one, or the shorter last one."""
     last_length = (F.col("pairs") - 1) % BLOCK_PAIRS + 1
     x, y = F.col("x"), F.col("y")
     sums = {"x": x, "y": y, "xx": x * x, "yy": y * y, "xy": x * y}
+    lengths = F.array_distinct(F.array(F.lit(BLOCK_PAIRS), last_length))
     return (
-        series.withColumn("length", F.explode(F.array_distinct(F.array(F.lit(BLOCK_PAIRS), last_length))))
+        series.withColumn("length", F.explode(lengths))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
         .groupBy(*_FIT, F.pmod(F.col("place") - F.col("step"), "pairs").alias("start"), "length")
         .agg(
@@ -122,13 +125,14 @@ def _draws(blocks: DataFrame, resamples: int, seed: int) -> DataFrame:
     numbered = lags.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
     tasks = blocks.sparkSession.sparkContext.defaultParallelism
     filled = F.explode(F.sequence(F.lit(0), F.col("pairs") - 1, F.lit(BLOCK_PAIRS)))
+    chance = F.xxhash64(F.lit(seed), "lag_days", "resample", "filled")
     return (
         numbered.repartition(tasks, "lag_days", "resample")
         .withColumn("filled", filled)
         .select(
             "lag_days",
             "resample",
-            F.pmod(F.xxhash64(F.lit(seed), "lag_days", "resample", "filled"), "pairs").alias("start"),
+            F.pmod(chance, "pairs").alias("start"),
             F.least(F.col("pairs") - F.col("filled"), F.lit(BLOCK_PAIRS)).alias("length"),
         )
     )

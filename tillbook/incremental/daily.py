@@ -5,8 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import start_of_business, time_literal
-from tillbook.incremental.merging import MergedTable, is_one_of, months_of, pending_batches
+from tillbook.functions.dates import is_one_of, month_names, start_of_business, time_literal
+from tillbook.incremental.batches import pending_batches
+from tillbook.incremental.merging import MergedTable
 from tillbook.incremental.syncs import merged_orders
 from tillbook.marts import pnl
 from tillbook.settings import DEFAULTS, Settings
@@ -31,8 +32,6 @@ def daily_pnl_incremental_refresh(
     for feed in ORDER_FEEDS:
         for batch in pending_batches(sources[feed], feed, orders.table):
             orders.merge(batch.rows, **batch.progress)
-        if not orders.table.exists():
-            orders.merge(sources[feed].limit(0))
         refresh_changed_days(sources, orders, daily, settings)
     return pnl.latest_first(daily.read())
 
@@ -52,8 +51,9 @@ def refresh_changed_days(
         return
     if known := [day for day in days if day is not None]:
         sources = around(sources, min(known), max(known))
-    affected = orders.table.read(months_of(days)).where(is_one_of(orders.day, days))
-    fresh = pnl.daily(sources.replacing(raw_orders=affected), pnl.STOREFRONT_ENTRIES, settings.tax_rate)
+    affected = orders.table.read(month_names(days)).where(is_one_of(orders.day, days))
+    sources = sources.replacing(raw_orders=affected)
+    fresh = pnl.daily(sources, pnl.STOREFRONT_ENTRIES, settings.tax_rate)
     stale = is_one_of(F.col("date"), days) & (F.col("platform") == storefront.PLATFORM)
     daily.replace(_swapped(daily.read(), stale, fresh), **progress)
 

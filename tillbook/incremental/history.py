@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_name
-from tillbook.incremental.merging import Batch, pending_batches
+from tillbook.incremental.batches import Batch, pending_batches
 from tillbook.operators.frames import stacked
 from tillbook.operators.periods import state_periods
 from tillbook.operators.skew import balanced_join
@@ -24,9 +24,8 @@ def order_status_history(spark: SparkSession, source: Source, target: Target = N
     versions, history = warehouse["order_versions"], warehouse["order_status_history"]
     for feed in ORDER_FEEDS:
         rows = sources[feed].select(columns_through(feed, "financial_status"))
-        rows = rows.dropna(subset=["id", "updated_at"])
-        _apply(rows, feed, versions, history)
-    return history.read() if history.exists() else periods(rows)
+        _apply(rows.dropna(subset=["id", "updated_at"]), feed, versions, history)
+    return history.read()
 
 
 def periods(versions: DataFrame) -> DataFrame:

@@ -1,20 +1,18 @@
-"""Upserts into stored tables, and cutting a connector's deliveries into batches."""
+"""Upserts into stored tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import UNDATED, even_steps, month_name, time_literal
+from tillbook.functions.dates import UNDATED, Day, month_name, month_names
 from tillbook.operators.frames import stacked
 from tillbook.operators.versions import VERSION_COLUMNS, newest
-from tillbook.sources.schemas import EXTRACTED_AT
 from tillbook.sources.warehouse import StoredTable
 
-Day = date | None
-
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -34,11 +32,11 @@ class MergedTable:
     day: Column
     day_is_in_key: bool = False
 
-    def merge(self, batch: DataFrame, **notes: str) -> None:
+    def merge(self, batch: DataFrame, **notes: Any) -> None:
         """Insert or update the batch's rows. Rows with a null in the key are left out."""
         batch = batch.dropna(subset=list(self.key))
         effects = self._effects(batch).collect()
-        rewritten = months_of(day for day, _, holds_key in effects if holds_key)
+        rewritten = month_names(day for day, _, holds_key in effects if holds_key)
         rows = stacked(self.table.read(rewritten), batch) if self.table.paths(rewritten) else batch
 
         number = self.table.latest().number + 1
@@ -57,7 +55,7 @@ class MergedTable:
         return [None if name == UNDATED else date.fromisoformat(name) for name in changed]
 
     def _effects(self, batch: DataFrame) -> DataFrame:
-        """Per `day`: how many `changes` the batch makes, and whether it `holds_key` of the batch."""
+        """Per day: how many changes the batch makes, and whether it holds a key of the batch."""
         day = self.day.alias("day")
         if self.day_is_in_key or not self.table.exists():
             return batch.select(day).distinct().select("day", F.lit(1), F.lit(True))
@@ -75,43 +73,5 @@ class MergedTable:
         return effects.groupBy("day").agg(F.sum("changes"), F.bool_or("holds_key"))
 
 
-@dataclass(frozen=True)
-class Batch:
-    """Rows to apply, and the notes to publish with them so that they are not applied again."""
-
-    rows: DataFrame
-    progress: dict[str, str]
-
-
-def pending_batches(rows: DataFrame, feed: str, table: StoredTable, count: int = 1) -> list[Batch]:
-    """The deliveries of a feed that a table has not taken in yet, in up to `count` batches."""
-    note = f"{feed}_applied_through"
-    if applied := table.note(note):
-        rows = rows.where(F.col(EXTRACTED_AT) > time_literal(datetime.fromisoformat(applied)))
-    spans = delivery_spans(rows, count)
-    return [Batch(span, {note: end.isoformat()}) for end, span in spans.items()]
-
-
-def delivery_spans(rows: DataFrame, count: int) -> dict[datetime, DataFrame]:
-    """Raw rows cut into up to `count` equal spans of delivery time, by the end of each."""
-    delivered, spans = F.col(EXTRACTED_AT), {}
-    first, last = rows.agg(F.min(delivered), F.max(delivered)).collect()[0]
-    for end in [] if first is None else even_steps(first, last, count):
-        spans[end] = rows.where(delivered <= time_literal(end))
-        rows = rows.where(delivered > time_literal(end))
-    return spans
-
-
-def months_of(days: Iterable[Day]) -> set[str]:
-    """The names of the partitions that hold the given days."""
-    return {UNDATED if day is None else f"{day.year:04d}-{day.month:02d}" for day in days}
-
-
-def is_one_of(day: Column, days: Sequence[Day]) -> Column:
-    """Whether a date, possibly null, is among the given days."""
-    known = [each for each in days if each is not None]
-    return F.when(day.isNull(), None in days).otherwise(day.isin(known))
-
-
 def _day_name(day: Day) -> str:
     return UNDATED if day is None else day.isoformat()

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import business_date
 from tillbook.functions.text import read_time
-from tillbook.incremental.merging import MergedTable, pending_batches
+from tillbook.incremental.batches import pending_batches
+from tillbook.incremental.merging import MergedTable
 from tillbook.runtime import together
 from tillbook.sources.catalog import Source, Sources
 from tillbook.sources.schemas import EXTRACTED_AT
@@ -121,14 +122,11 @@ def catch_up(
     def merge_keyed() -> None:
         for batch in pending_batches(rows, feed, current.table, batches):
             current.merge(batch.rows, **batch.progress)
-        if not current.table.exists():
-            current.merge(rows.limit(0))
 
     def set_aside() -> None:
         keyless = rows.where(reduce(operator.or_, map(F.isnull, current.key)))
         for batch in pending_batches(keyless, feed, aside):
-            aside.append(batch.rows, **batch.progress)
-        if not aside.exists():
-            aside.append(rows.limit(0))
+            new = batch.rows.exceptAll(aside.read()) if batch.overlaps else batch.rows
+            aside.append(new, **batch.progress)
 
     together(rows.sparkSession, merge_keyed, set_aside)

@@ -64,7 +64,8 @@ def returns(sources: Sources) -> DataFrame:
 
 def product_cost(sources: Sources) -> DataFrame:
     """One entry per storefront line sold."""
-    lines = storefront.with_costs(storefront.sold_lines(sources["raw_orders"]), sources["sku_costs"])
+    sold = storefront.sold_lines(sources["raw_orders"])
+    lines = storefront.with_costs(sold, sources["sku_costs"])
     return lines.selectExpr("order_date AS date", "platform", "line_cogs AS cogs")
 
 

@@ -60,8 +60,8 @@ def _pair_counts(members: DataFrame, items_per_block: int) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     )
     own, other = F.col("own"), F.col("other")
-    cell = F.struct("basket", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
-    cells = placed.groupBy(cell.alias("cell")).agg(
+    low, high = F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
+    cells = placed.groupBy(F.struct("basket", low, high).alias("cell")).agg(
         F.sort_array(F.collect_list(F.when(own <= other, F.col("item")))).alias("firsts"),
         F.sort_array(F.collect_list(F.when(own > other, F.col("item")))).alias("seconds"),
     )
@@ -74,7 +74,8 @@ def _pair_counts(members: DataFrame, items_per_block: int) -> DataFrame:
         weighted.select("*", F.posexplode("firsts").alias("index", "first"))
         .select("count", "first", F.explode(partners).alias("second"))
         .groupBy(
-            F.least("first", "second").alias("item_a"), F.greatest("first", "second").alias("item_b")
+            F.least("first", "second").alias("item_a"),
+            F.greatest("first", "second").alias("item_b"),
         )
         .agg(F.sum("count").alias("baskets"))
     )

@@ -30,9 +30,10 @@ def state_periods(versions: DataFrame, key: str, time: str, state: Sequence[str]
     enclosed = F.col("before").isNotNull() & F.col("valid_to").isNotNull()
     edges = Window.partitionBy(key, "alone").orderBy(start)
     opens = ~F.col("state").eqNullSafe(F.lag("state").over(edges))
+    end = F.coalesce("valid_to", F.lead(start).over(edges))
     return (
         runs.withColumn("alone", F.when(enclosed, start))
-        .withColumns({"opens": opens, "valid_to": F.coalesce("valid_to", F.lead(start).over(edges))})
+        .withColumns({"opens": opens, "valid_to": end})
         .withColumn("period", F.count_if("opens").over(edges))
         .groupBy(key, "alone", "period", "state")
         .agg(F.min(start).alias("valid_from"), F.max_by("valid_to", start).alias("valid_to"))
@@ -72,4 +73,5 @@ def look_back(days: DataFrame, value: Column | str, offsets: Iterable[int], *key
         as_column(value).alias("value"),
     )
     earlier = F.map_from_entries(F.collect_list(F.struct("offset", "value")))
-    return sent.groupBy(*key, F.date_add("date", "offset").alias("date")).agg(earlier.alias("earlier"))
+    asking = F.date_add("date", "offset").alias("date")
+    return sent.groupBy(*key, asking).agg(earlier.alias("earlier"))

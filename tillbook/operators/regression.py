@@ -41,10 +41,11 @@ class Moments:
     def of(cls, rows: DataFrame, variables: Mapping[str, Column]) -> "Moments":
         """Aggregate non-null variables in one pass; one row per pair of variables is collected."""
         values = F.array(*(value.cast("double") for value in variables.values()))
+        up_to_row = F.slice("values", 1, F.col("row") + 1)
         cells = (
             rows.select(values.alias("values"))
             .select("values", F.posexplode("values").alias("row", "x"))
-            .select("row", "x", F.posexplode(F.slice("values", 1, F.col("row") + 1)).alias("col", "y"))
+            .select("row", "x", F.posexplode(up_to_row).alias("col", "y"))
             .groupBy("row", "col")
             .agg(F.count("*"), F.avg("x"), F.covar_pop("x", "y"), F.min("x") < F.max("x"))
         )
@@ -64,7 +65,8 @@ class Moments:
         """The moments with further variables, each the sum of some existing ones."""
         added = [[name in parts for name in self.names] for parts in sums.values()]
         mix = np.vstack([np.eye(len(self.names)), added])
-        return Moments([*self.names, *sums], self.count, mix @ self.means, mix @ self.covariance @ mix.T)
+        covariance = mix @ self.covariance @ mix.T
+        return Moments([*self.names, *sums], self.count, mix @ self.means, covariance)
 
     def fit(self, outcome: str, terms: Sequence[str]) -> Fit | None:
         """Fit the outcome on the terms; None if it is constant or the fit is not unique."""

@@ -65,9 +65,8 @@ def trailing_sketches(days: DataFrame, spans: Sequence[int]) -> DataFrame:
     Args:
         days: One `sketch` per `date`.
     """
-    dated = days.select(
-        "date", "sketch", F.explode(F.lit(list(spans))).alias("span"), F.unix_date("date").alias("day")
-    )
+    span = F.explode(F.lit(list(spans))).alias("span")
+    dated = days.select("date", "sketch", span, F.unix_date("date").alias("day"))
     block = Window.partitionBy("span", F.floor(F.col("day") / F.col("span")))
 
     def merged(window: WindowSpec) -> Column:

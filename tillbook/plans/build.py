@@ -7,7 +7,7 @@ from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans.descriptions import described
+from tillbook.plans.descriptions import described, dictionary
 from tillbook.plans.models import MODELS, TABLES, Inputs, in_build_order, needed_columns
 from tillbook.quality.rules import Rule, count_failures
 from tillbook.runtime import side_by_side
@@ -15,7 +15,7 @@ from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.catalog import Source, Sources
 from tillbook.sources.folders import Journal
 from tillbook.sources.warehouse import Target, Warehouse
-from tillbook.staging.readability import parsed_columns, require_readable, unreadable
+from tillbook.staging.readability import report_unreadable
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
 
@@ -35,7 +35,7 @@ def check_sources(sources: Sources, names: Iterable[str], strict: bool) -> None:
     needed = needed_columns(names)
     sources.require(needed)
     if strict:
-        require_readable(sources, needed)
+        report_unreadable(sources, needed, strict)
 
 
 def apply_rules(name: str, rows: DataFrame) -> Outcome:
@@ -127,29 +127,27 @@ class Build:
             if gated and any(parent.status != PASSED for parent in parents):
                 log.warning("%s is skipped: a model that it depends on did not pass", name)
                 return Outcome(SKIPPED)
-            if name in TABLES and name not in finished:
+            if name in finished:
+                self.warehouse[name].expose()
+            elif name in TABLES:
                 notes = {"run": self._runs.latest()[0], "description": MODELS[name].description}
                 self.warehouse[name].replace(self._rows(name), **notes)
-            return apply_rules(name, self._publish(name))
+            rows = self.read(name)
+            rows.createOrReplaceTempView(name)
+            return apply_rules(name, rows)
 
         order = TopologicalSorter({n: set(MODELS[n].depends_on) & set(names) for n in names})
         order.prepare()
         while ready := order.get_ready():
             self.outcomes.update(zip(ready, side_by_side(self.spark, build_one, ready)))
             order.done(*ready)
+        if [name for name in names if self.outcomes[name].status != SKIPPED] == list(MODELS):
+            self.warehouse["data_dictionary"].replace(dictionary(self.spark, self.read))
         return self._conclude()
 
     def _rows(self, name: str) -> DataFrame:
         return described(MODELS[name].rows(Inputs(self.sources, self.settings, self.read)))
 
-    def _publish(self, name: str) -> DataFrame:
-        """Register a model, and as `<name>_unreadable` the raw values that it reads as missing."""
-        rows, reads = self.read(name), MODELS[name].reads
-        rows.createOrReplaceTempView(name)
-        if parsed_columns(reads):
-            unreadable(self.sources, reads).createOrReplaceTempView(f"{name}_unreadable")
-        return rows
-
     def _conclude(self) -> "Build":
         failed = [name for name, outcome in self.outcomes.items() if outcome.status == FAILED]
         if failed:

@@ -1,8 +1,13 @@
 """What the columns of the core models mean. The text is stored with each model as comments."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.frames import small_frame
+from tillbook.plans.models import MODELS
+
 COLUMNS = {
     "ad_id": "Social ad id",
     "aov": "Average order value: net revenue per order",
@@ -73,3 +78,14 @@ def described(rows: DataFrame) -> DataFrame:
     return rows.select(
         *(F.col(name).alias(name, metadata={"comment": COLUMNS[name]}) for name in rows.columns)
     )
+
+
+def dictionary(spark: SparkSession, read: Callable[[str], DataFrame]) -> DataFrame:
+    """One row per column of each built model, with the descriptions of both."""
+    rows = [
+        (model.name, model.materialization, model.description, name, kind, COLUMNS[name])
+        for model in MODELS.values()
+        for name, kind in read(model.name).dtypes
+    ]
+    names = ("model", "materialization", "model_description", "column_name", "type", "description")
+    return small_frame(spark, rows, ", ".join(f"{name} string" for name in names)).coalesce(1)

@@ -1,80 +1,88 @@
 """One job per core model.
 
-A staging job publishes a session view that stores no data. Beside it, the view
-`<name>_unreadable` reports the raw values that it treats as missing; with `Settings(strict=True)`
-the job stops on them instead. A report job replaces its stored table whole, runs the table's data
-tests and returns what was stored, in reading order.
+A staging job publishes a session view that stores no data, and logs how many raw values it cannot
+read; with `Settings(strict=True)` it stops on them instead. A report job replaces its stored table
+whole, runs the table's data tests and returns what was stored, in reading order.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans.build import Build
-from tillbook.plans.models import MODELS
+from tillbook.plans.models import MODELS, needed_columns
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.catalog import Source
 from tillbook.sources.warehouse import Target
+from tillbook.staging.readability import report_unreadable
 
 
 def stg_orders(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the paid, uncancelled storefront orders with gross revenue and business date."""
-    return _publish(Build(spark, source, settings=settings), "stg_orders")
+    return _view(Build(spark, source, settings=settings), "stg_orders")
 
 
 def stg_line_items(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the lines of valid storefront orders, each priced at its unit cost."""
-    return _publish(Build(spark, source, settings=settings), "stg_line_items")
+    return _view(Build(spark, source, settings=settings), "stg_line_items")
 
 
 def stg_refunds(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the amount, tax and units of each storefront refund."""
-    return _publish(Build(spark, source, settings=settings), "stg_refunds")
+    return _view(Build(spark, source, settings=settings), "stg_refunds")
 
 
 def stg_marketplace_orders(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the shipped marketplace lines with business date and sync key."""
-    return _publish(Build(spark, source, settings=settings), "stg_marketplace_orders")
+    return _view(Build(spark, source, settings=settings), "stg_marketplace_orders")
 
 
 def stg_creatives(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the ad creatives under their reporting names."""
-    return _publish(Build(spark, source, settings=settings), "stg_creatives")
+    return _view(Build(spark, source, settings=settings), "stg_creatives")
 
 
 def stg_insights(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the daily ad metrics with their purchases and purchase value."""
-    return _publish(Build(spark, source, settings=settings), "stg_insights")
+    return _view(Build(spark, source, settings=settings), "stg_insights")
 
 
 def daily_pnl(
     spark: SparkSession, source: Source, target: Target = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rebuild profit and loss per day and platform, at the tax rate of `settings`."""
-    return _publish(Build(spark, source, target, settings), "daily_pnl")
+    return _table(Build(spark, source, target, settings), "daily_pnl")
 
 
 def monthly_pnl(
     spark: SparkSession, source: Source, target: Target = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rebuild the daily table and, from it as stored, profit and loss per month and platform."""
-    return _publish(Build(spark, source, target, settings), "daily_pnl", "monthly_pnl")
+    return _table(Build(spark, source, target, settings), "daily_pnl", "monthly_pnl")
 
 
 def creative_performance(
     spark: SparkSession, source: Source, target: Target = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rebuild the performance of each creative and ad, as of the run date of `settings`."""
-    return _publish(Build(spark, source, target, settings), "creative_performance")
+    return _table(Build(spark, source, target, settings), "creative_performance")
 
 
 def halo_correlations(
     spark: SparkSession, source: Source, target: Target = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rebuild the correlations of social ad spend with later marketplace revenue."""
-    return _publish(Build(spark, source, target, settings), "halo_correlations")
+    return _table(Build(spark, source, target, settings), "halo_correlations")
 
 
-def _publish(build: Build, *names: str) -> DataFrame:
-    """Build the named models and list the last."""
+def _view(build: Build, name: str) -> DataFrame:
+    """Publish a view. A strict build has already stopped if any raw value is unreadable."""
+    build.run([name])
+    if not build.settings.strict:
+        report_unreadable(build.sources, needed_columns([name]), strict=False)
+    return build.read(name)
+
+
+def _table(build: Build, *names: str) -> DataFrame:
+    """Build the named tables and list the last."""
     return MODELS[names[-1]].listing(build.run(names).read(names[-1]))

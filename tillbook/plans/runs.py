@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.marts import pnl
-from tillbook.operators.frames import small_frame
+from tillbook.operators.frames import small_frame, stacked
 from tillbook.plans.build import SKIPPED, Build
 from tillbook.plans.models import MODELS, TABLES, with_dependents
 from tillbook.quality.rules import RULES
@@ -26,7 +26,8 @@ def full_build(
 ) -> DataFrame:
     """Publish all six staging views and replace all four report tables; count the rows of each.
 
-    Failed data tests are reported and undo nothing.
+    Failed data tests are reported and undo nothing. The description of every model and column is
+    stored beside the tables, as `data_dictionary`.
     """
     counts = _row_counts(Build(spark, source, target, settings).run(), MODELS)
     rows = [(name, MODELS[name].materialization, count) for name, count in counts.items()]
@@ -61,6 +62,20 @@ def data_tests(
     return rule_results(build)
 
 
+def data_test_failures(
+    spark: SparkSession, source: Source, target: Target = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List every row that breaks a data test, as JSON, so that one table can hold them all."""
+    build = Build(spark, source, target, settings)
+    build.run(_not_stored(build.warehouse, TABLES))
+    row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    failures = [
+        rule.offending_rows(build.read(rule.model)).select(*map(F.lit, rule.key), row)
+        for rule in RULES
+    ]
+    return stacked(*(rows.toDF("model", "column_name", "test", "row") for rows in failures))
+
+
 def pnl_rebuild_with_tax_rate(
     spark: SparkSession,
     source: Source,
@@ -97,7 +112,7 @@ def summary(build: Build) -> DataFrame:
 def rule_results(build: Build) -> DataFrame:
     """One row per data test that a build has run."""
     rows = [
-        (rule.model, rule.column, rule.test, count)
+        (*rule.key, count)
         for outcome in build.outcomes.values()
         for rule, count in outcome.failures.items()
     ]

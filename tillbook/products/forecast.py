@@ -31,10 +31,10 @@ def product_demand_forecast(
     dated from the cut-off on informs them.
     """
     sources = Sources.of(spark, source)
-    lines = storefront.with_costs(storefront.sold_lines(sources["raw_orders"]), sources["sku_costs"])
-    day = F.col("day")
+    lines, day = storefront.sold_lines(sources["raw_orders"]), F.col("day")
     sold = (
-        lines.groupBy("product_name", F.datediff("order_date", F.lit(cut_off)).alias("day"))
+        storefront.with_costs(lines, sources["sku_costs"])
+        .groupBy("product_name", F.datediff("order_date", F.lit(cut_off)).alias("day"))
         .agg(whole_total("quantity").alias("units"))
         .where(F.col("product_name").isNotNull() & (day < horizon))
     )

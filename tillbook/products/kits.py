@@ -14,16 +14,17 @@ from tillbook.staging import sales, storefront
 def kit_component_demand(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly demand per single SKU over both platforms: sold as itself and sold inside kits."""
     sources = Sources.of(spark, source)
-    lines = sales.sold_lines(sources).dropna()
-    sold = lines.groupBy(month_of("order_date").alias("month"), "sku").agg(*whole_totals("quantity"))
+    lines = sales.sold_lines(sources).dropna().withColumn("month", month_of("order_date"))
+    sold = lines.groupBy("month", "sku").agg(*whole_totals("quantity"))
     sold, contents = together(
         spark, lambda: materialize(sold, "sold"), lambda: kit_contents(sources["sku_costs"])
     )
 
     unpacked = sold.join(broadcast_if_small(contents), F.col("sku") == F.col("kit"), "left")
     is_kit = F.col("kit").isNotNull()
+    single = F.when(is_kit, F.col("part")).otherwise(F.col("sku"))
     demand = (
-        unpacked.groupBy("month", F.when(is_kit, F.col("part")).otherwise(F.col("sku")).alias("sku"))
+        unpacked.groupBy("month", single.alias("sku"))
         .agg(
             whole_total(F.when(~is_kit, F.col("quantity"))).alias("direct_units"),
             whole_total(F.col("quantity") * F.col("units")).alias("kit_units"),

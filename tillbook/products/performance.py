@@ -110,8 +110,8 @@ def products_bought_together(
     `lift` is how many times more often a pair occurs than it would by chance.
     """
     lines = storefront.sold_lines(Sources.of(spark, source)["raw_orders"])
-    members = lines.where(F.col("order_id").isNotNull() & (F.col("sku") != ""))
-    members = materialize(members.selectExpr("order_id AS basket", "sku AS item").distinct(), "baskets")
+    members = lines.selectExpr("order_id AS basket", "sku AS item").dropna()
+    members = materialize(members.where(F.col("item") != "").distinct(), "baskets")
     all_baskets, pairs = together(
         spark, members.select("basket").distinct().count, lambda: frequent_pairs(members, least)
     )

@@ -1,6 +1,6 @@
 """The product reports in plain DuckDB SQL."""
 
-from tillbook.functions.plain_sql import decimal, elements, field, integer, month
+from tillbook.functions.plain_sql import decimal, elements, field, integer, month, ratio
 from tillbook.staging.plain_sql import STAGED
 
 PRODUCT_MARGIN_MONTHLY = f"""WITH {STAGED}
@@ -78,3 +78,23 @@ KIT_COMPONENT_DEMAND = f"""WITH RECURSIVE {STAGED},
 DAILY_PRODUCT_UNITS = f"""WITH {STAGED}
     SELECT product_name AS product, order_date AS date, coalesce(sum(quantity), 0) AS units
     FROM stg_line_items WHERE product_name IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL"""
+
+REVENUE_BRIDGE_MONTHLY = f"""WITH {STAGED},
+    sold AS (
+        SELECT [sku] AS sku, {month("order_date")} AS month, sum(quantity)::INTEGER AS units,
+            sum(quantity * unit_price::DECIMAL(24,4))::DECIMAL(24,4) AS amount
+        FROM stg_line_items
+        WHERE order_date IS NOT NULL AND quantity IS NOT NULL AND unit_price IS NOT NULL
+        GROUP BY ALL),
+    earlier AS (SELECT * REPLACE ((month + INTERVAL 1 MONTH)::DATE AS month) FROM sold),
+    compared AS (
+        SELECT month, coalesce(earlier.amount, 0) AS old, coalesce(sold.amount, 0) AS new,
+            CASE WHEN earlier.units > 0 AND sold.units > 0 THEN 'kept'
+                WHEN earlier.units > 0 THEN 'dropped' ELSE 'new' END AS kind,
+            {ratio("earlier.amount * (sold.units - earlier.units)", "earlier.units")} AS volume
+        FROM sold FULL JOIN earlier USING (sku, month))
+    SELECT month, sum(old) AS previous_revenue, sum(if(kind = 'kept', volume, 0)) AS volume_effect,
+        sum(if(kind = 'kept', new - old - volume, 0)) AS price_effect,
+        sum(if(kind = 'new', new - old, 0)) AS new_skus,
+        sum(if(kind = 'dropped', new - old, 0)) AS dropped_skus, sum(new) AS list_revenue
+    FROM compared SEMI JOIN sold USING (month) GROUP BY ALL"""

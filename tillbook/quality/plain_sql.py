@@ -2,7 +2,15 @@
 
 from collections.abc import Callable
 
-from tillbook.functions.plain_sql import decimal, document, elements, field, integer, time
+from tillbook.functions.plain_sql import (
+    business_date,
+    decimal,
+    document,
+    elements,
+    field,
+    integer,
+    time,
+)
 from tillbook.staging.plain_sql import SHIPPING
 
 
@@ -98,3 +106,32 @@ SOURCE_SYNC_AUDIT = " UNION ALL ".join(
         _sync_audit("raw_insights", "ad_id", "date_start"),
     ]
 )
+
+_DATED_ROWS = " UNION ALL ".join(
+    f"SELECT '{table}' AS source, {day} AS date, _airbyte_extracted_at FROM {table}"
+    for table, day in {
+        "raw_orders": business_date("created_at"),
+        "raw_refunds": business_date("created_at"),
+        "raw_market_shipments": business_date(time("purchase_date")),
+        "raw_settlements": business_date(time("posted_date")),
+        "raw_sponsored_reports": time("report_date") + "::DATE",
+        "raw_insights": time("date_start") + "::DATE",
+    }.items()
+)
+
+DELIVERY_DELAYS = f"""
+    SELECT source, delay_days, count(*) AS delivered_rows, delivered_share FROM (
+        SELECT source, {business_date("_airbyte_extracted_at")} - date AS delay_days,
+            cume_dist() OVER (PARTITION BY source ORDER BY delay_days) AS delivered_share
+        FROM ({_DATED_ROWS}) WHERE date IS NOT NULL)
+    GROUP BY ALL"""
+
+SOURCE_GAPS = f"""
+    WITH days AS (
+        SELECT source, date, count(*) AS size FROM ({_DATED_ROWS}) WHERE date IS NOT NULL
+        GROUP BY ALL)
+    SELECT earlier.source, earlier.date + 1 AS first_day, later.date - 1 AS last_day,
+        last_day - first_day + 1 AS days, earlier.size AS rows_before, later.size AS rows_after
+    FROM days AS earlier
+    ASOF JOIN days AS later ON earlier.source = later.source AND earlier.date < later.date
+    WHERE first_day <= last_day"""

@@ -18,9 +18,13 @@ class Rule:
     test: str
     breaks: Callable[[Column], Column]
 
+    @property
+    def key(self) -> tuple[str, str, str]:
+        return self.model, self.column, self.test
+
     @property
     def name(self) -> str:
-        return f"{self.model}_{self.column}_{self.test}"
+        return "_".join(self.key)
 
     def offending_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of the model that break the rule."""

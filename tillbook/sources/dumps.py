@@ -98,7 +98,7 @@ def _with_text(schema: StructType, *names: str) -> StructType:
 
 
 def load_dump_files(spark: SparkSession, dumps: str, target: Target = None) -> DataFrame:
-    """Load new dump files from `<dumps>/<table>/`, setting broken lines aside; return the profile."""
+    """Load new files from `<dumps>/<table>/`, setting broken lines aside; return the profile."""
     zone = RawZone(spark, target)
     zone.load(dumps)
     return zone.profile()

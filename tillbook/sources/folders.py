@@ -11,9 +11,10 @@ class Folder:
     """A folder on a Hadoop file system: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._path_class(path)
+        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._system.makeQualified(given).toString()
 
     def names(self, child: str = ".") -> list[str]:
         """The sorted names inside a subfolder; none if it does not exist."""

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tillbook.operators.frames import small_frame
 from tillbook.runtime import scratch_folder
 from tillbook.sources.folders import Folder, Journal
+from tillbook.sources.views import point_view
 
 PARTITION = "part"
 WHOLE = ""
@@ -48,8 +49,9 @@ class StoredTable:
     versions. Jobs keep their progress there, so that rows and progress can never disagree.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, view: str | None = None) -> None:
         self.spark = spark
+        self._view = view
         self._folder = Folder(spark, path)
         self._versions = Journal(spark, f"{path}/_versions")
         self._own_writes: set[str] = set()
@@ -98,6 +100,12 @@ class StoredTable:
         """Add `rows` to the table."""
         self._write(rows, partition, self.latest().folders, notes)
 
+    def expose(self) -> None:
+        """Point the table's view in the catalog, if it has one, at the newest version."""
+        if self._view:
+            schema, description = self.read().schema, self.note("description", "")
+            point_view(self.spark, self._view, schema, self.paths(), description)
+
     def stale_folders(self) -> list[str]:
         """Data folders of earlier runs that the table no longer reads, for retention to expire."""
         live = self.latest().writes
@@ -127,6 +135,7 @@ class StoredTable:
 
         new = Version(last.number + 1, rows.schema.jsonValue(), folders, {**last.notes, **notes})
         self._versions.add(new.number, asdict(new))
+        self.expose()
 
         # A long-running job clears up what it wrote itself, one version behind for readers' sake.
         for own in self._own_writes - new.writes - last.writes:
@@ -135,10 +144,13 @@ class StoredTable:
 
 
 class Warehouse:
-    """A folder of stored tables."""
+    """A folder of stored tables. Given a `catalog_schema`, each is also a view in that schema."""
 
-    def __init__(self, spark: SparkSession, folder: str | os.PathLike) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str | os.PathLike, catalog_schema: str | None = None
+    ) -> None:
         self.spark = spark
+        self.catalog_schema = catalog_schema
         self.folder = os.fspath(folder).rstrip("/")
         self._tables: dict[str, StoredTable] = {}
 
@@ -151,7 +163,8 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> StoredTable:
         if name not in self._tables:
-            self._tables.setdefault(name, StoredTable(self.spark, f"{self.folder}/{name}"))
+            view = self.catalog_schema and f"{self.catalog_schema}.{name}"
+            self._tables.setdefault(name, StoredTable(self.spark, f"{self.folder}/{name}", view))
         return self._tables[name]
 
     def stream_checkpoint(self, name: str) -> str:

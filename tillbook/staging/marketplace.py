@@ -33,7 +33,7 @@ def with_sync_key(raw: DataFrame) -> DataFrame:
 
 
 def orders(raw: DataFrame, *keep: Column | str) -> DataFrame:
-    """The shipped lines, typed, plus the `keep` columns. The daily table counts each as an order."""
+    """The shipped lines, typed, plus the `keep` columns. The daily table counts them as orders."""
     return raw.where(has_order()).select(
         F.col("amazon_order_id").alias("order_id"),
         business_date(read_time("purchase_date")).alias("order_date"),
@@ -59,6 +59,7 @@ def newest_shipments(raw: DataFrame) -> DataFrame:
 def settlements(raw: DataFrame) -> DataFrame:
     """The payout report with typed dates and amounts; positive amounts are paid to the shop."""
     return raw.select(
+        "settlement_id",
         "order_id",
         business_date(read_time("posted_date")).alias("posted_date"),
         "transaction_type",
@@ -67,6 +68,31 @@ def settlements(raw: DataFrame) -> DataFrame:
     )
 
 
+def is_sale() -> Column:
+    """Whether a settled amount is the price of goods sold."""
+    return (F.col("transaction_type") == "Order") & (F.col("amount_type") == "ItemPrice")
+
+
+def is_refund() -> Column:
+    """Whether a settled amount is the price of goods taken back."""
+    return (F.col("transaction_type") == "Refund") & (F.col("amount_type") == "ItemPrice")
+
+
+def is_promotion() -> Column:
+    """Whether a settled amount is a discount that the shop granted."""
+    return F.col("amount_type") == "Promotion"
+
+
+def is_item_fee() -> Column:
+    """Whether a settled amount is a fee on the items of one order."""
+    return F.col("amount_type") == "ItemFees"
+
+
+def is_fee() -> Column:
+    """Whether a settled amount is a fee of any kind."""
+    return is_item_fee() | (F.col("amount_type") == "OtherFees")
+
+
 def sponsored_days(raw: DataFrame) -> DataFrame:
     """One typed row per sponsored campaign, ad product and day, as last restated."""
     key = ["campaign_id", "ad_product", "date"]

@@ -92,8 +92,8 @@ STAGED = f"""
         SELECT platform, order_date, sku, quantity FROM stg_line_items
         UNION ALL SELECT platform, order_date, sku, quantity FROM stg_shipments),
     settlements AS (
-        SELECT order_id, {business_date(time("posted_date"))} AS posted, transaction_type,
-            amount_type, {amount("amount")} AS amount
+        SELECT settlement_id, order_id, {business_date(time("posted_date"))} AS posted,
+            transaction_type, amount_type, {amount("amount")} AS amount
         FROM raw_settlements),
     sponsored_rows AS (SELECT *, {time("report_date")}::DATE AS date FROM raw_sponsored_reports),
     sponsored_days AS (

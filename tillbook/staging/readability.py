@@ -1,5 +1,6 @@
 """Finds the raw values that staging cannot read and therefore treats as missing."""
 
+import logging
 import operator
 from collections.abc import Callable, Collection, Mapping
 from functools import partial, reduce
@@ -15,6 +16,8 @@ from tillbook.staging import marketplace, social, storefront
 
 Reader = Callable[[Column], Column]
 
+log = logging.getLogger(__name__)
+
 
 class UnreadableValues(Exception):
     """A strict run met raw values that do not fit their form."""
@@ -104,27 +107,28 @@ def bad_columns(table: str) -> Column:
     return F.array_compact(F.array(*names))
 
 
-def parsed_columns(reads: Mapping[str, Collection[str]]) -> dict[str, list[str]]:
-    """Those of the given raw columns, by table, that can hold an unreadable value."""
-    parsed = {t: [name for name in CHECKS.get(t, ()) if name in reads[t]] for t in reads}
-    return {table: names for table, names in parsed.items() if names}
-
-
 def unreadable(sources: Sources, reads: Mapping[str, Collection[str]]) -> DataFrame:
     """The `source`, `column_name` and `value` of each unreadable value that staging would meet."""
-    return stacked(
-        *(_unreadable_in(sources, table, names) for table, names in parsed_columns(reads).items())
-    )
+    parsed = _parsed_columns(reads)
+    return stacked(*(_unreadable_in(sources, table, names) for table, names in parsed.items()))
 
 
-def require_readable(sources: Sources, reads: Mapping[str, Collection[str]]) -> None:
-    """Raise `UnreadableValues` if staging would meet one in the given raw columns."""
-    if not parsed_columns(reads):
+def report_unreadable(sources: Sources, reads: Mapping[str, Collection[str]], strict: bool) -> None:
+    """Log how many unreadable values staging meets in the given raw columns; if strict, raise."""
+    if not _parsed_columns(reads):
         return
     per_column = unreadable(sources, reads).groupBy("source", "column_name").count().collect()
-    if per_column:
-        found = sorted(f"{count} in {table}.{name}" for table, name, count in per_column)
-        raise UnreadableValues(f"unreadable values: {', '.join(found)}")
+    found = ", ".join(f"{count} in {table}.{name}" for table, name, count in sorted(per_column))
+    if found and strict:
+        raise UnreadableValues(f"unreadable values: {found}")
+    if found:
+        log.warning("unreadable values count as missing: %s", found)
+
+
+def _parsed_columns(reads: Mapping[str, Collection[str]]) -> dict[str, list[str]]:
+    """Those of the given raw columns, by table, that can hold an unreadable value."""
+    parsed = {t: [name for name in CHECKS.get(t, ()) if name in reads[t]] for t in reads}
+    return {table: names for table, names in parsed.items() if names}
 
 
 def _unreadable_in(sources: Sources, table: str, names: Collection[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.documents import if_it_may_hold, read_array, read_field
+from tillbook.functions.documents import read_array, read_field, read_tagged
 from tillbook.functions.money import array_total
 from tillbook.functions.text import decimal_or_zero, integer_or_zero, read_date, read_decimal
 from tillbook.operators.versions import newest
@@ -44,10 +44,7 @@ def action_elements(text: Column | str) -> Column:
 
 def purchase_total(name: str) -> Column:
     """The sum of the purchase entries in the action list of that name."""
-    return array_total(
-        action_elements(if_it_may_hold(name, PURCHASE)),
-        lambda entry: F.when(entry["action_type"] == PURCHASE, read_decimal(entry["value"])),
-    )
+    return array_total(read_tagged(name, "action_type", PURCHASE, "value"), read_decimal)
 
 
 def insights(raw: DataFrame, *keep: Column | str) -> DataFrame:

@@ -16,6 +16,9 @@ PLATFORM = "shopify"
 PAID_STATES = ("paid", "partially_refunded")
 ONCE_PAID_STATES = (*PAID_STATES, "refunded")
 
+# Payment states from which an order can still become paid.
+OPEN_STATES = ("pending", "authorized")
+
 # Fields of order and refund lines that hold whole numbers.
 INTEGER_FIELDS = ("id", "line_item_id", "quantity")
 

@@ -72,7 +72,8 @@ def stream_wasted_spend_alerts(
             "spend",
         )
         runs = join_adjacent(wasted, ["ad_id", "month"], *totals("spend"))
-        may_go_on = (F.col("first_day") == F.col("month")) | (F.col("last_day") == F.last_day("month"))
+        month = F.col("month")
+        may_go_on = (F.col("first_day") == month) | (F.col("last_day") == F.last_day(month))
         return runs.where(may_go_on | (_length() >= WASTED_DAYS))
 
     def alerts(pieces: DataFrame) -> DataFrame:

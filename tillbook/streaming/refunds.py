@@ -56,7 +56,7 @@ def stream_refund_order_match(
 
 
 def match_refunds(refunds: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each distinct refund with every distinct time of its order within the window, or with none."""
+    """Each distinct refund with every distinct time of its order in the window, or with none."""
     refunds = refunds.distinct()
     own_period = _period("refunded_at")
     probes = refunds.withColumn("period", F.explode(F.array(own_period, own_period - 1)))

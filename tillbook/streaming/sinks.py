@@ -5,8 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.dates import month_name
-from tillbook.incremental.merging import MergedTable, months_of
+from tillbook.functions.dates import month_name, month_names
+from tillbook.incremental.merging import MergedTable
 from tillbook.operators.frames import small_frame
 from tillbook.sources.warehouse import StoredTable, Warehouse
 
@@ -50,7 +50,7 @@ def refresh_months(
     Args:
         day: The summary's date column, which must lie in the month of the rows it sums up.
     """
-    months = months_of(rows.days_changed_since(summary.note("rows_version", 0)))
+    months = month_names(rows.days_changed_since(summary.note("rows_version", 0)))
     fresh = summarize(rows.table.read(months))
     version = rows.table.latest().number
     summary.replace_partitions(months, fresh, month_name(day), rows_version=version)
