@@ -11,6 +11,7 @@ from tillbook.incremental import plain_sql as incremental
 from tillbook.jobs import JOBS
 from tillbook.marts import plain_sql as marts
 from tillbook.plans import plain_sql as plans
+from tillbook.plans.models import MODELS
 from tillbook.products import plain_sql as products
 from tillbook.quality import plain_sql as quality
 from tillbook.staging import plain_sql as staging
@@ -115,7 +116,7 @@ def test_awkward_rows(spark, awkward, job):
     assert compare(spark, awkward, job) > 0
 
 
-@pytest.mark.parametrize("job", SQL)
+@pytest.mark.parametrize("job", MODELS)
 def test_two_years_of_a_shop(spark, shop, job):
     assert compare(spark, shop, job) > 0
 

@@ -27,9 +27,10 @@ def state_periods(versions: DataFrame, key: str, time: str, state: Sequence[str]
         .withColumn("valid_to", F.lead(start).over(minute))
     )
 
-    enclosed = F.col("before").isNotNull() & F.col("valid_to").isNotNull()
+    follows_another = F.col("before").isNotNull()
+    enclosed = follows_another & F.col("valid_to").isNotNull()
     edges = Window.partitionBy(key, "alone").orderBy(start)
-    opens = ~F.col("state").eqNullSafe(F.lag("state").over(edges))
+    opens = follows_another | ~F.col("state").eqNullSafe(F.lag("state").over(edges))
     end = F.coalesce("valid_to", F.lead(start).over(edges))
     return (
         runs.withColumn("alone", F.when(enclosed, start))

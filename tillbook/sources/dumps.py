@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tillbook.functions.documents import STANDARD_JSON
 from tillbook.functions.money import or_zero, whole_total
 from tillbook.operators.frames import stacked
 from tillbook.runtime import side_by_side
@@ -19,6 +20,8 @@ BROKEN_LINE, BROKEN_FILE, OUTCOME = "broken_line", "broken_file", "outcome"
 class RawZone:
     """One raw table per source, and beside each the quarantine of its broken lines.
 
+    A line is broken if it does not fit the table's schema or lacks its delivery time.
+
     Both are partitions of one file-stream sink. So each file is parsed once, and Spark's own
     checkpoint and sink log see to it that no file is loaded twice, even after a crash.
     """
@@ -51,14 +54,15 @@ class RawZone:
         return stacked(*map(self._profile, self.tables))
 
     def _load(self, name: str, folder: str) -> None:
-        reader = self.spark.readStream.schema(_with_text(SCHEMAS[name], BROKEN_LINE))
-        lines = reader.json(folder, columnNameOfCorruptRecord=BROKEN_LINE, allowSingleQuotes=False)
-        broken = F.col(BROKEN_LINE).isNotNull()
-        routed = lines.withColumns(
-            {
-                BROKEN_FILE: F.when(broken, F.col("_metadata.file_path")),
-                OUTCOME: F.when(broken, "rejected").otherwise("loaded"),
-            }
+        lines = self.spark.readStream.text(folder).where(F.trim("value") != "")
+        options = STANDARD_JSON | {"columnNameOfCorruptRecord": BROKEN_LINE}
+        record = F.from_json("value", _with_text(SCHEMAS[name], BROKEN_LINE), options)
+        broken = F.isnotnull(f"record.{BROKEN_LINE}") | F.isnull(f"record.{EXTRACTED_AT}")
+        routed = lines.select("value", "_metadata.file_path", record.alias("record")).select(
+            *(f"record.{column}" for column in SCHEMAS[name].names),
+            F.when(broken, F.col("value")).alias(BROKEN_LINE),
+            F.when(broken, F.col("file_path")).alias(BROKEN_FILE),
+            F.when(broken, "rejected").otherwise("loaded").alias(OUTCOME),
         )
         writer = routed.writeStream.partitionBy(OUTCOME).trigger(availableNow=True)
         checkpoint = self.warehouse.stream_checkpoint(name)

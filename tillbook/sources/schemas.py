@@ -105,6 +105,9 @@ SCHEMAS = {
 # Versions of orders come from the first load and from the syncs after it.
 ORDER_FEEDS = ("raw_orders", "raw_order_updates")
 
+# The connector tables that the profit and loss tables are built from.
+LEDGER_FEEDS = ("raw_orders", "raw_refunds", "raw_market_shipments", "raw_insights")
+
 # The connector tables that the models read, and the columns that should identify a row in each.
 SYNC_KEYS = {
     "raw_orders": ("id",),

@@ -13,7 +13,7 @@ def point_view(
     columns = ", ".join(
         f"`{field.name}` COMMENT {_quoted(field.metadata.get('comment', ''))}" for field in schema
     )
-    nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()})" for field in schema)
+    nulls = ", ".join(f"NULL::{f.dataType.simpleString()} AS `{f.name}`" for f in schema)
     scans = [f"SELECT * FROM parquet.`{path.replace('`', '``')}`" for path in paths]
     query = " UNION ALL ".join(scans) or f"SELECT {nulls} LIMIT 0"
     comment = _quoted(description)

@@ -11,13 +11,11 @@ from tillbook.marts import pnl
 from tillbook.operators.frames import stacked
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.catalog import Source, Sources
-from tillbook.sources.schemas import EXTRACTED_AT, ORDER_FEEDS, columns_through
+from tillbook.sources.schemas import EXTRACTED_AT, LEDGER_FEEDS, ORDER_FEEDS, columns_through
 from tillbook.sources.warehouse import Target, Warehouse
 from tillbook.staging import marketplace, storefront
 from tillbook.streaming.sinks import FILES_PER_BATCH, drain, refresh_months, state_on_disk
 
-LEDGER_FEEDS = ("raw_orders", "raw_refunds", "raw_market_shipments", "raw_insights")
-
 
 def stream_daily_pnl(
     spark: SparkSession,
