@@ -115,9 +115,13 @@ def test_clean_and_quarantined_rows_together_are_the_input(spark, awkward, targe
     report_unreadable(clean, CHECKS, strict=True)
 
 
-def test_work_is_kept_in_the_shared_folder(spark):
-    files = runtime.materialize(spark.range(3), "numbers").inputFiles()
-    assert all(spark.conf.get(runtime.SHARED_FOLDER_SETTING) in name for name in files)
+def test_work_goes_to_the_shared_folder_and_a_block_clears_only_its_own(spark):
+    shared = Path(spark.conf.get(runtime.SHARED_FOLDER_SETTING))
+    runtime.materialize(spark.range(3), "outside")
+    with runtime.clearing_scratch(spark):
+        runtime.materialize(spark.range(3), "inside")
+        assert any(shared.glob("*-inside-*"))
+    assert any(shared.glob("*-outside-*")) and not any(shared.glob("*-inside-*"))
 
 
 def test_a_cluster_must_name_its_shared_folder():

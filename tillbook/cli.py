@@ -18,7 +18,7 @@ from tillbook.jobs import JOBS
 from tillbook.plans import runs
 from tillbook.plans.build import Build
 from tillbook.plans.models import MODELS, with_dependents
-from tillbook.runtime import local_session
+from tillbook.runtime import clearing_scratch, local_session
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.catalog import MissingSource, Sources
 from tillbook.sources.dumps import RawZone, load_dump_files
@@ -90,11 +90,13 @@ def _run(options: argparse.Namespace) -> int:
         "tax_rate": lambda given: given.tax_rate,
     }
     taken = offered.keys() & inspect.signature(job).parameters.keys()
-    rows = job(_session(), _sources(options), **{name: offered[name](options) for name in taken})
-    if options.output:
-        rows.write.save(options.output, options.format, header=True)
-    else:
-        rows.show(truncate=40)
+    with clearing_scratch(_session()):
+        arguments = {name: offered[name](options) for name in taken}
+        rows = job(_session(), _sources(options), **arguments)
+        if options.output:
+            rows.write.save(options.output, options.format, header=True)
+        else:
+            rows.show(truncate=40)
     return SUCCESS
 
 

@@ -18,7 +18,9 @@ from tillbook.functions.text import read_integer
 from tillbook.marts import pnl
 from tillbook.marts.halo import daily_spend
 from tillbook.operators.frames import stacked
+from tillbook.operators.skew import balanced_join
 from tillbook.operators.versions import newest_by_id
+from tillbook.runtime import materialize
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.catalog import Source, Sources
 from tillbook.staging import marketplace, sales, storefront
@@ -48,12 +50,10 @@ def order_margin(spark: SparkSession, source: Source, settings: Settings = DEFAU
     refunds = storefront.refund_amounts(newest_by_id(sources["raw_refunds"]))
     refunds = refunds.groupBy("order_id").agg(total("refund_amount").alias("refunds"))
 
-    # One row per date at most, and dates are read from text with four-digit years.
-    shares = F.broadcast(_spend_per_order(sources))
+    shares = materialize(_spend_per_order(sources), "spend-shares")
     kept = (F.col("net_revenue") - F.col("refunds")).cast("double") / float(1 + settings.tax_rate)
     return (
-        costed.join(refunds, "order_id", "left")
-        .join(shares, "order_date", "left")
+        balanced_join(costed.join(refunds, "order_id", "left"), shares, "order_date", "left")
         .withColumns({"refunds": or_zero("refunds"), "ad_spend": or_zero("ad_spend")})
         .select("order_id", "order_date", "net_revenue", "refunds", "cogs", "ad_spend")
         .withColumn("margin", kept - F.col("cogs") - F.col("ad_spend"))

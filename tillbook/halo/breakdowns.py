@@ -10,6 +10,7 @@ from tillbook.functions.statistics import denoised, line_fit, pearson, strength
 from tillbook.marts.halo import daily_spend, for_each_lag, lagged_pairs
 from tillbook.operators.frames import small_frame
 from tillbook.operators.ranking import mark_best
+from tillbook.operators.skew import balanced_join
 from tillbook.runtime import materialize, together
 from tillbook.settings import HALO_LAGS
 from tillbook.sources.catalog import Source, Sources
@@ -109,8 +110,7 @@ def halo_by_product(
     varies = (F.min("revenue") < F.max("revenue")) | ((share < 1) & (F.max("revenue") != 0))
     covariance = F.when(varies, F.sum(F.col("excess_spend") * y) / F.col("pairs"))
     y_variance = share * (F.var_pop(y) + (1 - share) * F.avg(y) ** 2)
-    # The days are one row per lag and calendar date.
-    paired = sold.dropna(subset="sku").join(F.broadcast(days), "sales_date")
+    paired = balanced_join(sold.dropna(subset="sku"), materialize(days, "pairs"), "sales_date")
     fits = paired.groupBy("sku", "lag_days", "pairs", "x_variance").agg(
         F.count("*").alias("selling_days"),
         pearson(covariance, F.col("x_variance"), y_variance).alias("correlation"),

@@ -1,16 +1,16 @@
 """Publishes models into a warehouse, tests them and keeps a record of each run."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass, field
-from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans.descriptions import described, dictionary
 from tillbook.plans.models import MODELS, TABLES, Inputs, in_build_order, needed_columns
 from tillbook.quality.rules import Rule, count_failures
-from tillbook.runtime import side_by_side
+from tillbook.runtime import job_pool, side_by_side
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.catalog import Source, Sources
 from tillbook.sources.folders import Journal
@@ -121,30 +121,37 @@ class Build:
         """The number of the run that last stored a table; 0 if none has."""
         return self.warehouse[table].note("run", 0)
 
-    def _build(self, names: list[str], gated: bool, finished: Iterable[str] = ()) -> "Build":
-        def build_one(name: str) -> Outcome:
-            parents = [self.outcomes[p] for p in MODELS[name].depends_on if p in names]
-            if gated and any(parent.status != PASSED for parent in parents):
+    def _build(self, names: list[str], gated: bool, finished: Collection[str] = ()) -> "Build":
+        """Start each model once its parents are done. An error stops only its dependents."""
+
+        def after(parents: list[Future], name: str) -> Outcome:
+            statuses = {parent.result().status for parent in parents}
+            if gated and statuses - {PASSED}:
                 log.warning("%s is skipped: a model that it depends on did not pass", name)
                 return Outcome(SKIPPED)
-            if name in finished:
-                self.warehouse[name].expose()
-            elif name in TABLES:
-                notes = {"run": self._runs.latest()[0], "description": MODELS[name].description}
-                self.warehouse[name].replace(self._rows(name), **notes)
-            rows = self.read(name)
-            rows.createOrReplaceTempView(name)
-            return apply_rules(name, rows)
-
-        order = TopologicalSorter({n: set(MODELS[n].depends_on) & set(names) for n in names})
-        order.prepare()
-        while ready := order.get_ready():
-            self.outcomes.update(zip(ready, side_by_side(self.spark, build_one, ready)))
-            order.done(*ready)
+            return apply_rules(name, self._publish(name, name in finished))
+
+        jobs: dict[str, Future] = {}
+        with job_pool(self.spark) as start:
+            for name in names:
+                parents = [jobs[parent] for parent in MODELS[name].depends_on if parent in jobs]
+                jobs[name] = start(after, parents, name)
+        self.outcomes |= {name: job.result() for name, job in jobs.items()}
+
         if [name for name in names if self.outcomes[name].status != SKIPPED] == list(MODELS):
             self.warehouse["data_dictionary"].replace(dictionary(self.spark, self.read))
         return self._conclude()
 
+    def _publish(self, name: str, is_finished: bool) -> DataFrame:
+        if is_finished:
+            self.warehouse[name].expose()
+        elif name in TABLES:
+            notes = {"run": self._runs.latest()[0], "description": MODELS[name].description}
+            self.warehouse[name].replace(self._rows(name), **notes)
+        rows = self.read(name)
+        rows.createOrReplaceTempView(name)
+        return rows
+
     def _rows(self, name: str) -> DataFrame:
         return described(MODELS[name].rows(Inputs(self.sources, self.settings, self.read)))
 

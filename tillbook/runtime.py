@@ -5,19 +5,25 @@ import functools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# For each open `clearing_scratch` block, the names of the folders made since it began.
+_scratch_scopes: list[list[str]] = []
+
 
 def local_session(cores: int = 8, memory: str = "8g", **settings: str) -> SparkSession:
     """A single-machine session, for development and tests."""
@@ -64,7 +70,21 @@ def _temporary_folder() -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/tillbook-{label}-{uuid.uuid4().hex}"
+    name = f"tillbook-{label}-{uuid.uuid4().hex}"
+    for made in _scratch_scopes:
+        made.append(name)
+    return f"{shared_folder(spark)}/{name}"
+
+
+@contextmanager
+def clearing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that jobs make inside the block; use their results there too."""
+    _scratch_scopes.append([])
+    try:
+        yield
+    finally:
+        for name in _scratch_scopes.pop():
+            Folder(spark, shared_folder(spark)).remove(name)
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -79,6 +99,13 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def job_pool(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """A function that starts a job on a thread of the session. The block waits for them all."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        yield lambda job, *arguments: pool.submit(inheritable_thread_target(spark)(job), *arguments)
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
@@ -86,8 +113,8 @@ def side_by_side(
 
     Every job runs to its end; the first error, if any, is raised afterwards.
     """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    with job_pool(spark) as start:
+        futures = [start(job, item) for item in items]
     return [future.result() for future in futures]
 
 
