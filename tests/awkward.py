@@ -12,7 +12,6 @@ from tests.rows import cost
 from tillbook.sources.schemas import EXTRACTED_AT
 
 START = datetime(2024, 11, 25)
-DAYS = 110
 
 BAD_NUMBERS = ["N/A", "1,299.00", "", " ", "$5", "1.2.3", "--4", "NaN", "٣"]
 BAD_TIMES = ["", "unknown", "2025-02-30", "01/02/2025", "2025-1-5", "2025-01-05T25:00:00"]
@@ -49,6 +48,10 @@ SKU_COSTS = [
 
 
 class Dice(random.Random):
+    def __init__(self, seed: int, days: int):
+        super().__init__(seed)
+        self.days = days
+
     def maybe(self, value, null_share=0.06):
         return None if self.random() < null_share else value
 
@@ -65,7 +68,7 @@ class Dice(random.Random):
 
     def time(self):
         clock = self.choice([0, 6 * 3600 - 1e-6, 6 * 3600, 47_000.5, 86_399])
-        return self.maybe(START + timedelta(days=self.randrange(DAYS), seconds=clock), 0.03)
+        return self.maybe(START + timedelta(days=self.randrange(self.days), seconds=clock), 0.03)
 
     def coarse_time(self):
         return START + timedelta(days=self.choice([9, 40, 40, 70, 120]))
@@ -94,7 +97,11 @@ class Dice(random.Random):
             self.choice(odd) if self.random() < 0.04 else self.sparse(element())
             for _ in range(self.randrange(longest + 1))
         ]
-        return self.spoiled(json.dumps(items, ensure_ascii=self.random() < 0.5), '{"sku": "tea"}')
+        return self.spoiled(self.json(items), '{"sku": "tea"}')
+
+    def json(self, value) -> str:
+        spacing = self.choice([(",", ":"), (", ", ": ")])
+        return json.dumps(value, ensure_ascii=self.random() < 0.5, separators=spacing)
 
     def sparse(self, fields: dict) -> dict:
         kept = [item for item in fields.items() if self.random() > 0.04]
@@ -140,7 +147,7 @@ def _order(dice: Dice) -> dict:
         "financial_status": dice.one_of(*STATES),
         "subtotal_price": dice.amount(),
         "total_discounts": dice.amount(90),
-        "total_shipping_price_set": dice.spoiled(json.dumps(shipping), json.dumps([shipping])),
+        "total_shipping_price_set": dice.spoiled(dice.json(shipping), json.dumps([shipping])),
         "line_items": dice.array(line),
         "discount_codes": dice.array(lambda: {"code": dice.choice(CODES), "amount": "1"}, 2),
         "landing_site": dice.one_of(*LANDING_PAGES),
@@ -218,7 +225,7 @@ def _insight(dice: Dice) -> dict:
 
 
 def _ad(dice: Dice) -> dict:
-    creative = json.dumps({"id": dice.choice([dice.name("", 30), dice.key(30)])})
+    creative = dice.json({"id": dice.choice([dice.name("", 30), dice.key(30)])})
     return {
         "id": dice.name("a", 25),
         "name": dice.one_of("x", "y"),
@@ -249,19 +256,20 @@ def _campaign(dice: Dice) -> dict:
     }
 
 
-def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of every source table."""
-    dice = Dice(seed)
-    return {
-        "raw_orders": dice.rows(700, _order),
-        "raw_order_updates": dice.rows(120, _order),
-        "raw_refunds": dice.rows(300, _refund),
-        "raw_market_shipments": dice.rows(500, _shipment),
-        "raw_settlements": dice.rows(600, _settlement),
-        "raw_sponsored_reports": dice.rows(300, _sponsored),
-        "raw_insights": dice.rows(2500, _insight),
-        "raw_ads": dice.rows(90, _ad),
-        "raw_creatives": dice.rows(90, _creative),
-        "raw_campaigns": dice.rows(10, _campaign),
-        "sku_costs": SKU_COSTS,
+def awkward_tables(seed: int, days: int = 110, share: float = 1) -> dict[str, list[dict]]:
+    """The rows of every source table: a share of the usual number, spread over so many days."""
+    dice = Dice(seed, days)
+    makers = {
+        "raw_orders": (700, _order),
+        "raw_order_updates": (120, _order),
+        "raw_refunds": (300, _refund),
+        "raw_market_shipments": (500, _shipment),
+        "raw_settlements": (600, _settlement),
+        "raw_sponsored_reports": (300, _sponsored),
+        "raw_insights": (2500, _insight),
+        "raw_ads": (90, _ad),
+        "raw_creatives": (90, _creative),
+        "raw_campaigns": (10, _campaign),
     }
+    rows = {table: dice.rows(round(share * size), make) for table, (size, make) in makers.items()}
+    return rows | {"sku_costs": SKU_COSTS}

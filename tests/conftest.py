@@ -62,6 +62,13 @@ def awkward(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def sparse(tmp_path_factory):
+    """A few awkward rows over years, so that most days and some months have none."""
+    rows = awkward_tables(seed=3, days=900, share=0.08)
+    return write_tables(tmp_path_factory.mktemp("sparse"), **rows)
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     """Every table without a row."""

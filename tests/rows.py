@@ -58,6 +58,16 @@ def shipment(order_id, on=1, price=100, item="1", version=0, **columns) -> dict:
     } | columns
 
 
+def settled(order_id, amount, amount_type="ItemPrice") -> dict:
+    return {
+        "transaction_type": "Order",
+        "order_id": order_id,
+        "amount_type": amount_type,
+        "amount": _text(amount),
+        EXTRACTED_AT: noon(401),
+    }
+
+
 def insight(ad_id, on=1, spend=10, purchases=0, value=0, version=0, **columns) -> dict:
     return {
         "ad_id": ad_id,

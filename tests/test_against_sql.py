@@ -116,6 +116,11 @@ def test_awkward_rows(spark, awkward, job):
     assert compare(spark, awkward, job) > 0
 
 
+@pytest.mark.parametrize("job", SQL)
+def test_sparse_calendar(spark, sparse, job):
+    compare(spark, sparse, job)
+
+
 @pytest.mark.parametrize("job", MODELS)
 def test_two_years_of_a_shop(spark, shop, job):
     assert compare(spark, shop, job) > 0

@@ -31,7 +31,9 @@ def test_a_selection_is_built_and_then_backfilled_into_the_months(spark, tables,
 
 def test_failed_data_tests_show_in_the_exit_status(spark, tables, target):
     places = ["--source", tables(raw_orders=[order(None)]), "--target", target]
-    assert [main([step, *places]) for step in ("build", "resume", "test")] == [TESTS_FAILED] * 3
+    for command in ("build", "resume", "test", "run data_tests"):
+        assert main([*command.split(), *places]) == TESTS_FAILED
+    assert main(["run", "source_gaps", *places]) == SUCCESS
 
 
 def test_a_run_that_cannot_start_says_why(spark, tables, target, caplog):

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.rows import ad, day, insight, named, shipment, sponsored
+from tests.rows import ad, cost, day, insight, line, named, order, shipment, sponsored
 from tillbook.advertising.click_model import creative_ctr_model
 from tillbook.customers import buyers, refund_risk
 from tillbook.customers.plain_sql import EXACT_DISTINCT_BUYERS
@@ -186,6 +186,17 @@ def test_the_forecast_beats_the_recent_mean_without_seeing_the_future(spark, sho
     assert_same_rows(blind.drop("actual_units").collect(), forecast.drop("actual_units").collect())
 
 
+def test_the_forecast_ignores_a_sale_but_not_a_slow_seller(spark, tables):
+    def lines(n: int) -> list[dict]:
+        return [line("daily", 400 if n == 95 else 40), line("slow", int(n % 4 == 0))]
+
+    orders = [order(n, n, lines=lines(n)) for n in range(1, 100)]
+    folder = tables(raw_orders=orders, sku_costs=[cost("daily"), cost("slow"), cost("unsold")])
+    totals = product_demand_forecast(spark, folder, day(100)).groupBy("product")
+    expected = {"daily": 28 * 40, "slow": 7}
+    assert dict(totals.sum("forecast_units").collect()) == pytest.approx(expected, rel=0.02)
+
+
 def test_refund_risk_ranks_later_orders(spark, data_dir):
     scored = refund_risk.refund_risk_model(spark, data_dir / "sf0.1").toPandas()
     refunded, kept = scored.refunded.sum(), (~scored.refunded).sum()

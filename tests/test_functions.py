@@ -74,7 +74,9 @@ def test_an_hour_that_the_session_zone_skips_still_exists(spark):
 
 def test_partitions_are_named_alike_in_spark_and_python(spark):
     days = [date(2024, 1, 31), date(987, 12, 1), None]
-    assert set(evaluate(spark, dates.month_name("value"), days, "date")) == dates.month_names(days)
+    months = set(evaluate(spark, dates.month_name("value"), days, "date"))
+    assert months == dates.month_names(evaluate(spark, dates.day_name("value"), days, "date"))
+    assert months == {"2024-01", "0987-12", "undated"}
 
 
 def test_fields_are_read_alike_from_compact_and_loose_documents(spark):

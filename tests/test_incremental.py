@@ -65,6 +65,16 @@ def test_an_older_row_cannot_bring_a_withdrawn_day_back(spark, tables, target):
     assert syncs.insights_restatement_merge(spark, tables(raw_insights=[older]), target).isEmpty()
 
 
+def test_placeholder_dates_at_the_ends_of_the_calendar_are_merged_too(spark, tables, target):
+    lines = [
+        shipment(time, price=version, version=version, purchase_date=time)
+        for time in ("0001-01-01T00:00:00", "9999-12-31T23:59:59")
+        for version in (1, 2)
+    ]
+    merged = syncs.marketplace_sync_merge(spark, tables(raw_market_shipments=lines), target)
+    assert rows_of(merged, "gross_revenue") == [(2,), (2,)]
+
+
 def test_a_merge_touches_only_the_days_that_an_order_leaves_and_enters(spark, tables, target):
     folder = tables(
         raw_orders=[order(1, on=1), order(2, on=40, version=5), order(3, on=70)],
@@ -76,7 +86,7 @@ def test_a_merge_touches_only_the_days_that_an_order_leaves_and_enters(spark, ta
     march = orders.table.paths(["2024-03"])
     orders.merge(sources["raw_order_updates"])
 
-    assert sorted(orders.days_changed_since(1)) == [day(1), day(100)]
+    assert sorted(orders.days_changed_since(1)) == [str(day(1)), str(day(100))]
     assert orders.table.paths(["2024-03"]) == march
     assert rows_of(orders.table.read(), "created_at") == [(noon(40),), (noon(70),), (noon(100),)]
 

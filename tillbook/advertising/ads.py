@@ -15,7 +15,7 @@ from tillbook.functions.money import (
     totals,
 )
 from tillbook.marts.creatives import ad_lifetimes, scorecard
-from tillbook.operators.frames import stacked
+from tillbook.operators.frames import stacked, without_nulls
 from tillbook.sources.catalog import Source, Sources
 from tillbook.staging import sales, social, storefront
 
@@ -89,7 +89,7 @@ def ad_attribution_gap(spark: SparkSession, source: Source) -> DataFrame:
         F.count("store_revenue").alias("store_orders"),
         *totals("store_revenue"),
     )
-    return ads.dropna(subset="ad_id").withColumns(
+    return without_nulls(ads).withColumns(
         {
             "revenue_gap": (F.col("claimed_revenue") - F.col("store_revenue")).cast(TOTAL),
             "store_roas": ratio_or_zero("store_revenue", "spend"),

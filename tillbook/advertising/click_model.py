@@ -3,7 +3,6 @@
 import math
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +11,11 @@ from tillbook.advertising.creatives import scored_creatives
 from tillbook.functions.money import fraction
 from tillbook.functions.statistics import within
 from tillbook.functions.text import tagged, words
+from tillbook.operators.features import trait_encoder
 from tillbook.runtime import materialize
 from tillbook.sources.catalog import Source, Sources
 
-TRAIN_BEFORE = date(2025, 7, 1)
+CUT_OFF = date(2025, 7, 1)
 
 # Below this many impressions a click rate is mostly chance.
 LEAST_IMPRESSIONS = 1000
@@ -25,28 +25,20 @@ LEAST_CREATIVES_PER_TRAIT = 5
 MOST_TRAITS = 2048
 
 
-def creative_ctr_model(
-    spark: SparkSession, source: Source, train_before: date = TRAIN_BEFORE
-) -> DataFrame:
+def creative_ctr_model(spark: SparkSession, source: Source, cut_off: date = CUT_OFF) -> DataFrame:
     """Train on creatives first active before a date, and predict the click rate of later ones.
 
     The model is a lasso on the format, the button and every word of the title and body. Most
     words say nothing about clicks, and the lasso leaves those out.
     """
     examples = materialize(creative_examples(Sources.of(spark, source)), "creatives")
-    is_past = F.col("first_active") < F.lit(train_before)
+    is_past = F.col("first_active") < F.lit(cut_off)
     past, later = examples.where(is_past), examples.where(~is_past)
 
     rate = F.col("actual_ctr")
     count, mean, spread = past.agg(F.count("*"), F.avg(rate), F.stddev_pop(rate)).collect()[0]
-    encoder = CountVectorizer(
-        inputCol="traits",
-        outputCol="features",
-        minDF=LEAST_CREATIVES_PER_TRAIT,
-        vocabSize=MOST_TRAITS,
-        binary=True,
-    ).fit(past)
-    if spread and encoder.vocabulary:
+    if spread:
+        encoder = trait_encoder(past, "features", LEAST_CREATIVES_PER_TRAIT, MOST_TRAITS)
         # A trait is kept only if it shows more than one standard error of pure noise.
         penalty = spread / math.sqrt(count)
         lasso = LinearRegression(labelCol="actual_ctr", regParam=penalty, elasticNetParam=1.0)

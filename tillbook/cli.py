@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from tillbook.incremental.daily import backfill_daily_pnl
 from tillbook.jobs import JOBS
 from tillbook.plans import runs
-from tillbook.plans.build import Build
+from tillbook.plans.build import Build, results_journal
 from tillbook.plans.models import MODELS, with_dependents
 from tillbook.runtime import clearing_scratch, local_session
 from tillbook.settings import DEFAULTS, Settings
@@ -83,21 +83,24 @@ def _load(options: argparse.Namespace) -> int:
 
 def _run(options: argparse.Namespace) -> int:
     """Run one job, and write its rows or show the first."""
-    job = JOBS[options.job]
-    offered = {
-        "target": _warehouse,
-        "settings": _settings,
-        "tax_rate": lambda given: given.tax_rate,
-    }
-    taken = offered.keys() & inspect.signature(job).parameters.keys()
-    with clearing_scratch(_session()):
-        arguments = {name: offered[name](options) for name in taken}
-        rows = job(_session(), _sources(options), **arguments)
+    job, spark = JOBS[options.job], _session()
+    with clearing_scratch(spark):
+        warehouse, settings = _warehouse(options), _settings(options)
+        results = results_journal(warehouse)
+        builds_before, _ = results.latest()
+
+        offered = {"target": warehouse, "settings": settings, "tax_rate": settings.tax_rate}
+        if options.cut_off:
+            offered["cut_off"] = options.cut_off
+        taken = offered.keys() & inspect.signature(job).parameters.keys()
+        rows = job(spark, _sources(options), **{name: offered[name] for name in taken})
         if options.output:
             rows.write.save(options.output, options.format, header=True)
         else:
             rows.show(truncate=40)
-    return SUCCESS
+
+        builds, latest = results.latest()
+        return TESTS_FAILED if builds > builds_before and not latest["passed"] else SUCCESS
 
 
 def _summarize(build: Build) -> int:
@@ -194,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, _source_options, _setting_options)
     _target_options(run, required=False)
     run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("--cut-off", type=date.fromisoformat, help="a model learns up to this date")
     run.add_argument("--output", help="a new folder for the rows")
     run.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
 

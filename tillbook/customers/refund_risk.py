@@ -3,9 +3,9 @@
 import string
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import fraction_of_positive, or_zero
 from tillbook.functions.statistics import within
 from tillbook.functions.text import tagged
+from tillbook.operators.features import trait_encoder
 from tillbook.runtime import materialize
 from tillbook.sources.catalog import Source, Sources
 from tillbook.staging import storefront
 
-TRAIN_BEFORE = date(2025, 7, 1)
+CUT_OFF = date(2025, 7, 1)
 
 # A SKU, code or page becomes a feature once this many training orders have it.
 LEAST_ORDERS_PER_TRAIT = 50
@@ -26,22 +27,20 @@ MOST_TRAITS = 4096
 AMOUNT_FEATURES = ["log_value", "log_lines", "discount_share"]
 
 
-def refund_risk_model(
-    spark: SparkSession, source: Source, train_before: date = TRAIN_BEFORE
-) -> DataFrame:
+def refund_risk_model(spark: SparkSession, source: Source, cut_off: date = CUT_OFF) -> DataFrame:
     """Train on the orders before a date, and give each later order its `risk` of a refund.
 
     The model is a logistic regression on what is known when the order is placed: its value,
     discount and SKUs, the family of its codes and where the buyer came from.
     """
     examples = materialize(order_examples(Sources.of(spark, source)), "orders")
-    is_past = F.col("order_date") < F.lit(train_before)
+    is_past = F.col("order_date") < F.lit(cut_off)
     past, later = examples.where(is_past), examples.where(~is_past)
 
     orders, refunded = past.agg(F.count("*"), F.count_if("refunded")).collect()[0]
     if 0 < refunded < orders:
-        model = _pipeline().fit(past.withColumn("label", F.col("refunded").cast("double")))
-        scored = model.transform(later).withColumn("risk", vector_to_array(F.col("probability"))[1])
+        risk = vector_to_array(F.col("probability"))[1]
+        scored = _trained(past).transform(later).withColumn("risk", risk)
     else:
         # With one outcome or none there is only a base rate to learn.
         scored = later.withColumn("risk", F.lit((refunded + 1) / (orders + 2)))
@@ -79,17 +78,10 @@ def _traits() -> Column:
     )
 
 
-def _pipeline() -> Pipeline:
-    return Pipeline(
-        stages=[
-            CountVectorizer(
-                inputCol="traits",
-                outputCol="has_trait",
-                minDF=LEAST_ORDERS_PER_TRAIT,
-                vocabSize=MOST_TRAITS,
-                binary=True,
-            ),
-            VectorAssembler(inputCols=[*AMOUNT_FEATURES, "has_trait"], outputCol="features"),
-            LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4),
-        ]
-    )
+def _trained(past: DataFrame) -> PipelineModel:
+    stages = [
+        trait_encoder(past, "has_trait", LEAST_ORDERS_PER_TRAIT, MOST_TRAITS),
+        VectorAssembler(inputCols=[*AMOUNT_FEATURES, "has_trait"], outputCol="features"),
+        LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4),
+    ]
+    return Pipeline(stages=stages).fit(past.withColumn("label", F.col("refunded").cast("double")))

@@ -8,7 +8,7 @@ from tillbook.functions.money import TOTAL, fraction, fraction_of_positive, tota
 from tillbook.functions.statistics import median_of
 from tillbook.marts import pnl
 from tillbook.marts.halo import daily_spend
-from tillbook.operators.frames import computed_once, stacked
+from tillbook.operators.frames import computed_once, stacked, without_nulls
 from tillbook.operators.periods import look_back
 from tillbook.operators.sketches import amount_quantiles
 from tillbook.runtime import materialize
@@ -36,28 +36,26 @@ def pnl_rolling_trends(spark: SparkSession, source: Source) -> DataFrame:
     days = materialize(stacked(revenue, daily_spend(sources)), "days")
 
     selling = days.dropna(subset="net_revenue")
-    span = selling.agg(F.sequence(F.min("date"), F.max("date")).alias("all"))
-    calendar = span.select(F.explode("all").alias("date"), F.lit(True).alias("listed"))
-    # Each day's amounts are sent to the 28 dates whose totals include them.
-    sent = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(27))))
-    sent = sent.withColumn("date", F.date_add("date", "age"))
+    first, last = selling.agg(F.min("date"), F.max("date")).collect()[0]
+    in_series = F.col("date").between(first, last)
+    calendar = selling.agg(F.sequence(F.min("date"), F.max("date")).alias("dates"))
+    series = stacked(days.where(in_series), calendar.select(F.explode("dates").alias("date")))
 
     def trailing(name: str, length: int) -> Column:
         return total(F.when(F.col("age") < length, F.col(name)))
 
+    # Each day's amounts are sent to the 28 dates whose totals include them.
     return (
-        stacked(sent, calendar)
-        .groupBy("date")
+        series.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(27))))
+        .groupBy(F.date_add("date", "age").alias("date"))
         .agg(
-            F.bool_or("listed").alias("listed"),
             trailing("net_revenue", 1).alias("net_revenue"),
             trailing("spend", 1).alias("ad_spend"),
             trailing("net_revenue", 7).alias("net_7d"),
             trailing("net_revenue", 28).alias("net_28d"),
             trailing("spend", 28).alias("spend_28d"),
         )
-        .where("listed")
-        .drop("listed")
+        .where(in_series)
         .withColumn("efficiency_28d", fraction_of_positive("net_28d", "spend_28d"))
     )
 
@@ -119,4 +117,4 @@ def order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
 def _dated_revenue(sources: Sources) -> DataFrame:
     days = pnl.daily(sources, pnl.REVENUE_ENTRIES)
-    return computed_once(days, "date", "platform", "net_revenue").dropna(subset="date")
+    return without_nulls(days.select("date", "platform", "net_revenue"))

@@ -1,6 +1,6 @@
 """Calendar rules. Times are zone-less and hold UTC, so the session's time zone plays no part."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -13,8 +13,6 @@ BUSINESS_DAY_OFFSET = timedelta(hours=6)
 
 UNDATED = "undated"
 
-Day = date | None
-
 
 def time_literal(time: datetime) -> Column:
     """A zone-less time. `lit` would place it in the zone of the Python process."""
@@ -36,20 +34,19 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
-def month_name(day: Column | str) -> Column:
-    """The date's month as `yyyy-MM`, or `undated`: the name of a stored table's partition."""
-    return F.coalesce(F.substring_index(as_column(day).cast("string"), "-", 2), F.lit(UNDATED))
+def day_name(day: Column | str) -> Column:
+    """The date as `yyyy-MM-dd`, or `undated`: how a stored table's notes name a day."""
+    return F.coalesce(as_column(day).cast("string"), F.lit(UNDATED))
 
 
-def month_names(days: Iterable[Day]) -> set[str]:
-    """The `month_name` of each of the given days."""
-    return {UNDATED if day is None else f"{day.year:04d}-{day.month:02d}" for day in days}
+def month_name(day: Column | str) -> Column:
+    """The date's month as `yyyy-MM`, or `undated`: the name of a stored table's partition."""
+    return F.substring_index(day_name(day), "-", 2)
 
 
-def is_one_of(day: Column, days: Collection[Day]) -> Column:
-    """Whether a date, possibly null, is among the given days."""
-    known = [each for each in days if each is not None]
-    return F.when(day.isNull(), None in days).otherwise(day.isin(known))
+def month_names(day_names: Iterable[str]) -> set[str]:
+    """The `month_name` that goes with each `day_name`."""
+    return {"-".join(name.split("-")[:2]) for name in day_names}
 
 
 def week_of(day: Column | str) -> Column:

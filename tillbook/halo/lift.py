@@ -5,6 +5,8 @@ revenue overstates their effect. Demand does not halve or double overnight, thou
 break from the usual spend is close to an experiment.
 """
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,9 @@ EFFECT_LAGS = range(11)
 SHOCKS = ("pause", "cut", "boost")
 ALL_SHOCKS = "all_shocks"
 
+# Each of these days has its own level, measured against Sunday's.
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday")
+
 NORMAL_97_5 = 1.96
 
 SCHEMA = (
@@ -51,23 +56,7 @@ def halo_causal_lift(spark: SparkSession, source: Source) -> DataFrame:
     moments = moments.with_sums(
         {f"{ALL_SHOCKS}_{lag}": [f"{kind}_{lag}" for kind in SHOCKS] for lag in EFFECT_LAGS}
     )
-    controls = [*_lagged("ordinary"), "sponsored", "trend", *(f"weekday_{n}" for n in range(6))]
-    mean = dict(zip(moments.names, moments.means.tolist()))
-
-    rows = []
-    for kinds in ((ALL_SHOCKS,), SHOCKS):
-        terms = {kind: moments.varying(_lagged(kind)) for kind in kinds}
-        shock_terms = [term for kind in kinds for term in terms[kind]]
-        fit = shock_terms and moments.fit("revenue", shock_terms + moments.varying(controls))
-        for kind in filter(terms.get, kinds) if fit else ():
-            lift, error = fit.joint_effect(terms[kind])
-            shocks = sum(mean[f"is_{each}"] for each in SHOCKS if kind in (each, ALL_SHOCKS))
-            caused = lift * mean["spend"]
-            share = caused / mean["revenue"] if mean["revenue"] else None
-            interval = (lift - NORMAL_97_5 * error, lift + NORMAL_97_5 * error)
-            days = round(shocks * moments.count)
-            rows.append((kind, days, lift, error, *interval, caused * moments.count, share))
-    return small_frame(spark, rows, SCHEMA)
+    return small_frame(spark, [*_lifts(moments, [ALL_SHOCKS]), *_lifts(moments, SHOCKS)], SCHEMA)
 
 
 def spend_shocks(days: DataFrame) -> DataFrame:
@@ -96,6 +85,22 @@ def _lagged(kind: str) -> list[str]:
     return [f"{kind}_{lag}" for lag in EFFECT_LAGS]
 
 
+def _lifts(moments: Moments, kinds: Sequence[str]) -> Iterator[tuple]:
+    """Fit revenue on some kinds of shock together, and give a row for each kind that occurs."""
+    controls = [*_lagged("ordinary"), "sponsored", "trend", *WEEKDAYS]
+    terms = {kind: moments.varying(_lagged(kind)) for kind in kinds}
+    shock_terms = [term for kind in kinds for term in terms[kind]]
+    fit = moments.fit("revenue", shock_terms + moments.varying(controls)) if shock_terms else None
+    if fit is None:
+        return
+    for kind in filter(terms.get, kinds):
+        lift, error = fit.joint_effect(terms[kind])
+        lower, upper = lift - NORMAL_97_5 * error, lift + NORMAL_97_5 * error
+        caused, revenue = lift * moments.total("spend"), moments.total("revenue")
+        days = round(moments.total(f"is_{kind}"))
+        yield kind, days, lift, error, lower, upper, caused, caused / revenue if revenue else None
+
+
 def _moments(sources: Sources) -> Moments:
     shock, spend, usual = F.col("shock"), F.col("spend"), F.col("usual")
     parts = F.struct(
@@ -116,7 +121,8 @@ def _moments(sources: Sources) -> Moments:
         "spend": earlier[0]["spend"],
         "sponsored": F.col("sponsored"),
         "trend": F.unix_date("date"),
-        **{f"weekday_{n}": (F.weekday("date") == n).cast("int") for n in range(6)},
+        f"is_{ALL_SHOCKS}": earlier[0]["shock"].isNotNull().cast("int"),
+        **{name: (F.weekday("date") == n).cast("int") for n, name in enumerate(WEEKDAYS)},
         **{f"is_{kind}": (earlier[0]["shock"] == kind).cast("int") for kind in SHOCKS},
     }
     for kind in ("ordinary", *SHOCKS):

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import is_one_of, month_names, start_of_business, time_literal
+from tillbook.functions.dates import UNDATED, day_name, month_names, start_of_business, time_literal
 from tillbook.incremental.batches import pending_batches
 from tillbook.incremental.merging import MergedTable
 from tillbook.incremental.syncs import merged_orders
@@ -49,12 +49,12 @@ def refresh_changed_days(
     days = orders.days_changed_since(daily.note("orders_version"))
     if not days:
         return
-    if known := [day for day in days if day is not None]:
+    if known := [date.fromisoformat(day) for day in days if day != UNDATED]:
         sources = around(sources, min(known), max(known))
-    affected = orders.table.read(month_names(days)).where(is_one_of(orders.day, days))
+    affected = orders.table.read(month_names(days)).where(day_name(orders.day).isin(days))
     sources = sources.replacing(raw_orders=affected)
     fresh = pnl.daily(sources, pnl.STOREFRONT_ENTRIES, settings.tax_rate)
-    stale = is_one_of(F.col("date"), days) & (F.col("platform") == storefront.PLATFORM)
+    stale = day_name("date").isin(days) & (F.col("platform") == storefront.PLATFORM)
     daily.replace(_swapped(daily.read(), stale, fresh), **progress)
 
 

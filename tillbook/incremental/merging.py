@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import UNDATED, Day, month_name, month_names
+from tillbook.functions.dates import day_name, month_name, month_names
 from tillbook.operators.frames import stacked
 from tillbook.operators.versions import VERSION_COLUMNS, newest
 from tillbook.sources.warehouse import StoredTable
@@ -35,43 +34,49 @@ class MergedTable:
     def merge(self, batch: DataFrame, **notes: Any) -> None:
         """Insert or update the batch's rows. Rows with a null in the key are left out."""
         batch = batch.dropna(subset=list(self.key))
-        effects = self._effects(batch).collect()
-        rewritten = month_names(day for day, _, holds_key in effects if holds_key)
+        changed, holding = self._affected_days(batch)
+        rewritten = month_names(holding)
         rows = stacked(self.table.read(rewritten), batch) if self.table.paths(rewritten) else batch
 
         number = self.table.latest().number + 1
-        changed = {_day_name(day): number for day, changes, _ in effects if changes > 0}
         self.table.replace_partitions(
             rewritten,
             newest(rows, self.key),
             month_name(self.day),
-            changed_in=self.table.note("changed_in", {}) | changed,
+            changed_in=self.table.note("changed_in", {}) | dict.fromkeys(changed, number),
             **notes,
         )
 
-    def days_changed_since(self, version: int) -> list[Day]:
-        """The days that a row entered, left or changed on after the given version of the table."""
-        changed = [name for name, at in self.table.note("changed_in", {}).items() if at > version]
-        return [None if name == UNDATED else date.fromisoformat(name) for name in changed]
+    def days_changed_since(self, version: int) -> list[str]:
+        """The names of the days that a row entered, left or changed on after the given version."""
+        changed_in = self.table.note("changed_in", {})
+        return [day for day, number in changed_in.items() if number > version]
 
-    def _effects(self, batch: DataFrame) -> DataFrame:
-        """Per day: how many changes the batch makes, and whether it holds a key of the batch."""
-        day = self.day.alias("day")
+    def _affected_days(self, batch: DataFrame) -> tuple[list[str], list[str]]:
+        """The names of the days that the batch changes, and of those that hold one of its keys."""
+        day = day_name(self.day)
         if self.day_is_in_key or not self.table.exists():
-            return batch.select(day).distinct().select("day", F.lit(1), F.lit(True))
+            days = [name for (name,) in batch.select(day).distinct().collect()]
+            return days, days
 
         version = F.struct(*(name for name in VERSION_COLUMNS if name in batch.columns))
-        arriving = batch.groupBy(*self.key, day).agg(F.max(version).alias("version"))
+        arriving = batch.groupBy(*self.key, day.alias("new_day")).agg(F.max(version).alias("new"))
         stored = self.table.read().select(*self.key, day.alias("old_day"), version.alias("old"))
-        outdated = (F.col("version") < F.col("old")).cast("int")
-        # An outdated version neither enters its own day nor leaves that of the stored row.
-        met = stored.join(arriving, list(self.key)).select(
-            F.stack(F.lit(2), "day", -outdated, F.lit(False), "old_day", 1 - outdated, F.lit(True))
-        )
-        effects = arriving.select("day", F.lit(1), F.lit(False)).union(met)
-        effects = effects.toDF("day", "changes", "holds_key")
-        return effects.groupBy("day").agg(F.sum("changes"), F.bool_or("holds_key"))
+        # An inner join lets Spark broadcast a small batch and leave the stored keys in place.
+        met = stored.join(arriving, list(self.key))
+        return _changed_and_holding(arriving, met)
+
+
+def _changed_and_holding(arriving: DataFrame, met: DataFrame) -> tuple[list[str], list[str]]:
+    """Every arriving version changes its own day and its stored row's, unless it is outdated."""
 
+    def effect(day: str, changes: Column, holds_key: bool = False) -> Column:
+        fields = {"day": F.col(day), "changes": changes, "holds_key": F.lit(holds_key)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-def _day_name(day: Day) -> str:
-    return UNDATED if day is None else day.isoformat()
+    outdated = (F.col("new") < F.col("old")).cast("int")
+    entering = F.array(effect("new_day", F.lit(1)))
+    meeting = F.array(effect("new_day", -outdated), effect("old_day", 1 - outdated, holds_key=True))
+    effects = stacked(arriving.select(F.inline(entering)), met.select(F.inline(meeting)))
+    days = effects.groupBy("day").agg(F.sum("changes") > 0, F.bool_or("holds_key")).collect()
+    return [day for day, changed, _ in days if changed], [day for day, _, holds in days if holds]

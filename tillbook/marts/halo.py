@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import ROUNDED, total
 from tillbook.functions.statistics import TRUSTED_PLACES, line_fit, strength
+from tillbook.operators.frames import without_nulls
 from tillbook.settings import HALO_LAGS
 from tillbook.sources.catalog import Sources
 from tillbook.staging import marketplace, social
@@ -20,14 +21,14 @@ SOURCE_CHANNEL = "meta_ads"
 def daily_spend(sources: Sources, *by: str) -> DataFrame:
     """Social ad `spend` per known `date`, optionally split by raw columns."""
     spend = social.spend(sources["raw_insights"], *by)
-    return spend.groupBy(*by, "date").agg(total("spend").alias("spend")).dropna()
+    return without_nulls(spend.groupBy(*by, "date").agg(total("spend").alias("spend")))
 
 
 def daily_revenue(sources: Sources, *by: str) -> DataFrame:
     """Gross marketplace `revenue` per known `sales_date`, optionally split by raw columns."""
     orders = marketplace.orders(sources["raw_market_shipments"], *by)
     days = orders.groupBy(*by, F.col("order_date").alias("sales_date"))
-    return days.agg(total("gross_revenue").alias("revenue")).dropna()
+    return without_nulls(days.agg(total("gross_revenue").alias("revenue")))
 
 
 def for_each_lag(days: DataFrame, lags: Iterable[int]) -> DataFrame:

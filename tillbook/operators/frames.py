@@ -35,3 +35,8 @@ def computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     again for each. It does not look through a generator.
     """
     return rows.select(F.inline(F.array(F.struct(*columns))))
+
+
+def without_nulls(rows: DataFrame) -> DataFrame:
+    """Like `dropna`, for rows whose columns were parsed from text and should be `computed_once`."""
+    return computed_once(rows, *rows.columns).dropna()

@@ -56,6 +56,10 @@ class Moments:
             covariance[row, col] = covariance[col, row] = value
         return cls(list(variables), count, means, covariance * np.outer(varies, varies))
 
+    def total(self, name: str) -> float:
+        """The sum of a variable over all rows."""
+        return float(self.count * self.means[self.names.index(name)])
+
     def varying(self, names: Sequence[str]) -> list[str]:
         """Those of the named variables that are not constant."""
         variances = dict(zip(self.names, self.covariance.diagonal()))

@@ -1,6 +1,7 @@
 """Publishes models into a warehouse, tests them and keeps a record of each run."""
 
 import logging
+from collections import ChainMap
 from collections.abc import Collection, Iterable, Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass, field
@@ -48,6 +49,11 @@ def apply_rules(name: str, rows: DataFrame) -> Outcome:
     return Outcome(FAILED if any(failures.values()) else PASSED, failures)
 
 
+def results_journal(warehouse: Warehouse) -> Journal:
+    """Where a warehouse keeps whether each build `passed`, and the `failures` of every test."""
+    return Journal(warehouse.spark, f"{warehouse.folder}/_results")
+
+
 class Build:
     """Builds models from one set of sources into one warehouse.
 
@@ -77,6 +83,11 @@ class Build:
         """Whether no data test has failed."""
         return all(outcome.status == PASSED for outcome in self.outcomes.values())
 
+    @property
+    def failures(self) -> dict[Rule, int]:
+        """How many rows break each data test that has been run."""
+        return dict(ChainMap(*(outcome.failures for outcome in self.outcomes.values())))
+
     def run(self, names: Iterable[str] = MODELS, gated: bool = False) -> "Build":
         """Build and test the named models. Nothing is written if a source is missing.
 
@@ -159,4 +170,9 @@ class Build:
         failed = [name for name, outcome in self.outcomes.items() if outcome.status == FAILED]
         if failed:
             log.error("data tests FAILED for %s", ", ".join(in_build_order(failed)))
+        if self.outcomes.keys() & TABLES:
+            results = results_journal(self.warehouse)
+            failures = {rule.name: count for rule, count in self.failures.items()}
+            record = {"run": self._runs.latest()[0], "passed": self.passed, "failures": failures}
+            results.add(results.latest()[0] + 1, record)
         return self

@@ -111,11 +111,7 @@ def summary(build: Build) -> DataFrame:
 
 def rule_results(build: Build) -> DataFrame:
     """One row per data test that a build has run."""
-    rows = [
-        (*rule.key, count)
-        for outcome in build.outcomes.values()
-        for rule, count in outcome.failures.items()
-    ]
+    rows = [(*rule.key, count) for rule, count in build.failures.items()]
     schema = "model string, column_name string, test string, failures bigint"
     results = small_frame(build.spark, sorted(rows), schema)
     return results.withColumn("passed", F.col("failures") == 0)

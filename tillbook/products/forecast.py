@@ -1,8 +1,11 @@
 """A seasonal forecast of each product's daily storefront units."""
 
+import math
+from collections.abc import Mapping
 from datetime import date
+from statistics import median
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, whole_total
@@ -13,12 +16,17 @@ from tillbook.staging import storefront
 CUT_OFF = date(2025, 12, 4)
 HORIZON_DAYS = 28
 
-# A product's level is learnt from twelve weeks, and the shop's weekly pattern from a year.
-LEVEL_DAYS = 84
-PATTERN_DAYS = 364
+# Days are counted from the cut-off. A product's level is learnt from the last twelve weeks, and
+# the shop's weekly pattern from the last year.
+LEVEL_DAYS = range(-84, 0)
+PATTERN_DAYS = range(-364, 0)
 
 # A weekday with few units is pulled towards an even week, as if it had sold this many more.
-PATTERN_PRIOR_UNITS = 5.0
+PATTERN_PRIOR_UNITS = 5
+
+# A sale day sells this many times the usual, and this many standard deviations of chance more.
+SALE_FACTOR = 2
+CHANCE_DEVIATIONS = 3
 
 
 def product_demand_forecast(
@@ -26,9 +34,9 @@ def product_demand_forecast(
 ) -> DataFrame:
     """Forecast each product's units for the days from `cut_off` on, beside the units really sold.
 
-    The forecast is the product's recent level times the shop's factor for that weekday. Both are
-    medians, which keep the absolute error low and are not thrown by a few sale days. Nothing
-    dated from the cut-off on informs them.
+    The forecast is the product's mean over recent ordinary days times the shop's factor for the
+    weekday. Leaving out sale days keeps them from inflating the weeks after, and unlike a median
+    the mean does not plan zero stock for a slow seller. Nothing from the cut-off on informs it.
     """
     sources = Sources.of(spark, source)
     lines, day = storefront.sold_lines(sources["raw_orders"]), F.col("day")
@@ -39,26 +47,40 @@ def product_demand_forecast(
         .where(F.col("product_name").isNotNull() & (day < horizon))
     )
     sold = materialize(sold, "product-days")
-    factor = _weekday_factor(sold.where(day.between(-PATTERN_DAYS, -1)))
+    past = sold.where(day < 0)
 
-    products = sold.where(day < 0).select("product_name").distinct()
-    calendar = F.explode(F.sequence(F.lit(-LEVEL_DAYS), F.lit(horizon - 1)))
-    series = products.withColumn("day", calendar).join(sold, ["product_name", "day"], "left")
-    level = F.median(or_zero("units") / factor).alias("level")
-    levels = series.where(day < 0).groupBy("product_name").agg(level)
-    future = series.where(day >= 0).join(levels, "product_name")
-    return future.select(
-        F.col("product_name").alias("product"),
-        F.date_add(F.lit(cut_off), day).alias("date"),
-        or_zero("units").alias("actual_units"),
-        F.greatest(F.col("level") * factor, F.lit(0.0)).alias("forecast_units"),
+    shop_units = dict(past.where(day >= PATTERN_DAYS[0]).groupBy("day").sum("units").collect())
+    factors = _weekday_factors(shop_units)
+    ordinary = _ordinary_days(shop_units, factors)
+    units = whole_total(F.when(day.isin(ordinary), F.col("units")))
+    level = F.greatest(units, F.lit(0)) / sum(factors[each % 7] for each in ordinary)
+    return (
+        past.groupBy("product_name")
+        .agg(level.alias("level"))
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
+        .join(sold, ["product_name", "day"], "left")
+        .select(
+            F.col("product_name").alias("product"),
+            F.date_add(F.lit(cut_off), day).alias("date"),
+            or_zero("units").alias("actual_units"),
+            (F.col("level") * F.get(F.lit(factors), day % 7)).alias("forecast_units"),
+        )
     )
 
 
-def _weekday_factor(sold: DataFrame) -> Column:
-    """How the weekday of the column `day` compares with an average day."""
-    weekday = F.pmod("day", F.lit(7))
-    shop_days = sold.groupBy("day").agg(F.sum("units").alias("units"))
-    medians = dict(shop_days.groupBy(weekday).agg(F.median("units")).collect())
-    typical = [max(medians.get(index, 0.0), 0.0) + PATTERN_PRIOR_UNITS for index in range(7)]
-    return F.get(F.lit([7 * units / sum(typical) for units in typical]), weekday)
+def _weekday_factors(shop_units: Mapping[int, int]) -> list[float]:
+    """How each weekday, from that of the cut-off on, compares with an average day."""
+    typical = []
+    for weekday in range(7):
+        sold = [units for day, units in shop_units.items() if day % 7 == weekday]
+        typical.append(max(median(sold or [0]), 0) + PATTERN_PRIOR_UNITS)
+    return [7 * units / sum(typical) for units in typical]
+
+
+def _ordinary_days(shop_units: Mapping[int, int], factors: list[float]) -> list[int]:
+    """The recent days, since the shop opened, that were no sale."""
+    opened = min(shop_units, default=-1)
+    sizes = {day: shop_units.get(day, 0) / factors[day % 7] for day in LEVEL_DAYS if day >= opened}
+    usual = max(median(sizes.values()), 0)
+    most = SALE_FACTOR * usual + CHANCE_DEVIATIONS * math.sqrt(usual + 1)
+    return [day for day, size in sizes.items() if size <= most]

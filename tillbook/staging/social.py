@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.documents import read_array, read_field, read_tagged
 from tillbook.functions.money import array_total
 from tillbook.functions.text import decimal_or_zero, integer_or_zero, read_date, read_decimal
+from tillbook.operators.frames import computed_once
 from tillbook.operators.versions import newest
 from tillbook.sources.schemas import EXTRACTED_AT
 
@@ -29,7 +30,8 @@ def creatives(raw: DataFrame) -> DataFrame:
 
 def ad_creatives(raw: DataFrame) -> DataFrame:
     """The `ad_id` and `creative_id` of each raw ad row; the latter is null if unreadable."""
-    return raw.select(F.col("id").alias("ad_id"), read_field("creative", "id").alias("creative_id"))
+    creative = read_field("creative", "id").alias("creative_id")
+    return computed_once(raw, F.col("id").alias("ad_id"), creative)
 
 
 def has_spend() -> Column:
