@@ -14,6 +14,7 @@ from tillbook.plans import plain_sql as plans
 from tillbook.plans.models import MODELS
 from tillbook.products import plain_sql as products
 from tillbook.quality import plain_sql as quality
+from tillbook.runtime import side_by_side
 from tillbook.staging import plain_sql as staging
 from tillbook.streaming import plain_sql as streaming
 
@@ -102,23 +103,26 @@ SALTED = (
     "ad_copy_lineage",
     "creative_families",
     "products_bought_together",
+    "order_margin",
+    "halo_by_product",
     "order_status_history",
     "stream_refund_order_match",
 )
 
 
-def compare(spark, folder, job: str) -> int:
-    return assert_matches_sql(JOBS[job](spark, folder).drop("calculated_at"), folder, SQL[job])
+def compare(spark, folder: str, job: str) -> int:
+    try:
+        return assert_matches_sql(JOBS[job](spark, folder).drop("calculated_at"), folder, SQL[job])
+    except Exception as error:
+        error.add_note(f"on the tables in {folder}")
+        raise
 
 
 @pytest.mark.parametrize("job", SQL)
-def test_awkward_rows(spark, awkward, job):
-    assert compare(spark, awkward, job) > 0
-
-
-@pytest.mark.parametrize("job", SQL)
-def test_sparse_calendar(spark, sparse, job):
-    compare(spark, sparse, job)
+def test_awkward_sparse_and_empty_tables(spark, awkward, sparse, empty, job):
+    folders = [awkward, sparse, empty]
+    awkward_rows, *_ = side_by_side(spark, lambda folder: compare(spark, folder, job), folders)
+    assert awkward_rows > 0
 
 
 @pytest.mark.parametrize("job", MODELS)
@@ -126,11 +130,6 @@ def test_two_years_of_a_shop(spark, shop, job):
     assert compare(spark, shop, job) > 0
 
 
-@pytest.mark.parametrize("job", SQL)
-def test_empty_tables(spark, empty, job):
-    compare(spark, empty, job)
-
-
 @pytest.mark.parametrize("job", SALTED)
 def test_without_broadcasts(spark, awkward, no_broadcast, job):
     compare(spark, awkward, job)

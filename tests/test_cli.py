@@ -44,6 +44,13 @@ def test_a_run_that_cannot_start_says_why(spark, tables, target, caplog):
     assert "1 in raw_orders.subtotal_price" in caplog.text and "no place is given" in caplog.text
 
 
+def test_old_versions_are_listed_and_left_in_place(spark, target, capsys):
+    for size in (1, 2):
+        Warehouse(spark, target)["numbers"].replace(spark.range(size))
+    assert main(["stale", "--target", target]) == SUCCESS
+    assert spark.read.parquet(*capsys.readouterr().out.split()).count() == 1
+
+
 def test_a_job_runs_on_loaded_dumps_and_writes_its_rows(spark, tmp_path):
     dumps, zone, output = (tmp_path / name for name in ("dumps", "raw", "output"))
     for table in SYNC_KEYS:

@@ -1,5 +1,6 @@
 """Streams must end where a batch job would, whatever the order of files and despite a crash."""
 
+import time
 from pathlib import Path
 
 import pytest
@@ -8,10 +9,14 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches_sql, rows_of
 from tests.faults import stopping_at
-from tests.rows import day, insight, noon, order, refund, write_file
+from tests.rows import day, insight, noon, order, refund, shipment, write_file
 from tillbook.marts.plain_sql import DAILY_PNL
+from tillbook.runtime import job_pool
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.streaming import ads, plain_sql, refunds, sales
+from tillbook.streaming.sinks import Pace
+
+FILE_BY_FILE = Pace(files_per_batch=1)
 
 STREAMS = {
     "live_daily_pnl": (sales.stream_daily_pnl, DAILY_PNL),
@@ -46,8 +51,24 @@ def test_crashes_around_a_write_neither_lose_nor_double_rows(spark, tables, inbo
 
     for write, published in [(2, False), (1, True)]:
         with stopping_at(table, write, published), pytest.raises(StreamingQueryException):
-            job(spark, inbox, target, files_per_batch=1)
-    assert assert_matches_sql(job(spark, inbox, target, files_per_batch=1), tables(**rows), sql)
+            job(spark, inbox, target, pace=FILE_BY_FILE)
+    assert assert_matches_sql(job(spark, inbox, target, pace=FILE_BY_FILE), tables(**rows), sql)
+
+
+def test_a_running_stream_takes_in_files_as_they_land(spark, inbox, target):
+    land(inbox, raw_market_shipments=[shipment("m")])
+    with job_pool(spark) as start:
+        job = start(sales.stream_marketplace_hourly, spark, inbox, target, Pace(every="1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.05)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                land(inbox, raw_market_shipments=[shipment("m", version=1), shipment("m", price=5)])
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert rows_of(job.result()) == [(noon(1), 2, 105, 0)]
 
 
 def test_a_refund_waits_for_the_first_order_of_its_day(spark, inbox, target):
@@ -68,7 +89,7 @@ def test_a_reversed_order_is_taken_back_and_a_replay_changes_nothing(spark, inbo
 def test_a_late_day_raises_an_alert_across_months_and_a_purchase_clears_it(spark, inbox, target):
     land(inbox, raw_insights=[insight("a", on) for on in (29, 30, 32, 33)])
     land(inbox, raw_insights=[insight("a", 31)])
-    alerts = ads.stream_wasted_spend_alerts(spark, inbox, target, files_per_batch=1)
+    alerts = ads.stream_wasted_spend_alerts(spark, inbox, target, pace=FILE_BY_FILE)
     assert rows_of(alerts) == [("a", day(29), day(33), 5, 50)]
     land(inbox, raw_insights=[insight("a", 33, purchases=1, version=1)])
     assert ads.stream_wasted_spend_alerts(spark, inbox, target).isEmpty()

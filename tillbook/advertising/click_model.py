@@ -1,4 +1,4 @@
-"""Learns which formats, buttons and words get clicked, to judge creatives before they spend."""
+"""Learns which formats, buttons and words get clicked, to rate creatives before they spend."""
 
 import math
 from datetime import date

@@ -4,10 +4,11 @@ The exit status is 0 on success, 1 if a data test failed and 2 if the run could
 """
 
 import argparse
+import dataclasses
 import inspect
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -17,14 +18,17 @@ from tillbook.incremental.daily import backfill_daily_pnl
 from tillbook.jobs import JOBS
 from tillbook.plans import runs
 from tillbook.plans.build import Build, results_journal
-from tillbook.plans.models import MODELS, with_dependents
+from tillbook.plans.database import build_in_database
+from tillbook.plans.models import MODELS, TABLES, with_dependents
 from tillbook.runtime import clearing_scratch, local_session
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.catalog import MissingSource, Sources
+from tillbook.sources.database import Database
 from tillbook.sources.dumps import RawZone, load_dump_files
 from tillbook.sources.schemas import SCHEMAS
 from tillbook.sources.warehouse import MissingTable, Warehouse
 from tillbook.staging.readability import UnreadableValues
+from tillbook.streaming.sinks import Pace
 
 SUCCESS, TESTS_FAILED, CANNOT_START = 0, 1, 2
 
@@ -64,7 +68,7 @@ def _test(options: argparse.Namespace) -> int:
     """Run the data tests on the models as they stand."""
     build = Build(_session(), _sources(options), _warehouse(options)).test()
     runs.rule_results(build).show(truncate=False)
-    return SUCCESS if build.passed else TESTS_FAILED
+    return _status(build)
 
 
 def _backfill(options: argparse.Namespace) -> int:
@@ -75,6 +79,27 @@ def _backfill(options: argparse.Namespace) -> int:
     return _summarize(build.run(["monthly_pnl"]).test(["daily_pnl"]))
 
 
+def _database(options: argparse.Namespace) -> int:
+    """Build report tables from and into the database that TILLBOOK_JDBC_URL names."""
+    database = dataclasses.replace(
+        Database.from_environment(_session()),
+        raw_schema=options.raw_schema,
+        raw_names=dict(options.raw_name),
+        connections=options.connections,
+    )
+    with clearing_scratch(database.spark):
+        build = build_in_database(database, _sources(options), options.select, _settings(options))
+        runs.rule_results(build).show(truncate=False)
+    return _status(build)
+
+
+def _stale(options: argparse.Namespace) -> int:
+    """List the folders of old table versions, which can be removed while no job runs."""
+    for path in Warehouse(_session(), options.target).stale_folders():
+        print(path)
+    return SUCCESS
+
+
 def _load(options: argparse.Namespace) -> int:
     """Load new JSON-lines dumps into raw tables, setting broken lines aside."""
     load_dump_files(_session(), options.dumps, options.raw_zone).show(truncate=False)
@@ -85,15 +110,11 @@ def _run(options: argparse.Namespace) -> int:
     """Run one job, and write its rows or show the first."""
     job, spark = JOBS[options.job], _session()
     with clearing_scratch(spark):
-        warehouse, settings = _warehouse(options), _settings(options)
+        warehouse = _warehouse(options)
         results = results_journal(warehouse)
         builds_before, _ = results.latest()
 
-        offered = {"target": warehouse, "settings": settings, "tax_rate": settings.tax_rate}
-        if options.cut_off:
-            offered["cut_off"] = options.cut_off
-        taken = offered.keys() & inspect.signature(job).parameters.keys()
-        rows = job(spark, _sources(options), **{name: offered[name] for name in taken})
+        rows = job(spark, _sources(options), **_job_arguments(job, warehouse, options))
         if options.output:
             rows.write.save(options.output, options.format, header=True)
         else:
@@ -103,8 +124,25 @@ def _run(options: argparse.Namespace) -> int:
         return TESTS_FAILED if builds > builds_before and not latest["passed"] else SUCCESS
 
 
+def _job_arguments(job: Callable, warehouse: Warehouse, options: argparse.Namespace) -> dict:
+    """Those of the given options for which the job has a parameter."""
+    offered = {
+        "target": warehouse,
+        "settings": _settings(options),
+        "tax_rate": options.tax_rate,
+        "cut_off": options.cut_off,
+        "pace": Pace(every=options.every),
+    }
+    taken = inspect.signature(job).parameters
+    return {name: value for name, value in offered.items() if name in taken and value is not None}
+
+
 def _summarize(build: Build) -> int:
     runs.summary(build).show(truncate=False)
+    return _status(build)
+
+
+def _status(build: Build) -> int:
     return SUCCESS if build.passed else TESTS_FAILED
 
 
@@ -190,6 +228,19 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("first", type=date.fromisoformat)
     backfill.add_argument("last", type=date.fromisoformat)
 
+    database = command("database", _database, _source_options, _setting_options)
+    database.add_argument("--select", nargs="+", choices=TABLES, default=TABLES, metavar="TABLE")
+    database.add_argument("--connections", type=int, default=Database.connections)
+    database.add_argument("--raw-schema", default=Database.raw_schema)
+    database.add_argument(
+        "--raw-name",
+        action="append",
+        default=[],
+        type=_table_place,
+        metavar="NAME=TABLE",
+        help="the connector's own name for a raw table",
+    )
+
     load = command("load", _load)
     load.add_argument("--dumps", required=True, help="folder with one subfolder per table")
     load.add_argument("--raw-zone", required=True, help="folder for the raw tables")
@@ -198,8 +249,10 @@ def _parser() -> argparse.ArgumentParser:
     _target_options(run, required=False)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--cut-off", type=date.fromisoformat, help="a model learns up to this date")
+    run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, as '5 minutes'")
     run.add_argument("--output", help="a new folder for the rows")
     run.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
 
+    command("stale", _stale).add_argument("--target", required=True)
     command("list", _list)
     return parser

@@ -51,15 +51,20 @@ def read_array(text: Column | str, names: Sequence[str], integers: Collection[st
 def read_tagged(text: Column | str, tag: str, wanted: str, field: str) -> Column:
     """The text of `field` in each element of a JSON array whose field `tag` is `wanted`.
 
-    Null or empty if there is none. A document in which the word cannot occur is not parsed.
+    It is empty if there is no such element, and null if the text is no array.
     """
     text = as_column(text)
     element = rf'\{{"{tag}":"{PLAIN}","{field}":"{PLAIN}"\}}'
     is_plain = text.rlike(rf"^\[{element}(?:,{element})*+\]\z")
     plain = F.regexp_extract_all(text, F.lit(f'"{wanted}","{field}":"({PLAIN})'), 1)
     parsed = F.filter(read_array(text, [tag, field]), lambda entry: entry[tag] == wanted)[field]
-    may_occur = text.contains(f'"{wanted}"') | text.contains("\\u")
-    return F.when(may_occur, F.when(is_plain, plain).otherwise(parsed))
+    return F.when(is_plain, plain).otherwise(parsed)
+
+
+def may_hold(text: Column | str, word: str) -> Column:
+    """Whether `word` can be one of the document's strings. If not, parsing it can be spared."""
+    text = as_column(text)
+    return text.contains(f'"{word}"') | text.contains("\\u")
 
 
 def _plain_object(path: Sequence[str]) -> str:

@@ -19,8 +19,9 @@ from tillbook.runtime import scratch_folder
 from tillbook.sources.folders import Folder, Journal
 from tillbook.sources.views import point_view
 
-PARTITION = "part"
+PARTITION = "stored_in"
 WHOLE = ""
+VERSIONS = "_versions"
 
 
 class MissingTable(Exception):
@@ -53,7 +54,7 @@ class StoredTable:
         self.spark = spark
         self._view = view
         self._folder = Folder(spark, path)
-        self._versions = Journal(spark, f"{path}/_versions")
+        self._versions = Journal(spark, f"{path}/{VERSIONS}")
         self._own_writes: set[str] = set()
 
     def latest(self) -> Version:
@@ -86,19 +87,23 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, partition: Column | None = None, **notes: Any) -> None:
         """Make `rows` the whole table. `partition` gives each row's partition a plain name."""
-        self._write(rows, partition, {}, notes)
+        self._write(_labelled(rows, partition), {}, notes)
 
     def replace_partitions(
-        self, replaced: Collection[str], rows: DataFrame, partition: Column, **notes: Any
+        self, replaced: Collection[str], rows: DataFrame, partition: Column | None, **notes: Any
     ) -> None:
         """Drop the `replaced` partitions and add `rows`. No other partition is rewritten."""
-        folders = self.latest().folders
+        folders, labelled = self.latest().folders, _labelled(rows, partition)
+        if folders and partition is not None:
+            # Otherwise every task of every update would leave a small file in each partition.
+            # Adaptive execution cuts a large partition into tasks of the usual size.
+            labelled = labelled.hint("rebalance", PARTITION)
         kept = {name: folders[name] for name in folders if name not in replaced}
-        self._write(rows, partition, kept, notes)
+        self._write(labelled, kept, notes)
 
     def append(self, rows: DataFrame, partition: Column | None = None, **notes: Any) -> None:
         """Add `rows` to the table."""
-        self._write(rows, partition, self.latest().folders, notes)
+        self.replace_partitions((), rows, partition, **notes)
 
     def expose(self) -> None:
         """Point the table's view in the catalog, if it has one, at the newest version."""
@@ -113,27 +118,24 @@ class StoredTable:
         return [f"{self._folder.path}/{name}" for name in stale]
 
     def _write(
-        self,
-        rows: DataFrame,
-        partition: Column | None,
-        kept: Mapping[str, list[str]],
-        notes: Mapping[str, Any],
+        self, rows: DataFrame, kept: Mapping[str, list[str]], notes: Mapping[str, Any]
     ) -> None:
         last = self.latest()
         name = f"v{last.number + 1}-{uuid.uuid4().hex[:12]}"
         path = f"{self._folder.path}/{name}"
         folders = {key: list(paths) for key, paths in kept.items()}
-        if partition is None:
-            rows.write.parquet(path)
-            folders.setdefault(WHOLE, []).append(name)
-        else:
-            rows.withColumn(PARTITION, partition).write.partitionBy(PARTITION).parquet(path)
+        if PARTITION in rows.columns:
+            rows.write.partitionBy(PARTITION).parquet(path)
             for child in self._folder.names(name):
                 if child.startswith(f"{PARTITION}="):
                     folders.setdefault(child.partition("=")[2], []).append(f"{name}/{child}")
+        else:
+            rows.write.parquet(path)
+            folders.setdefault(WHOLE, []).append(name)
         self._own_writes.add(name)
 
-        new = Version(last.number + 1, rows.schema.jsonValue(), folders, {**last.notes, **notes})
+        schema = StructType([column for column in rows.schema if column.name != PARTITION])
+        new = Version(last.number + 1, schema.jsonValue(), folders, {**last.notes, **notes})
         self._versions.add(new.number, asdict(new))
         self.expose()
 
@@ -143,6 +145,10 @@ class StoredTable:
             self._own_writes.remove(own)
 
 
+def _labelled(rows: DataFrame, partition: Column | None) -> DataFrame:
+    return rows if partition is None else rows.withColumn(PARTITION, partition)
+
+
 class Warehouse:
     """A folder of stored tables. Given a `catalog_schema`, each is also a view in that schema."""
 
@@ -167,6 +173,12 @@ class Warehouse:
             self._tables.setdefault(name, StoredTable(self.spark, f"{self.folder}/{name}", view))
         return self._tables[name]
 
+    def stale_folders(self) -> list[str]:
+        """The `stale_folders` of every table. Ask while no job writes, or its files are listed."""
+        folder = Folder(self.spark, self.folder)
+        tables = [name for name in folder.names() if folder.exists(f"{name}/{VERSIONS}")]
+        return [path for name in tables for path in self[name].stale_folders()]
+
     def stream_checkpoint(self, name: str) -> str:
         """Where the stream that feeds a table keeps its position."""
         return f"{self.folder}/_streams/{name}"

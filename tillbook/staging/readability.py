@@ -39,11 +39,7 @@ def _bad_lines(elements_of: Callable[..., Column], text: Column, **fields: Reade
 
 
 def _bad_purchases(text: Column) -> Column:
-    def is_bad(entry: Column) -> Column:
-        is_purchase = entry["action_type"].eqNullSafe(social.PURCHASE)
-        return is_purchase & _bad_decimal(entry["value"])
-
-    return _bad_array(text, social.action_elements(text), is_bad)
+    return _bad_array(text, social.purchase_values(text), _bad_decimal)
 
 
 def _bad_shipping(text: Column) -> Column:

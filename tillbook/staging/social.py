@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.documents import read_array, read_field, read_tagged
+from tillbook.functions.documents import may_hold, read_array, read_field, read_tagged
 from tillbook.functions.money import array_total
 from tillbook.functions.text import decimal_or_zero, integer_or_zero, read_date, read_decimal
 from tillbook.operators.frames import computed_once
@@ -44,9 +44,14 @@ def action_elements(text: Column | str) -> Column:
     return read_array(text, ["action_type", "value"])
 
 
+def purchase_values(text: Column | str) -> Column:
+    """The value, as text, of each purchase entry of an action list."""
+    return read_tagged(text, "action_type", PURCHASE, "value")
+
+
 def purchase_total(name: str) -> Column:
     """The sum of the purchase entries in the action list of that name."""
-    return array_total(read_tagged(name, "action_type", PURCHASE, "value"), read_decimal)
+    return array_total(F.when(may_hold(name, PURCHASE), purchase_values(name)), read_decimal)
 
 
 def insights(raw: DataFrame, *keep: Column | str) -> DataFrame:

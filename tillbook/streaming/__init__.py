@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as connectors land new files.
 
-Each job takes in every file that has landed and then returns; run it again, on a schedule or
-after a crash, and it goes on from its checkpoint. No row is ever too late, so there are no
-watermarks, and state that grows with the data lives on disk.
+Unless its `Pace` keeps it running, a job takes in every file that has landed and then returns; run
+it again, on a schedule or after a crash, and it goes on from its checkpoint. No row is ever too
+late, so there are no watermarks, and state that grows with the data lives on disk.
 """

@@ -17,7 +17,7 @@ from tillbook.operators.periods import join_adjacent
 from tillbook.sources.catalog import Source, Sources
 from tillbook.sources.warehouse import Target, Warehouse
 from tillbook.staging import social
-from tillbook.streaming.sinks import FILES_PER_BATCH, drain, refresh_months
+from tillbook.streaming.sinks import CATCH_UP, Pace, refresh_months, run_stream
 
 # So many days in a row of spend without a purchase raise an alert.
 WASTED_DAYS = 5
@@ -26,70 +26,26 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 def stream_ad_totals(
-    spark: SparkSession,
-    source: Source,
-    target: Target = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, source: Source, target: Target = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep `ad_totals` current: each ad's lifetime metrics and return, every day counted once."""
-
-    def per_month(days: DataFrame) -> DataFrame:
-        return (
-            days.withColumnRenamed("conversion_value", "revenue")
-            .groupBy("ad_id", month_of("insight_date").alias("month"))
-            .agg(
-                F.count("*").alias("days"),
-                *metric_totals(),
-                *active_period("insight_date", "insight_date"),
-            )
-        )
-
-    def lifetime(months: DataFrame) -> DataFrame:
-        ads = months.groupBy("ad_id").agg(*whole_totals("days"), *metric_totals(), *active_period())
-        return ads.select("*", roas())
-
-    metrics = Sources.of(spark, source).stream("raw_insights", files_per_batch)
-    return _maintain(metrics, Warehouse.of(spark, target), "ad_totals", per_month, lifetime)
+    sources, warehouse = Sources.of(spark, source), Warehouse.of(spark, target)
+    return _maintain(sources, warehouse, pace, "ad_totals", _month_totals, _lifetime_totals)
 
 
 def stream_wasted_spend_alerts(
-    spark: SparkSession,
-    source: Source,
-    target: Target = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, source: Source, target: Target = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep `wasted_spend_alerts` current: runs of five or more days of spend without a purchase.
 
     Late or restated days may extend, join, split or withdraw an alert.
     """
-
-    def per_month(days: DataFrame) -> DataFrame:
-        wasted = days.where((F.col("spend") > 0) & (F.col("conversions") <= 0)).select(
-            "ad_id",
-            month_of("insight_date").alias("month"),
-            F.col("insight_date").alias("first_day"),
-            F.col("insight_date").alias("last_day"),
-            "spend",
-        )
-        runs = join_adjacent(wasted, ["ad_id", "month"], *totals("spend"))
-        month = F.col("month")
-        may_go_on = (F.col("first_day") == month) | (F.col("last_day") == F.last_day(month))
-        return runs.where(may_go_on | (_length() >= WASTED_DAYS))
-
-    def alerts(pieces: DataFrame) -> DataFrame:
-        runs = join_adjacent(pieces, ["ad_id"], *totals("spend")).where(_length() >= WASTED_DAYS)
-        return runs.select("ad_id", "first_day", "last_day", _length().alias("days"), "spend")
-
-    metrics = Sources.of(spark, source).stream("raw_insights", files_per_batch)
-    return _maintain(metrics, Warehouse.of(spark, target), "wasted_spend_alerts", per_month, alerts)
-
-
-def _length() -> Column:
-    return F.datediff("last_day", "first_day") + 1
+    sources, warehouse = Sources.of(spark, source), Warehouse.of(spark, target)
+    return _maintain(sources, warehouse, pace, "wasted_spend_alerts", _wasted_runs, _alerts)
 
 
 def _maintain(
-    metrics: DataFrame, warehouse: Warehouse, table: str, per_month: Step, combine: Step
+    sources: Sources, warehouse: Warehouse, pace: Pace, table: str, per_month: Step, combine: Step
 ) -> DataFrame:
     days, months = merged_ad_days(warehouse[f"{table}_days"]), warehouse[f"{table}_months"]
 
@@ -98,4 +54,42 @@ def _maintain(
         refresh_months(days, months, lambda raw: per_month(social.insights(raw)), "month")
         warehouse[table].replace(combine(months.read()))
 
-    return drain(social.with_insight_date(metrics), warehouse, table, apply)
+    metrics = social.with_insight_date(sources.stream("raw_insights", pace.files_per_batch))
+    return run_stream(metrics, warehouse, table, apply, pace)
+
+
+def _month_totals(days: DataFrame) -> DataFrame:
+    period = active_period("insight_date", "insight_date")
+    return (
+        days.withColumnRenamed("conversion_value", "revenue")
+        .groupBy("ad_id", month_of("insight_date").alias("month"))
+        .agg(F.count("*").alias("days"), *metric_totals(), *period)
+    )
+
+
+def _lifetime_totals(months: DataFrame) -> DataFrame:
+    ads = months.groupBy("ad_id").agg(*whole_totals("days"), *metric_totals(), *active_period())
+    return ads.select("*", roas())
+
+
+def _wasted_runs(days: DataFrame) -> DataFrame:
+    """Each month's runs of wasted days that are long enough, or may go on in another month."""
+    wasted = days.where((F.col("spend") > 0) & (F.col("conversions") <= 0)).select(
+        "ad_id",
+        month_of("insight_date").alias("month"),
+        F.col("insight_date").alias("first_day"),
+        F.col("insight_date").alias("last_day"),
+        "spend",
+    )
+    runs, month = join_adjacent(wasted, ["ad_id", "month"], *totals("spend")), F.col("month")
+    may_go_on = (F.col("first_day") == month) | (F.col("last_day") == F.last_day(month))
+    return runs.where(may_go_on | (_length() >= WASTED_DAYS))
+
+
+def _alerts(pieces: DataFrame) -> DataFrame:
+    runs = join_adjacent(pieces, ["ad_id"], *totals("spend")).where(_length() >= WASTED_DAYS)
+    return runs.select("ad_id", "first_day", "last_day", _length().alias("days"), "spend")
+
+
+def _length() -> Column:
+    return F.datediff("last_day", "first_day") + 1

@@ -14,7 +14,7 @@ from tillbook.operators.frames import stacked
 from tillbook.operators.skew import balanced_join
 from tillbook.sources.catalog import Source, Sources
 from tillbook.sources.warehouse import Target, Warehouse
-from tillbook.streaming.sinks import FILES_PER_BATCH, drain
+from tillbook.streaming.sinks import CATCH_UP, Pace, run_stream
 
 MATCH_WINDOW = timedelta(days=30)
 
@@ -23,10 +23,7 @@ REFUND = ["refund_id", "order_id", "refunded_at"]
 
 
 def stream_refund_order_match(
-    spark: SparkSession,
-    source: Source,
-    target: Target = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, source: Source, target: Target = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep `refund_matches` current: each refund with its order of the 30 days before.
 
@@ -49,10 +46,13 @@ def stream_refund_order_match(
         matched = match_refunds(refunds, orders.read(order_periods))
         matches.replace_partitions(refund_periods, matched, _period("refunded_at"))
 
-    ordered = sources.stream("raw_orders", files_per_batch).select("id", "created_at")
-    refunded = sources.stream("raw_refunds", files_per_batch).select("id", "order_id", "created_at")
-    events = stacked(ordered.toDF(*ORDER).dropna(), refunded.toDF(*REFUND).dropna())
-    return drain(events, warehouse, "refund_matches", apply)
+    raw_orders = sources.stream("raw_orders", pace.files_per_batch)
+    raw_refunds = sources.stream("raw_refunds", pace.files_per_batch)
+    events = stacked(
+        raw_orders.select("id", "created_at").toDF(*ORDER).dropna(),
+        raw_refunds.select("id", "order_id", "created_at").toDF(*REFUND).dropna(),
+    )
+    return run_stream(events, warehouse, "refund_matches", apply, pace)
 
 
 def match_refunds(refunds: DataFrame, orders: DataFrame) -> DataFrame:

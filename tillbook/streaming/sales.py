@@ -14,7 +14,7 @@ from tillbook.sources.catalog import Source, Sources
 from tillbook.sources.schemas import EXTRACTED_AT, LEDGER_FEEDS, ORDER_FEEDS, columns_through
 from tillbook.sources.warehouse import Target, Warehouse
 from tillbook.staging import marketplace, storefront
-from tillbook.streaming.sinks import FILES_PER_BATCH, drain, refresh_months, state_on_disk
+from tillbook.streaming.sinks import CATCH_UP, Pace, refresh_months, run_stream, state_on_disk
 
 
 def stream_daily_pnl(
@@ -22,7 +22,7 @@ def stream_daily_pnl(
     source: Source,
     target: Target = None,
     settings: Settings = DEFAULTS,
-    files_per_batch: int = FILES_PER_BATCH,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep `live_daily_pnl` current as orders, refunds, shipments and ad metrics arrive.
 
@@ -30,20 +30,17 @@ def stream_daily_pnl(
     batch closes all days from those totals, so tax is rounded once and early refunds wait.
     """
     sources, warehouse = Sources.of(spark, source), Warehouse.of(spark, target)
-    streams = {feed: sources.stream(feed, files_per_batch) for feed in LEDGER_FEEDS}
+    streams = {feed: sources.stream(feed, pace.files_per_batch) for feed in LEDGER_FEEDS}
 
     def publish(day_totals: DataFrame, _: int) -> None:
         warehouse["live_daily_pnl"].replace(pnl.close_days(day_totals, settings.tax_rate))
 
     running = pnl.day_totals(sources.replacing(**streams))
-    return drain(running, warehouse, "live_daily_pnl", publish, "complete")
+    return run_stream(running, warehouse, "live_daily_pnl", publish, pace, "complete")
 
 
 def stream_paid_revenue(
-    spark: SparkSession,
-    source: Source,
-    target: Target = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, source: Source, target: Target = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep `paid_revenue` per day current, counting each order while its newest version is paid.
 
@@ -57,16 +54,13 @@ def stream_paid_revenue(
         orders.merge(versions)
         refresh_months(orders, warehouse["paid_revenue"], _paid_per_day, "order_date")
 
-    versions = stacked(*(sources.stream(feed, files_per_batch) for feed in ORDER_FEEDS))
+    versions = stacked(*(sources.stream(feed, pace.files_per_batch) for feed in ORDER_FEEDS))
     versions = versions.select(columns_through("raw_orders", "total_shipping_price_set"))
-    return drain(versions, warehouse, "paid_revenue", apply)
+    return run_stream(versions, warehouse, "paid_revenue", apply, pace)
 
 
 def stream_marketplace_hourly(
-    spark: SparkSession,
-    source: Source,
-    target: Target = None,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, source: Source, target: Target = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep `marketplace_hourly` sales current, counting a line that is merely resent only once.
 
@@ -86,7 +80,7 @@ def stream_marketplace_hourly(
         sums = [*whole_totals("lines"), *totals("gross_revenue", "discounts")]
         hourly.replace(entries.groupBy("hour_start").agg(*sums), batch=batch)
 
-    reports = sources.stream("raw_market_shipments", files_per_batch)
+    reports = sources.stream("raw_market_shipments", pace.files_per_batch)
     lines = reports.where(marketplace.has_order()).drop(EXTRACTED_AT)
     # Within a stream this is the time of the batch, which a repeated batch keeps.
     stamped = lines.withColumn("batch_time", F.current_timestamp())
@@ -94,7 +88,7 @@ def stream_marketplace_hourly(
         F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch")
     )
     with state_on_disk(spark):
-        return drain(seen, warehouse, "marketplace_hourly", add_new_lines, "update")
+        return run_stream(seen, warehouse, "marketplace_hourly", add_new_lines, pace, "update")
 
 
 def _paid_per_day(raw_orders: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +11,6 @@ from tillbook.incremental.merging import MergedTable
 from tillbook.operators.frames import small_frame
 from tillbook.sources.warehouse import StoredTable, Warehouse
 
-FILES_PER_BATCH = 1000
-
 # The batch number under which a stream that has had no rows yet stores its empty table.
 BEFORE_FIRST_BATCH = -1
 
@@ -23,20 +22,39 @@ STATE_ON_DISK = {
 }
 
 
-def drain(
+@dataclass(frozen=True)
+class Pace:
+    """How a stream takes in the files that land.
+
+    Attributes:
+        files_per_batch: The most files of one table in one batch.
+        every: Look for new files at this interval, such as `5 minutes`, until the query is
+            stopped. Without it the stream stops once it has caught up.
+    """
+
+    files_per_batch: int = 1000
+    every: str | None = None
+
+
+CATCH_UP = Pace()
+
+
+def run_stream(
     stream: DataFrame,
     warehouse: Warehouse,
     table: str,
     on_batch: Callable[[DataFrame, int], None],
+    pace: Pace,
     output_mode: str = "append",
 ) -> DataFrame:
-    """Pass every waiting batch to `on_batch`, then return the stored table that it maintains.
+    """Pass every batch to `on_batch`, and in the end return the stored table that it maintains.
 
     After a stop Spark hands over the last batch again, so `on_batch` must be safe to repeat.
     """
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
     writer = writer.option("checkpointLocation", warehouse.stream_checkpoint(table))
-    writer.trigger(availableNow=True).start().awaitTermination()
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
     if not warehouse[table].exists():
         on_batch(small_frame(warehouse.spark, [], stream.schema), BEFORE_FIRST_BATCH)
     return warehouse[table].read()
