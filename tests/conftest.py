@@ -39,6 +39,12 @@ def setting(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def tiny_slices(monkeypatch):
+    """Treat any key with more than a few rows as hot."""
+    monkeypatch.setattr("tillbook.operators.skew.ROWS_PER_SLICE", 3)
+
+
 @pytest.fixture
 def no_broadcast(setting):
     """Plan joins as if every table were too large to broadcast."""

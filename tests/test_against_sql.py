@@ -131,5 +131,5 @@ def test_two_years_of_a_shop(spark, shop, job):
 
 
 @pytest.mark.parametrize("job", SALTED)
-def test_without_broadcasts(spark, awkward, no_broadcast, job):
+def test_without_broadcasts(spark, awkward, no_broadcast, tiny_slices, job):
     compare(spark, awkward, job)

@@ -3,6 +3,8 @@
 import json
 from pathlib import Path
 
+import pytest
+
 from tests.comparing import rows_of
 from tests.rows import order
 from tillbook.cli import CANNOT_START, SUCCESS, TESTS_FAILED, main
@@ -44,6 +46,18 @@ def test_a_run_that_cannot_start_says_why(spark, tables, target, caplog):
     assert "1 in raw_orders.subtotal_price" in caplog.text and "no place is given" in caplog.text
 
 
+@pytest.mark.parametrize("job", ["order_margin", "stream_paid_revenue"])
+def test_a_job_does_not_start_without_its_source(spark, tmp_path, caplog, job):
+    assert main(["run", job, "--source", str(tmp_path)]) == CANNOT_START
+    assert "raw_orders cannot be read" in caplog.text
+
+
+def test_a_tax_rate_in_percent_is_refused(capsys):
+    with pytest.raises(SystemExit, match=str(CANNOT_START)):
+        main(["run", "daily_pnl", "--tax-rate", "16"])
+    assert "such as 0.16" in capsys.readouterr().err
+
+
 def test_old_versions_are_listed_and_left_in_place(spark, target, capsys):
     for size in (1, 2):
         Warehouse(spark, target)["numbers"].replace(spark.range(size))

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import awkward_tables
 from tests.comparing import assert_matches_sql, rows_of
 from tests.faults import Stopped, stopping_at
 from tests.rows import day, insight, noon, order, refund, shipment
@@ -14,6 +15,7 @@ from tillbook.incremental.daily import backfill_daily_pnl, daily_pnl_incremental
 from tillbook.incremental.history import order_status_history
 from tillbook.marts.plain_sql import DAILY_PNL
 from tillbook.plans.publish import daily_pnl
+from tillbook.settings import BadSettings, Settings
 from tillbook.sources.catalog import Sources
 from tillbook.sources.schemas import EXTRACTED_AT
 from tillbook.sources.warehouse import Warehouse
@@ -126,6 +128,26 @@ def test_a_stopped_refresh_still_moves_removes_and_adds_days(spark, tables, targ
     ]
 
 
+def test_a_refresh_takes_in_new_rows_of_every_feed(spark, tables, target):
+    rows = awkward_tables(seed=4, share=0.4)
+    earlier = {table: records[:-40] or records for table, records in rows.items()}
+    daily_pnl_incremental_refresh(spark, tables(**earlier), target)
+    folder = tables(**rows)
+    daily = daily_pnl_incremental_refresh(spark, folder, target)
+    assert_matches_sql(daily, folder, plain_sql.DAILY_PNL_INCREMENTAL_REFRESH)
+    assert daily_pnl_incremental_refresh(spark, folder, target).inputFiles() == daily.inputFiles()
+
+
+def test_a_stored_table_never_mixes_tax_rates(spark, tables, target):
+    folder, reduced = tables(raw_orders=[order(1, subtotal=108)]), Settings(tax_rate="0.08")
+    daily_pnl_incremental_refresh(spark, folder, target)
+    assert daily_pnl_incremental_refresh(spark, folder, target, reduced).first().iva_collected == 8
+
+    daily_pnl(spark, folder, target)
+    with pytest.raises(BadSettings, match="0.16"):
+        backfill_daily_pnl(spark, folder, target, day(1), day(2), reduced)
+
+
 def test_a_backfill_replaces_its_range_of_business_dates_and_nothing_else(spark, tables, target):
     daily_pnl(spark, tables(raw_orders=[order(1, on, 1) for on in (1, 2, 3, 5, None)]), target)
     last_moment = order(2, subtotal=2, created_at=noon(5) - timedelta(hours=12, microseconds=1))

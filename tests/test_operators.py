@@ -25,18 +25,18 @@ from tillbook.sources.schemas import EXTRACTED_AT
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "anti"])
-def test_a_salted_join_returns_the_rows_of_a_plain_one(spark, how):
+def test_a_salted_join_returns_the_rows_of_a_plain_one(spark, tiny_slices, how):
     keys = [1] * 100 + [None] * 40 + [2] * 30 + list(range(3, 30))
     many = small_frame(spark, [(key, n % 50) for n, key in enumerate(keys)], "key int, n int")
     few = small_frame(spark, [(1, "a"), (1, "b"), (None, "c"), (5, "d")], "key int, tag string")
-    salted = salted_join(many, few, ["key"], how, rows_per_slice=8)
+    salted = salted_join(many, few, ["key"], how)
     assert rows_of(salted) == rows_of(many.join(few, "key", how))
 
 
-def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark, no_broadcast, setting):
+def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark, no_broadcast, tiny_slices, setting):
     setting("spark.sql.adaptive.enabled", "false")
     many = spark.range(3000).withColumn("key", F.floor(F.col("id") / 3000))
-    joined = salted_join(many, spark.range(1).toDF("key"), ["key"], rows_per_slice=30)
+    joined = salted_join(many, spark.range(1).toDF("key"), ["key"])
     per_task = Counter(row[0] for row in joined.select(F.spark_partition_id(), "id").collect())
     assert per_task.total() == 3000 and max(per_task.values()) < 1500
 
@@ -81,9 +81,10 @@ def test_components_follow_a_shuffled_chain_and_a_star(spark):
     assert rows_of(connected_components(edges)) == in_order(expected)
 
 
-def test_state_periods_join_runs_within_and_across_minutes(spark):
+@pytest.mark.parametrize("step", [timedelta(seconds=1), timedelta(minutes=1)])
+def test_state_periods_join_runs_within_and_across_hours(spark, step):
     chance, start = Random(5), datetime(2024, 1, 1, 23, 50)
-    times = [start + timedelta(seconds=n) for n in sorted(chance.sample(range(3000), 200))]
+    times = [start + n * step for n in sorted(chance.sample(range(3000), 200))]
     versions = [(1, time, chance.choice(["a", "a", "a", "b", None])) for time in times]
     firsts = [next(run) for _, run in groupby(versions, lambda version: version[2])]
     ends = [*(time for _, time, _ in firsts[1:]), None]

@@ -1,6 +1,7 @@
 """Builds, tests and reports on a shop's data.
 
-The exit status is 0 on success, 1 if a data test failed and 2 if the run could not start.
+The exit status is 0 on success, 1 on an error, 2 if the run could not start and 3 if a data test
+failed.
 """
 
 import argparse
@@ -8,6 +9,7 @@ import dataclasses
 import inspect
 import logging
 import os
+import re
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
@@ -21,7 +23,7 @@ from tillbook.plans.build import Build, results_journal
 from tillbook.plans.database import build_in_database
 from tillbook.plans.models import MODELS, TABLES, with_dependents
 from tillbook.runtime import clearing_scratch, local_session
-from tillbook.settings import DEFAULTS, Settings
+from tillbook.settings import DEFAULTS, BadSettings, Settings
 from tillbook.sources.catalog import MissingSource, Sources
 from tillbook.sources.database import Database
 from tillbook.sources.dumps import RawZone, load_dump_files
@@ -30,7 +32,7 @@ from tillbook.sources.warehouse import MissingTable, Warehouse
 from tillbook.staging.readability import UnreadableValues
 from tillbook.streaming.sinks import Pace
 
-SUCCESS, TESTS_FAILED, CANNOT_START = 0, 1, 2
+SUCCESS, CANNOT_START, TESTS_FAILED = 0, 2, 3
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         return options.command(options)
-    except (MissingSource, MissingTable, UnreadableValues) as error:
+    except (BadSettings, MissingSource, MissingTable, UnreadableValues) as error:
         log.error("%s", error)
         return CANNOT_START
 
@@ -174,6 +176,12 @@ def _new_build(options: argparse.Namespace) -> Build:
     return Build(_session(), _sources(options), _warehouse(options), _settings(options))
 
 
+def _tax_rate(text: str) -> Decimal:
+    if not re.fullmatch(r"0(\.\d+)?", text):
+        raise argparse.ArgumentTypeError("expected a fraction such as 0.16")
+    return Decimal(text)
+
+
 def _table_place(text: str) -> tuple[str, str]:
     name, _, place = text.partition("=")
     if name not in SCHEMAS or not place:
@@ -200,7 +208,7 @@ def _target_options(parser: argparse.ArgumentParser, required: bool = True) -> N
 
 
 def _setting_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--tax-rate", type=Decimal, default=DEFAULTS.tax_rate, help="as 0.16")
+    parser.add_argument("--tax-rate", type=_tax_rate, default=DEFAULTS.tax_rate)
     parser.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     parser.add_argument("--strict", action="store_true", help="stop on an unreadable raw value")
 

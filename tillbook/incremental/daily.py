@@ -1,23 +1,32 @@
 """Recomputes some days of a stored daily profit and loss table and keeps the others."""
 
+from collections.abc import Collection, Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import UNDATED, day_name, month_names, start_of_business, time_literal
-from tillbook.incremental.batches import pending_batches
+from tillbook.incremental.batches import Batch, pending_batches
 from tillbook.incremental.merging import MergedTable
 from tillbook.incremental.syncs import merged_orders
 from tillbook.marts import pnl
-from tillbook.settings import DEFAULTS, Settings
+from tillbook.runtime import side_by_side
+from tillbook.settings import DEFAULTS, BadSettings, Settings
 from tillbook.sources.catalog import Source, Sources
 from tillbook.sources.schemas import ORDER_FEEDS
 from tillbook.sources.warehouse import StoredTable, Target, Warehouse
-from tillbook.staging import storefront
+from tillbook.staging import marketplace, storefront
 
 ONE_DAY = timedelta(days=1)
 
+# The feeds whose rows only ever add to a day, and the ledger entries that they make.
+ADDING_FEEDS = {
+    "raw_refunds": pnl.returns,
+    "raw_insights": pnl.ad_spend,
+    "raw_market_shipments": pnl.marketplace_sales,
+}
+
 
 def daily_pnl_incremental_refresh(
     spark: SparkSession, source: Source, target: Target = None, settings: Settings = DEFAULTS
@@ -25,7 +34,8 @@ def daily_pnl_incremental_refresh(
     """Merge new order syncs into `current_orders` and refresh the days they change.
 
     The stored table `current_daily_pnl` counts every order once, in its newest state, and ends as
-    a full rebuild would. Only the dates that a changed order leaves or enters are recomputed.
+    a full rebuild would. Only the dates that a changed order leaves or enters are recomputed, and
+    those of any new refunds, spend and shipments. A new cost list applies to those dates only.
     """
     sources, warehouse = Sources.of(spark, source), Warehouse.of(spark, target)
     orders, daily = merged_orders(warehouse["current_orders"]), warehouse["current_daily_pnl"]
@@ -39,23 +49,33 @@ def daily_pnl_incremental_refresh(
 def refresh_changed_days(
     sources: Sources, orders: MergedTable, daily: StoredTable, settings: Settings = DEFAULTS
 ) -> None:
-    """Bring the daily table up to the stored orders. It notes which version it reflects."""
-    progress = {"orders_version": orders.table.latest().number}
-    if not daily.exists():
+    """Bring the daily table up to the stored orders and the other feeds, and note how far that is.
+
+    It is built whole the first time, and whenever the tax rate changes.
+    """
+    deliveries, rate = _new_deliveries(sources, daily), settings.tax_rate
+    progress = {"orders_version": orders.table.latest().number, "tax_rate": str(rate)}
+    for batch in deliveries.values():
+        progress |= batch.progress
+    if daily.note("tax_rate") != str(rate):
         everything = sources.replacing(raw_orders=orders.table.read())
-        daily.replace(pnl.daily(everything, tax_rate=settings.tax_rate), **progress)
+        daily.replace(pnl.daily(everything, tax_rate=rate), **progress)
         return
 
-    days = orders.days_changed_since(daily.note("orders_version"))
-    if not days:
-        return
-    if known := [date.fromisoformat(day) for day in days if day != UNDATED]:
-        sources = around(sources, min(known), max(known))
-    affected = orders.table.read(month_names(days)).where(day_name(orders.day).isin(days))
-    sources = sources.replacing(raw_orders=affected)
-    fresh = pnl.daily(sources, pnl.STOREFRONT_ENTRIES, settings.tax_rate)
-    stale = day_name("date").isin(days) & (F.col("platform") == storefront.PLATFORM)
-    daily.replace(_swapped(daily.read(), stale, fresh), **progress)
+    days, rows = _days_of(deliveries, sources), daily.read()
+    days[storefront.PLATFORM].update(orders.days_changed_since(daily.note("orders_version")))
+    if own_days := days[storefront.PLATFORM]:
+        affected = orders.table.read(month_names(own_days))
+        affected = affected.where(day_name(orders.day).isin(own_days))
+        narrowed = _around_known(sources, own_days).replacing(raw_orders=affected)
+        fresh = pnl.daily(narrowed, pnl.STOREFRONT_ENTRIES, rate)
+        rows = _swapped(rows, fresh, _on(storefront.PLATFORM, own_days))
+    if shipped_days := days[marketplace.PLATFORM]:
+        narrowed = sources if UNDATED in shipped_days else _around_known(sources, shipped_days)
+        fresh = pnl.daily(narrowed, [pnl.marketplace_sales], rate)
+        rows = _swapped(rows, fresh, _on(marketplace.PLATFORM, shipped_days))
+    if own_days or deliveries:
+        daily.replace(rows, **progress)
 
 
 def backfill_daily_pnl(
@@ -68,14 +88,17 @@ def backfill_daily_pnl(
 ) -> DataFrame:
     """Recompute the dates `first` to `last` of the stored `daily_pnl`, to take in late rows.
 
-    All other rows stay as they were. Returns the whole table.
+    All other rows stay as they were, so the tax rate must be theirs. Returns the whole table.
     """
     if first > last:
-        raise ValueError(f"the range ends before it starts: {first} to {last}")
+        raise BadSettings(f"the range ends before it starts: {first} to {last}")
     sources, daily = Sources.of(spark, source), Warehouse.of(spark, target)["daily_pnl"]
-    in_range = F.col("date").isNotNull() & F.col("date").between(first, last)
-    fresh = pnl.daily(around(sources, first, last), tax_rate=settings.tax_rate).where(in_range)
-    daily.replace(_swapped(daily.read(), in_range, fresh))
+    stored = daily.read()
+    if daily.note("tax_rate") != str(settings.tax_rate):
+        raise BadSettings(f"the stored table has the tax rate {daily.note('tax_rate')}")
+
+    fresh = pnl.daily(around(sources, first, last), tax_rate=settings.tax_rate)
+    daily.replace(_swapped(stored, fresh, F.isnotnull("date") & F.col("date").between(first, last)))
     return pnl.latest_first(daily.read())
 
 
@@ -85,6 +108,8 @@ def around(sources: Sources, first: date, last: date) -> Sources:
     The conditions are on raw columns, so that the scan can skip whole files. ISO times sort as
     text, except those with leading spaces, which sort before any digit and are all kept.
     """
+    if last == date.max:
+        return sources
     start, end = start_of_business(first), start_of_business(last + ONE_DAY)
     created = F.col("created_at").between(time_literal(start), time_literal(end))
 
@@ -99,5 +124,35 @@ def around(sources: Sources, first: date, last: date) -> Sources:
     )
 
 
-def _swapped(stored: DataFrame, stale: Column, fresh: DataFrame) -> DataFrame:
-    return stored.where(~stale).unionByName(fresh).hint("rebalance")
+def _around_known(sources: Sources, days: Collection[str]) -> Sources:
+    known = sorted(set(days) - {UNDATED})
+    # The first hours of the year 1, a common placeholder, have a business date that Python lacks.
+    if not known or known[0] < str(date.min):
+        return sources
+    return around(sources, date.fromisoformat(known[0]), date.fromisoformat(known[-1]))
+
+
+def _new_deliveries(sources: Sources, daily: StoredTable) -> dict[str, Batch]:
+    """By feed, the rows that the daily table has not seen."""
+    pending = side_by_side(
+        sources.spark, lambda feed: pending_batches(sources[feed], feed, daily), ADDING_FEEDS
+    )
+    return {feed: batch for feed, batches in zip(ADDING_FEEDS, pending) for batch in batches}
+
+
+def _days_of(deliveries: Mapping[str, Batch], sources: Sources) -> dict[str, set[str]]:
+    """By platform, the names of the days that the deliveries add to."""
+    days: dict[str, set[str]] = {storefront.PLATFORM: set(), marketplace.PLATFORM: set()}
+    for feed, batch in deliveries.items():
+        entries = ADDING_FEEDS[feed](sources.replacing(**{feed: batch.rows}))
+        for platform, day in entries.select("platform", day_name("date")).distinct().collect():
+            days[platform].add(day)
+    return days
+
+
+def _on(platform: str, days: set[str]) -> Column:
+    return (F.col("platform") == platform) & day_name("date").isin(days)
+
+
+def _swapped(stored: DataFrame, fresh: DataFrame, replaced: Column) -> DataFrame:
+    return stored.where(~replaced).unionByName(fresh.where(replaced)).hint("rebalance")

@@ -7,11 +7,12 @@ one task rather than the whole loop.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.skew import balanced_join
+from tillbook.operators.skew import balanced_join, fits_broadcast
 from tillbook.runtime import materialize
 
-# Each pass follows this many pointers, so that its reach grows fourfold.
-JUMPS_PER_PASS = 3
+# A pass doubles the reach of every pointer. While the pointers can be broadcast, further jumps
+# cost less than further passes, and this many make the reach fourfold.
+BROADCAST_JUMPS = 3
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _jump(state: DataFrame) -> DataFrame:
     above = state.toDF("ancestor", "next_ancestor", "steps", "reaches_root")
     moving = state.where(~F.col("done"))
-    for _ in range(JUMPS_PER_PASS):
+    for _ in range(BROADCAST_JUMPS if fits_broadcast(above) else 1):
         moving = balanced_join(moving, above, "ancestor").selectExpr(
             "node", "next_ancestor AS ancestor", "depth + steps AS depth", "reaches_root AS done"
         )

@@ -6,27 +6,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import as_column
+from tillbook.functions.dates import hour_of
 
 
 def state_periods(versions: DataFrame, key: str, time: str, state: Sequence[str]) -> DataFrame:
     """One row per run of a key's versions in the same state, with `valid_from` and `valid_to`.
 
-    Runs are first found within each minute. Only a minute's first and last run can join a
-    neighbour, so only they meet again, and no task sees all the versions of a hot key.
+    Runs are first found within each hour. Only an hour's first and last run can join a neighbour,
+    so only they meet again, and no task sees all the versions of a hot key.
 
     Args:
         versions: At most one row per key and time.
     """
     rows = versions.select(key, F.col(time).alias("valid_from"), F.struct(*state).alias("state"))
     start = F.col("valid_from")
-    minute = Window.partitionBy(key, start.cast("date"), F.hour(start), F.minute(start))
-    minute = minute.orderBy(start)
+    hour = Window.partitionBy(key, "hour").orderBy(start)
     runs = (
-        rows.withColumn("before", F.lag("state").over(minute))
+        rows.withColumn("hour", hour_of(start))
+        .withColumn("before", F.lag("state").over(hour))
         .where(~F.col("state").eqNullSafe(F.col("before")))
-        .withColumn("valid_to", F.lead(start).over(minute))
+        .withColumn("valid_to", F.lead(start).over(hour))
     )
 
+    # A run enclosed in its hour is final, and passes through the second window on its own.
     follows_another = F.col("before").isNotNull()
     enclosed = follows_another & F.col("valid_to").isNotNull()
     edges = Window.partitionBy(key, "alone").orderBy(start)

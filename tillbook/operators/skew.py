@@ -9,20 +9,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.runtime import materialize
+
 # A list that is kept by hand, such as the cost list, is broadcast up to this size.
 SMALL_TABLE_BYTES = 16 * 2**20
 
-ROWS_PER_SLICE = 100_000
+# A key with more rows than one slice holds is cut into several, but never into more than could
+# run at once on a large cluster.
+ROWS_PER_SLICE = 20_000
+MOST_SLICES = 10_000
 
 # Any key outside this many heaviest holds under a ten-thousandth of the rows and joins unsliced.
 HOT_KEYS = 10_000
 
 
 def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's size estimate: the file size for a table, and on the high side otherwise."""
+    """The optimizer's size estimate, which it derives from the sizes of the files read."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a frame is within the session's threshold, so that a join would broadcast it."""
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(table: DataFrame, limit: int = SMALL_TABLE_BYTES) -> DataFrame:
     """Mark a table for broadcast if it fits the limit; a larger one is shuffled as usual."""
     return F.broadcast(table) if estimated_bytes(table) <= limit else table
@@ -33,45 +44,43 @@ def balanced_join(
 ) -> DataFrame:
     """`many.join(few, key, how)`, for an inner, left or anti join with hot keys in `many`.
 
-    While `few` is within the session's broadcast threshold no row of `many` moves, so a hot key
-    does no harm. Beyond it the join is salted.
+    While `few` can be broadcast no row of `many` moves, so a hot key does no harm. Beyond that
+    the join is salted.
     """
-    threshold = many.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     key = [key] if isinstance(key, str) else list(key)
-    if estimated_bytes(few) <= threshold:
-        return many.join(few, key, how)
-    return salted_join(many, few, key, how)
+    return many.join(few, key, how) if fits_broadcast(few) else salted_join(many, few, key, how)
 
 
-def salted_join(
-    many: DataFrame,
-    few: DataFrame,
-    key: Sequence[str],
-    how: str = "inner",
-    rows_per_slice: int = ROWS_PER_SLICE,
-) -> DataFrame:
+def salted_join(many: DataFrame, few: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
     """An inner, left or anti join that cuts the hot keys of `many` into slices.
 
-    Only a hot key's rows of `few` are repeated, once for each slice. A row's slice is a hash of
-    its values, so a retried task sends it the same way. `many` is read twice, once for its key.
+    The keys of `many` are counted at once. Only a hot key's rows of `few` are repeated, once for
+    each slice. A row's slice is a hash of its values, so a retried task sends it the same way.
     """
     if how not in ("inner", "left", "anti"):
         raise ValueError(f"a salted join is inner, left or anti, not {how}")
-    hot = F.broadcast(
-        many.groupBy(*key)
-        .agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"), *key)
-        .limit(HOT_KEYS)
-        .select(F.struct(*key).alias("_hot_key"), "_slices")
-    )
+    hot = materialize(_hot_keys(many, key), "hot-keys")
+    if hot.isEmpty():
+        return many.join(few, key, how)
     slices = F.coalesce("_slices", F.lit(1))
 
     def with_slice(side: DataFrame, slice_number: Column) -> DataFrame:
         # Structs are equal when their nulls agree, so a flood of null keys is spread as well.
-        marked = side.join(hot, F.struct(*key) == F.col("_hot_key"), "left")
+        marked = side.join(F.broadcast(hot), F.struct(*key) == F.col("_hot_key"), "left")
         return marked.select(*side.columns, slice_number.alias("_slice"))
 
     sliced = with_slice(many, F.pmod(F.xxhash64(*many.columns), slices))
     repeated = with_slice(few, F.explode(F.sequence(F.lit(0), slices - 1)))
     return sliced.join(repeated, [*key, "_slice"], how).drop("_slice")
+
+
+def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+    slices = F.least(F.ceil(F.count("*") / ROWS_PER_SLICE), F.lit(MOST_SLICES))
+    return (
+        rows.groupBy(*key)
+        .agg(slices.alias("_slices"))
+        .where(F.col("_slices") > 1)
+        .orderBy(F.desc("_slices"), *key)
+        .limit(HOT_KEYS)
+        .select(F.struct(*key).alias("_hot_key"), "_slices")
+    )

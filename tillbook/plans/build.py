@@ -20,6 +20,8 @@ from tillbook.staging.readability import report_unreadable
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
 
+DICTIONARY = "data_dictionary"
+
 log = logging.getLogger(__name__)
 
 
@@ -110,7 +112,8 @@ class Build:
         self.settings = Settings.from_record(request["settings"])
         check_sources(self.sources, request["models"], self.settings.strict)
         self._runs.add(number + 1, request)
-        finished = [name for name in TABLES if self.finished_in_run(name) >= request["first_run"]]
+        stored = (*TABLES, DICTIONARY)
+        finished = [name for name in stored if self.finished_in_run(name) >= request["first_run"]]
         return self._build(request["models"], request["gated"], finished)
 
     def test(self, names: Iterable[str] = MODELS) -> "Build":
@@ -149,20 +152,24 @@ class Build:
                 jobs[name] = start(after, parents, name)
         self.outcomes |= {name: job.result() for name, job in jobs.items()}
 
-        if [name for name in names if self.outcomes[name].status != SKIPPED] == list(MODELS):
-            self.warehouse["data_dictionary"].replace(dictionary(self.spark, self.read))
+        built = [name for name in names if self.outcomes[name].status != SKIPPED]
+        if built == list(MODELS) and DICTIONARY not in finished:
+            self._store(DICTIONARY, dictionary(self.spark, self.read), "What each column means")
         return self._conclude()
 
     def _publish(self, name: str, is_finished: bool) -> DataFrame:
         if is_finished:
             self.warehouse[name].expose()
         elif name in TABLES:
-            notes = {"run": self._runs.latest()[0], "description": MODELS[name].description}
-            self.warehouse[name].replace(self._rows(name), **notes)
+            self._store(name, self._rows(name), MODELS[name].description)
         rows = self.read(name)
         rows.createOrReplaceTempView(name)
         return rows
 
+    def _store(self, name: str, rows: DataFrame, description: str) -> None:
+        run, tax_rate = self._runs.latest()[0], str(self.settings.tax_rate)
+        self.warehouse[name].replace(rows, run=run, tax_rate=tax_rate, description=description)
+
     def _rows(self, name: str) -> DataFrame:
         return described(MODELS[name].rows(Inputs(self.sources, self.settings, self.read)))
 

@@ -8,6 +8,10 @@ from typing import Any
 HALO_LAGS = (3, 5, 7)
 
 
+class BadSettings(ValueError):
+    """The parameters of a run make no sense, alone or with what is stored."""
+
+
 @dataclass(frozen=True)
 class Settings:
     """Parameters that change what the report tables say.
@@ -27,9 +31,9 @@ class Settings:
 
     def __post_init__(self) -> None:
         # Going through text keeps a rate given as 0.16 from turning into its binary neighbour.
-        object.__setattr__(self, "tax_rate", Decimal(str(self.tax_rate)))
+        object.__setattr__(self, "tax_rate", Decimal(str(self.tax_rate)).normalize())
         if self.tax_rate < 0:
-            raise ValueError(f"the tax rate cannot be negative: {self.tax_rate}")
+            raise BadSettings(f"the tax rate cannot be negative: {self.tax_rate}")
 
     def to_record(self) -> dict[str, Any]:
         """The settings as plain JSON values."""

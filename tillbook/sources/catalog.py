@@ -1,13 +1,15 @@
 """Maps the logical names of source tables to the places that hold them."""
 
 import os
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.runtime import side_by_side
+from tillbook.sources.folders import Folder
 from tillbook.sources.schemas import SCHEMAS
 
 CATALOG_PREFIX = "table:"
@@ -49,7 +51,8 @@ class Sources:
     def __getitem__(self, name: str) -> DataFrame:
         place = self._place(name)
         if isinstance(place, str):
-            return self.spark.read.schema(SCHEMAS[name]).parquet(place)
+            with _must_exist(name):
+                return self.spark.read.schema(SCHEMAS[name]).parquet(place)
         if place.dtypes == [(f.name, f.dataType.simpleString()) for f in SCHEMAS[name]]:
             return place
         values = {column: F.col(column) for column in place.columns}
@@ -61,7 +64,9 @@ class Sources:
         """A table as a stream of the Parquet files that land at its path, oldest first."""
         place = self._place(name)
         if not isinstance(place, str):
-            raise ValueError(f"{name} can only be streamed from a path")
+            raise MissingSource(f"{name} can only be streamed from a path")
+        if not Folder(self.spark, place).exists("."):
+            raise MissingSource(f"{name} cannot be read: {place} does not exist")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         # As a one-choice glob the path may be a single file as well as a folder of files.
         parent, _, leaf = place.rstrip("/").rpartition("/")
@@ -76,10 +81,11 @@ class Sources:
         def problem(name: str) -> str | None:
             try:
                 place = self._place(name)
-                frame = self.spark.read.parquet(place) if isinstance(place, str) else place
-                absent = sorted(set(needed[name]) - set(frame.columns))
-            except (AnalysisException, MissingSource) as error:
-                return f"{name} cannot be read: {str(error).splitlines()[0]}"
+                with _must_exist(name):
+                    frame = self.spark.read.parquet(place) if isinstance(place, str) else place
+            except MissingSource as error:
+                return str(error)
+            absent = sorted(set(needed[name]) - set(frame.columns))
             return f"{name} lacks {', '.join(absent)}" if absent else None
 
         if problems := list(filter(None, side_by_side(self.spark, problem, needed))):
@@ -90,7 +96,8 @@ class Sources:
         if isinstance(place, DataFrame):
             return place
         if place.startswith(CATALOG_PREFIX):
-            return self.spark.table(place.removeprefix(CATALOG_PREFIX))
+            with _must_exist(name):
+                return self.spark.table(place.removeprefix(CATALOG_PREFIX))
         if place.startswith("/") or ":/" in place:
             return place
         if self.folder is None:
@@ -99,3 +106,11 @@ class Sources:
 
 
 Source = str | os.PathLike | Sources
+
+
+@contextmanager
+def _must_exist(name: str) -> Iterator[None]:
+    try:
+        yield
+    except AnalysisException as error:
+        raise MissingSource(f"{name} cannot be read: {str(error).splitlines()[0]}") from error

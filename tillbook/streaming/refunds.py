@@ -57,17 +57,30 @@ def stream_refund_order_match(
 
 def match_refunds(refunds: DataFrame, orders: DataFrame) -> DataFrame:
     """Each distinct refund with every distinct time of its order in the window, or with none."""
-    refunds = refunds.distinct()
-    own_period = _period("refunded_at")
-    probes = refunds.withColumn("period", F.explode(F.array(own_period, own_period - 1)))
-    candidates = orders.distinct().withColumn("period", _period("ordered_at"))
-
-    delay = F.col("refunded_at") - F.col("ordered_at")
-    found = balanced_join(probes, candidates, ["order_id", "period"])
-    found = found.where(delay.between(F.lit(timedelta(0)), F.lit(MATCH_WINDOW)))
-    return refunds.join(found, REFUND, "left").select(
-        *REFUND, "ordered_at", delay.cast("bigint").alias("delay_seconds")
+    own_period, key = _period("refunded_at"), ["order_id", "period"]
+    probes = refunds.distinct().withColumn("period", F.explode(F.array(own_period, own_period - 1)))
+    candidates = orders.withColumn("period", _period("ordered_at"))
+    matched = balanced_join(probes, candidates.distinct(), key).where(_in_window("ordered_at"))
+
+    # A period is no longer than the window, so if any of its times matches, its first or last does.
+    # That finds the unmatched refunds without moving the matches, which can be far more.
+    ends = candidates.groupBy(key).agg(F.min("ordered_at"), F.max("ordered_at"))
+    unmatched = (
+        balanced_join(probes, ends.toDF(*key, "first", "last"), key, "left")
+        .groupBy(REFUND)
+        .agg(F.count_if(_in_window("first") | _in_window("last")).alias("found"))
+        .where(F.col("found") == 0)
     )
+    delay = _delay("ordered_at").cast("bigint").alias("delay_seconds")
+    return stacked(matched, unmatched).select(*REFUND, "ordered_at", delay)
+
+
+def _delay(ordered_at: str) -> Column:
+    return F.col("refunded_at") - F.col(ordered_at)
+
+
+def _in_window(ordered_at: str) -> Column:
+    return _delay(ordered_at).between(F.lit(timedelta(0)), F.lit(MATCH_WINDOW))
 
 
 def _period(time: str) -> Column:
