@@ -1,6 +1,7 @@
 """Comparing Spark results with plain SQL."""
 
 import math
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -9,8 +10,10 @@ from pyspark.sql import DataFrame
 
 from tillbook.sources.schemas import SCHEMAS
 
+SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
-def run_sql(folder: Path | str, sql: str) -> duckdb.DuckDBPyRelation:
+
+def run_sql(folder: Path | str, sql: str) -> duckdb.DuckDBPyConnection:
     """Run DuckDB SQL over the source tables of a folder."""
     connection = duckdb.connect()
     for name in SCHEMAS:
@@ -42,14 +45,20 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 
 def assert_matches_sql(frame: DataFrame, folder: Path | str, sql: str) -> int:
-    """The frame must have the columns and rows of the SQL. Returns how many rows that is."""
+    """The frame must have the columns, types and rows of the SQL. Returns the number of rows."""
     result = run_sql(folder, sql)
-    assert frame.columns == [column[0] for column in result.description]
+    assert _columns(frame.dtypes) == _columns(result.description)
     expected = result.fetchall()
     assert_same_rows(frame.collect(), expected)
     return len(expected)
 
 
+def _columns(description: Iterable[tuple]) -> list[tuple[str, str]]:
+    """Names and types as Spark spells them; of a decimal only the scale counts."""
+    kinds = [(name, re.sub(r"\(\d+,", "(", str(kind).lower())) for name, kind, *_ in description]
+    return [(name, SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in kinds]
+
+
 def _same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-8, abs_tol=1e-9)

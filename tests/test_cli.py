@@ -43,6 +43,7 @@ def test_a_run_that_cannot_start_says_why(spark, tables, target, caplog):
     folder = tables(raw_orders=[order(1, subtotal="N/A")])
     assert main(["build", "--source", folder, "--target", target, "--strict"]) == CANNOT_START
     assert main(["build", "--target", target]) == CANNOT_START
+    assert main(["stale", "--target", ""]) == CANNOT_START
     assert "1 in raw_orders.subtotal_price" in caplog.text and "no place is given" in caplog.text
 
 

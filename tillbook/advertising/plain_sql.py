@@ -14,10 +14,9 @@ from tillbook.marts.plain_sql import CREATIVE_OF_AD, MARTS
 
 _ROAS = f"{ratio('revenue', 'spend')} AS roas"
 _CTR = f"{ratio('100 * clicks', 'impressions')} AS ctr"
-_SUMS = ", ".join(
-    f"coalesce(sum({name}), 0) AS {name}"
-    for name in ("spend", "impressions", "clicks", "conversions", "revenue")
-)
+_SUMS = """coalesce(sum(spend), 0) AS spend, coalesce(sum(impressions), 0)::BIGINT AS impressions,
+    coalesce(sum(clicks), 0)::BIGINT AS clicks, coalesce(sum(conversions), 0) AS conversions,
+    coalesce(sum(revenue), 0) AS revenue"""
 
 _CREATIVES = f"""{MARTS},
     ads AS (
@@ -51,7 +50,7 @@ TOP_CREATIVES_WEEKLY = f"""WITH {_CREATIVES},
         WHERE creative_id IS NOT NULL AND insight_date IS NOT NULL
         GROUP BY ALL HAVING sum(spend) >= 500)
     SELECT *, {_ROAS} FROM (
-        SELECT week, count(*) AS position, this.creative_id, this.spend, this.revenue
+        SELECT week, count(*)::INTEGER AS position, this.creative_id, this.spend, this.revenue
         FROM weeks AS this JOIN weeks AS rival USING (week)
         WHERE (rival.revenue * this.spend, rival.spend, this.creative_id)
             >= (this.revenue * rival.spend, this.spend, rival.creative_id)
@@ -131,15 +130,15 @@ CAMPAIGN_BUDGET_PACING = f"""WITH {MARTS},
     SELECT *, spend / nullif(daily_budget::DOUBLE * active_days, 0) AS pacing, {_ROAS} FROM (
         SELECT campaign_id, {month("insight_date")} AS month, campaign_name, objective,
             daily_budget, sum(spent) AS spend, sum(earned) AS revenue,
-            sum((spent > 0)::INTEGER) AS active_days,
-            sum((spent > daily_budget)::INTEGER) AS days_over_budget
+            sum((spent > 0)::INTEGER)::BIGINT AS active_days,
+            sum((spent > daily_budget)::INTEGER)::BIGINT AS days_over_budget
         FROM days LEFT JOIN campaigns USING (campaign_id) GROUP BY ALL)"""
 
 SPONSORED_ADS_PERFORMANCE = f"""WITH {MARTS}
     SELECT *, {ratio("attributed_sales", "cost")} AS roas, {_CTR} FROM (
         SELECT campaign_id, ad_product, {month("date")} AS month, count(*) AS days,
-            sum(impressions) AS impressions, sum(clicks) AS clicks, sum(cost) AS cost,
-            sum(attributed_sales) AS attributed_sales
+            sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks,
+            sum(cost) AS cost, sum(attributed_sales) AS attributed_sales
         FROM sponsored_days GROUP BY ALL)"""
 
 AD_COPY_LINEAGE = f"""WITH RECURSIVE {_CREATIVES},

@@ -210,7 +210,7 @@ def _target_options(parser: argparse.ArgumentParser, required: bool = True) -> N
 def _setting_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--tax-rate", type=_tax_rate, default=DEFAULTS.tax_rate)
     parser.add_argument("--run-date", type=date.fromisoformat, default=date.today())
-    parser.add_argument("--strict", action="store_true", help="stop on an unreadable raw value")
+    parser.add_argument("--strict", action="store_true", help="core models stop on a bad value")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -26,7 +26,7 @@ CUSTOMER_COHORT_PAYBACK = f"""WITH {STAGED},
         SELECT {month("insight_date")} AS cohort_month, sum(spend) AS spend
         FROM stg_insights GROUP BY ALL),
     cohorts AS (
-        SELECT cohort_month, datediff('month', cohort_month, month) AS months_since,
+        SELECT cohort_month, datediff('month', cohort_month, month)::INTEGER AS months_since,
             count(DISTINCT customer_id) AS active_customers, sum(paid) AS net_revenue
         FROM placed GROUP BY ALL)
     SELECT cohort_month, months_since, cohort_size, active_customers, net_revenue,
@@ -52,7 +52,7 @@ _PLACED = f"""{STAGED},
 CUSTOMER_SEGMENTS = f"""WITH {_PLACED}
     SELECT customer_id, min(order_date) AS first_order, max(order_date) AS last_order,
         count(*) AS orders, sum(gross_revenue - discounts) AS net_revenue,
-        DATE '2026-01-01' - last_order AS days_silent,
+        (DATE '2026-01-01' - last_order)::INTEGER AS days_silent,
         (last_order - first_order) / nullif(count(DISTINCT order_date) - 1, 0) AS usual_gap_days,
         CASE WHEN days_silent > 365 THEN 'lost'
             WHEN first_order = last_order THEN if(days_silent <= 90, 'new', 'one_off')

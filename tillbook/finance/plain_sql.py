@@ -13,8 +13,8 @@ PNL_LEAKAGE_AUDIT = f"""WITH {MARTS},
     GROUP BY ALL"""
 
 MONTH_CLOSE_LATE_REVENUE = f"""WITH {MARTS}
-    SELECT month, platform, count_if(NOT late) AS rows_at_close,
-        sum(if(late, 0, gross_revenue)) AS gross_at_close, count_if(late) AS late_rows,
+    SELECT month, platform, count_if(NOT late)::BIGINT AS rows_at_close,
+        sum(if(late, 0, gross_revenue)) AS gross_at_close, count_if(late)::BIGINT AS late_rows,
         sum(if(late, gross_revenue, 0)) AS late_gross, max(synced_at) AS last_extracted_at
     FROM (
         SELECT *, {month("order_date")} AS month,
@@ -36,7 +36,7 @@ PNL_DUPLICATE_IMPACT = f"""WITH {MARTS}, clean_days AS ({daily("clean")})
 ORDER_TOTAL_RECONCILIATION = f"""WITH {MARTS}
     SELECT *, header_total - lines_total AS difference FROM (
         SELECT order_id, order_date, gross_revenue - shipping AS header_total,
-            coalesce(len({elements("line_items")}), 0) AS line_count,
+            coalesce(len({elements("line_items")}), 0)::INTEGER AS line_count,
             coalesce((
                 SELECT sum({integer(field("quantity"))} * {decimal(field("price"))}::DECIMAL(28,4))
                 FROM unnest({elements("line_items")}) AS list(element)), 0) AS lines_total
@@ -48,7 +48,7 @@ ORDER_MARGIN = f"""WITH {MARTS}
         SELECT order_id, order_date, gross_revenue - discounts AS net_revenue,
             (SELECT coalesce(sum(refund_amount), 0) FROM clean_refunds
                 WHERE order_id = sale.order_id) AS refunds,
-            (SELECT coalesce(sum(line_cogs), 0) FROM clean_line_items
+            (SELECT coalesce(sum(line_cogs), 0)::BIGINT FROM clean_line_items
                 WHERE order_id = sale.order_id) AS cogs,
             coalesce(spend, 0) / count(*) OVER (PARTITION BY order_date) AS ad_spend
         FROM clean_orders AS sale LEFT JOIN daily_spend ON date = order_date)"""
@@ -204,7 +204,8 @@ MARKETPLACE_PRODUCT_MARGIN = f"""WITH {MARTS},
             1 / count(DISTINCT [sku]) OVER whole / count(*) OVER (PARTITION BY order_id, sku)
         ) AS share
         FROM clean_shipments WINDOW whole AS (PARTITION BY order_id))
-    SELECT sku, coalesce(sum(quantity), 0) AS units, sum(gross_revenue - discounts) AS net_revenue,
-        coalesce(sum(quantity::BIGINT * unit_cost), 0) AS cogs,
+    SELECT sku, coalesce(sum(quantity), 0)::BIGINT AS units,
+        sum(gross_revenue - discounts) AS net_revenue,
+        coalesce(sum(quantity::BIGINT * unit_cost), 0)::BIGINT AS cogs,
         coalesce(sum(fee * share), 0) AS fees, net_revenue / 1.16 - cogs - fees AS margin
     FROM lines LEFT JOIN charged USING (order_id) LEFT JOIN sku_costs USING (sku) GROUP BY sku"""

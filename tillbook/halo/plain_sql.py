@@ -12,7 +12,8 @@ HALO_PAIRS = f"""WITH {MARTS}
 HALO_LAG_SCAN = f"""WITH {MARTS},
     paired AS {halo_pairs("range(31)")},
     fits AS (SELECT lag_days, {LINE_FIT} FROM paired GROUP BY ALL HAVING {BOTH_VARY})
-    SELECT lag_days, (SELECT count(*) FROM paired WHERE lag_days = lags.lag_days) AS pairs,
+    SELECT lag_days::INTEGER AS lag_days,
+        (SELECT count(*) FROM paired WHERE lag_days = lags.lag_days) AS pairs,
         correlation, dollar_impact,
         correlation IS NOT NULL
             AND row_number() OVER (ORDER BY round(abs(correlation), 12) DESC, lag_days) = 1
@@ -56,7 +57,7 @@ HALO_ADSTOCK_FIT = f"""WITH {MARTS},
         row_number() OVER (ORDER BY round(correlation, 12) DESC, decay_percent, lag_days) = 1
             AS is_best
     FROM (
-        SELECT decay_percent, lag_days, {LINE_FIT}
+        SELECT decay_percent::INTEGER AS decay_percent, lag_days, {LINE_FIT}
         FROM carried, unnest([3, 5, 7]) AS lags(lag_days), daily_revenue
         WHERE date = today + lag_days GROUP BY ALL HAVING {BOTH_VARY})"""
 

@@ -28,7 +28,7 @@ def daily(prefix: str, tax_percent: int = 16) -> str:
             orders, cogs, meta_ad_spend
         FROM (
             SELECT *, {matched("refund_amount", "refunds", "refund_date")} AS returns,
-                {matched("line_cogs", "line_items", "order_date")} AS cogs,
+                {matched("line_cogs", "line_items", "order_date")}::BIGINT AS cogs,
                 {matched("spend", "insights", "insight_date")} AS meta_ad_spend
             FROM (
                 SELECT order_date AS date, platform, sum(gross_revenue) AS gross_revenue,
@@ -43,7 +43,9 @@ def daily(prefix: str, tax_percent: int = 16) -> str:
 def monthly(days: str) -> str:
     """The monthly table over a daily one."""
     return f"""
-        SELECT *, {ratio("net_revenue", "orders")} AS aov FROM (
+        SELECT * REPLACE (orders::BIGINT AS orders, cogs::BIGINT AS cogs),
+            {ratio("net_revenue", "orders")} AS aov
+        FROM (
             SELECT {month("date")} AS month, platform, sum(COLUMNS(* EXCLUDE (date, platform)))
             FROM (SELECT * REPLACE (unnest([platform, 'all_platforms']) AS platform) FROM {days})
             GROUP BY ALL)"""
@@ -61,9 +63,10 @@ MARTS = f"""{STAGED},
     daily_pnl AS ({daily("stg")}),
     monthly_pnl AS ({monthly("daily_pnl")}),
     ad_lifetimes AS (
-        SELECT ad_id, sum(spend) AS spend, sum(impressions) AS impressions, sum(clicks) AS clicks,
-            sum(conversions) AS conversions, sum(conversion_value) AS revenue,
-            min(insight_date) AS first_active, max(insight_date) AS last_active
+        SELECT ad_id, sum(spend) AS spend, sum(impressions)::BIGINT AS impressions,
+            sum(clicks)::BIGINT AS clicks, sum(conversions) AS conversions,
+            sum(conversion_value) AS revenue, min(insight_date) AS first_active,
+            max(insight_date) AS last_active
         FROM stg_insights GROUP BY ALL),
     ad_creatives AS (SELECT id AS ad_id, {CREATIVE_OF_AD} AS creative_id FROM raw_ads),
     creative_performance AS (

@@ -44,7 +44,7 @@ GATED_BUILD = f"""WITH {_BUILT},
                     ('monthly_pnl', 'daily_pnl'))) AS skipped
         FROM models)
     SELECT model, if(skipped, 'skipped', if(broken > 0, 'failed', 'passed')) AS status,
-        if(skipped, NULL, broken) AS failures, if(skipped, NULL, row_count) AS row_count
+        if(skipped, NULL, broken::BIGINT) AS failures, if(skipped, NULL, row_count) AS row_count
     FROM judged"""
 
 PNL_REBUILD_WITH_TAX_RATE = f"""WITH {MARTS}, restated AS ({daily("stg", tax_percent=8)})

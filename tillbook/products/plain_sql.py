@@ -8,7 +8,7 @@ PRODUCT_MARGIN_MONTHLY = f"""WITH {STAGED}
         list_revenue / nullif(sum(list_revenue) OVER (PARTITION BY month), 0) AS revenue_share
     FROM (
         SELECT {month("order_date")} AS month, product_name AS product, count(*) AS lines,
-            coalesce(sum(quantity), 0) AS units,
+            coalesce(sum(quantity), 0)::BIGINT AS units,
             coalesce(sum(quantity * unit_price::DECIMAL(28,4)), 0) AS list_revenue,
             coalesce(sum(line_cogs), 0)::BIGINT AS cogs
         FROM stg_line_items GROUP BY ALL)"""
@@ -18,7 +18,7 @@ UNMAPPED_SKUS = f"""WITH {STAGED}
         (SELECT min(sku) FROM sku_costs WHERE lower(trim(sku, ' ')) = lower(trim(sold.sku, ' ')))
             AS suggested_sku
     FROM (
-        SELECT platform, sku, count(*) AS lines, coalesce(sum(quantity), 0) AS units,
+        SELECT platform, sku, count(*) AS lines, coalesce(sum(quantity), 0)::BIGINT AS units,
             min(order_date) AS first_sold, max(order_date) AS last_sold
         FROM sold_lines ANTI JOIN sku_costs USING (sku) GROUP BY ALL) AS sold"""
 
@@ -33,7 +33,8 @@ PRODUCT_RETURN_RATES = f"""WITH {STAGED},
             {integer(field("quantity"))} AS units, {decimal(field("subtotal"))} AS amount
         FROM new_refunds, unnest({elements("refund_line_items")}) AS list(element)),
     firsts AS (FROM sold QUALIFY place = min(place) OVER (PARTITION BY order_id, line_id))
-    SELECT sku, coalesce(sum(quantity), 0) AS units_sold, coalesce(sum(units), 0) AS units_returned,
+    SELECT sku, coalesce(sum(quantity), 0)::BIGINT AS units_sold,
+        coalesce(sum(units), 0)::BIGINT AS units_returned,
         coalesce(sum(amount), 0) AS refund_amount,
         if(units_sold > 0, units_returned / units_sold, NULL) AS return_rate
     FROM (
@@ -70,8 +71,9 @@ KIT_COMPONENT_DEMAND = f"""WITH RECURSIVE {STAGED},
         UNION ALL
         SELECT month, part, quantity * units, true
         FROM unpacked JOIN kits USING (sku) JOIN parts ON kit = sku)
-    SELECT month, sku, sum(if(inside, 0, quantity)) AS direct_units,
-        sum(if(inside, quantity, 0)) AS kit_units, sum(quantity * coalesce(unit_cost, 0)) AS cost
+    SELECT month, sku, sum(if(inside, 0, quantity))::BIGINT AS direct_units,
+        sum(if(inside, quantity, 0))::BIGINT AS kit_units,
+        sum(quantity * coalesce(unit_cost, 0))::BIGINT AS cost
     FROM unpacked ANTI JOIN kits USING (sku) LEFT JOIN sku_costs USING (sku)
     GROUP BY ALL"""
 
@@ -93,7 +95,8 @@ REVENUE_BRIDGE_MONTHLY = f"""WITH {STAGED},
                 WHEN earlier.units > 0 THEN 'dropped' ELSE 'new' END AS kind,
             {ratio("earlier.amount * (sold.units - earlier.units)", "earlier.units")} AS volume
         FROM sold FULL JOIN earlier USING (sku, month))
-    SELECT month, sum(old) AS previous_revenue, sum(if(kind = 'kept', volume, 0)) AS volume_effect,
+    SELECT month, sum(old) AS previous_revenue,
+        sum(if(kind = 'kept', volume, 0))::DECIMAL(28,4) AS volume_effect,
         sum(if(kind = 'kept', new - old - volume, 0)) AS price_effect,
         sum(if(kind = 'new', new - old, 0)) AS new_skus,
         sum(if(kind = 'dropped', new - old, 0)) AS dropped_skus, sum(new) AS list_revenue

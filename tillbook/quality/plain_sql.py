@@ -121,7 +121,7 @@ _DATED_ROWS = " UNION ALL ".join(
 
 DELIVERY_DELAYS = f"""
     SELECT source, delay_days, count(*) AS delivered_rows, delivered_share FROM (
-        SELECT source, {business_date("_airbyte_extracted_at")} - date AS delay_days,
+        SELECT source, ({business_date("_airbyte_extracted_at")} - date)::INTEGER AS delay_days,
             cume_dist() OVER (PARTITION BY source ORDER BY delay_days) AS delivered_share
         FROM ({_DATED_ROWS}) WHERE date IS NOT NULL)
     GROUP BY ALL"""
@@ -131,7 +131,8 @@ SOURCE_GAPS = f"""
         SELECT source, date, count(*) AS size FROM ({_DATED_ROWS}) WHERE date IS NOT NULL
         GROUP BY ALL)
     SELECT earlier.source, earlier.date + 1 AS first_day, later.date - 1 AS last_day,
-        last_day - first_day + 1 AS days, earlier.size AS rows_before, later.size AS rows_after
+        (last_day - first_day + 1)::INTEGER AS days, earlier.size AS rows_before,
+        later.size AS rows_after
     FROM days AS earlier
     ASOF JOIN days AS later ON earlier.source = later.source AND earlier.date < later.date
     WHERE first_day <= last_day"""

@@ -21,7 +21,7 @@ class Settings:
         run_date: The day against which an ad counts as active. The default is fixed so that a
             repeated call gives the same rows; the command line passes today's date.
         halo_lags: Days between ad spend and the marketplace revenue it is compared with.
-        strict: Stop on an unreadable raw value instead of treating it as missing.
+        strict: Build no core model from an unreadable raw value, which otherwise counts as missing.
     """
 
     tax_rate: Decimal = Decimal("0.16")

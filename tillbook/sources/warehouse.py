@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.operators.frames import small_frame
 from tillbook.runtime import scratch_folder
+from tillbook.settings import BadSettings
 from tillbook.sources.folders import Folder, Journal
 from tillbook.sources.views import point_view
 
@@ -159,6 +160,8 @@ class Warehouse:
         self.catalog_schema = catalog_schema
         self.folder = os.fspath(folder).rstrip("/")
         self._tables: dict[str, StoredTable] = {}
+        if not self.folder:
+            raise BadSettings("the target must name a folder")
 
     @classmethod
     def of(cls, spark: SparkSession, target: "Target") -> "Warehouse":

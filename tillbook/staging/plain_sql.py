@@ -51,7 +51,7 @@ def staged(prefix: str, orders: str, refunds: str, shipments: str, insights: str
         SELECT id AS refund_id, order_id, {business_date("created_at")} AS refund_date,
             sum({decimal(field("subtotal"))}) AS refund_amount,
             sum({decimal(field("total_tax"))}) AS refund_tax,
-            sum({integer(field("quantity"))}) AS units_refunded, 'shopify' AS platform
+            sum({integer(field("quantity"))})::BIGINT AS units_refunded, 'shopify' AS platform
         FROM (SELECT *, unnest({elements("refund_line_items")}) AS element FROM {refunds})
         GROUP BY ALL),
     {prefix}_shipments AS (

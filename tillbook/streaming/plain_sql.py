@@ -19,10 +19,10 @@ MARKETPLACE_HOURLY = f"""
 
 AD_TOTALS = f"""WITH {STAGED}
     SELECT *, {ratio("revenue", "spend")} AS roas FROM (
-        SELECT ad_id, count(*) AS days, sum(spend) AS spend, sum(impressions) AS impressions,
-            sum(clicks) AS clicks, sum(conversions) AS conversions,
-            sum(conversion_value) AS revenue, min(insight_date) AS first_active,
-            max(insight_date) AS last_active
+        SELECT ad_id, count(*) AS days, sum(spend) AS spend,
+            sum(impressions)::BIGINT AS impressions, sum(clicks)::BIGINT AS clicks,
+            sum(conversions) AS conversions, sum(conversion_value) AS revenue,
+            min(insight_date) AS first_active, max(insight_date) AS last_active
         FROM clean_insights GROUP BY ALL)"""
 
 REFUND_MATCHES = """
@@ -37,7 +37,7 @@ REFUND_MATCHES = """
 
 WASTED_SPEND_ALERTS = f"""WITH {STAGED}
     SELECT ad_id, min(insight_date) AS first_day, max(insight_date) AS last_day,
-        count(*) AS days, sum(spend) AS spend
+        count(*)::INTEGER AS days, sum(spend) AS spend
     FROM (
         SELECT *,
             insight_date - (rank() OVER (PARTITION BY ad_id ORDER BY insight_date))::INTEGER AS run
