@@ -142,7 +142,8 @@ def test_the_causal_lift_finds_a_planted_effect_that_demand_hides(spark, tables)
         raw_sponsored_reports=[sponsored(n, chance.randrange(100)) for n in days],
     )
     lifts = {row.evidence: row for row in halo_causal_lift(spark, folder).collect()}
-    assert set(lifts) == {"pause", "cut", "boost", "all_shocks"}
+    assert set(lifts) == {"pause", "cut", "boost", "all_shocks", "placebo"}
+    assert lifts["placebo"].lower < 0 < lifts["placebo"].upper
     assert lifts["all_shocks"].lower < 0.8 < lifts["all_shocks"].upper
     assert lifts["all_shocks"].lift_per_peso == pytest.approx(0.8, abs=0.15)
 
@@ -158,10 +159,11 @@ def test_budget_moves_to_the_better_campaign_at_the_same_total(spark, tables):
             value = round(strength * spend**0.6)
             days = range(7 * week + 1, 7 * week + 8)
             metrics += [insight(campaign, n, spend, 1, value, campaign_id=campaign) for n in days]
-    metrics.append(insight("old", 1, campaign_id="ended"))
+    metrics += [insight(name, on, campaign_id=name) for name, on in [("over", 273), ("typo", 9000)]]
 
     plan = budget_reallocation(spark, tables(raw_insights=metrics)).collect()
     budgets = {row.campaign_id: float(row.proposed_daily_budget) for row in plan}
+    assert budgets.keys() == {"good", "fair", "poor"}
     assert 750 >= budgets["good"] > budgets["fair"] > budgets["poor"] >= 250
     assert sum(budgets.values()) == pytest.approx(1500, abs=0.02)
     assert [row.elasticity for row in plan] == pytest.approx([0.6] * 3, abs=0.01)

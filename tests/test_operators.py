@@ -134,3 +134,18 @@ def test_a_fit_from_moments_is_that_of_least_squares(spark):
     assert moments.fit("y", ["a", "b", "both"]) is None
     assert moments.fit("y", ["a", "flat"]) is None
     assert moments.fit("flat", ["a"]) is None
+
+
+def test_periods_get_their_own_level_and_clustered_errors(spark):
+    periods = np.arange(90) % 6
+    points = np.random.default_rng(7).normal(size=(90, 3)) + 50 * periods[:, None]
+    table = np.c_[points, periods].tolist()
+    rows = small_frame(spark, table, "a double, b double, y double, p double")
+    moments = Moments.of(rows, {name: F.col(name) for name in "aby"}, period=F.col("p"))
+    fit = moments.fit("y", ["a", "b"])
+
+    design, outcome = np.c_[points[:, :2], np.eye(6)[periods]], points[:, 2]
+    weights = np.linalg.pinv(design)
+    pulls = np.bincount(periods, weights[:2].sum(axis=0) * (outcome - design @ weights @ outcome))
+    assert fit.effect(["a", "b"]) == pytest.approx((weights @ outcome)[:2].sum())
+    assert fit.standard_error(["a", "b"]) ** 2 == pytest.approx(pulls @ pulls * 6 / 5 * 90 / 82)

@@ -6,15 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.advertising.campaigns import campaign_days, current_campaigns
-from tillbook.functions.dates import week_of
+from tillbook.functions.dates import month_number, week_of
 from tillbook.functions.money import ROUNDED, or_zero
 from tillbook.functions.statistics import within
 from tillbook.halo.response import revenue_after_spend
 from tillbook.operators.regression import Moments
 from tillbook.runtime import materialize, together
+from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.catalog import Source, Sources
 
-# A campaign is running if it spent in so many days up to the last one on record.
+# A campaign is running if it spent in the last week on record, and is rated by the last four.
+RUNNING_DAYS = 7
 RECENT_DAYS = 28
 
 # Elasticity: the percent of revenue gained per percent of spend. Below 1, returns diminish.
@@ -32,7 +34,9 @@ STEP_RANGE = (0.5, 1.5)
 MARGINAL_RETURNS = [10 ** (step / 25) for step in range(-100, 101)]
 
 
-def budget_reallocation(spark: SparkSession, source: Source) -> DataFrame:
+def budget_reallocation(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Propose next week's daily budget for each running social campaign, at the same total spend.
 
     A campaign's revenue grows as a power of its spend, learnt from its own weeks. A peso is worth
@@ -43,7 +47,8 @@ def budget_reallocation(spark: SparkSession, source: Source) -> DataFrame:
     days, halo = together(
         spark, lambda: materialize(campaign_days(sources), "campaign-days"), lambda: _halo(sources)
     )
-    last_day = days.agg(F.max("date")).collect()[0][0] or date.today()
+    days = days.where(F.col("date") < settings.run_date)
+    last_day = days.agg(F.max("date")).collect()[0][0] or settings.run_date
     curves = response_curves(days, last_day).withColumn("halo_roas", F.lit(halo))
 
     spend, step = F.col("recent_daily_spend"), F.col("step")
@@ -72,12 +77,16 @@ def response_curves(days: DataFrame, last_day: date) -> DataFrame:
         F.log(F.avg(revenue)).alias("log_revenue"),
         F.sum(F.when(recent, spend)).alias("spend"),
         F.sum(F.when(recent, revenue)).alias("revenue"),
+        F.count_if(recent & (spend > 0)).alias("active_days"),
+        F.max(F.when(spend > 0, F.col("date"))).alias("last_active"),
     )
     evidence = weeks.groupBy("campaign_id").agg(
         or_zero(F.regr_sxy("log_revenue", "log_spend")).alias("together"),
         or_zero(F.regr_sxx("log_revenue", "log_spend")).alias("spread"),
         F.sum("revenue").alias("revenue"),
         F.sum("spend").alias("spend"),
+        F.sum("active_days").alias("active_days"),
+        (F.datediff(F.lit(last_day), F.max("last_active")) < RUNNING_DAYS).alias("running"),
     )
     evidence = materialize(evidence, "campaigns")
     pooled_elasticity, pooled_roas = evidence.agg(
@@ -90,9 +99,9 @@ def response_curves(days: DataFrame, last_day: date) -> DataFrame:
 
     elasticity = shrunk("together", "spread", pooled_elasticity, PRIOR_LOG_SPREAD)
     roas = shrunk("revenue", "spend", pooled_roas, PRIOR_SPEND)
-    return evidence.where(F.col("spend") > 0).select(
+    return evidence.where(F.col("running") & (F.col("spend") > 0)).select(
         "campaign_id",
-        (F.col("spend") / RECENT_DAYS).alias("recent_daily_spend"),
+        (F.col("spend") / F.col("active_days")).alias("recent_daily_spend"),
         F.greatest(roas, F.lit(0.0)).alias("direct_roas"),
         within(elasticity, *ELASTICITY_RANGE).alias("elasticity"),
     )
@@ -101,9 +110,10 @@ def response_curves(days: DataFrame, last_day: date) -> DataFrame:
 def _halo(sources: Sources) -> float:
     """Marketplace revenue per peso of social spend over the week after it; 0 if none is found."""
     days, terms = revenue_after_spend(sources)
-    variables = terms | {"trend": F.unix_date("date"), "revenue": F.col("revenue")}
-    fit = Moments.of(days, variables).fit("revenue", [*terms, "trend"])
-    return max(fit.joint_effect(list(terms))[0], 0.0) if fit else 0.0
+    variables = terms | {"day": F.unix_date("date"), "revenue": F.col("revenue")}
+    moments = Moments.of(days, variables, period=month_number("date"))
+    fit = moments.detrended("day").fit("revenue", list(terms))
+    return max(fit.effect(list(terms)), 0.0) if fit else 0.0
 
 
 def _worth() -> Column:

@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import month_number
 from tillbook.functions.money import or_zero
 from tillbook.functions.statistics import median_of
 from tillbook.halo.response import daily_sponsored_cost
@@ -32,6 +33,9 @@ EFFECT_LAGS = range(11)
 SHOCKS = ("pause", "cut", "boost")
 ALL_SHOCKS = "all_shocks"
 
+# The shocks of the days to come, which cannot cause today's revenue.
+PLACEBO = "placebo"
+
 # Each of these days has its own level, measured against Sunday's.
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday")
 
@@ -47,16 +51,24 @@ def halo_causal_lift(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the marketplace revenue that one peso of social spend causes.
 
     Daily spend is split into shocks and the ordinary rest. Revenue is fitted on the last eleven
-    days of both, with sponsored spend, weekdays and a trend, and the lift is the summed effect of
-    the shocks alone. There is a row for each kind of shock that occurs and one for all together;
-    they should agree. `caused_revenue` applies the lift to all spend, which assumes that returns
-    do not diminish, and the 95% interval assumes independent daily errors.
+    days of both, with sponsored spend, weekdays and each month's own level and slope. The lift is
+    the summed effect of the shocks alone. There is a row for each kind of shock that occurs and
+    one for all together. The `placebo` row does the same for the shocks of the next eleven days,
+    which can have caused nothing: the further it is from 0, the less the other rows can be trusted.
+
+    `caused_revenue` applies the lift to all spend, which assumes that returns do not diminish. The
+    95% interval comes from how much the months disagree, and needs a year or more of them.
     """
     moments = _moments(Sources.of(spark, source))
     moments = moments.with_sums(
         {f"{ALL_SHOCKS}_{lag}": [f"{kind}_{lag}" for kind in SHOCKS] for lag in EFFECT_LAGS}
     )
-    return small_frame(spark, [*_lifts(moments, [ALL_SHOCKS]), *_lifts(moments, SHOCKS)], SCHEMA)
+    rows = [
+        *_lifts(moments, [ALL_SHOCKS]),
+        *_lifts(moments, SHOCKS),
+        *_lifts(moments, [PLACEBO], *_lagged(ALL_SHOCKS)),
+    ]
+    return small_frame(spark, rows, SCHEMA)
 
 
 def spend_shocks(days: DataFrame) -> DataFrame:
@@ -85,20 +97,20 @@ def _lagged(kind: str) -> list[str]:
     return [f"{kind}_{lag}" for lag in EFFECT_LAGS]
 
 
-def _lifts(moments: Moments, kinds: Sequence[str]) -> Iterator[tuple]:
+def _lifts(moments: Moments, kinds: Sequence[str], *also: str) -> Iterator[tuple]:
     """Fit revenue on some kinds of shock together, and give a row for each kind that occurs."""
-    controls = [*_lagged("ordinary"), "sponsored", "trend", *WEEKDAYS]
+    controls = [*_lagged("ordinary"), "sponsored", *WEEKDAYS, *also]
     terms = {kind: moments.varying(_lagged(kind)) for kind in kinds}
     shock_terms = [term for kind in kinds for term in terms[kind]]
     fit = moments.fit("revenue", shock_terms + moments.varying(controls)) if shock_terms else None
     if fit is None:
         return
     for kind in filter(terms.get, kinds):
-        lift, error = fit.joint_effect(terms[kind])
-        lower, upper = lift - NORMAL_97_5 * error, lift + NORMAL_97_5 * error
+        lift, error = fit.effect(terms[kind]), fit.standard_error(terms[kind])
+        bounds = [None if error is None else lift + side * NORMAL_97_5 * error for side in (-1, 1)]
         caused, revenue = lift * moments.total("spend"), moments.total("revenue")
         days = round(moments.total(f"is_{kind}"))
-        yield kind, days, lift, error, lower, upper, caused, caused / revenue if revenue else None
+        yield kind, days, lift, error, *bounds, caused, caused / revenue if revenue else None
 
 
 def _moments(sources: Sources) -> Moments:
@@ -108,23 +120,28 @@ def _moments(sources: Sources) -> Moments:
         "shock",
         F.when(shock.isNull(), spend).otherwise(usual).alias("ordinary"),
         *(F.when(shock == kind, spend - usual).alias(kind) for kind in SHOCKS),
+        F.when(shock.isNotNull(), spend - usual).alias("excess"),
     )
+    offsets = range(-len(EFFECT_LAGS), len(EFFECT_LAGS))
     days = (
         daily_revenue(sources)
         .withColumnRenamed("sales_date", "date")
-        .join(look_back(spend_shocks(daily_spend(sources)), parts, EFFECT_LAGS), "date", "left")
+        .join(look_back(spend_shocks(daily_spend(sources)), parts, offsets), "date", "left")
         .join(daily_sponsored_cost(sources), "date", "left")
     )
     earlier = F.col("earlier")
+    is_shock = earlier[0]["shock"].isNotNull().cast("int")
     variables: dict[str, Column] = {
         "revenue": F.col("revenue"),
         "spend": earlier[0]["spend"],
         "sponsored": F.col("sponsored"),
-        "trend": F.unix_date("date"),
-        f"is_{ALL_SHOCKS}": earlier[0]["shock"].isNotNull().cast("int"),
+        "day": F.unix_date("date"),
+        **{f"is_{kind}": is_shock for kind in (ALL_SHOCKS, PLACEBO)},
         **{name: (F.weekday("date") == n).cast("int") for n, name in enumerate(WEEKDAYS)},
         **{f"is_{kind}": (earlier[0]["shock"] == kind).cast("int") for kind in SHOCKS},
     }
     for kind in ("ordinary", *SHOCKS):
         variables |= {f"{kind}_{lag}": earlier[lag][kind] for lag in EFFECT_LAGS}
-    return Moments.of(days, {name: or_zero(value) for name, value in variables.items()})
+    variables |= {f"{PLACEBO}_{lag}": earlier[-1 - lag]["excess"] for lag in EFFECT_LAGS}
+    filled = {name: or_zero(value) for name, value in variables.items()}
+    return Moments.of(days, filled, period=month_number("date")).detrended("day")

@@ -1,7 +1,7 @@
 """Least squares from moments: Spark aggregates the rows, and only a small matrix is solved."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -13,86 +13,136 @@ RANK_TOLERANCE = 1e-12
 
 @dataclass(frozen=True)
 class Fit:
-    """An ordinary least-squares fit with an intercept."""
+    """An ordinary least-squares fit in which each period has its own level.
+
+    Attributes:
+        intercept: The mean of those levels.
+        r_squared: The explained share of the variation within periods.
+        spare: The observations less everything that was fitted to them.
+        pulls: Per period, how far its residuals would move each coefficient.
+    """
 
     intercept: float
     coefficients: dict[str, float]
     observations: int
     r_squared: float
-    coefficient_covariance: np.ndarray
+    spare: int
+    pulls: np.ndarray
+
+    def effect(self, terms: Sequence[str]) -> float:
+        """The sum of some coefficients."""
+        return sum(self.coefficients[term] for term in terms)
 
-    def joint_effect(self, terms: Sequence[str]) -> tuple[float, float]:
-        """The sum of some coefficients and its standard error."""
-        chosen = np.array([term in terms for term in self.coefficients], dtype=float)
-        effect = sum(self.coefficients[term] for term in terms)
-        return effect, float(np.sqrt(max(chosen @ self.coefficient_covariance @ chosen, 0.0)))
+    def standard_error(self, terms: Sequence[str]) -> float | None:
+        """The standard error of an `effect`; None without periods and rows to spare.
+
+        It is clustered by period, so the errors within one may be unequal and related.
+        """
+        periods = len(self.pulls)
+        if periods < 2 or self.spare < 1:
+            return None
+        pulls = self.pulls @ [term in terms for term in self.coefficients]
+        small_sample = periods / (periods - 1) * self.observations / self.spare
+        return float(np.sqrt(small_sample * pulls @ pulls))
 
 
 @dataclass(frozen=True)
 class Moments:
-    """The means and covariances of named variables. A constant one has exactly zero variance."""
+    """Per period: the number of rows, and the means and covariances of named variables."""
 
     names: list[str]
-    count: int
+    counts: np.ndarray
     means: np.ndarray
-    covariance: np.ndarray
+    covariances: np.ndarray
+    fitted_per_period: int = 1
 
     @classmethod
-    def of(cls, rows: DataFrame, variables: Mapping[str, Column]) -> "Moments":
-        """Aggregate non-null variables in one pass; one row per pair of variables is collected."""
-        values = F.array(*(value.cast("double") for value in variables.values()))
-        up_to_row = F.slice("values", 1, F.col("row") + 1)
-        cells = (
-            rows.select(values.alias("values"))
-            .select("values", F.posexplode("values").alias("row", "x"))
-            .select("row", "x", F.posexplode(up_to_row).alias("col", "y"))
-            .groupBy("row", "col")
-            .agg(F.count("*"), F.avg("x"), F.covar_pop("x", "y"), F.min("x") < F.max("x"))
-        )
-        size, count = len(variables), 0
-        means, covariance, varies = np.zeros(size), np.zeros((size, size)), np.zeros(size)
-        for row, col, count, mean, value, row_varies in cells.collect():
-            means[row], varies[row] = mean, row_varies
-            covariance[row, col] = covariance[col, row] = value
-        return cls(list(variables), count, means, covariance * np.outer(varies, varies))
+    def of(
+        cls, rows: DataFrame, variables: Mapping[str, Column], period: Column | None = None
+    ) -> "Moments":
+        """Aggregate non-null variables in one pass. Without `period` all rows are in one."""
+        lines = _matrix_lines(rows, variables, F.lit(0) if period is None else period).collect()
+        periods, size = sorted({line.period for line in lines}), len(variables)
+        counts, means = np.zeros(len(periods)), np.zeros((len(periods), size))
+        covariances = np.zeros((len(periods), size, size))
+        for line in lines:
+            at, row = periods.index(line.period), line.row
+            counts[at], means[at, row] = line.rows, line.mean
+            covariances[at, row, : row + 1] = covariances[at, : row + 1, row] = line.covariances
+        return cls(list(variables), counts, means, covariances)
 
     def total(self, name: str) -> float:
         """The sum of a variable over all rows."""
-        return float(self.count * self.means[self.names.index(name)])
+        return float(self.counts @ self.means[:, self.names.index(name)])
 
     def varying(self, names: Sequence[str]) -> list[str]:
-        """Those of the named variables that are not constant."""
-        variances = dict(zip(self.names, self.covariance.diagonal()))
+        """Those of the named variables that change within some period."""
+        variances = dict(zip(self.names, self.covariances.sum(axis=0).diagonal()))
         return [name for name in names if variances[name] > 0]
 
     def with_sums(self, sums: Mapping[str, Sequence[str]]) -> "Moments":
         """The moments with further variables, each the sum of some existing ones."""
         added = [[name in parts for name in self.names] for parts in sums.values()]
         mix = np.vstack([np.eye(len(self.names)), added])
-        covariance = mix @ self.covariance @ mix.T
-        return Moments([*self.names, *sums], self.count, mix @ self.means, covariance)
+        means, covariances = self.means @ mix.T, mix @ self.covariances @ mix.T
+        return replace(self, names=[*self.names, *sums], means=means, covariances=covariances)
+
+    def detrended(self, time: str) -> "Moments":
+        """The moments once each period's own line in `time` is taken off every variable."""
+        at = self.names.index(time)
+        along, variance = self.covariances[:, at], self.covariances[:, at, at, None]
+        slopes = np.divide(along, variance, out=np.zeros_like(along), where=variance > 0)
+        left = self.covariances - slopes[:, :, None] * along[:, None, :]
+        return replace(self, covariances=left, fitted_per_period=self.fitted_per_period + 1)
 
     def fit(self, outcome: str, terms: Sequence[str]) -> Fit | None:
         """Fit the outcome on the terms; None if it is constant or the fit is not unique."""
-        if self.count <= len(terms) or len(self.varying([outcome, *terms])) <= len(terms):
+        rows = int(self.counts.sum())
+        if rows <= len(terms) or len(self.varying([outcome, *terms])) <= len(terms):
             return None
         chosen = [self.names.index(name) for name in (*terms, outcome)]
-        covariance, means = self.covariance[np.ix_(chosen, chosen)], self.means[chosen]
-        spread = np.sqrt(covariance.diagonal())
-        correlation = covariance / np.outer(spread, spread)
-        among_terms, with_outcome = correlation[:-1, :-1], correlation[:-1, -1]
-        if np.linalg.eigvalsh(among_terms)[0] < RANK_TOLERANCE:
+        products = self.counts[:, None, None] * self.covariances[:, chosen][:, :, chosen]
+        pooled = products.sum(axis=0)
+        spread = np.sqrt(pooled.diagonal()[:-1])
+        correlation = pooled[:-1, :-1] / np.outer(spread, spread)
+        if np.linalg.eigvalsh(correlation)[0] < RANK_TOLERANCE:
             return None
 
-        standardized = np.linalg.solve(among_terms, with_outcome)
-        r_squared = min(float(standardized @ with_outcome), 1.0)
-        scale = spread[-1] / spread[:-1]
-        slopes = standardized * scale
-        noise = (1 - r_squared) / max(self.count - len(terms) - 1, 1)
+        def solve(sides: np.ndarray) -> np.ndarray:
+            return np.linalg.solve(correlation, (sides / spread).T).T / spread
+
+        slopes, means = solve(pooled[-1, :-1]), self.counts @ self.means[:, chosen] / rows
         return Fit(
             intercept=float(means[-1] - slopes @ means[:-1]),
             coefficients=dict(zip(terms, slopes.tolist())),
-            observations=self.count,
-            r_squared=r_squared,
-            coefficient_covariance=noise * np.linalg.inv(among_terms) * np.outer(scale, scale),
+            observations=rows,
+            r_squared=min(float(slopes @ pooled[-1, :-1] / pooled[-1, -1]), 1.0),
+            spare=rows - len(terms) - self.fitted_per_period * len(self.counts),
+            pulls=solve(products[:, -1, :-1] - products[:, :-1, :-1] @ slopes),
+        )
+
+
+def _matrix_lines(rows: DataFrame, variables: Mapping[str, Column], period: Column) -> DataFrame:
+    """Per `period` and variable, as `row`: its `covariances` with the variables up to itself.
+
+    They are exactly 0 where a side is constant, so rounding noise cannot pass for variation.
+    """
+    values = F.array(*(value.cast("double") for value in variables.values()))
+    up_to_row = F.slice("values", 1, F.col("row") + 1)
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    cells = (
+        rows.select(period.alias("period"), values.alias("values"))
+        .select("*", F.posexplode("values").alias("row", "x"))
+        .select("period", "row", "x", F.posexplode(up_to_row).alias("col", "y"))
+        .groupBy("period", "row", "col")
+        .agg(
+            F.count("*").alias("rows"),
+            F.avg("x").alias("mean"),
+            F.when(varies, F.covar_pop("x", "y")).otherwise(0.0).alias("value"),
         )
+    )
+    return cells.groupBy("period", "row").agg(
+        F.max("rows").alias("rows"),
+        F.max("mean").alias("mean"),
+        F.sort_array(F.collect_list(F.struct("col", "value")))["value"].alias("covariances"),
+    )

@@ -28,7 +28,6 @@ _scratch_scopes: list[list[str]] = []
 def local_session(cores: int = 8, memory: str = "8g", **settings: str) -> SparkSession:
     """A single-machine session, for development and tests."""
     defaults = {
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": memory,
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Generated code is then compiled once, and shared by repeated jobs and stream batches.
