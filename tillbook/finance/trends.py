@@ -8,8 +8,8 @@ from tillbook.functions.money import TOTAL, fraction, fraction_of_positive, tota
 from tillbook.functions.statistics import median_of
 from tillbook.marts import pnl
 from tillbook.marts.halo import daily_spend
-from tillbook.operators.frames import computed_once, stacked, without_nulls
-from tillbook.operators.periods import look_back
+from tillbook.operators.frames import computed_once, stacked, value_range, without_nulls
+from tillbook.operators.periods import every_day, look_back
 from tillbook.operators.sketches import amount_quantiles
 from tillbook.runtime import materialize
 from tillbook.sources.catalog import Source, Sources
@@ -36,10 +36,8 @@ def pnl_rolling_trends(spark: SparkSession, source: Source) -> DataFrame:
     days = materialize(stacked(revenue, daily_spend(sources)), "days")
 
     selling = days.dropna(subset="net_revenue")
-    first, last = selling.agg(F.min("date"), F.max("date")).collect()[0]
-    in_series = F.col("date").between(first, last)
-    calendar = selling.agg(F.sequence(F.min("date"), F.max("date")).alias("dates"))
-    series = stacked(days.where(in_series), calendar.select(F.explode("dates").alias("date")))
+    in_series = F.col("date").between(*value_range(selling, "date"))
+    series = stacked(days.where(in_series), every_day(selling))
 
     def trailing(name: str, length: int) -> Column:
         return total(F.when(F.col("age") < length, F.col(name)))

@@ -10,6 +10,7 @@ from tillbook.functions.dates import month_number, week_of
 from tillbook.functions.money import ROUNDED, or_zero
 from tillbook.functions.statistics import within
 from tillbook.halo.response import revenue_after_spend
+from tillbook.operators.frames import value_range
 from tillbook.operators.regression import Moments
 from tillbook.runtime import materialize, together
 from tillbook.settings import DEFAULTS, Settings
@@ -48,7 +49,7 @@ def budget_reallocation(
         spark, lambda: materialize(campaign_days(sources), "campaign-days"), lambda: _halo(sources)
     )
     days = days.where(F.col("date") < settings.run_date)
-    last_day = days.agg(F.max("date")).collect()[0][0] or settings.run_date
+    last_day = value_range(days, "date")[1] or settings.run_date
     curves = response_curves(days, last_day).withColumn("halo_roas", F.lit(halo))
 
     spend, step = F.col("recent_daily_spend"), F.col("step")

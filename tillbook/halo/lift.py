@@ -15,7 +15,7 @@ from tillbook.functions.money import or_zero
 from tillbook.functions.statistics import median_of
 from tillbook.halo.response import daily_sponsored_cost
 from tillbook.marts.halo import daily_revenue, daily_spend
-from tillbook.operators.frames import small_frame
+from tillbook.operators.frames import small_frame, value_range
 from tillbook.operators.periods import look_back
 from tillbook.operators.regression import Moments
 from tillbook.runtime import materialize
@@ -77,7 +77,7 @@ def spend_shocks(days: DataFrame) -> DataFrame:
     The shock is `pause`, `cut`, `boost` or null. A day without rows spent nothing.
     """
     days = materialize(days, "spend-days")
-    (last,) = days.agg(F.max("date")).collect()[0]
+    _, last = value_range(days, "date")
     history = look_back(days, F.col("spend").cast("double"), range(BASELINE_DAYS + 1))
     before = F.array(*(or_zero(F.col("earlier")[back]) for back in range(1, BASELINE_DAYS + 1)))
     spend, usual = F.col("spend"), F.col("usual")

@@ -2,14 +2,14 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, total
 from tillbook.functions.statistics import denoised, line_fit
 from tillbook.marts.halo import daily_revenue, daily_spend, for_each_lag
-from tillbook.operators.frames import small_frame
-from tillbook.operators.periods import look_back
+from tillbook.operators.frames import small_frame, value_range
+from tillbook.operators.periods import every_day, look_back
 from tillbook.operators.ranking import mark_best
 from tillbook.operators.regression import Moments
 from tillbook.runtime import materialize
@@ -40,33 +40,23 @@ def halo_adstock_fit(
 def carried_spend(days: DataFrame, decay_percents: Iterable[int]) -> DataFrame:
     """Per `decay_percent`, the `carried` spend on every `date` from the first day to the last.
 
-    Each value needs the one before, so a decay's series, one entry per day with spend, is folded
-    in order. Days between two entries are then filled by decay alone.
+    Each value depends on the one before, which no window can express. So each step adds what was
+    carried `reach` days earlier, faded by those days, and thereby doubles the days accounted for.
     """
-    entry = F.struct("date", F.col("spend").cast("double").alias("amount"))
+    days = materialize(days, "spend-days")
+    first, last = value_range(days, "date")
     series = (
-        days.withColumn("decay_percent", F.explode(F.lit(list(decay_percents))))
-        .groupBy("decay_percent")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    )
-
-    def faded(earlier: Column, day: Column) -> Column:
-        kept = F.pow(F.col("decay_percent") / 100, F.datediff(day, earlier["date"]))
-        return earlier["amount"] * kept
-
-    def step(done: Column, day: Column) -> Column:
-        amount = day["amount"] + or_zero(faded(F.try_element_at(done, F.lit(-1)), day["date"]))
-        return F.concat(done, F.array(day.withField("amount", amount)))
-
-    nothing = F.array().cast("array<struct<date: date, amount: double>>")
-    following = F.slice("entries.date", 2, F.size("entries")).alias("following")
-    folded = F.arrays_zip(F.aggregate("entries", nothing, step).alias("entry"), following)
-    until = F.coalesce(F.date_sub("following", 1), "entry.date")
-    return (
-        series.select("decay_percent", F.inline(folded))
-        .withColumn("date", F.explode(F.sequence("entry.date", until)))
-        .select("decay_percent", "date", faded(F.col("entry"), F.col("date")).alias("carried"))
+        every_day(days)
+        .join(days, "date", "left")
+        .withColumn("decay_percent", F.explode(F.lit(list(decay_percents))))
+        .select("decay_percent", "date", or_zero("spend").cast("double").alias("carried"))
     )
+    in_time, decay = Window.partitionBy("decay_percent").orderBy("date"), F.col("decay_percent")
+    steps = (last - first).days.bit_length() if first else 0
+    for reach in (2**step for step in range(steps)):
+        earlier = F.pow(decay / 100, reach) * F.lag("carried", reach, 0.0).over(in_time)
+        series = series.withColumn("carried", F.col("carried") + earlier)
+    return series
 
 
 def daily_sponsored_cost(sources: Sources) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_name
 from tillbook.incremental.batches import Batch, pending_batches
-from tillbook.operators.frames import stacked
+from tillbook.operators.frames import stacked, value_range
 from tillbook.operators.periods import state_periods
 from tillbook.operators.skew import balanced_join
 from tillbook.operators.versions import newest
@@ -53,10 +53,13 @@ def _refit(batch: Batch, versions: DataFrame, history: StoredTable) -> None:
         history.replace(periods(versions), month, **batch.progress)
         return
 
-    ids = batch.rows.select("id").distinct()
+    ids, id_range = batch.rows.select("id").distinct(), value_range(batch.rows, "id")
     order_ids = ids.toDF("order_id")
-    replaced = balanced_join(history.read(), order_ids, "order_id").select(month).distinct()
+    stored = history.read().where(F.col("order_id").between(*id_range))
+    replaced = balanced_join(stored, order_ids, "order_id").select(month).distinct()
     months = {name for (name,) in replaced.collect()}
     others = balanced_join(history.read(months), order_ids, "order_id", "anti")
-    refitted = periods(balanced_join(versions, ids, "id").select(versions.columns))
+
+    own_versions = balanced_join(versions.where(F.col("id").between(*id_range)), ids, "id")
+    refitted = periods(own_versions.select(versions.columns))
     history.replace_partitions(months, stacked(others, refitted), month, **batch.progress)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_name, month_name, month_names
-from tillbook.operators.frames import stacked
+from tillbook.operators.frames import stacked, value_range
 from tillbook.operators.versions import VERSION_COLUMNS, newest
 from tillbook.sources.warehouse import StoredTable
 
@@ -61,7 +61,8 @@ class MergedTable:
 
         version = F.struct(*(name for name in VERSION_COLUMNS if name in batch.columns))
         arriving = batch.groupBy(*self.key, day.alias("new_day")).agg(F.max(version).alias("new"))
-        stored = self.table.read().select(*self.key, day.alias("old_day"), version.alias("old"))
+        near = self.table.read().where(F.col(self.key[0]).between(*value_range(batch, self.key[0])))
+        stored = near.select(*self.key, day.alias("old_day"), version.alias("old"))
         # An inner join lets Spark broadcast a small batch and leave the stored keys in place.
         met = stored.join(arriving, list(self.key))
         return _changed_and_holding(arriving, met)

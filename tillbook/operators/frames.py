@@ -40,3 +40,11 @@ def computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
 def without_nulls(rows: DataFrame) -> DataFrame:
     """Like `dropna`, for rows whose columns were parsed from text and should be `computed_once`."""
     return computed_once(rows, *rows.columns).dropna()
+
+
+def value_range(rows: DataFrame, column: str) -> tuple:
+    """The least and greatest value of a column; both are None if it has none.
+
+    As a filter on another table, they let its scan skip the files that a join could not match.
+    """
+    return tuple(rows.agg(F.min(column), F.max(column)).collect()[0])

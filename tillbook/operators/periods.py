@@ -60,6 +60,12 @@ def join_adjacent(spans: DataFrame, key: Sequence[str], *totals: Column) -> Data
     )
 
 
+def every_day(days: DataFrame) -> DataFrame:
+    """Each calendar `date` from the first of the given rows to the last."""
+    span = days.agg(F.sequence(F.min("date"), F.max("date")).alias("dates"))
+    return span.select(F.explode("dates").alias("date"))
+
+
 def look_back(days: DataFrame, value: Column | str, offsets: Iterable[int], *key: str) -> DataFrame:
     """Per key and `date`, the map `earlier` from each offset to the value that many days before.
 

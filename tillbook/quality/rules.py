@@ -20,10 +20,12 @@ class Rule:
 
     @property
     def key(self) -> tuple[str, str, str]:
+        """The model, column and test."""
         return self.model, self.column, self.test
 
     @property
     def name(self) -> str:
+        """The key as one identifier."""
         return "_".join(self.key)
 
     def offending_rows(self, rows: DataFrame) -> DataFrame:
@@ -32,18 +34,22 @@ class Rule:
 
 
 def not_null(model: str, column: str) -> Rule:
+    """Every row has a value."""
     return Rule(model, column, "not_null", F.isnull)
 
 
 def accepted_values(model: str, column: str, *values: object) -> Rule:
+    """Every value is exactly one of those given."""
     return Rule(model, column, "accepted_values", lambda value: ~value.isin(*values))
 
 
 def bounds(model: str, column: str, least: float, most: float) -> Rule:
+    """Every value lies from `least` to `most`, inclusive."""
     return Rule(model, column, "bounds", lambda value: ~value.between(least, most))
 
 
 def non_negative(model: str, column: str) -> Rule:
+    """No value is below 0."""
     return Rule(model, column, "non_negative", lambda value: value < 0)
 
 

@@ -22,9 +22,11 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def exists(self, child: str) -> bool:
+        """Whether there is a file or folder of that name."""
         return self._system.exists(self._at(child))
 
     def read_text(self, child: str) -> str:
+        """The whole of a small file."""
         stream = self._system.open(self._at(child))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -44,6 +46,7 @@ class Folder:
             raise FileExistsError(f"{self.path}/{child}")
 
     def remove(self, child: str) -> None:
+        """Remove a subfolder. Only for those that the caller itself has made."""
         self._system.delete(self._at(child), True)
 
     def _at(self, child: str):

@@ -63,9 +63,11 @@ class StoredTable:
         return Version(**self._versions.latest()[1])
 
     def exists(self) -> bool:
+        """Whether any version has been published."""
         return self.latest().number > 0
 
     def note(self, name: str, default: Any = None) -> Any:
+        """What a writer last noted under that name."""
         return self.latest().notes.get(name, default)
 
     def paths(self, partitions: Collection[str] | None = None) -> list[str]:
