@@ -19,7 +19,7 @@ from tillbook.operators.periods import look_back, state_periods
 from tillbook.operators.ranking import running_totals
 from tillbook.operators.regression import Moments
 from tillbook.operators.sketches import amount_quantiles
-from tillbook.operators.skew import salted_join
+from tillbook.operators.skew import multiplying_join, salted_join
 from tillbook.operators.versions import newest
 from tillbook.sources.schemas import EXTRACTED_AT
 
@@ -41,6 +41,13 @@ def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark, no_broadcast, tin
     assert per_task.total() == 3000 and max(per_task.values()) < 1500
 
 
+def test_a_multiplying_join_of_small_sides_is_not_left_to_one_task(spark, no_broadcast):
+    side = spark.range(300).select((F.col("id") % 30).alias("key"))
+    joined = multiplying_join(side, side, ["key"])
+    per_task = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 3000 and max(per_task.values()) < 2000
+
+
 def test_the_newest_row_goes_by_update_then_delivery_then_content(spark):
     rows = [
         *[(1, "loses", 1, 9), (1, "wins", 2, 1), (1, "z", None, 9)],

@@ -51,6 +51,16 @@ def balanced_join(
     return many.join(few, key, how) if fits_broadcast(few) else salted_join(many, few, key, how)
 
 
+def multiplying_join(many: DataFrame, few: DataFrame, key: list[str]) -> DataFrame:
+    """An inner `balanced_join` whose result can be far larger than its sides.
+
+    Adaptive execution sizes tasks by their input and would leave all the work to a few. It does
+    not merge partitions whose number was given.
+    """
+    tasks = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return balanced_join(many.repartition(tasks, *key), few.repartition(tasks, *key), key)
+
+
 def salted_join(many: DataFrame, few: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
     """An inner, left or anti join that cuts the hot keys of `many` into slices.
 

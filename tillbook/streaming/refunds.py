@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import stacked
-from tillbook.operators.skew import balanced_join
+from tillbook.operators.skew import balanced_join, multiplying_join
 from tillbook.sources.catalog import Source, Sources
 from tillbook.sources.warehouse import Target, Warehouse
 from tillbook.streaming.sinks import CATCH_UP, Pace, run_stream
@@ -58,9 +58,13 @@ def stream_refund_order_match(
 def match_refunds(refunds: DataFrame, orders: DataFrame) -> DataFrame:
     """Each distinct refund with every distinct time of its order in the window, or with none."""
     own_period, key = _period("refunded_at"), ["order_id", "period"]
-    probes = refunds.distinct().withColumn("period", F.explode(F.array(own_period, own_period - 1)))
+    probes = (
+        refunds.distinct()
+        .withColumn("earliest", F.col("refunded_at") - F.lit(MATCH_WINDOW))
+        .withColumn("period", F.explode(F.array(own_period, own_period - 1)))
+    )
     candidates = orders.withColumn("period", _period("ordered_at"))
-    matched = balanced_join(probes, candidates.distinct(), key).where(_in_window("ordered_at"))
+    matched = multiplying_join(probes, candidates.distinct(), key).where(_in_window("ordered_at"))
 
     # A period is no longer than the window, so if any of its times matches, its first or last does.
     # That finds the unmatched refunds without moving the matches, which can be far more.
@@ -71,16 +75,12 @@ def match_refunds(refunds: DataFrame, orders: DataFrame) -> DataFrame:
         .agg(F.count_if(_in_window("first") | _in_window("last")).alias("found"))
         .where(F.col("found") == 0)
     )
-    delay = _delay("ordered_at").cast("bigint").alias("delay_seconds")
-    return stacked(matched, unmatched).select(*REFUND, "ordered_at", delay)
-
-
-def _delay(ordered_at: str) -> Column:
-    return F.col("refunded_at") - F.col(ordered_at)
+    delay = (F.col("refunded_at") - F.col("ordered_at")).cast("bigint")
+    return stacked(matched, unmatched).select(*REFUND, "ordered_at", delay.alias("delay_seconds"))
 
 
-def _in_window(ordered_at: str) -> Column:
-    return _delay(ordered_at).between(F.lit(timedelta(0)), F.lit(MATCH_WINDOW))
+def _in_window(time: str) -> Column:
+    return F.col(time).between(F.col("earliest"), F.col("refunded_at"))
 
 
 def _period(time: str) -> Column:
