@@ -7,13 +7,9 @@ one task rather than the whole loop.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.skew import balanced_join, fits_broadcast
+from tillbook.operators.skew import balanced_join
 from tillbook.runtime import materialize
 
-# A pass doubles the reach of every pointer. While the pointers can be broadcast, further jumps
-# cost less than further passes, and this many make the reach fourfold.
-BROADCAST_JUMPS = 3
-
 
 def find_roots(parents: DataFrame) -> DataFrame:
     """The `root` and `depth` of every `node`, by pointer jumping.
@@ -61,13 +57,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _jump(state: DataFrame) -> DataFrame:
+    """Point every unfinished node at its ancestor's ancestor, which doubles its reach."""
     above = state.toDF("ancestor", "next_ancestor", "steps", "reaches_root")
-    moving = state.where(~F.col("done"))
-    for _ in range(BROADCAST_JUMPS if fits_broadcast(above) else 1):
-        moving = balanced_join(moving, above, "ancestor").selectExpr(
-            "node", "next_ancestor AS ancestor", "depth + steps AS depth", "reaches_root AS done"
-        )
-    return state.where("done").union(moving).hint("rebalance")
+    moved = balanced_join(state.where(~F.col("done")), above, "ancestor").selectExpr(
+        "node", "next_ancestor AS ancestor", "depth + steps AS depth", "reaches_root AS done"
+    )
+    return state.where("done").union(moved).hint("rebalance")
 
 
 def _proper_edges(edges: DataFrame) -> DataFrame:
