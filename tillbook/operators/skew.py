@@ -42,7 +42,7 @@ def broadcast_if_small(table: DataFrame, limit: int = SMALL_TABLE_BYTES) -> Data
 def balanced_join(
     many: DataFrame, few: DataFrame, key: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """`many.join(few, key, how)`, for an inner, left or anti join with hot keys in `many`.
+    """`many.join(few, key, how)`, for an inner, left, semi or anti join with hot keys in `many`.
 
     While `few` can be broadcast no row of `many` moves, so a hot key does no harm. Beyond that
     the join is salted.
@@ -51,6 +51,19 @@ def balanced_join(
     return many.join(few, key, how) if fits_broadcast(few) else salted_join(many, few, key, how)
 
 
+def lookup_join(
+    many: DataFrame, few: DataFrame, key: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `balanced_join` for rows that are costly to move, such as whole texts.
+
+    It is worth a larger broadcast than the session would choose. `few` should be a stored table,
+    so that its size is known.
+    """
+    if estimated_bytes(few) <= SMALL_TABLE_BYTES:
+        return many.join(F.broadcast(few), key if isinstance(key, str) else list(key), how)
+    return balanced_join(many, few, key, how)
+
+
 def multiplying_join(many: DataFrame, few: DataFrame, key: list[str]) -> DataFrame:
     """An inner `balanced_join` whose result can be far larger than its sides.
 
@@ -62,13 +75,13 @@ def multiplying_join(many: DataFrame, few: DataFrame, key: list[str]) -> DataFra
 
 
 def salted_join(many: DataFrame, few: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
-    """An inner, left or anti join that cuts the hot keys of `many` into slices.
+    """An inner, left, semi or anti join that cuts the hot keys of `many` into slices.
 
     The keys of `many` are counted at once. Only a hot key's rows of `few` are repeated, once for
     each slice. A row's slice is a hash of its values, so a retried task sends it the same way.
     """
-    if how not in ("inner", "left", "anti"):
-        raise ValueError(f"a salted join is inner, left or anti, not {how}")
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"a salted join is inner, left, semi or anti, not {how}")
     hot = materialize(_hot_keys(many, key), "hot-keys")
     if hot.isEmpty():
         return many.join(few, key, how)
