@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import in_order, rows_of
-from tests.rows import day
+from tests.rows import ad, day, named
+from tillbook.marts import creatives
 from tillbook.operators.baskets import frequent_pairs
-from tillbook.operators.frames import small_frame
+from tillbook.operators.frames import near_values, small_frame
 from tillbook.operators.graphs import connected_components, find_roots
 from tillbook.operators.periods import look_back, state_periods
 from tillbook.operators.ranking import running_totals
@@ -21,10 +22,13 @@ from tillbook.operators.regression import Moments
 from tillbook.operators.sketches import amount_quantiles
 from tillbook.operators.skew import multiplying_join, salted_join
 from tillbook.operators.versions import newest
+from tillbook.runtime import materialize
+from tillbook.sources.catalog import Sources
 from tillbook.sources.schemas import EXTRACTED_AT
+from tillbook.streaming.refunds import match_refunds
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_returns_the_rows_of_a_plain_one(spark, tiny_slices, how):
     keys = [1] * 100 + [None] * 40 + [2] * 30 + list(range(3, 30))
     many = small_frame(spark, [(key, n % 50) for n, key in enumerate(keys)], "key int, n int")
@@ -48,6 +52,38 @@ def test_a_multiplying_join_of_small_sides_is_not_left_to_one_task(spark, no_bro
     assert per_task.total() == 3000 and max(per_task.values()) < 2000
 
 
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
+def sixteen_tasks(request, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", request.param)
+    setting("spark.sql.shuffle.partitions", "16")
+
+
+def task_sizes(rows) -> list[int]:
+    tasks = rows.select(F.spark_partition_id().alias("task"))
+    return [size for _, size in tasks.groupBy("task").count().collect()]
+
+
+def test_the_refunds_of_one_order_are_matched_by_most_tasks(spark, sixteen_tasks):
+    def at(day_of_month):
+        return f"make_timestamp_ntz(2024, 1, {day_of_month}, 0, 0, 0)"
+
+    refunds = spark.range(100_000).selectExpr("id refund_id", "1 order_id", f"{at(25)} refunded_at")
+    orders = spark.range(20).selectExpr("1 order_id", f"{at('id + 1')} ordered_at")
+    sizes = task_sizes(match_refunds(*(materialize(rows, "side") for rows in (refunds, orders))))
+    assert sum(sizes) == 2_000_000 and len(sizes) > 12 and max(sizes) < 400_000
+
+
+def test_the_rows_of_one_resent_ad_are_made_by_many_tasks(spark, tables, sixteen_tasks):
+    sources = Sources(spark, tables(raw_creatives=[named("c")], raw_ads=[ad("a", "c")] * 200_000))
+    sizes = task_sizes(creatives.performance(sources, day(1)))
+    assert sum(sizes) == 200_000 and len(sizes) > 12 and max(sizes) < 40_000
+
+
+def test_one_stray_id_does_not_widen_a_scan_to_everything_between(spark):
+    wanted = small_frame(spark, [(3,), (9000,), (9010,)], "id bigint")
+    assert 3 <= spark.range(10_000).where(near_values(wanted, "id")).count() <= 12
+
+
 def test_the_newest_row_goes_by_update_then_delivery_then_content(spark):
     rows = [
         *[(1, "loses", 1, 9), (1, "wins", 2, 1), (1, "z", None, 9)],

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, ratio_or_zero, totals, whole_totals
 from tillbook.operators.frames import stacked
-from tillbook.operators.skew import balanced_join
+from tillbook.operators.skew import balanced_join, folded, unfolded
 from tillbook.sources.catalog import Sources
 from tillbook.staging import social
 
@@ -65,20 +65,21 @@ def performance(sources: Sources, run_date: date) -> DataFrame:
     """One row per creative row and ad row that shows it, and one for a creative without ads.
 
     Metrics are summed per ad before any join. One creative may serve a large share of the ads,
-    so the ads are the side that is spread out, and unused creatives are added apart.
+    so the ads are the side that is spread out, and unused creatives are added apart. Resent rows
+    go through the joins as a count, and are multiplied out at the end.
     """
     identity = ["creative_id", "creative_name", "thumbnail_url", "creative_type"]
     creatives = social.creatives(sources["raw_creatives"]).dropna(subset="creative_id")
-    creatives = creatives.select(identity)
-    ads = social.ad_creatives(sources["raw_ads"])
+    creatives = folded(creatives.select(identity), "creative_rows")
+    ads = folded(social.ad_creatives(sources["raw_ads"]), "ad_rows")
     lifetimes = ad_lifetimes(social.insights(sources["raw_insights"]))
 
     used = balanced_join(balanced_join(ads, creatives, "creative_id"), lifetimes, "ad_id", "left")
     unused = balanced_join(creatives, ads.select("creative_id").distinct(), "creative_id", "anti")
     is_active = F.col("last_active") >= F.lit(run_date - ACTIVE_PERIOD)
-    return stacked(used, unused).select(
-        *identity, *scorecard(), F.when(is_active, "active").otherwise("inactive").alias("status")
-    )
+    status = F.when(is_active, "active").otherwise("inactive").alias("status")
+    copies = (F.col("creative_rows") * F.coalesce("ad_rows", F.lit(1))).alias("copies")
+    return unfolded(stacked(used, unused).select(*identity, *scorecard(), status, copies), "copies")
 
 
 def biggest_spend_first(table: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Putting DataFrames together."""
 
+import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -7,7 +8,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
+
+# A scan is narrowed to at most this many ranges of a column.
+SCAN_RANGES = 32
 
 
 def stacked(*frames: DataFrame) -> DataFrame:
@@ -43,8 +47,19 @@ def without_nulls(rows: DataFrame) -> DataFrame:
 
 
 def value_range(rows: DataFrame, column: str) -> tuple:
-    """The least and greatest value of a column; both are None if it has none.
+    """The least and greatest value of a column; both are None if it has none."""
+    return tuple(rows.agg(F.min(column), F.max(column)).collect()[0])
+
 
-    As a filter on another table, they let its scan skip the files that a join could not match.
+def near_values(rows: DataFrame, column: str) -> Column:
+    """A filter that lets another table's scan skip the files which hold none of a column's values.
+
+    Whole numbers are covered by several ranges, so that one stray id does not span the table.
     """
-    return tuple(rows.agg(F.min(column), F.max(column)).collect()[0])
+    least, greatest = value_range(rows, column)
+    ranges = [(least, greatest)]
+    if isinstance(rows.schema[column].dataType, IntegralType) and least != greatest:
+        step = (greatest - least) / (SCAN_RANGES - 1)
+        parts = rows.groupBy(F.floor(F.col(column) / step)).agg(F.min(column), F.max(column))
+        ranges = [part[1:] for part in parts.collect()]
+    return reduce(operator.or_, (F.col(column).between(*ends) for ends in ranges))

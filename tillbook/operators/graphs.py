@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.skew import balanced_join
-from tillbook.runtime import materialize
+from tillbook.runtime import discard, materialize
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def find_roots(parents: DataFrame) -> DataFrame:
     state, pending_before = materialize(start, "roots"), None
     # While any path still leads to a root, each pass finishes a node. The rest are in circles.
     while (pending := state.where(~F.col("done")).count()) not in (0, pending_before):
-        state, pending_before = materialize(_jump(state), "roots"), pending
+        earlier, state, pending_before = state, materialize(_jump(state), "roots"), pending
+        discard(earlier)
     return state.select(
         "node",
         F.when(F.col("done"), F.col("ancestor")).alias("root"),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.runtime import materialize
+from tillbook.runtime import materialize, shuffle_tasks
 
 # A list that is kept by hand, such as the cost list, is broadcast up to this size.
 SMALL_TABLE_BYTES = 16 * 2**20
@@ -19,6 +19,9 @@ SMALL_TABLE_BYTES = 16 * 2**20
 ROWS_PER_SLICE = 20_000
 MOST_SLICES = 10_000
 
+# Slices go to tasks by hash, and this many for each task leave hardly any idle.
+SLICES_PER_TASK = 4
+
 # Any key outside this many heaviest holds under a ten-thousandth of the rows and joins unsliced.
 HOT_KEYS = 10_000
 
@@ -40,7 +43,11 @@ def broadcast_if_small(table: DataFrame, limit: int = SMALL_TABLE_BYTES) -> Data
 
 
 def balanced_join(
-    many: DataFrame, few: DataFrame, key: str | Sequence[str], how: str = "inner"
+    many: DataFrame,
+    few: DataFrame,
+    key: str | Sequence[str],
+    how: str = "inner",
+    counted_in: str | None = None,
 ) -> DataFrame:
     """`many.join(few, key, how)`, for an inner, left, semi or anti join with hot keys in `many`.
 
@@ -48,7 +55,9 @@ def balanced_join(
     the join is salted.
     """
     key = [key] if isinstance(key, str) else list(key)
-    return many.join(few, key, how) if fits_broadcast(few) else salted_join(many, few, key, how)
+    if fits_broadcast(few):
+        return many.join(few, key, how)
+    return salted_join(many, few, key, how, counted_in)
 
 
 def lookup_join(
@@ -65,26 +74,70 @@ def lookup_join(
 
 
 def multiplying_join(many: DataFrame, few: DataFrame, key: list[str]) -> DataFrame:
-    """An inner `balanced_join` whose result can be far larger than its sides.
+    """An inner join of distinct rows whose result can be far larger than its sides.
 
-    Adaptive execution sizes tasks by their input and would leave all the work to a few. It does
-    not merge partitions whose number was given.
+    A key is cut into slices by the rows that it will make, not by those that it has. The slices go
+    to a fixed number of tasks, because adaptive execution sizes tasks by their input.
     """
-    tasks = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return balanced_join(many.repartition(tasks, *key), few.repartition(tasks, *key), key)
-
-
-def salted_join(many: DataFrame, few: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    tasks = shuffle_tasks(many.sparkSession)
+    left, right = (side.groupBy(*key).count() for side in (many, few))
+    sizes = left.toDF(*key, "_left").join(right.toDF(*key, "_right"), key)
+    made = F.col("_left").cast("double") * F.col("_right")
+    slices = F.least(F.ceil(made / ROWS_PER_SLICE), "_left", F.lit(SLICES_PER_TASK * tasks))
+    sides = _sliced(many, few, key, _hot_keys(sizes, key, slices))
+    sliced, repeated = (side.repartition(tasks, *key, "_slice") for side in sides)
+    return sliced.join(repeated, [*key, "_slice"]).drop("_slice")
+
+
+def salted_join(
+    many: DataFrame,
+    few: DataFrame,
+    key: list[str],
+    how: str = "inner",
+    counted_in: str | None = None,
+) -> DataFrame:
     """An inner, left, semi or anti join that cuts the hot keys of `many` into slices.
 
     The keys of `many` are counted at once. Only a hot key's rows of `few` are repeated, once for
     each slice. A row's slice is a hash of its values, so a retried task sends it the same way.
+    Equal rows therefore stay together: where they can be many, join them `folded`.
+
+    Args:
+        counted_in: A column of `few` that has each key's rows in `many`, which spares the count.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a salted join is inner, left, semi or anti, not {how}")
-    hot = materialize(_hot_keys(many, key), "hot-keys")
+    sizes = few if counted_in else many.groupBy(*key).agg(F.count("*").alias("_rows"))
+    hot = _hot_keys(sizes, key, F.ceil(F.col(counted_in or "_rows") / ROWS_PER_SLICE))
     if hot.isEmpty():
         return many.join(few, key, how)
+    sliced, repeated = _sliced(many, few, key, hot)
+    return sliced.join(repeated, [*key, "_slice"], how).drop("_slice")
+
+
+def folded(rows: DataFrame, copies: str) -> DataFrame:
+    """Each distinct row once, with the number of its copies under the given name."""
+    return rows.groupBy(rows.columns).agg(F.count("*").alias(copies))
+
+
+def unfolded(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its column `copies` says. Many copies are made by many tasks."""
+    columns, count = [name for name in rows.columns if name != copies], F.col(copies)
+    tasks = shuffle_tasks(rows.sparkSession)
+    step = F.least(F.ceil(count / (SLICES_PER_TASK * tasks)), F.lit(ROWS_PER_SLICE))
+    last = F.least(F.col("_first") + step - 1, count)
+    return (
+        rows.withColumn("_first", F.explode(F.sequence(F.lit(1), count, step)))
+        .repartition(tasks, *columns, "_first")
+        .withColumn("_copy", F.explode(F.sequence("_first", last)))
+        .select(columns)
+    )
+
+
+def _sliced(
+    many: DataFrame, few: DataFrame, key: list[str], hot: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Each row of `many` in one `_slice` of its key, and each row of `few` in all of them."""
     slices = F.coalesce("_slices", F.lit(1))
 
     def with_slice(side: DataFrame, slice_number: Column) -> DataFrame:
@@ -93,17 +146,15 @@ def salted_join(many: DataFrame, few: DataFrame, key: list[str], how: str = "inn
         return marked.select(*side.columns, slice_number.alias("_slice"))
 
     sliced = with_slice(many, F.pmod(F.xxhash64(*many.columns), slices))
-    repeated = with_slice(few, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return sliced.join(repeated, [*key, "_slice"], how).drop("_slice")
+    return sliced, with_slice(few, F.explode(F.sequence(F.lit(0), slices - 1)))
 
 
-def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame:
-    slices = F.least(F.ceil(F.count("*") / ROWS_PER_SLICE), F.lit(MOST_SLICES))
-    return (
-        rows.groupBy(*key)
-        .agg(slices.alias("_slices"))
+def _hot_keys(sizes: DataFrame, key: list[str], slices: Column) -> DataFrame:
+    hot = (
+        sizes.select(*key, F.least(slices, F.lit(MOST_SLICES)).alias("_slices"))
         .where(F.col("_slices") > 1)
         .orderBy(F.desc("_slices"), *key)
         .limit(HOT_KEYS)
         .select(F.struct(*key).alias("_hot_key"), "_slices")
     )
+    return materialize(hot, "hot-keys")

@@ -2,13 +2,16 @@
 
 import atexit
 import functools
+import os
 import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +21,19 @@ from tillbook.sources.folders import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+# A worker's arrays are many times the size of its batch, so Spark's default of 64 MB is too much.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "2m"
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # For each open `clearing_scratch` block, the names of the folders made since it began.
 _scratch_scopes: list[list[str]] = []
 
+# The name of the folder that `materialize` made for each frame.
+_folder_names: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def local_session(cores: int = 8, memory: str = "8g", **settings: str) -> SparkSession:
     """A single-machine session, for development and tests."""
@@ -35,6 +45,8 @@ def local_session(cores: int = 8, memory: str = "8g", **settings: str) -> SparkS
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
+        # Listing local folders is quicker than starting a job that does it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -47,6 +59,26 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for work that is large although its input is not.
+
+    Adaptive execution does not merge partitions whose number was given.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep Arrow batches small unless the session has its own size, and let workers find us.
+
+    The path only helps executors that see the same checkout; others need the package installed.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    environment = spark.sparkContext.environment
+    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -95,7 +127,16 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_folder(spark, label)
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _folder_names[stored] = path.rpartition("/")[2]
+    return stored
+
+
+def discard(*frames: DataFrame) -> None:
+    """Free the space of frames that `materialize` returned and that nothing will read again."""
+    for frame in frames:
+        spark = frame.sparkSession
+        Folder(spark, shared_folder(spark)).remove(_folder_names.pop(frame))
 
 
 @contextmanager
