@@ -20,9 +20,9 @@ CUT_OFF = date(2025, 7, 1)
 # Below this many impressions a click rate is mostly chance.
 LEAST_IMPRESSIONS = 1000
 
-# A word becomes a feature once this many training creatives use it.
-LEAST_CREATIVES_PER_TRAIT = 5
-MOST_TRAITS = 2048
+# A trait of this share of the creatives must show one standard error of pure noise to be kept.
+# Rarer ones must show more.
+USUAL_SHARE = 0.1
 
 
 def creative_ctr_model(spark: SparkSession, source: Source, cut_off: date = CUT_OFF) -> DataFrame:
@@ -38,10 +38,11 @@ def creative_ctr_model(spark: SparkSession, source: Source, cut_off: date = CUT_
     rate = F.col("actual_ctr")
     count, mean, spread = past.agg(F.count("*"), F.avg(rate), F.stddev_pop(rate)).collect()[0]
     if spread:
-        encoder = trait_encoder(past, "features", LEAST_CREATIVES_PER_TRAIT, MOST_TRAITS)
-        # A trait is kept only if it shows more than one standard error of pure noise.
-        penalty = spread / math.sqrt(count)
-        lasso = LinearRegression(labelCol="actual_ctr", regParam=penalty, elasticNetParam=1.0)
+        encoder = trait_encoder("features")
+        penalty = spread * math.sqrt(USUAL_SHARE * (1 - USUAL_SHARE) / count)
+        lasso = LinearRegression(
+            labelCol="actual_ctr", regParam=penalty, elasticNetParam=1.0, standardization=False
+        )
         scored = lasso.fit(encoder.transform(past)).transform(encoder.transform(later))
     else:
         scored = later.withColumn("prediction", F.lit(mean or 0.0))

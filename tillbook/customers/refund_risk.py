@@ -5,7 +5,6 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +19,8 @@ from tillbook.staging import storefront
 
 CUT_OFF = date(2025, 7, 1)
 
-# A SKU, code or page becomes a feature once this many training orders have it.
-LEAST_ORDERS_PER_TRAIT = 50
-MOST_TRAITS = 4096
-
-AMOUNT_FEATURES = ["log_value", "log_lines", "discount_share"]
+# Before any evidence, a SKU, code or page is expected to move the log-odds by about this much.
+USUAL_EFFECT = 0.3
 
 
 def refund_risk_model(spark: SparkSession, source: Source, cut_off: date = CUT_OFF) -> DataFrame:
@@ -40,7 +36,7 @@ def refund_risk_model(spark: SparkSession, source: Source, cut_off: date = CUT_O
     orders, refunded = past.agg(F.count("*"), F.count_if("refunded")).collect()[0]
     if 0 < refunded < orders:
         risk = vector_to_array(F.col("probability"))[1]
-        scored = _trained(past).transform(later).withColumn("risk", risk)
+        scored = _trained(past, orders).transform(later).withColumn("risk", risk)
     else:
         # With one outcome or none there is only a base rate to learn.
         scored = later.withColumn("risk", F.lit((refunded + 1) / (orders + 2)))
@@ -52,15 +48,7 @@ def order_examples(sources: Sources) -> DataFrame:
     raw = storefront.once_paid_orders(sources["raw_orders"]).dropna(subset="created_at")
     skus = storefront.order_elements("sku")["sku"].alias("skus")
     orders = storefront.typed_orders(raw, skus, "customer_id", "discount_codes", "landing_site")
-    share = or_zero(fraction_of_positive("discounts", "gross_revenue"))
-    features = orders.select(
-        "order_id",
-        "order_date",
-        F.log1p(F.greatest("gross_revenue", F.lit(0))).alias("log_value"),
-        F.log1p(or_zero(F.array_size("skus"))).alias("log_lines"),
-        within(share, 0.0, 1.0).alias("discount_share"),
-        _traits().alias("traits"),
-    )
+    features = orders.select("order_id", "order_date", _traits().alias("traits"))
     refunds = sources["raw_refunds"].select("order_id", F.lit(True).alias("refunded")).distinct()
     return features.join(refunds, "order_id", "left").fillna({"refunded": False})
 
@@ -69,7 +57,11 @@ def _traits() -> Column:
     codes = storefront.discount_codes()
     # Personal codes differ only in their number.
     families = F.transform(codes, lambda code: F.translate(code, string.digits, ""))
+    discount = within(or_zero(fraction_of_positive("discounts", "gross_revenue")), 0.0, 1.0)
     return F.concat(
+        _steps("value", F.log2(F.greatest("gross_revenue", F.lit(1)))),
+        _steps("lines", F.log2(F.greatest(F.array_size("skus"), F.lit(1)))),
+        _steps("discount", 10 * discount),
         tagged("sku", F.col("skus")),
         tagged("code", families),
         tagged("page", F.array(F.substring_index("landing_site", "?", 1))),
@@ -78,10 +70,15 @@ def _traits() -> Column:
     )
 
 
-def _trained(past: DataFrame) -> PipelineModel:
+def _steps(kind: str, level: Column) -> Column:
+    """One trait for each whole step that a level has reached, so that near levels share most."""
+    return tagged(kind, F.sequence(F.lit(0), F.floor(level)).cast("array<string>"))
+
+
+def _trained(past: DataFrame, orders: int) -> PipelineModel:
+    penalty = 1 / (orders * USUAL_EFFECT**2)
     stages = [
-        trait_encoder(past, "has_trait", LEAST_ORDERS_PER_TRAIT, MOST_TRAITS),
-        VectorAssembler(inputCols=[*AMOUNT_FEATURES, "has_trait"], outputCol="features"),
-        LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4),
+        trait_encoder("features"),
+        LogisticRegression(regParam=penalty, standardization=False, maxIter=30, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(past.withColumn("label", F.col("refunded").cast("double")))

@@ -1,18 +1,14 @@
 """Turning arrays of labels into feature vectors."""
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.feature import HashingTF
 
+FEATURE_SLOTS = 2**17
 
-def trait_encoder(examples: DataFrame, output: str, least: int, most: int) -> CountVectorizerModel:
-    """An encoder of the array `traits` as one flag for each of the `most` common traits.
 
-    A trait must occur in at least `least` examples. Ties go by name, so the same examples always
-    give the same features, however they are partitioned.
+def trait_encoder(output: str) -> HashingTF:
+    """An encoder of the array `traits` as flags, each in the slot that its hash names.
+
+    Every trait counts, however many there are, and no vocabulary is gathered. Fit it without
+    standardization, so that the penalty holds back the traits that few examples have.
     """
-    counts = examples.select(F.explode(F.array_distinct("traits")).alias("trait")).groupBy("trait")
-    common = counts.count().where(F.col("count") >= least).orderBy(F.desc("count"), "trait")
-    # Spark wants at least one feature, and no trait is empty.
-    vocabulary = [row.trait for row in common.limit(most).collect()] or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "traits", output, binary=True)
+    return HashingTF(inputCol="traits", outputCol=output, numFeatures=FEATURE_SLOTS, binary=True)
