@@ -1,6 +1,7 @@
 """Merges, refreshes and backfills: late rows, repeated runs and runs that stop midway."""
 
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tests.awkward import awkward_tables
 from tests.comparing import assert_matches_sql, rows_of
 from tests.faults import Stopped, stopping_at
 from tests.rows import day, insight, noon, order, refund, shipment
-from tillbook.incremental import plain_sql, syncs
+from tillbook.incremental import merging, plain_sql, syncs
 from tillbook.incremental.batches import pending_batches
 from tillbook.incremental.daily import backfill_daily_pnl, daily_pnl_incremental_refresh
 from tillbook.incremental.history import order_status_history
@@ -79,18 +80,29 @@ def test_placeholder_dates_at_the_ends_of_the_calendar_are_merged_too(spark, tab
 
 def test_a_merge_touches_only_the_days_that_an_order_leaves_and_enters(spark, tables, target):
     folder = tables(
-        raw_orders=[order(1, on=1), order(2, on=40, version=5), order(3, on=70)],
-        raw_order_updates=[order(1, on=100, version=1), order(2, on=130, version=4)],
+        raw_orders=[order(1, on=1), order(2, on=2, version=5), order(3, on=1), order(4, on=3)],
+        raw_order_updates=[order(1, on=4, version=1), order(2, on=5, version=4), order(4, on=3)],
     )
     sources = Sources(spark, folder)
     orders = syncs.merged_orders(Warehouse(spark, target)["orders"])
     orders.merge(sources["raw_orders"])
-    march = orders.table.paths(["2024-03"])
-    orders.merge(sources["raw_order_updates"])
-
-    assert sorted(orders.days_changed_since(1)) == [str(day(1)), str(day(100))]
-    assert orders.table.paths(["2024-03"]) == march
-    assert rows_of(orders.table.read(), "created_at") == [(noon(40),), (noon(70),), (noon(100),)]
+    other_days = [str(day(2)), str(day(3))]
+    untouched = orders.table.paths(other_days)
+    with patch.object(merging, "newest", wraps=merging.newest) as newest:
+        orders.merge(sources["raw_order_updates"])
+
+    assert sorted(orders.days_changed_since(1)) == [str(day(1)), str(day(4))]
+    assert orders.table.paths(other_days) == untouched != []
+    assert rows_of(orders.table.read(), "created_at") == [(noon(on),) for on in (1, 2, 3, 4)]
+    assert all(call.args[0].where("id = 3").isEmpty() for call in newest.call_args_list)
+
+
+def test_replayed_rows_rewrite_nothing(spark, tables, target):
+    current = [order(1, version=2), order(2, version=2)]
+    replays = [order(1, status="pending", version=1) | {EXTRACTED_AT: noon(600)}, current[1]]
+    for job, resent in [(syncs.orders_sync_merge, replays), (order_status_history, current)]:
+        files = job(spark, tables(raw_orders=current), target).inputFiles()
+        assert job(spark, tables(raw_order_updates=resent), target).inputFiles() == files
 
 
 def test_a_late_version_splits_a_stored_period(spark, tables, target):

@@ -51,7 +51,7 @@ def test_purchases_are_summed_without_a_shuffle(plan, sources):
 
 
 def test_a_backfill_pushes_its_range_to_every_raw_scan(plan, sources):
-    text = plan(pnl.daily(around(sources, day(1), day(2))))
+    text = plan(pnl.daily(around(sources, (day(1), day(2)), (day(90), day(90)))))
     raw_scans = [line for line in text.splitlines() if "FileScan" in line and "/raw_" in line]
     assert raw_scans and all("LessThanOrEqual(" in scan for scan in raw_scans)
 

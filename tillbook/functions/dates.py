@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.columns import as_column
@@ -35,10 +35,15 @@ def month_of(day: Column | str) -> Column:
 
 
 def day_name(day: Column | str) -> Column:
-    """The date as `yyyy-MM-dd`, or `undated`: how a stored table's notes name a day."""
+    """The date as `yyyy-MM-dd`, or `undated`: how stored tables name a day."""
     return F.coalesce(as_column(day).cast("string"), F.lit(UNDATED))
 
 
+def days_named(rows: DataFrame, day: Column | str) -> set[str]:
+    """The distinct `day_name`s of some rows."""
+    return {name for (name,) in rows.select(day_name(day)).distinct().collect()}
+
+
 def month_name(day: Column | str) -> Column:
     """The date's month as `yyyy-MM`, or `undated`: the name of a stored table's partition."""
     return F.substring_index(day_name(day), "-", 2)

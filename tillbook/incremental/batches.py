@@ -5,7 +5,7 @@ A table notes, for each delivery day, how many rows it has seen and the time of
 """
 
 import operator
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -32,17 +32,31 @@ class Batch:
     overlaps: bool = False
 
 
-def pending_batches(rows: DataFrame, feed: str, table: StoredTable, count: int = 1) -> list[Batch]:
+def delivery_days(rows: DataFrame, feed: str) -> dict[date, str]:
+    """How many rows of a feed came on each day, and up to when. It reads that one column."""
+    extent = F.concat_ws(" rows up to ", F.count("*"), F.max(EXTRACTED_AT))
+    landed = dict(rows.groupBy(F.col(EXTRACTED_AT).cast("date")).agg(extent).collect())
+    if None in landed:
+        raise ValueError(f"{feed} has rows without a delivery time")
+    return landed
+
+
+def pending_batches(
+    rows: DataFrame,
+    feed: str,
+    table: StoredTable,
+    count: int = 1,
+    landed: Mapping[date, str] | None = None,
+) -> list[Batch]:
     """A feed's new or grown delivery days in up to `count` batches, oldest first.
 
     A table that does not exist yet gets at least one batch, possibly empty.
+
+    Args:
+        landed: The feed's `delivery_days`, where several tables take in the same feed.
     """
     day = F.col(EXTRACTED_AT).cast("date")
-    extent = F.concat_ws(" rows up to ", F.count("*"), F.max(EXTRACTED_AT))
-    landed = dict(rows.groupBy(day).agg(extent).collect())
-    if None in landed:
-        raise ValueError(f"{feed} has rows without a delivery time")
-
+    landed = delivery_days(rows, feed) if landed is None else landed
     note, batches = f"applied_{feed}", []
     applied = table.note(note, {})
     pending = sorted(each for each in landed if applied.get(str(each)) != landed[each])

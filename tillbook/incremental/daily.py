@@ -1,16 +1,20 @@
 """Recomputes some days of a stored daily profit and loss table and keeps the others."""
 
+import operator
 from collections.abc import Collection, Mapping
 from datetime import date, timedelta
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import UNDATED, day_name, month_names, start_of_business, time_literal
+from tillbook.functions.dates import UNDATED, day_name, start_of_business, time_literal
 from tillbook.incremental.batches import Batch, pending_batches
 from tillbook.incremental.merging import MergedTable
 from tillbook.incremental.syncs import merged_orders
 from tillbook.marts import pnl
+from tillbook.operators.frames import SCAN_RANGES
 from tillbook.runtime import side_by_side
 from tillbook.settings import DEFAULTS, BadSettings, Settings
 from tillbook.sources.catalog import Source, Sources
@@ -65,8 +69,7 @@ def refresh_changed_days(
     days, rows = _days_of(deliveries, sources), daily.read()
     days[storefront.PLATFORM].update(orders.days_changed_since(daily.note("orders_version")))
     if own_days := days[storefront.PLATFORM]:
-        affected = orders.table.read(month_names(own_days))
-        affected = affected.where(day_name(orders.day).isin(own_days))
+        affected = orders.table.read(own_days)
         narrowed = _around_known(sources, own_days).replacing(raw_orders=affected)
         fresh = pnl.daily(narrowed, pnl.STOREFRONT_ENTRIES, rate)
         rows = _swapped(rows, fresh, _on(storefront.PLATFORM, own_days))
@@ -97,24 +100,28 @@ def backfill_daily_pnl(
     if daily.note("tax_rate") != str(settings.tax_rate):
         raise BadSettings(f"the stored table has the tax rate {daily.note('tax_rate')}")
 
-    fresh = pnl.daily(around(sources, first, last), tax_rate=settings.tax_rate)
+    fresh = pnl.daily(around(sources, (first, last)), tax_rate=settings.tax_rate)
     daily.replace(_swapped(stored, fresh, F.isnotnull("date") & F.col("date").between(first, last)))
+    daily.read().createOrReplaceTempView("daily_pnl")
     return pnl.latest_first(daily.read())
 
 
-def around(sources: Sources, first: date, last: date) -> Sources:
-    """The sources without rows that are clearly dated outside a range.
+def around(sources: Sources, *ranges: tuple[date, date]) -> Sources:
+    """The sources without rows that are clearly dated outside all the ranges of business dates.
 
     The conditions are on raw columns, so that the scan can skip whole files. ISO times sort as
     text, except those with leading spaces, which sort before any digit and are all kept.
     """
-    if last == date.max:
+    if any(last == date.max for _, last in ranges):
         return sources
-    start, end = start_of_business(first), start_of_business(last + ONE_DAY)
-    created = F.col("created_at").between(time_literal(start), time_literal(end))
+    spans = [tuple(map(start_of_business, (first, last + ONE_DAY))) for first, last in ranges]
+    created = reduce(
+        operator.or_, (F.col("created_at").between(*map(time_literal, span)) for span in spans)
+    )
 
     def written(name: str) -> Column:
-        return F.col(name).between(str(first), f"{end.date()}~") | (F.col(name) < "0")
+        inside = (F.col(name).between(str(start.date()), f"{end.date()}~") for start, end in spans)
+        return reduce(operator.or_, inside, F.col(name) < "0")
 
     return sources.replacing(
         raw_orders=sources["raw_orders"].where(created),
@@ -129,7 +136,11 @@ def _around_known(sources: Sources, days: Collection[str]) -> Sources:
     # The first hours of the year 1, a common placeholder, have a business date that Python lacks.
     if not known or known[0] < str(date.min):
         return sources
-    return around(sources, date.fromisoformat(known[0]), date.fromisoformat(known[-1]))
+    dates = list(map(date.fromisoformat, known))
+    gaps = [(before, after) for before, after in pairwise(dates) if after - before > ONE_DAY]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: SCAN_RANGES - 1]
+    ends = sorted([dates[0], *(day for gap in widest for day in gap), dates[-1]])
+    return around(sources, *zip(ends[::2], ends[1::2]))
 
 
 def _new_deliveries(sources: Sources, daily: StoredTable) -> dict[str, Batch]:

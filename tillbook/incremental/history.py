@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_name
-from tillbook.incremental.batches import Batch, pending_batches
-from tillbook.operators.frames import stacked, value_range
+from tillbook.functions.dates import day_name, days_named
+from tillbook.incremental.batches import Batch, delivery_days, pending_batches
+from tillbook.operators.frames import near_values
 from tillbook.operators.periods import state_periods
-from tillbook.operators.skew import balanced_join
+from tillbook.operators.skew import lookup_join
 from tillbook.operators.versions import newest
+from tillbook.runtime import materialize
 from tillbook.sources.catalog import Source, Sources
 from tillbook.sources.schemas import ORDER_FEEDS, columns_through
 from tillbook.sources.warehouse import StoredTable, Target, Warehouse
@@ -40,26 +41,32 @@ def periods(versions: DataFrame) -> DataFrame:
 
 
 def _apply(rows: DataFrame, feed: str, versions: StoredTable, history: StoredTable) -> None:
-    for batch in pending_batches(rows, feed, versions):
-        versions.append(batch.rows, **batch.progress)
-    for batch in pending_batches(rows, feed, history):
+    landed = delivery_days(rows, feed)
+    for batch in pending_batches(rows, feed, versions, landed=landed):
+        # Files then cover narrow ranges of ids, and a look-up by id skips most of them.
+        versions.append(batch.rows.orderBy("id", "updated_at"), **batch.progress)
+    for batch in pending_batches(rows, feed, history, landed=landed):
         _refit(batch, versions.read(), history)
 
 
 def _refit(batch: Batch, versions: DataFrame, history: StoredTable) -> None:
-    """Replace the periods of the batch's orders, rewriting only the months in which they begin."""
-    month = month_name("valid_from")
+    """Fit the batch's orders again, rewriting only the days on which a changed period begins."""
+    begins, key = F.col("valid_from").cast("date"), ["order_id", "valid_from"]
+    day = day_name(begins)
     if not history.exists():
-        history.replace(periods(versions), month, **batch.progress)
+        history.append(periods(versions), day, **batch.progress)
         return
 
-    ids, id_range = batch.rows.select("id").distinct(), value_range(batch.rows, "id")
-    order_ids = ids.toDF("order_id")
-    stored = history.read().where(F.col("order_id").between(*id_range))
-    replaced = balanced_join(stored, order_ids, "order_id").select(month).distinct()
-    months = {name for (name,) in replaced.collect()}
-    others = balanced_join(history.read(months), order_ids, "order_id", "anti")
+    ids = materialize(batch.rows.select("id").distinct(), "order-ids")
+    is_near = near_values(ids, "id")
 
-    own_versions = balanced_join(versions.where(F.col("id").between(*id_range)), ids, "id")
-    refitted = periods(own_versions.select(versions.columns))
-    history.replace_partitions(months, stacked(others, refitted), month, **batch.progress)
+    def of_batch(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows.where(is_near), ids, "id", "semi")
+
+    refitted = materialize(periods(of_batch(versions)), "periods")
+    stored = of_batch(history.read().withColumnRenamed("order_id", "id")).toDF(*refitted.columns)
+    stored = materialize(stored, "stored-periods")
+    outdated = materialize(stored.subtract(refitted).select(key), "outdated-periods")
+    days = days_named(outdated, begins)
+    carried = lookup_join(history.read(days), outdated, key, "anti")
+    history.replace_partitions(days, refitted.subtract(stored), day, carried, **batch.progress)

@@ -7,19 +7,22 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import day_name, month_name, month_names
-from tillbook.operators.frames import stacked, value_range
-from tillbook.operators.versions import VERSION_COLUMNS, newest
+from tillbook.functions.dates import day_name, days_named, month_names
+from tillbook.operators.frames import near_values, stacked
+from tillbook.operators.skew import lookup_join
+from tillbook.operators.versions import newest
+from tillbook.runtime import materialize
 from tillbook.sources.warehouse import StoredTable
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A stored table that holds the newest raw row of each key, partitioned by month.
+    """A stored table that holds the newest raw row of each key, partitioned by day.
 
     The newest row wins however the rows are batched, ordered or repeated, so a batch may safely
-    be merged again. A merge rewrites only the months that hold one of the batch's keys, and notes
-    which days it changed, so that tables built from this one can recompute just those.
+    be merged again. Only the batch and the stored rows of its keys are compared, and only the days
+    that lose a row are rewritten. A merge notes which days it changed, so that tables built from
+    this one can recompute just those.
 
     Attributes:
         day: The date that a row belongs to.
@@ -33,51 +36,44 @@ class MergedTable:
 
     def merge(self, batch: DataFrame, **notes: Any) -> None:
         """Insert or update the batch's rows. Rows with a null in the key are left out."""
-        batch = batch.dropna(subset=list(self.key))
-        changed, holding = self._affected_days(batch)
-        rewritten = month_names(holding)
-        rows = stacked(self.table.read(rewritten), batch) if self.table.paths(rewritten) else batch
-
-        number = self.table.latest().number + 1
-        self.table.replace_partitions(
-            rewritten,
-            newest(rows, self.key),
-            month_name(self.day),
-            changed_in=self.table.note("changed_in", {}) | dict.fromkeys(changed, number),
-            **notes,
-        )
+        changes = materialize(newest(batch.dropna(subset=list(self.key)), self.key), "arrivals")
+        losing, carried = set(), None
+        if self.table.exists():
+            changes = materialize(self._winning(changes), "changes")
+            losing = days_named(changes.dropna(subset="replaces_on"), "replaces_on")
+            carried = lookup_join(self.table.read(losing), self._keys(changes), self.key, "anti")
+
+        changed, number = losing | days_named(changes, self.day), self.table.latest().number + 1
+        notes["changed_in"] = self.table.note("changed_in", {}) | dict.fromkeys(changed, number)
+        rows = changes.select(batch.columns)
+        self.table.replace_partitions(losing, rows, day_name(self.day), carried, **notes)
 
     def days_changed_since(self, version: int) -> list[str]:
         """The names of the days that a row entered, left or changed on after the given version."""
         changed_in = self.table.note("changed_in", {})
         return [day for day, number in changed_in.items() if number > version]
 
-    def _affected_days(self, batch: DataFrame) -> tuple[list[str], list[str]]:
-        """The names of the days that the batch changes, and of those that hold one of its keys."""
-        day = day_name(self.day)
-        if self.day_is_in_key or not self.table.exists():
-            days = [name for (name,) in batch.select(day).distinct().collect()]
-            return days, days
-
-        version = F.struct(*(name for name in VERSION_COLUMNS if name in batch.columns))
-        arriving = batch.groupBy(*self.key, day.alias("new_day")).agg(F.max(version).alias("new"))
-        near = self.table.read().where(F.col(self.key[0]).between(*value_range(batch, self.key[0])))
-        stored = near.select(*self.key, day.alias("old_day"), version.alias("old"))
-        # An inner join lets Spark broadcast a small batch and leave the stored keys in place.
-        met = stored.join(arriving, list(self.key))
-        return _changed_and_holding(arriving, met)
-
-
-def _changed_and_holding(arriving: DataFrame, met: DataFrame) -> tuple[list[str], list[str]]:
-    """Every arriving version changes its own day and its stored row's, unless it is outdated."""
-
-    def effect(day: str, changes: Column, holds_key: bool = False) -> Column:
-        fields = {"day": F.col(day), "changes": changes, "holds_key": F.lit(holds_key)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    outdated = (F.col("new") < F.col("old")).cast("int")
-    entering = F.array(effect("new_day", F.lit(1)))
-    meeting = F.array(effect("new_day", -outdated), effect("old_day", 1 - outdated, holds_key=True))
-    effects = stacked(arriving.select(F.inline(entering)), met.select(F.inline(meeting)))
-    days = effects.groupBy("day").agg(F.sum("changes") > 0, F.bool_or("holds_key")).collect()
-    return [day for day, changed, _ in days if changed], [day for day, _, holds in days if holds]
+    def read_months(self, months: set[str]) -> DataFrame:
+        """The stored rows of all days in the named months."""
+        days = self.table.latest().folders
+        return self.table.read({day for day in days if month_names([day]) <= months})
+
+    def _winning(self, arrivals: DataFrame) -> DataFrame:
+        """The arrivals that are new or beat their stored row, whose day is then `replaces_on`."""
+        holding = self.table.read(self._days_holding(arrivals))
+        stored = lookup_join(holding, self._keys(arrivals), self.key, "semi")
+        # As the last column, it also lets the stored row win against an equal one.
+        rivals = stacked(arrivals, stored.withColumn("stored_on", day_name(self.day)))
+        winners = newest(rivals, self.key, replaces_on=F.max("stored_on"))
+        return winners.where(F.col("stored_on").isNull())
+
+    def _days_holding(self, arrivals: DataFrame) -> set[str]:
+        """The stored days that can hold an arrival's key. Only keys and dates are read for it."""
+        if self.day_is_in_key:
+            return days_named(arrivals, self.day)
+        near = self.table.read().where(near_values(arrivals, self.key[0]))
+        dated = near.select(*self.key, self.day.alias("day"))
+        return days_named(lookup_join(dated, self._keys(arrivals), self.key, "semi"), "day")
+
+    def _keys(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.key)

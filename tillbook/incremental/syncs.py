@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import business_date
 from tillbook.functions.text import read_time
-from tillbook.incremental.batches import pending_batches
+from tillbook.incremental.batches import delivery_days, pending_batches
 from tillbook.incremental.merging import MergedTable
 from tillbook.runtime import together
 from tillbook.sources.catalog import Source, Sources
@@ -118,15 +118,16 @@ def catch_up(
     Each table notes how far it has come in the same step that changes its rows, so a stopped
     run resumes where it was, and a repeated one does nothing.
     """
+    landed = delivery_days(rows, feed)
 
     def merge_keyed() -> None:
-        for batch in pending_batches(rows, feed, current.table, batches):
+        for batch in pending_batches(rows, feed, current.table, batches, landed):
             current.merge(batch.rows, **batch.progress)
 
     def set_aside() -> None:
-        keyless = rows.where(reduce(operator.or_, map(F.isnull, current.key)))
-        for batch in pending_batches(keyless, feed, aside):
-            new = batch.rows.exceptAll(aside.read()) if batch.overlaps else batch.rows
+        for batch in pending_batches(rows, feed, aside, landed=landed):
+            keyless = batch.rows.where(reduce(operator.or_, map(F.isnull, current.key)))
+            new = keyless.exceptAll(aside.read()) if batch.overlaps else keyless
             aside.append(new, **batch.progress)
 
     together(rows.sparkSession, merge_keyed, set_aside)

@@ -93,14 +93,25 @@ class StoredTable:
         self._write(_labelled(rows, partition), {}, notes)
 
     def replace_partitions(
-        self, replaced: Collection[str], rows: DataFrame, partition: Column | None, **notes: Any
+        self,
+        replaced: Collection[str],
+        rows: DataFrame,
+        partition: Column | None,
+        carried: DataFrame | None = None,
+        **notes: Any,
     ) -> None:
-        """Drop the `replaced` partitions and add `rows`. No other partition is rewritten."""
+        """Drop the `replaced` partitions and add `rows`. No other partition is rewritten.
+
+        Args:
+            carried: Rows read from the replaced partitions that stay. They are not shuffled.
+        """
         folders, labelled = self.latest().folders, _labelled(rows, partition)
-        if folders and partition is not None:
+        if partition is not None:
             # Otherwise every task of every update would leave a small file in each partition.
             # Adaptive execution cuts a large partition into tasks of the usual size.
             labelled = labelled.hint("rebalance", PARTITION)
+        if carried is not None:
+            labelled = labelled.unionByName(_labelled(carried, partition))
         kept = {name: folders[name] for name in folders if name not in replaced}
         self._write(labelled, kept, notes)
 
@@ -184,6 +195,10 @@ class Warehouse:
         tables = [name for name in folder.names() if folder.exists(f"{name}/{VERSIONS}")]
         return [path for name in tables for path in self[name].stale_folders()]
 
+    def schema_folder(self) -> str:
+        """Where a catalog schema that is made for this warehouse would keep tables of its own."""
+        return Folder(self.spark, f"{self.folder}/_schema").path
+
     def stream_checkpoint(self, name: str) -> str:
         """Where the stream that feeds a table keeps its position."""
         return f"{self.folder}/_streams/{name}"

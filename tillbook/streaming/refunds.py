@@ -2,7 +2,7 @@
 
 A stream-stream outer join needs a watermark and would drop late rows. Here both sides are stored
 by 30-day period. A refund can only match an order of its own period or the one before, so a batch
-has just the periods around its rows matched again.
+has just its own orders matched again, in the periods around its rows.
 """
 
 from datetime import timedelta
@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import stacked
-from tillbook.operators.skew import balanced_join, multiplying_join
+from tillbook.operators.skew import balanced_join, lookup_join, multiplying_join
+from tillbook.runtime import materialize
 from tillbook.sources.catalog import Source, Sources
 from tillbook.sources.warehouse import Target, Warehouse
 from tillbook.streaming.sinks import CATCH_UP, Pace, run_stream
@@ -40,11 +41,15 @@ def stream_refund_order_match(
         order_periods = refund_periods | {str(period - 1) for period in redone}
 
         orders.append(events.select(ORDER).dropna().distinct(), _period("ordered_at"))
-        refunds = events.select(REFUND).dropna()
+        ids = materialize(events.select("order_id").distinct(), "order-ids")
+        refunds, rewritten, carried = events.select(REFUND).dropna(), set(), None
         if matches.exists():
-            refunds = stacked(matches.read(refund_periods).select(REFUND), refunds)
-        matched = match_refunds(refunds, orders.read(order_periods))
-        matches.replace_partitions(refund_periods, matched, _period("refunded_at"))
+            earlier = lookup_join(matches.read(refund_periods).select(REFUND), ids, "order_id")
+            holding = earlier.select(_period("refunded_at")).distinct().collect()
+            refunds, rewritten = stacked(refunds, earlier), {str(period) for (period,) in holding}
+            carried = lookup_join(matches.read(rewritten), ids, "order_id", "anti")
+        matched = match_refunds(refunds, lookup_join(orders.read(order_periods), ids, "order_id"))
+        matches.replace_partitions(rewritten, matched, _period("refunded_at"), carried)
 
     raw_orders = sources.stream("raw_orders", pace.files_per_batch)
     raw_refunds = sources.stream("raw_refunds", pace.files_per_batch)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import hour_of
+from tillbook.functions.dates import day_name, hour_of
 from tillbook.functions.money import totals, whole_totals
 from tillbook.functions.text import decimal_or_zero, read_time
 from tillbook.incremental.syncs import merged_orders
@@ -14,7 +14,7 @@ from tillbook.sources.catalog import Source, Sources
 from tillbook.sources.schemas import EXTRACTED_AT, LEDGER_FEEDS, ORDER_FEEDS, columns_through
 from tillbook.sources.warehouse import Target, Warehouse
 from tillbook.staging import marketplace, storefront
-from tillbook.streaming.sinks import CATCH_UP, Pace, refresh_months, run_stream, state_on_disk
+from tillbook.streaming.sinks import CATCH_UP, Pace, run_stream, state_on_disk
 
 
 def stream_daily_pnl(
@@ -44,15 +44,19 @@ def stream_paid_revenue(
 ) -> DataFrame:
     """Keep `paid_revenue` per day current, counting each order while its newest version is paid.
 
-    Versions are merged into a stored table, and the months that they change are summed again, so
+    Versions are merged into a stored table, and the days that they change are summed again, so
     an order that is cancelled or moves to another date is taken back.
     """
     sources, warehouse = Sources.of(spark, source), Warehouse.of(spark, target)
-    orders = merged_orders(warehouse["paid_revenue_orders"])
+    orders, paid = merged_orders(warehouse["paid_revenue_orders"]), warehouse["paid_revenue"]
 
     def apply(versions: DataFrame, _: int) -> None:
         orders.merge(versions)
-        refresh_months(orders, warehouse["paid_revenue"], _paid_per_day, "order_date")
+        changed = orders.days_changed_since(paid.note("rows_version", 0))
+        days = _paid_per_day(orders.table.read(changed))
+        if paid.exists():
+            days = stacked(days, paid.read().where(~day_name("order_date").isin(changed)))
+        paid.replace(days.hint("rebalance"), rows_version=orders.table.latest().number)
 
     versions = stacked(*(sources.stream(feed, pace.files_per_batch) for feed in ORDER_FEEDS))
     versions = versions.select(columns_through("raw_orders", "total_shipping_price_set"))

@@ -69,7 +69,7 @@ def refresh_months(
         day: The summary's date column, which must lie in the month of the rows it sums up.
     """
     months = month_names(rows.days_changed_since(summary.note("rows_version", 0)))
-    fresh = summarize(rows.table.read(months))
+    fresh = summarize(rows.read_months(months))
     version = rows.table.latest().number
     summary.replace_partitions(months, fresh, month_name(day), rows_version=version)
 
