@@ -22,6 +22,9 @@ DECIMALS = {
     "-2.00005": "-2.0001",
     "99999999999999.9999": "99999999999999.9999",
     "1e-999": "0",
+    "1e-10000": "0",
+    "0e40": "0",
+    "-0.0E999999999999": "0",
 }
 NOT_DECIMALS = [None, "", "N/A", "1,299.00", "1e14", "1e999999999999", "NaN", "1d", "٣", ".", "1 2"]
 
@@ -92,6 +95,11 @@ def test_fields_are_read_alike_from_compact_and_loose_documents(spark):
         '{"a":{"b":""}}': "",
         '{"a":{"b":null}}': None,
         '{"a":"b"}': None,
+        '{"a":{"b":"5"},"a":7}': None,
+        '{"a":{"b":"5"},"a":"{\\"b\\":6}"}': None,
+        '{"a":7,"a":{"b":5}}': "5",
+        '{"a":{"b":"5"}},"c":{"b":"1"}': None,
+        '{"a":{"b":"5"}}},null] x': None,
         '{"a":{"b":"1"}} x': None,
         '{"a":{"b":"1"}': None,
         '[{"a":{"b":"1"}}]': None,
@@ -109,6 +117,10 @@ def test_an_array_keeps_its_odd_elements_in_place(spark):
         '{"a":1}': None,
         '[{"a":1}': None,
         '[{"a":1}] []': None,
+        '[{"a":1}],"note":"x"': None,
+        '[{"a":1}]},null]': None,
+        '[{"a":1}]] x': None,
+        '1,"_document":[{"a":1}]': None,
         '[{"a":NaN}]': None,
         "null": None,
         "": None,

@@ -96,6 +96,9 @@ def test_dumps_load_unchanged_and_once_with_broken_lines_set_aside(spark, awkwar
 
     # Made up: a cut-off record, one with a mistyped id, and one without a delivery time.
     broken = ['{"id": 1, "financial_st', json.dumps(order("x"), default=str), '{"id": 2}']
+    # Made up: lost line breaks, between two records and before a cut-off one.
+    record = json.dumps(order(3), default=str)
+    broken += [record + record, record + '{"id": 4, "fina', f"{record},{record}", record + "] x"]
     (dumps / "raw_orders" / "second.jsonl").write_text("\n".join(broken))
     profile = load_dump_files(spark, str(dumps), folder)
 
@@ -124,6 +127,15 @@ def test_work_goes_to_the_shared_folder_and_a_block_clears_only_its_own(spark):
     assert any(shared.glob("*-outside-*")) and not any(shared.glob("*-inside-*"))
 
 
+def test_only_a_materialized_frame_can_be_discarded(spark):
+    shared = Path(spark.conf.get(runtime.SHARED_FOLDER_SETTING))
+    stored = runtime.materialize(spark.range(3), "passing")
+    with pytest.raises(KeyError):
+        runtime.discard(spark.read.parquet(*stored.inputFiles()))
+    runtime.discard(stored)
+    assert not any(shared.glob("*-passing-*"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"

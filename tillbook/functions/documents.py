@@ -25,16 +25,33 @@ BARE_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
 PLAIN = r"[\w.-]*+"
 
 
+def is_one_value(text: Column | str) -> Column:
+    """Whether a text is exactly one JSON value, with nothing after it; null if it is malformed.
+
+    Spark stops reading after the first value. Between brackets, one value makes an array of one,
+    and only a text that does not close those brackets itself lets a second element be added.
+    """
+    alone, followed = (
+        F.json_array_length(F.concat(F.lit("["), text, F.lit(end))) for end in ("]", ",0]")
+    )
+    return (alone == 1) & (followed == 2)
+
+
 def read_object(text: Column | str, *path: str) -> Column:
     """A JSON object as a struct that holds only the field at `path`."""
-    data_type = reduce(lambda inner, name: f"struct<{name}: {inner}>", reversed(path), "string")
-    return _parse(_quote_fractions(as_column(text), path[-1:]), data_type)
+    quoted = _quote_fractions(as_column(text), path[-1:])
+    return F.when(is_one_value(text), _parse(quoted, _nested_type(path)))
 
 
 def read_field(text: Column | str, *path: str) -> Column:
     """The text of the field at `path` in a JSON object."""
     plain = F.nullif(F.regexp_extract(text, _plain_object(path), 1), F.lit(""))
-    return F.coalesce(plain, reduce(operator.getitem, path, read_object(text, *path)))
+    parsed = reduce(operator.getitem, path, read_object(text, *path))
+    # The last of two fields with one name counts, but Spark prefers the one that is an object.
+    for outer in (path[:depth] for depth in range(1, len(path))):
+        last = reduce(operator.getitem, outer, _parse(_spaced(text), _nested_type(outer)))
+        parsed = F.when(_is_object(last), parsed)
+    return F.coalesce(plain, parsed)
 
 
 def read_array(text: Column | str, names: Sequence[str], integers: Collection[str] = ()) -> Column:
@@ -44,8 +61,11 @@ def read_array(text: Column | str, names: Sequence[str], integers: Collection[st
     are needed, as the others are skipped; those listed in `integers` are cheaper still.
     """
     element = f"struct<{', '.join(f'{name}: string' for name in names)}>"
-    text = _quote_fractions(as_column(text), [name for name in names if name not in integers])
-    return F.coalesce(_parse(text, f"array<{element}>"), _parse_mixed_array(text, element))
+    text = as_column(text)
+    quoted = _quote_fractions(text, [name for name in names if name not in integers])
+    parsed = F.coalesce(_parse(quoted, f"array<{element}>"), _parse_mixed_array(quoted, element))
+    closes_only_at_end = text.startswith("[") & (F.instr(text, "]") == F.length(text))
+    return F.when(closes_only_at_end | is_one_value(text), parsed)
 
 
 def read_tagged(text: Column | str, tag: str, wanted: str, field: str) -> Column:
@@ -67,6 +87,10 @@ def may_hold(text: Column | str, word: str) -> Column:
     return text.contains(f'"{word}"') | text.contains("\\u")
 
 
+def _nested_type(path: Sequence[str]) -> str:
+    return reduce(lambda inner, name: f"struct<{name}: {inner}>", reversed(path), "string")
+
+
 def _plain_object(path: Sequence[str]) -> str:
     """A pattern for a whole compact object that has `path` once; its group is the text there."""
     pair, pattern = f'"{PLAIN}":"{PLAIN}"', f'"({PLAIN})"'
@@ -90,10 +114,10 @@ def _quote_fractions(text: Column, names: Sequence[str]) -> Column:
 
 
 def _parse(text: Column, data_type: str) -> Column:
-    """Parse a whole document.
+    """Parse a text that holds no more than one value.
 
-    At the top level Spark ignores trailing text and takes an object for a one-element array.
-    Inside an envelope it does neither, and the closing null proves that it read to the end.
+    At the top level Spark takes an object for a one-element array. Inside an envelope it does not,
+    and the closing null proves that it read to the end.
     """
     envelope = F.concat(F.lit('[{"_document":'), text, F.lit("},null]"))
     parsed = F.from_json(envelope, f"array<struct<_document: {data_type}>>", STANDARD_JSON)
@@ -101,14 +125,21 @@ def _parse(text: Column, data_type: str) -> Column:
 
 
 def _parse_mixed_array(text: Column, element: str) -> Column:
-    """The slow way, element by element, for the rare array that holds more than objects.
-
-    Read as text, a string that spells an object looks like an object. A second reading with a
-    space after each brace tells them apart, because only a string keeps that space.
-    """
-    spaced = F.replace(text, F.lit("{"), F.lit("{ "))
+    """The slow way, element by element, for the rare array that holds more than objects."""
     return F.zip_with(
         _parse(text, "array<string>"),
-        _parse(spaced, "array<string>"),
-        lambda item, probe: F.when(probe.startswith('{"'), F.from_json(item, element)),
+        _parse(_spaced(text), "array<string>"),
+        lambda item, probe: F.when(_is_object(probe), F.from_json(item, element)),
     )
+
+
+def _spaced(text: Column | str) -> Column:
+    return F.replace(text, F.lit("{"), F.lit("{ "))
+
+
+def _is_object(probe: Column) -> Column:
+    """Whether a value that was read as text from a `_spaced` document is an object with fields.
+
+    A string that spells an object looks the same, except that only it keeps the added space.
+    """
+    return probe.startswith('{"')

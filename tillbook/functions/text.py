@@ -13,6 +13,11 @@ from tillbook.functions.money import AMOUNT, or_zero
 # A bare cast would also take digits of other scripts, and would fail on an absurd exponent.
 DECIMAL_FORM = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?0*\d{1,4})?\s*\z"
 
+# Amounts that are 0 although their exponent is too large for the cast.
+VANISHING_FORM = (
+    r"^\s*[+-]?(?:(?:0+\.?0*|\.0+)[eE][+-]?\d+|(?:\d+\.?\d*|\.\d+)[eE]-0*[1-9]\d{4,})\s*\z"
+)
+
 # The group is the clock time as written; a zone offset after it is accepted and left out.
 TIME_FORM = (
     r"^\s*(?!0000)(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?)?)"
@@ -23,7 +28,10 @@ TIME_FORM = (
 def read_decimal(text: Column | str) -> Column:
     """An amount to four places, halves away from zero."""
     text = as_column(text)
-    return F.when(text.rlike(DECIMAL_FORM), text.try_cast(AMOUNT))
+    return F.coalesce(
+        F.when(text.rlike(DECIMAL_FORM), text.try_cast(AMOUNT)),
+        F.when(text.rlike(VANISHING_FORM), F.lit(0).cast(AMOUNT)),
+    )
 
 
 def read_integer(text: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tillbook.functions.documents import STANDARD_JSON
+from tillbook.functions.documents import STANDARD_JSON, is_one_value
 from tillbook.functions.money import or_zero, whole_total
 from tillbook.operators.frames import stacked
 from tillbook.runtime import side_by_side
@@ -20,7 +20,8 @@ BROKEN_LINE, BROKEN_FILE, OUTCOME = "broken_line", "broken_file", "outcome"
 class RawZone:
     """One raw table per source, and beside each the quarantine of its broken lines.
 
-    A line is broken if it does not fit the table's schema or lacks its delivery time.
+    A line is broken unless it is exactly one record that fits the table's schema and has its
+    delivery time.
 
     Both are partitions of one file-stream sink. So each file is parsed once, and Spark's own
     checkpoint and sink log see to it that no file is loaded twice, even after a crash.
@@ -58,7 +59,8 @@ class RawZone:
         options = STANDARD_JSON | {"columnNameOfCorruptRecord": BROKEN_LINE}
         record = F.from_json("value", _with_text(SCHEMAS[name], BROKEN_LINE), options)
         broken = F.isnotnull(f"record.{BROKEN_LINE}") | F.isnull(f"record.{EXTRACTED_AT}")
-        routed = lines.select("value", "_metadata.file_path", record.alias("record")).select(
+        whole = F.when(is_one_value("value"), record).alias("record")
+        routed = lines.select("value", "_metadata.file_path", whole).select(
             *(f"record.{column}" for column in SCHEMAS[name].names),
             F.when(broken, F.col("value")).alias(BROKEN_LINE),
             F.when(broken, F.col("file_path")).alias(BROKEN_FILE),
