@@ -131,6 +131,7 @@ def _job_arguments(job: Callable, warehouse: Warehouse, options: argparse.Namesp
     offered = {
         "target": warehouse,
         "settings": _settings(options),
+        "schema": options.catalog_schema,
         "tax_rate": options.tax_rate,
         "cut_off": options.cut_off,
         "pace": Pace(every=options.every),
@@ -204,7 +205,7 @@ def _source_options(parser: argparse.ArgumentParser) -> None:
 
 def _target_options(parser: argparse.ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--target", required=required, help="folder for the stored tables")
-    parser.add_argument("--catalog-schema", help="keep a view of each stored table in this schema")
+    parser.add_argument("--catalog-schema", help="keep a view of each model in this schema")
 
 
 def _setting_options(parser: argparse.ArgumentParser) -> None:

@@ -5,9 +5,9 @@ from tillbook.customers import buyers, cohorts, refund_risk, retention
 from tillbook.finance import audits, margins, marketplace, refunds, trends
 from tillbook.halo import breakdowns, budget, lift, response, robustness
 from tillbook.incremental import daily, history, syncs
-from tillbook.plans import database, publish, runs
+from tillbook.plans import database, diff, publish, runs
 from tillbook.products import bridge, forecast, kits, performance
-from tillbook.quality import quarantine, sync_audit, timeliness
+from tillbook.quality import json_fields, quarantine, sync_audit, timeliness
 from tillbook.streaming import ads as ad_streams
 from tillbook.streaming import refunds as refund_streams
 from tillbook.streaming import sales as sales_streams
@@ -24,6 +24,9 @@ _JOBS = (
     publish.creative_performance,
     publish.halo_correlations,
     runs.full_build,
+    runs.catalog_publish,
+    runs.data_dictionary,
+    diff.build_diff,
     runs.gated_build,
     runs.resume_build,
     runs.data_tests,
@@ -32,6 +35,7 @@ _JOBS = (
     database.database_daily_pnl,
     quarantine.raw_value_quarantine,
     quarantine.unreadable_values,
+    json_fields.json_field_inventory,
     sync_audit.source_sync_audit,
     timeliness.delivery_delays,
     timeliness.source_gaps,

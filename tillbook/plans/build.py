@@ -5,6 +5,7 @@ from collections import ChainMap
 from collections.abc import Collection, Iterable, Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +14,11 @@ from tillbook.plans.models import MODELS, TABLES, Inputs, in_build_order, needed
 from tillbook.quality.rules import Rule, count_failures
 from tillbook.runtime import job_pool, side_by_side
 from tillbook.settings import DEFAULTS, Settings
-from tillbook.sources.catalog import Source, Sources
+from tillbook.sources.catalog import MissingSource, Source, Sources
 from tillbook.sources.folders import Journal
+from tillbook.sources.views import define_view
 from tillbook.sources.warehouse import Target, Warehouse
+from tillbook.staging.catalog_views import view_query
 from tillbook.staging.readability import report_unreadable
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
@@ -59,7 +62,8 @@ def results_journal(warehouse: Warehouse) -> Journal:
 class Build:
     """Builds models from one set of sources into one warehouse.
 
-    Every published model is also a view of the session under its own name, for use in SQL.
+    Every published model is also a view of the session under its own name, for use in SQL. If the
+    warehouse has a catalog schema, it is a view there too, which outlives the session.
 
     Attributes:
         outcomes: How each model that this build has handled fared.
@@ -74,11 +78,19 @@ class Build:
     ) -> None:
         self.spark = spark
         self.sources = Sources.of(spark, source)
-        self.warehouse = Warehouse.of(spark, target)
         self.settings = settings
         self.outcomes: dict[str, Outcome] = {}
         self._views: dict[str, DataFrame] = {}
-        self._runs = Journal(spark, f"{self.warehouse.folder}/_runs")
+        self._target = target
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        """Where tables are stored. It is opened on first use, so views alone need no storage."""
+        return Warehouse.of(self.spark, self._target)
+
+    @cached_property
+    def _runs(self) -> Journal:
+        return Journal(self.spark, f"{self.warehouse.folder}/_runs")
 
     @property
     def passed(self) -> bool:
@@ -93,6 +105,8 @@ class Build:
     def run(self, names: Iterable[str] = MODELS, gated: bool = False) -> "Build":
         """Build and test the named models. Nothing is written if a source is missing.
 
+        The raw values that the named views cannot read are counted and logged.
+
         Args:
             gated: Skip a model if one that it depends on failed a test or was skipped.
         """
@@ -131,6 +145,16 @@ class Build:
             self._views[name] = self._rows(name)
         return self._views[name]
 
+    def relations(self) -> dict[str, DataFrame]:
+        """Every source that the models read and every model, by name."""
+        sources = {name: self.sources[name] for name in needed_columns(MODELS)}
+        return sources | {name: self.read(name) for name in MODELS}
+
+    def store_dictionary(self, entries: DataFrame) -> DataFrame:
+        """Replace the table that describes the `relations`, and return it as stored."""
+        self._store(DICTIONARY, entries, "What each column means")
+        return self.warehouse[DICTIONARY].read()
+
     def finished_in_run(self, table: str) -> int:
         """The number of the run that last stored a table; 0 if none has."""
         return self.warehouse[table].note("run", 0)
@@ -150,11 +174,12 @@ class Build:
             for name in names:
                 parents = [jobs[parent] for parent in MODELS[name].depends_on if parent in jobs]
                 jobs[name] = start(after, parents, name)
+            self._log_unreadable(name for name in names if name not in TABLES)
         self.outcomes |= {name: job.result() for name, job in jobs.items()}
 
         built = [name for name in names if self.outcomes[name].status != SKIPPED]
         if built == list(MODELS) and DICTIONARY not in finished:
-            self._store(DICTIONARY, dictionary(self.spark, self.read), "What each column means")
+            self.store_dictionary(dictionary(self.spark, self.relations()))
         return self._conclude()
 
     def _publish(self, name: str, is_finished: bool) -> DataFrame:
@@ -162,16 +187,32 @@ class Build:
             self.warehouse[name].expose()
         elif name in TABLES:
             self._store(name, self._rows(name), MODELS[name].description)
+        elif isinstance(self._target, Warehouse) and self._target.catalog_schema:
+            self._expose_view(name)
         rows = self.read(name)
         rows.createOrReplaceTempView(name)
         return rows
 
+    def _expose_view(self, name: str) -> None:
+        try:
+            query = view_query(name, self.sources)
+        except MissingSource as reason:
+            log.warning("%s is a view of this session only: %s", name, reason)
+            return
+        view, schema = f"{self.warehouse.catalog_schema}.{name}", self.read(name).schema
+        define_view(self.spark, view, schema, query, MODELS[name].description)
+
+    def _log_unreadable(self, views: Iterable[str]) -> None:
+        # A strict build has looked already, and would not have come this far.
+        if not self.settings.strict:
+            report_unreadable(self.sources, needed_columns(views), strict=False)
+
     def _store(self, name: str, rows: DataFrame, description: str) -> None:
         run, tax_rate = self._runs.latest()[0], str(self.settings.tax_rate)
         self.warehouse[name].replace(rows, run=run, tax_rate=tax_rate, description=description)
 
     def _rows(self, name: str) -> DataFrame:
-        return described(MODELS[name].rows(Inputs(self.sources, self.settings, self.read)))
+        return described(name, MODELS[name].rows(Inputs(self.sources, self.settings, self.read)))
 
     def _conclude(self) -> "Build":
         failed = [name for name, outcome in self.outcomes.items() if outcome.status == FAILED]

@@ -1,13 +1,16 @@
 """What the columns of the core models mean. The text is stored with each model as comments."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.frames import small_frame
 from tillbook.plans.models import MODELS
+from tillbook.quality.rules import RULES
+from tillbook.sources.descriptions import SOURCE_COLUMNS, SOURCES
 
+# What a column means in any model, unless `OWN_MEANINGS` says otherwise.
 COLUMNS = {
     "ad_id": "Social ad id",
     "aov": "Average order value: net revenue per order",
@@ -63,7 +66,6 @@ COLUMNS = {
     "source_channel": "Where the money was spent",
     "source_row_id": "Identifies the row from one sync to the next",
     "spend": "Ad spend",
-    "status": "State of the order, or whether the ad ran in the week before the run date",
     "strength": "strong from 0.7, moderate from 0.4, else weak, by absolute correlation",
     "synced_at": "When the connector delivered the row",
     "target_channel": "Where the revenue was made",
@@ -72,20 +74,48 @@ COLUMNS = {
     "units_refunded": "Units taken back",
 }
 
+OWN_MEANINGS = {
+    ("stg_orders", "status"): "Payment state: paid or partially_refunded",
+    ("stg_orders", "gross_revenue"): "Subtotal with discounts and shipping added, tax included",
+    ("stg_marketplace_orders", "status"): "Always Shipped, as the report has no other lines",
+    ("stg_marketplace_orders", "gross_revenue"): "Price of the whole line before promotions",
+    ("stg_insights", "ctr"): "Clicks per hundred impressions, as reported",
+    ("creative_performance", "status"): "active if the ad ran in the week before the run date",
+    ("creative_performance", "spend"): "Spend over the whole life of the ad",
+}
+
+ENTRY = """relation string, column_name string, kind string, position int, data_type string,
+    relation_description string, description string, depends_on string, tests string"""
+
+
+def meaning(relation: str, column: str) -> str:
+    """What a column of a source or a model holds."""
+    if relation in SOURCES:
+        return SOURCE_COLUMNS[relation][column]
+    return OWN_MEANINGS.get((relation, column)) or COLUMNS[column]
 
-def described(rows: DataFrame) -> DataFrame:
+
+def described(model: str, rows: DataFrame) -> DataFrame:
     """The rows of a model with a comment on every column."""
-    return rows.select(
-        *(F.col(name).alias(name, metadata={"comment": COLUMNS[name]}) for name in rows.columns)
-    )
+    comments = {name: {"comment": meaning(model, name)} for name in rows.columns}
+    return rows.select(*(F.col(name).alias(name, metadata=comments[name]) for name in comments))
 
 
-def dictionary(spark: SparkSession, read: Callable[[str], DataFrame]) -> DataFrame:
-    """One row per column of each built model, with the descriptions of both."""
-    rows = [
-        (model.name, model.materialization, model.description, name, kind, COLUMNS[name])
-        for model in MODELS.values()
-        for name, kind in read(model.name).dtypes
+def dictionary(spark: SparkSession, relations: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of each named source or model: its type, meaning, lineage and tests."""
+    entries = [
+        _entry(relation, column, position, data_type)
+        for relation, rows in relations.items()
+        for position, (column, data_type) in enumerate(rows.dtypes, 1)
     ]
-    names = ("model", "materialization", "model_description", "column_name", "type", "description")
-    return small_frame(spark, rows, ", ".join(f"{name} string" for name in names)).coalesce(1)
+    return small_frame(spark, entries, ENTRY).coalesce(1)
+
+
+def _entry(relation: str, column: str, position: int, data_type: str) -> tuple:
+    if model := MODELS.get(relation):
+        kind, summary, inputs = model.materialization, model.description, model.inputs
+    else:
+        kind, summary, inputs = "source", SOURCES[relation], []
+    tests = sorted(rule.key[2] for rule in RULES if rule.key[:2] == (relation, column))
+    texts = summary, meaning(relation, column), ",".join(inputs), ",".join(tests)
+    return relation, column, kind, position, data_type, *texts

@@ -41,6 +41,11 @@ class Model:
     depends_on: tuple[str, ...] = ()
     listing: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
+    @property
+    def inputs(self) -> list[str]:
+        """The sorted names of the sources and models that it is directly built from."""
+        return sorted({*self.reads, *self.depends_on})
+
 
 _ORDER_STATE = ("id", "created_at", "cancelled_at", "financial_status")
 _ORDER_AMOUNTS = ("subtotal_price", "total_discounts", "total_shipping_price_set")

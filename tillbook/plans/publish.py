@@ -8,11 +8,10 @@ whole, runs the table's data tests and returns what was stored, in reading order
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans.build import Build
-from tillbook.plans.models import MODELS, needed_columns
+from tillbook.plans.models import MODELS
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.catalog import Source
 from tillbook.sources.warehouse import Target
-from tillbook.staging.readability import report_unreadable
 
 
 def stg_orders(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -76,11 +75,7 @@ def halo_correlations(
 
 
 def _view(build: Build, name: str) -> DataFrame:
-    """Publish a view. A strict build has already stopped if any raw value is unreadable."""
-    build.run([name])
-    if not build.settings.strict:
-        report_unreadable(build.sources, needed_columns([name]), strict=False)
-    return build.read(name)
+    return build.run([name]).read(name)
 
 
 def _table(build: Build, *names: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import dataclasses
 from collections.abc import Iterable
 from decimal import Decimal
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 from tillbook.marts import pnl
 from tillbook.operators.frames import small_frame, stacked
 from tillbook.plans.build import SKIPPED, Build
+from tillbook.plans.descriptions import dictionary
 from tillbook.plans.models import MODELS, TABLES, with_dependents
 from tillbook.quality.rules import RULES
 from tillbook.runtime import side_by_side
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.catalog import Source
+from tillbook.sources.views import quoted
 from tillbook.sources.warehouse import Target, Warehouse
 
 # The reduced sales tax of the border regions.
@@ -26,14 +29,52 @@ def full_build(
 ) -> DataFrame:
     """Publish all six staging views and replace all four report tables; count the rows of each.
 
-    Failed data tests are reported and undo nothing. The description of every model and column is
-    stored beside the tables, as `data_dictionary`.
+    Failed data tests are reported and undo nothing. The description of every source, model and
+    column is stored beside the tables, as `data_dictionary`.
     """
     counts = _row_counts(Build(spark, source, target, settings).run(), MODELS)
     rows = [(name, MODELS[name].materialization, count) for name, count in counts.items()]
     return small_frame(spark, rows, "model string, materialization string, row_count bigint")
 
 
+def catalog_publish(
+    spark: SparkSession,
+    source: Source,
+    target: Target = None,
+    settings: Settings = DEFAULTS,
+    schema: str = "reports",
+) -> DataFrame:
+    """Publish all ten models in a catalog schema, for dashboards to read after the job has ended.
+
+    The staging views store nothing and follow their sources, while the reports stay as built. All
+    carry their descriptions. The schema is created if need be; its other objects are left alone.
+    """
+    warehouse = Warehouse(spark, Warehouse.of(spark, target).folder, schema)
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {quoted(warehouse.schema_folder())}")
+    return full_build(spark, source, warehouse, settings)
+
+
+def data_dictionary(
+    spark: SparkSession, source: Source, target: Target = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Document every source and model by column: meaning, type, lineage, tests and how full it is.
+
+    Tables that are not stored yet are built first. The result replaces the stored dictionary.
+    """
+    build = Build(spark, source, target, settings)
+    relations = build.run(_not_stored(build.warehouse, TABLES)).relations()
+
+    def fill(name: str) -> list[tuple]:
+        rows = relations[name]
+        total, *filled = rows.agg(F.count("*"), *map(F.count, rows.columns)).first()
+        return [(name, column, total, total - count) for column, count in zip(rows.columns, filled)]
+
+    key = ["relation", "column_name"]
+    schema = "relation string, column_name string, row_count bigint, null_count bigint"
+    counts = small_frame(spark, chain(*side_by_side(spark, fill, relations)), schema)
+    return build.store_dictionary(dictionary(spark, relations).join(counts, key))
+
+
 def gated_build(
     spark: SparkSession, source: Source, target: Target = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

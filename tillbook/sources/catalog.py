@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.runtime import side_by_side
 from tillbook.sources.folders import Folder
 from tillbook.sources.schemas import SCHEMAS
+from tillbook.sources.views import parquet_relation
 
 CATALOG_PREFIX = "table:"
 
@@ -60,6 +61,21 @@ class Sources:
             [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS[name]]
         )
 
+    def has(self, name: str) -> bool:
+        """Whether a table has been given a place or lies in the folder."""
+        if name in self.overrides:
+            return True
+        return self.folder is not None and Folder(self.spark, self.folder).exists(f"{name}.parquet")
+
+    def relation(self, name: str) -> str:
+        """SQL by which any session reads the table, as it is at that time."""
+        place = self.overrides.get(name, "")
+        if isinstance(place, DataFrame):
+            raise MissingSource(f"{name} is a DataFrame, which no other session can read")
+        if place.startswith(CATALOG_PREFIX):
+            return place.removeprefix(CATALOG_PREFIX)
+        return parquet_relation(Folder(self.spark, self._place(name)).path)
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of the Parquet files that land at its path, oldest first."""
         place = self._place(name)

@@ -1,4 +1,4 @@
-"""Views in the session's catalog, through which SQL users and dashboards read stored tables."""
+"""Views in the session's catalog, through which SQL users and dashboards read the models."""
 
 from collections.abc import Sequence
 
@@ -6,19 +6,31 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 
-def point_view(
-    spark: SparkSession, name: str, schema: StructType, paths: Sequence[str], description: str
+def define_view(
+    spark: SparkSession, name: str, schema: StructType, query: str, description: str
 ) -> None:
-    """Create or replace a view of some Parquet folders, with the comments of the schema."""
+    """Create or replace a view of a query, with the column names and comments of the schema."""
     columns = ", ".join(
-        f"`{field.name}` COMMENT {_quoted(field.metadata.get('comment', ''))}" for field in schema
+        f"`{field.name}` COMMENT {quoted(field.metadata.get('comment', ''))}" for field in schema
     )
+    spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) COMMENT {quoted(description)} AS {query}")
+
+
+def point_view(
+    spark: SparkSession, name: str, schema: StructType, paths: Sequence[str], description: str
+) -> None:
+    """Create or replace a view of some Parquet folders."""
     nulls = ", ".join(f"NULL::{f.dataType.simpleString()} AS `{f.name}`" for f in schema)
-    scans = [f"SELECT * FROM parquet.`{path.replace('`', '``')}`" for path in paths]
+    scans = [f"SELECT * FROM {parquet_relation(path)}" for path in paths]
     query = " UNION ALL ".join(scans) or f"SELECT {nulls} LIMIT 0"
-    comment = _quoted(description)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} ({columns}) COMMENT {comment} AS {query}")
+    define_view(spark, name, schema, query, description)
+
+
+def parquet_relation(path: str) -> str:
+    """A Parquet file or folder as SQL names it."""
+    return f"parquet.`{path.replace('`', '``')}`"
 
 
-def _quoted(text: str) -> str:
+def quoted(text: str) -> str:
+    """A text as an SQL literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
