@@ -11,13 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.rows import ad, cost, day, insight, line, named, order, shipment, sponsored
+from tests.rows import ad, cost, day, insight, line, named, order, refund, shipment, sponsored
 from tillbook.advertising.click_model import creative_ctr_model
 from tillbook.customers import buyers, refund_risk
 from tillbook.customers.plain_sql import EXACT_DISTINCT_BUYERS
 from tillbook.finance.plain_sql import SORTED_ORDER_VALUES
 from tillbook.finance.trends import QUANTILES, order_value_quantiles
 from tillbook.functions.dates import business_date
+from tillbook.functions.text import read_time
 from tillbook.halo.budget import budget_reallocation
 from tillbook.halo.lift import halo_causal_lift
 from tillbook.halo.plain_sql import DAILY_SERIES
@@ -25,7 +26,9 @@ from tillbook.halo.response import media_mix_model
 from tillbook.halo.robustness import halo_adjusted, halo_confidence_intervals
 from tillbook.products.forecast import CUT_OFF, product_demand_forecast
 from tillbook.products.plain_sql import DAILY_PRODUCT_UNITS
+from tillbook.settings import Settings
 from tillbook.sources.catalog import Sources
+from tillbook.staging.sales import counted_once
 
 ESTIMATES = (
     order_value_quantiles,
@@ -138,7 +141,7 @@ def test_the_causal_lift_finds_a_planted_effect_that_demand_hides(spark, tables)
     }
     folder = tables(
         raw_insights=[insight("a", n, spend[n]) for n in days],
-        raw_market_shipments=[shipment("m", n, amount) for n, amount in revenue.items()],
+        raw_market_shipments=[shipment(f"m{n}", n, amount) for n, amount in revenue.items()],
         raw_sponsored_reports=[sponsored(n, chance.randrange(100)) for n in days],
     )
     lifts = {row.evidence: row for row in halo_causal_lift(spark, folder).collect()}
@@ -199,6 +202,39 @@ def test_the_forecast_ignores_a_sale_but_not_a_slow_seller(spark, tables):
     assert dict(totals.sum("forecast_units").collect()) == pytest.approx(expected, rel=0.02)
 
 
+def test_a_shop_that_opens_three_days_a_week_is_not_forecast_to_sell_nothing(spark, tables):
+    orders = [order(n, n, lines=[line("tea", 10)]) for n in range(1, 100) if n % 7 < 3]
+    folder = tables(raw_orders=orders, sku_costs=[cost("tea")])
+    forecast = product_demand_forecast(spark, folder, day(100))
+    assert forecast.agg(F.sum("forecast_units")).first()[0] == pytest.approx(120)
+
+
+@pytest.mark.parametrize("job", [halo_causal_lift, budget_reallocation])
+def test_resent_rows_change_neither_the_lift_nor_the_budget(spark, shop, job):
+    once, feeds = Sources(spark, shop), ("raw_insights", "raw_market_shipments")
+    resent = {feed: once[feed].union(once[feed].where(F.xxhash64("*") % 3 == 0)) for feed in feeds}
+    assert_same_rows(job(spark, once.replacing(**resent)).collect(), job(spark, once).collect())
+
+
+def test_the_budget_uses_no_sales_from_after_its_run_date(spark, shop):
+    sources, settings = Sources(spark, shop), Settings(run_date=day(500))
+    is_past = business_date(read_time("purchase_date")) < settings.run_date
+    past = counted_once(sources)["raw_market_shipments"].where(is_past)
+    blind = sources.replacing(raw_market_shipments=past)
+    plans = (budget_reallocation(spark, feeds, settings).collect() for feeds in (sources, blind))
+    assert_same_rows(*plans)
+
+
+def test_a_rare_sku_counts_behind_thousands_of_commoner_ones(spark, tables):
+    everything = [line(f"common-{n}") for n in range(5000)]
+    baskets = [everything] * 6 + [[line("rare")]] * 5 + [[line("plain")]] * 20
+    past = [order(n, lines=lines) for n, lines in enumerate(baskets)]
+    later = [order(n, 700, lines=[line(sku)]) for n, sku in [(100, "rare"), (101, "unseen")]]
+    folder = tables(raw_orders=past + later, raw_refunds=[refund(n, n) for n in range(4, 13)])
+    risk = dict(rows_of(refund_risk.refund_risk_model(spark, folder), "order_id", "risk"))
+    assert risk[100] > risk[101] + 0.02
+
+
 def test_refund_risk_ranks_later_orders(spark, data_dir):
     scored = refund_risk.refund_risk_model(spark, data_dir / "sf0.1").toPandas()
     refunded, kept = scored.refunded.sum(), (~scored.refunded).sum()

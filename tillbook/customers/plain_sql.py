@@ -1,7 +1,7 @@
 """The customer reports in plain DuckDB SQL."""
 
 from tillbook.functions.plain_sql import elements, field, month, ratio
-from tillbook.staging.plain_sql import STAGED
+from tillbook.staging.plain_sql import KNOWN, STAGED
 
 DISCOUNT_CODE_PERFORMANCE = f"""WITH {STAGED},
     coded AS (
@@ -46,8 +46,8 @@ EXACT_DISTINCT_BUYERS = f"""WITH {STAGED},
     JOIN bought ON order_date BETWEEN date - 364 AND date
     GROUP BY date"""
 
-_PLACED = f"""{STAGED},
-    placed AS (FROM clean_orders WHERE customer_id IS NOT NULL AND order_date <= '2026-01-01')"""
+_PLACED = f"""{KNOWN},
+    placed AS (FROM known_orders WHERE customer_id IS NOT NULL AND order_date <= '2026-01-01')"""
 
 CUSTOMER_SEGMENTS = f"""WITH {_PLACED}
     SELECT customer_id, min(order_date) AS first_order, max(order_date) AS last_order,
@@ -64,7 +64,7 @@ FIRST_PRODUCT_RETENTION = f"""WITH {_PLACED},
         SELECT customer_id, list_sort(list(DISTINCT order_date)) AS days FROM placed GROUP BY 1),
     firsts AS (
         SELECT DISTINCT customer_id, sku, days[2] - days[1] AS wait
-        FROM placed JOIN visits USING (customer_id) JOIN clean_line_items USING (order_id)
+        FROM placed JOIN visits USING (customer_id) JOIN known_line_items USING (order_id)
         WHERE placed.order_date = days[1] AND days[1] + 90 <= '2026-01-01')
     SELECT sku, count(*) AS new_customers, count(*) FILTER (WHERE wait <= 90) AS retained,
         retained / new_customers AS retention,

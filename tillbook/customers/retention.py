@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import business_date
 from tillbook.functions.money import fraction, total, totals, whole_totals
-from tillbook.operators.versions import newest_by_id
+from tillbook.runtime import materialize
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.catalog import Source, Sources
 from tillbook.staging import sales, storefront
@@ -63,19 +63,21 @@ def first_product_retention(
     """
     sources, key = Sources.of(spark, source), ["customer_id", "order_date"]
     day = business_date("created_at").alias("order_date")
+    skus = storefront.order_elements("sku")["sku"].alias("skus")
+    orders = _known_buyers(sources, settings.run_date, "line_items")
+    orders = materialize(orders.select("customer_id", day, skus), "orders")
 
     # However often a customer orders, they bring one row per day to the window.
-    days = _known_buyers(sources, settings.run_date, "financial_status").select("customer_id", day)
     in_time = Window.partitionBy("customer_id").orderBy("order_date")
     wait = F.datediff(F.lead("order_date").over(in_time), "order_date")
     firsts = (
-        days.distinct()
+        orders.select(key)
+        .distinct()
         .withColumns({"visit": F.row_number().over(in_time), "wait": wait})
         .where((F.col("visit") == 1) & (F.col("order_date") <= settings.run_date - RETURN_PERIOD))
     )
 
-    orders = _known_buyers(sources, settings.run_date, "line_items")
-    bought = orders.select("customer_id", day, F.inline(storefront.order_elements("sku")))
+    bought = orders.select(*key, F.explode("skus").alias("sku"))
     in_period = F.when(F.col("wait") <= RETURN_PERIOD.days, F.col("wait"))
     return (
         bought.distinct()
@@ -93,4 +95,5 @@ def first_product_retention(
 def _known_buyers(sources: Sources, run_date: date, through: str) -> DataFrame:
     """The newest raw row of each valid order that a known customer placed by the run date."""
     placed = F.col("customer_id").isNotNull() & (business_date("created_at") <= run_date)
-    return newest_by_id(sources["raw_orders"], through).where(storefront.is_valid_order() & placed)
+    orders = sales.orders_as_of(sources, run_date, through)
+    return orders.where(storefront.is_valid_order() & placed)

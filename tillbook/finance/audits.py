@@ -14,7 +14,7 @@ from tillbook.operators.versions import newest_by_id
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.catalog import Source, Sources
 from tillbook.sources.schemas import EXTRACTED_AT
-from tillbook.staging import marketplace, sales, social, storefront
+from tillbook.staging import sales, social, storefront
 
 # The books of a month close at midnight UTC, this many days into the next.
 DAYS_TO_CLOSE = 3
@@ -81,11 +81,9 @@ def pnl_duplicate_impact(spark: SparkSession, source: Source) -> DataFrame:
     The gap between the two is what resent and outdated rows add to the reports.
     """
     sources = Sources.of(spark, source)
-    deduplicated = sources.replacing(
+    deduplicated = sales.counted_once(sources).replacing(
         raw_orders=newest_by_id(sources["raw_orders"], through="total_shipping_price_set"),
         raw_refunds=newest_by_id(sources["raw_refunds"]),
-        raw_market_shipments=marketplace.newest_shipments(sources["raw_market_shipments"]),
-        raw_insights=social.newest_insights(sources["raw_insights"], through="spend"),
     )
     clean_names = {
         "net_revenue": "clean_net_revenue",
@@ -131,9 +129,11 @@ def unpaid_order_aging(
     """The storefront orders that still wait for payment, by state and age at the run date.
 
     Their value is in no report yet, and will land on their own past dates if they are paid. An
-    undated order has a null band; one dated after the run date is in the first.
+    undated order has a null band; one dated after the run date is in the first. Syncs up to the
+    run date count, so an order leaves the report once it is paid.
     """
-    raw = newest_by_id(Sources.of(spark, source)["raw_orders"], through="total_shipping_price_set")
+    sources = Sources.of(spark, source)
+    raw = sales.orders_as_of(sources, settings.run_date, through="total_shipping_price_set")
     is_open = F.isnull("cancelled_at") & F.col("financial_status").isin(*storefront.OPEN_STATES)
     age = F.datediff(F.lit(settings.run_date), "order_date")
     first_band = F.when(age.isNotNull(), AGE_BANDS[0])

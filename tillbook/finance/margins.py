@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import business_date, month_of
+from tillbook.functions.dates import month_of
 from tillbook.functions.money import (
     TOTAL,
     fraction,
@@ -50,10 +50,11 @@ def order_margin(spark: SparkSession, source: Source, settings: Settings = DEFAU
     refunds = storefront.refund_amounts(newest_by_id(sources["raw_refunds"]))
     refunds = refunds.groupBy("order_id").agg(total("refund_amount").alias("refunds"))
 
-    shares = materialize(_spend_per_order(sources), "spend-shares")
+    settled = materialize(costed.join(refunds, "order_id", "left"), "orders")
+    shares = materialize(_spend_per_order(settled, sources), "spend-shares")
     kept = (F.col("net_revenue") - F.col("refunds")).cast("double") / float(1 + settings.tax_rate)
     return (
-        balanced_join(costed.join(refunds, "order_id", "left"), shares, "order_date", "left")
+        balanced_join(settled, shares, "order_date", "left")
         .withColumns({"refunds": or_zero("refunds"), "ad_spend": or_zero("ad_spend")})
         .select("order_id", "order_date", "net_revenue", "refunds", "cogs", "ad_spend")
         .withColumn("margin", kept - F.col("cogs") - F.col("ad_spend"))
@@ -87,10 +88,8 @@ def contribution_margin_monthly(
     return sold.withColumn("margin", margin.cast(TOTAL))
 
 
-def _spend_per_order(sources: Sources) -> DataFrame:
-    states = newest_by_id(sources["raw_orders"], through="financial_status")
-    valid = states.where(storefront.is_valid_order())
-    days = valid.groupBy(business_date("created_at").alias("date")).count()
+def _spend_per_order(orders: DataFrame, sources: Sources) -> DataFrame:
+    days = orders.groupBy(F.col("order_date").alias("date")).count()
     return days.join(daily_spend(sources), "date").select(
         F.col("date").alias("order_date"), fraction("spend", "count").alias("ad_spend")
     )

@@ -2,6 +2,7 @@
 
 from tillbook.functions.plain_sql import decimal, elements, field, integer, month, ratio
 from tillbook.marts.plain_sql import MARTS, daily, monthly
+from tillbook.staging.plain_sql import KNOWN
 
 PNL_LEAKAGE_AUDIT = f"""WITH {MARTS},
     entries(measure, date, amount) AS (
@@ -171,14 +172,14 @@ SORTED_ORDER_VALUES = f"""WITH {MARTS}
         list_sort(list(gross_revenue - discounts)) AS amounts
     FROM sales GROUP BY ALL"""
 
-UNPAID_ORDER_AGING = f"""WITH {MARTS}
+UNPAID_ORDER_AGING = f"""WITH {KNOWN}
     SELECT status,
         CASE WHEN age < 3 THEN 0 WHEN age < 8 THEN 3 WHEN age < 31 THEN 8 WHEN age < 91 THEN 31
             WHEN age >= 91 THEN 91 END AS from_age_days,
         count(*) AS orders, sum(gross_revenue - discounts) AS order_value
-    FROM (SELECT *, DATE '2026-01-01' - order_date AS age FROM clean_all_orders)
+    FROM (SELECT *, DATE '2026-01-01' - order_date AS age FROM known_all_orders)
     WHERE status IN ('pending', 'authorized')
-        AND order_id IN (SELECT id FROM new_orders WHERE cancelled_at IS NULL)
+        AND order_id IN (SELECT id FROM known_versions WHERE cancelled_at IS NULL)
     GROUP BY ALL"""
 
 SETTLEMENT_PAYOUTS = f"""WITH {MARTS}

@@ -15,6 +15,7 @@ from tillbook.operators.regression import Moments
 from tillbook.runtime import materialize, together
 from tillbook.settings import DEFAULTS, Settings
 from tillbook.sources.catalog import Source, Sources
+from tillbook.staging import sales
 
 # A campaign is running if it spent in the last week on record, and is rated by the last four.
 RUNNING_DAYS = 7
@@ -42,11 +43,14 @@ def budget_reallocation(
 
     A campaign's revenue grows as a power of its spend, learnt from its own weeks. A peso is worth
     its recent claimed return plus the marketplace halo that all social spend earns. Money moves,
-    by at most half of a campaign's spend, until no peso would earn more elsewhere.
+    by at most half of a campaign's spend, until no peso would earn more elsewhere. Resent and
+    restated rows count once, and nothing dated from the run date on is used.
     """
     sources = Sources.of(spark, source)
     days, halo = together(
-        spark, lambda: materialize(campaign_days(sources), "campaign-days"), lambda: _halo(sources)
+        spark,
+        lambda: materialize(campaign_days(sources), "campaign-days"),
+        lambda: _halo(sources, settings.run_date),
     )
     days = days.where(F.col("date") < settings.run_date)
     last_day = value_range(days, "date")[1] or settings.run_date
@@ -108,9 +112,10 @@ def response_curves(days: DataFrame, last_day: date) -> DataFrame:
     )
 
 
-def _halo(sources: Sources) -> float:
+def _halo(sources: Sources, run_date: date) -> float:
     """Marketplace revenue per peso of social spend over the week after it; 0 if none is found."""
-    days, terms = revenue_after_spend(sources)
+    days, terms = revenue_after_spend(sales.counted_once(sources))
+    days = days.where(F.col("date") < run_date)
     variables = terms | {"day": F.unix_date("date"), "revenue": F.col("revenue")}
     moments = Moments.of(days, variables, period=month_number("date"))
     fit = moments.detrended("day").fit("revenue", list(terms))

@@ -20,6 +20,7 @@ from tillbook.operators.periods import look_back
 from tillbook.operators.regression import Moments
 from tillbook.runtime import materialize
 from tillbook.sources.catalog import Source, Sources
+from tillbook.staging import sales
 
 # The usual spend is the median of so many days before.
 BASELINE_DAYS = 14
@@ -57,9 +58,10 @@ def halo_causal_lift(spark: SparkSession, source: Source) -> DataFrame:
     which can have caused nothing: the further it is from 0, the less the other rows can be trusted.
 
     `caused_revenue` applies the lift to all spend, which assumes that returns do not diminish. The
-    95% interval comes from how much the months disagree, and needs a year or more of them.
+    95% interval comes from how much the months disagree, and needs a year or more of them. Resent
+    and restated rows count once, in their newest version.
     """
-    moments = _moments(Sources.of(spark, source))
+    moments = _moments(sales.counted_once(Sources.of(spark, source)))
     moments = moments.with_sums(
         {f"{ALL_SHOCKS}_{lag}": [f"{kind}_{lag}" for kind in SHOCKS] for lag in EFFECT_LAGS}
     )

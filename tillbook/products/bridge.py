@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import month_of
 from tillbook.functions.money import TOTAL, rounded_quotient, total, whole_total
 from tillbook.functions.text import read_decimal
+from tillbook.operators.frames import value_range
+from tillbook.runtime import materialize
 from tillbook.sources.catalog import Source, Sources
 from tillbook.staging import storefront
 
@@ -16,6 +18,7 @@ def revenue_bridge_monthly(spark: SparkSession, source: Source) -> DataFrame:
     For a SKU that sold in both months, the volume effect is its change in units at last month's
     average price and the price effect is the rest. The four parts lead exactly from
     `previous_revenue` to `list_revenue`. Lines without a date, quantity or price are left out.
+    A month without lines that follows one with some is listed, as it carries the fall in revenue.
     """
     lines = storefront.sold_lines(Sources.of(spark, source)["raw_orders"], "price")
     priced = lines.withColumn("amount", F.col("quantity") * read_decimal("price"))
@@ -47,4 +50,6 @@ def revenue_bridge_monthly(spark: SparkSession, source: Source) -> DataFrame:
         total(F.when(sold_before & ~sold_now, change)).alias("dropped_skus"),
         total("new").alias("list_revenue"),
     )
-    return months.where("has_lines").drop("has_lines")
+    months = materialize(months, "bridge")
+    _, last = value_range(months.where("has_lines"), "month")
+    return months.where(F.col("month") <= F.lit(last)).drop("has_lines")

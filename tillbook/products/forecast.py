@@ -81,6 +81,7 @@ def _ordinary_days(shop_units: Mapping[int, int], factors: list[float]) -> list[
     """The recent days, since the shop opened, that were no sale."""
     opened = min(shop_units, default=-1)
     sizes = {day: shop_units.get(day, 0) / factors[day % 7] for day in LEVEL_DAYS if day >= opened}
-    usual = max(median(sizes.values()), 0)
+    # Days without sales say nothing about how much is usual on a day with some.
+    usual = median([size for size in sizes.values() if size > 0] or [0])
     most = SALE_FACTOR * usual + CHANCE_DEVIATIONS * math.sqrt(usual + 1)
     return [day for day, size in sizes.items() if size <= most]

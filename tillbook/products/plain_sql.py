@@ -100,4 +100,4 @@ REVENUE_BRIDGE_MONTHLY = f"""WITH {STAGED},
         sum(if(kind = 'kept', new - old - volume, 0)) AS price_effect,
         sum(if(kind = 'new', new - old, 0)) AS new_skus,
         sum(if(kind = 'dropped', new - old, 0)) AS dropped_skus, sum(new) AS list_revenue
-    FROM compared SEMI JOIN sold USING (month) GROUP BY ALL"""
+    FROM compared WHERE month <= (SELECT max(month) FROM sold) GROUP BY ALL"""

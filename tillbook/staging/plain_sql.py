@@ -103,6 +103,15 @@ STAGED = f"""
         FROM {newest("sponsored_rows", "campaign_id, ad_product, date")}
         WHERE campaign_id IS NOT NULL AND ad_product IS NOT NULL AND date IS NOT NULL)"""
 
+_DELIVERED = """(
+    FROM raw_orders UNION ALL
+    FROM raw_order_updates WHERE _airbyte_extracted_at < TIMESTAMP '2026-01-02 06:00:00')"""
+
+# `known_*` holds the orders as they were known at the end of the business day 2026-01-01.
+KNOWN = f"""{STAGED},
+    known_versions AS (FROM {newest(_DELIVERED, "id", BY_UPDATE)} WHERE id IS NOT NULL),
+    {staged("known", "known_versions", "new_refunds", "new_shipments", "new_insights")}"""
+
 STG_ORDERS = f"""WITH {STAGED}
     SELECT order_id, order_number, order_date, status, gross_revenue, discounts, shipping,
         platform, source_row_id

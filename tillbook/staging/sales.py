@@ -1,11 +1,16 @@
-"""Sales of both platforms in one frame."""
+"""Sales of both platforms in one frame, and the feeds without their outdated rows."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import business_date
 from tillbook.functions.money import TOTAL
+from tillbook.operators.versions import newest_by_id
 from tillbook.sources.catalog import Sources
-from tillbook.staging import marketplace, storefront
+from tillbook.sources.schemas import EXTRACTED_AT
+from tillbook.staging import marketplace, social, storefront
 
 
 def order_value() -> Column:
@@ -27,3 +32,20 @@ def sold_lines(sources: Sources) -> DataFrame:
     own = storefront.sold_lines(sources["raw_orders"])
     shipped = marketplace.sold_lines(sources["raw_market_shipments"])
     return own.select(columns).union(shipped.select(columns))
+
+
+def orders_as_of(sources: Sources, run_date: date, through: str | None = None) -> DataFrame:
+    """The newest raw row of each order, over the first load and any syncs up to the run date."""
+    versions = sources["raw_orders"]
+    if sources.has("raw_order_updates"):
+        is_delivered = business_date(EXTRACTED_AT) <= run_date
+        versions = versions.union(sources["raw_order_updates"].where(is_delivered))
+    return newest_by_id(versions, through)
+
+
+def counted_once(sources: Sources) -> Sources:
+    """The sources with only the newest row of each shipped line and of each ad's daily spend."""
+    return sources.replacing(
+        raw_market_shipments=marketplace.newest_shipments(sources["raw_market_shipments"]),
+        raw_insights=social.newest_insights(sources["raw_insights"], through="spend"),
+    )
