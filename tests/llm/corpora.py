@@ -54,7 +54,7 @@ ODD_ROWS = [
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """Rows of an id and a text, as a documents table in several partitions, with further columns."""
+    """Rows of an id and a text, as a table of several partitions and with further columns."""
     docs = small_frame(spark, rows, "doc_id bigint, text string").repartition(3, "doc_id")
     usual = [
         F.lit(None).cast("string").alias("lang"),

@@ -49,7 +49,8 @@ def test_an_edited_notice_is_one_match_and_a_shuffled_one_is_none(spark):
         [word for first in range(27, -1, -3) for word in words[first : first + 3]],
     ]
     rows = [(n, f"{prose(n, 10)} {' '.join(text)} {prose(n)}") for n, text in enumerate(texts)]
-    edited, twice, half, shuffled = (row[2] for row in rows_of(scan_licenses(documents(spark, rows))))
+    scanned = rows_of(scan_licenses(documents(spark, rows)))
+    edited, twice, half, shuffled = (matches for _, _, matches in scanned)
     assert [(m.label, m.start, m.end) for m in edited] == [("mit", 10, 11 + len(words))]
     assert edited[0].score == pytest.approx((len(words) - 1) / (len(words) + 1))
     assert [(m.start, m.score) for m in twice] == [(10, 1.0), (10 + len(words), 1.0)]

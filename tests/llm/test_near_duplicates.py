@@ -86,7 +86,8 @@ def test_groups_are_the_same_with_small_tiles_few_partners_and_no_broadcast(
 def test_every_link_between_different_texts_is_listed(spark, monkeypatch, similarity):
     monkeypatch.setattr(sketch_join, "CHUNK_BYTES", 1000)
     texts = list(dict.fromkeys(text for _, text in families(3)))
-    expected = linked_pairs([shingles(text, similarity.width) for text in texts], similarity.percent)
+    sets = [shingles(text, similarity.width) for text in texts]
+    expected = linked_pairs(sets, similarity.percent)
     found = similar_pairs(documents(spark, list(enumerate(texts))), similarity)
     assert rows_of(found) == in_order(expected)
 

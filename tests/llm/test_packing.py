@@ -59,7 +59,8 @@ def fewest_bins(lengths, capacity):
     best = [(1, 0)]
     for subset in range(1, 2 ** len(lengths)):
         before = [(*best[subset ^ 1 << i], n) for i, n in enumerate(lengths) if subset >> i & 1]
-        best.append(min((b, load + n) if load + n <= capacity else (b + 1, n) for b, load, n in before))
+        after = [(b, load + n) if load + n <= capacity else (b + 1, n) for b, load, n in before]
+        best.append(min(after))
     return best[-1][0]
 
 
@@ -98,9 +99,9 @@ def test_every_id_reaches_exactly_one_sequence(spark, rows):
     assert all(length <= 100 for length in sequence_lengths(placed))
 
     unpacked = [
-        (doc_id, sequence.ids[4 * (end - length) : 4 * end])
-        for sequence in assemble_sequences(placed).collect()
-        for doc_id, length, end in zip(sequence.doc_ids, sequence.lengths, np.cumsum(sequence.lengths))
+        (doc_id, ids[4 * (end - length) : 4 * end])
+        for _, doc_ids, lengths, ids in assemble_sequences(placed).collect()
+        for doc_id, length, end in zip(doc_ids, lengths, np.cumsum(lengths))
     ]
     assert in_order(unpacked) == in_order((piece[0], piece[-1]) for piece in expected)
 

@@ -40,7 +40,7 @@ def test_the_corpus_loses_what_a_plain_walk_removes(spark, corpus, corpus_texts)
     assert len(untouched) > 700 and all(row.text == corpus_texts[row.doc_id] for row in untouched)
 
 
-def test_texts_of_few_sentences_without_any_broadcast(spark, monkeypatch, no_broadcast, tiny_slices):
+def test_texts_of_few_sentences_without_broadcasts(spark, monkeypatch, no_broadcast, tiny_slices):
     monkeypatch.setattr("tillbook.operators.skew.SMALL_TABLE_BYTES", -1)
     sentences = ["Yes. ", "YES.\n", 'Né "à b!" ', "c d\n\n", "E f g h i j? ", "k.l 😀 ", "M n.  "]
     chance, rule = Random(1), SpanRule(sentences=4, least_words=5, enough_words=12)

@@ -62,7 +62,7 @@ def fit_boosted_trees(
         np.zeros(shape, np.intp), np.full(shape, np.inf), np.zeros((trees, 2**depth)), prior
     )
     cuts = [_cuts(column) for column in rows.T]
-    binned = np.array([np.searchsorted(at, column) for at, column in zip(cuts, rows.T, strict=True)])
+    binned = np.array(list(map(np.searchsorted, cuts, rows.T)))
     log_odds = np.full(len(labels), prior)
     for tree in range(trees):
         fitted = _logistic(log_odds)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.corpus import whole_text
+from tillbook.runtime import shuffle_tasks
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -91,7 +92,7 @@ def _example_ends(conversations: DataFrame, target_role: str) -> DataFrame:
     def end_at(turn: Column, place: Column) -> Column:
         return F.when((turn.role == target_role) | (place + 1 == F.size("turns")), place + 1)
 
-    tasks = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(conversations.sparkSession)
     shares = F.sequence(F.lit(1), F.size("ends"), F.lit(EXAMPLES_PER_TASK))
     return (
         conversations.withColumn("ends", F.array_compact(F.transform("turns", end_at)))

@@ -13,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import buffers, cut, map_batches, offsets_of, owners, prepare_workers
+from tillbook.llm.batches import buffers, cut, map_batches, offsets_of, owners
 from tillbook.llm.bin_completion import assign_bins
 from tillbook.llm.byte_pairs import text_encoder
 from tillbook.llm.corpus import numbered, whole_text
 from tillbook.llm.word_cache import TOKEN, framed
+from tillbook.runtime import prepare_workers
 
 SEQUENCE_TOKENS = 2048
 
@@ -96,6 +97,7 @@ def pack_pieces(
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """Each `sequence_id` with its `ids`, and the `doc_ids` and `lengths` of its pieces in order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         placed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
@@ -103,7 +105,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
         )
     )
 

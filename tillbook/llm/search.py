@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import batch_column, map_partitions
-from tillbook.runtime import materialize
+from tillbook.runtime import materialize, shuffle_tasks
 
 # The leading axes are the fewest that hold this share of the candidates' squared length.
 LEADING_ENERGY = 0.9
@@ -84,7 +84,7 @@ def top_inner_products(
     )
 
     group = ("query_block", "shelf", "block")
-    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(queries.sparkSession)
     left, right = (
         side.repartition(tasks, *group).groupBy(*group) for side in (sent_queries, sent_candidates)
     )

@@ -3,7 +3,6 @@
 Every value is made up: it is derived from a row number and has only the form of a credential.
 """
 
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -113,7 +112,7 @@ def _made_of_words() -> dict[str, Column]:
         "password": _one_of(passwords, "password"),
         "placeholder": _one_of([filler, _one_of(PLACEHOLDERS, "text")], "placeholder"),
         "identifier": _one_of(identifiers, "style"),
-        "long_word": _one_of([word, F.upper(word), F.initcap(word), string.ascii_lowercase], "case"),
+        "long_word": _one_of([word, F.upper(word), F.initcap(word)], "case"),
     }
 
 

@@ -18,7 +18,7 @@ from tillbook.llm.batches import count_between, map_batches, offsets_of
 from tillbook.llm.corpus import numbered, text_digest, whole_text
 from tillbook.llm.parity import Similarity, dense_sketch, folded_alike
 from tillbook.operators.skew import balanced_join, lookup_join
-from tillbook.runtime import materialize
+from tillbook.runtime import materialize, shuffle_tasks
 
 # Coarse blocks hold several shingles, so unrelated texts seldom share one. Fine blocks leave a text
 # more of its own, so that it can do without those that boilerplate fills.
@@ -156,7 +156,7 @@ def close_pairs(
     chunk = F.when(is_main, minor + F.pmod(draw, "main_chunks")).otherwise(F.pmod(draw, minor))
     met = F.when(is_main, minor).otherwise(minor + F.col("main_chunks"))
     tile = {"low": F.least("chunk", "met"), "high": F.greatest("chunk", "met")}
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(members.sparkSession)
     pairs = (
         placed.join(sets.select("node", "size", "sketch"), "node")
         .withColumn("chunk", chunk)
