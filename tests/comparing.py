@@ -8,16 +8,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tillbook.sources.schemas import SCHEMAS
-
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def run_sql(folder: Path | str, sql: str) -> duckdb.DuckDBPyConnection:
-    """Run DuckDB SQL over the source tables of a folder."""
+    """Run DuckDB SQL over the tables of a folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    for table in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection.execute(sql)
 
 

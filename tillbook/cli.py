@@ -8,21 +8,18 @@ import argparse
 import dataclasses
 import inspect
 import logging
-import os
 import re
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import SparkSession
-
 from tillbook.incremental.daily import backfill_daily_pnl
 from tillbook.jobs import JOBS
 from tillbook.plans import runs
 from tillbook.plans.build import Build, results_journal
 from tillbook.plans.database import build_in_database
 from tillbook.plans.models import MODELS, TABLES, with_dependents
-from tillbook.runtime import clearing_scratch, local_session
+from tillbook.runtime import clearing_scratch, command_session
 from tillbook.settings import DEFAULTS, BadSettings, Settings
 from tillbook.sources.catalog import MissingSource, Sources
 from tillbook.sources.database import Database
@@ -63,12 +60,12 @@ def _build(options: argparse.Namespace) -> int:
 
 def _resume(options: argparse.Namespace) -> int:
     """Complete a stopped build with the settings that it started with."""
-    return _summarize(Build(_session(), _sources(options), _warehouse(options)).resume())
+    return _summarize(Build(command_session(), _sources(options), _warehouse(options)).resume())
 
 
 def _test(options: argparse.Namespace) -> int:
     """Run the data tests on the models as they stand."""
-    build = Build(_session(), _sources(options), _warehouse(options)).test()
+    build = Build(command_session(), _sources(options), _warehouse(options)).test()
     runs.rule_results(build).show(truncate=False)
     return _status(build)
 
@@ -84,7 +81,7 @@ def _backfill(options: argparse.Namespace) -> int:
 def _database(options: argparse.Namespace) -> int:
     """Build report tables from and into the database that TILLBOOK_JDBC_URL names."""
     database = dataclasses.replace(
-        Database.from_environment(_session()),
+        Database.from_environment(command_session()),
         raw_schema=options.raw_schema,
         raw_names=dict(options.raw_name),
         connections=options.connections,
@@ -97,20 +94,20 @@ def _database(options: argparse.Namespace) -> int:
 
 def _stale(options: argparse.Namespace) -> int:
     """List the folders of old table versions, which can be removed while no job runs."""
-    for path in Warehouse(_session(), options.target).stale_folders():
+    for path in Warehouse(command_session(), options.target).stale_folders():
         print(path)
     return SUCCESS
 
 
 def _load(options: argparse.Namespace) -> int:
     """Load new JSON-lines dumps into raw tables, setting broken lines aside."""
-    load_dump_files(_session(), options.dumps, options.raw_zone).show(truncate=False)
+    load_dump_files(command_session(), options.dumps, options.raw_zone).show(truncate=False)
     return SUCCESS
 
 
 def _run(options: argparse.Namespace) -> int:
     """Run one job, and write its rows or show the first."""
-    job, spark = JOBS[options.job], _session()
+    job, spark = JOBS[options.job], command_session()
     with clearing_scratch(spark):
         warehouse = _warehouse(options)
         results = results_journal(warehouse)
@@ -149,24 +146,17 @@ def _status(build: Build) -> int:
     return SUCCESS if build.passed else TESTS_FAILED
 
 
-def _session() -> SparkSession:
-    """The session that `spark-submit` has configured, or else one on this machine."""
-    if SparkSession.getActiveSession() or "PYSPARK_GATEWAY_PORT" in os.environ:
-        return SparkSession.builder.getOrCreate()
-    return local_session(os.cpu_count() or 1)
-
-
 def _sources(options: argparse.Namespace) -> Sources:
-    sources = Sources(_session(), options.source)
+    sources = Sources(command_session(), options.source)
     if options.raw_zone:
-        sources = RawZone(_session(), options.raw_zone).sources(sources)
+        sources = RawZone(command_session(), options.raw_zone).sources(sources)
     return sources.replacing(**dict(options.table))
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     if options.target is None:
-        return Warehouse.of(_session(), None)
-    return Warehouse(_session(), options.target, options.catalog_schema)
+        return Warehouse.of(command_session(), None)
+    return Warehouse(command_session(), options.target, options.catalog_schema)
 
 
 def _settings(options: argparse.Namespace) -> Settings:
@@ -174,7 +164,7 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 
 def _new_build(options: argparse.Namespace) -> Build:
-    return Build(_session(), _sources(options), _warehouse(options), _settings(options))
+    return Build(command_session(), _sources(options), _warehouse(options), _settings(options))
 
 
 def _tax_rate(text: str) -> Decimal:

@@ -54,6 +54,13 @@ def local_session(cores: int = 8, memory: str = "8g", **settings: str) -> SparkS
     return builder.config(map=defaults | settings).getOrCreate()
 
 
+def command_session() -> SparkSession:
+    """The session that `spark-submit` has configured, or else one on this machine."""
+    if SparkSession.getActiveSession() or "PYSPARK_GATEWAY_PORT" in os.environ:
+        return SparkSession.builder.getOrCreate()
+    return local_session(os.cpu_count() or 1)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
