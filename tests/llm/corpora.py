@@ -4,7 +4,6 @@ import re
 import string
 from random import Random
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,10 +61,3 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
         F.length("text").cast("bigint").alias("n_chars"),
     ]
     return docs.select("*", *usual, *(F.lit(name).alias(name) for name in CLASHING))
-
-
-def sql_rows(folder: str, table: str, sql: str) -> list[tuple]:
-    """The rows of DuckDB SQL over one table of a corpus folder."""
-    connection = duckdb.connect()
-    connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-    return connection.execute(sql).fetchall()

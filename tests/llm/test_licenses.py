@@ -2,8 +2,8 @@
 
 import pytest
 
-from tests.comparing import in_order, rows_of
-from tests.llm.corpora import ODD_ROWS, documents, prose, sql_rows
+from tests.comparing import in_order, rows_of, run_sql
+from tests.llm.corpora import ODD_ROWS, documents, prose
 from tillbook.llm import plain_sql, reports
 from tillbook.llm.license_templates import FAMILY_PHRASES, NOTICE_OPENINGS, Template
 from tillbook.llm.licenses import scan_licenses
@@ -11,7 +11,7 @@ from tillbook.llm.licenses import scan_licenses
 
 def test_the_summary_agrees_with_sql(spark, corpus):
     summary = reports.license_summary(spark, corpus).collect()
-    expected = sql_rows(corpus, "documents", plain_sql.FAMILY_PHRASE_PLACES)
+    expected = run_sql(corpus, plain_sql.FAMILY_PHRASE_PLACES).fetchall()
     assert in_order(row[:6] for row in summary) == in_order(expected)
     assert {row.labels for row in summary} >= {"", "mit", "gpl,gpl-3.0", "cc-by,cc-by-nc"}
     assert all(row.score == bool(row.labels) for row in summary)

@@ -6,8 +6,8 @@ from random import Random
 import numpy as np
 import pytest
 
-from tests.comparing import in_order, rows_of
-from tests.llm.corpora import ODD_ROWS, documents, invented_words, plain_words, prose, sql_rows
+from tests.comparing import assert_matches_sql, in_order, rows_of
+from tests.llm.corpora import ODD_ROWS, documents, invented_words, plain_words, prose
 from tillbook.llm import near_duplicates, plain_sql, reports, sketch_join
 from tillbook.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, similar_pairs
 from tillbook.llm.parity import Similarity, dense_sketch, folded_alike
@@ -30,8 +30,10 @@ def grouped(rows):
     for i, j, *_ in linked_pairs(sets):
         for place in (merged := groups[i] | groups[j]):
             groups[place] = merged
-    for (doc_id, _), own, group in zip(rows, sets, groups):
-        yield doc_id, len(own), min({rows[place][0] for place in group} - {None}, default=None)
+    for (doc_id, text), own, group in zip(rows, sets, groups):
+        ids = {rows[place][0] for place in group} - {None}
+        copies = {rows[place][0] for place in group if rows[place][1] == text} - {None}
+        yield doc_id, len(own), min(ids, default=None), min(copies, default=None)
 
 
 def families(seed):
@@ -50,8 +52,8 @@ def families(seed):
 
 
 def test_the_report_agrees_with_sql(spark, corpus):
-    expected = sql_rows(corpus, "documents", plain_sql.NEAR_DUPLICATE_GROUPS)
-    assert rows_of(reports.near_duplicate_groups(spark, corpus)) == in_order(expected)
+    groups = reports.near_duplicate_groups(spark, corpus)
+    assert assert_matches_sql(groups, corpus, plain_sql.NEAR_DUPLICATE_GROUPS)
 
 
 @pytest.mark.parametrize("percent", [30, 50, 80, 100])

@@ -6,8 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.comparing import in_order, rows_of
-from tests.llm.corpora import sql_rows
+from tests.comparing import assert_matches_sql, in_order, rows_of
 from tillbook.llm import plain_sql, reports, search
 from tillbook.operators.frames import small_frame
 
@@ -26,8 +25,8 @@ def every_pair_scored(queries, candidates, k):
 
 
 def test_the_report_agrees_with_sql(spark, corpus):
-    expected = sql_rows(corpus, "embeddings", plain_sql.NEAREST_VECTORS)
-    assert rows_of(reports.nearest_vectors(spark, corpus)) == in_order(expected)
+    found = reports.nearest_vectors(spark, corpus)
+    assert assert_matches_sql(found, corpus, plain_sql.NEAREST_VECTORS)
 
 
 @pytest.mark.parametrize("block_values", [400, 2**19])

@@ -9,7 +9,8 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.comparing import rows_of
 from tests.llm.corpora import ODD_ROWS, documents, prose
-from tillbook.llm import chat, reports
+from tillbook.llm import reports
+from tillbook.llm.__main__ import main
 from tillbook.llm.corpus import read_table, tokenizer_file
 from tillbook.llm.secret_scan import MASK
 from tillbook.runtime import materialize
@@ -57,13 +58,14 @@ def test_the_sample_corpus_keeps_its_good_documents_once(spark, corpus):
     assert texts.distinct().count() == packed.count() > 0.8 * good.count()
 
 
+def test_a_report_is_written_from_the_command_line(spark, corpus, tmp_path):
+    main(["chat_examples", "--source", corpus, "--output", str(tmp_path / "examples")])
+    written = spark.read.parquet(str(tmp_path / "examples"))
+    assert rows_of(written) == rows_of(reports.chat_examples(spark, corpus))
+
+
 @pytest.mark.parametrize(
-    "job",
-    [
-        reports.license_summary,
-        reports.secret_findings,
-        lambda spark, folder: chat.expand_replies(read_table(spark, folder, "conversations")),
-    ],
+    "job", [reports.license_summary, reports.secret_findings, reports.chat_examples]
 )
 def test_scans_and_chat_formatting_run_no_python(spark, corpus, capsys, job):
     job(spark, corpus).explain()

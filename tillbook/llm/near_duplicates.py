@@ -7,7 +7,7 @@ has an empty set and links to nothing. Equal texts are joined once, through one
 No link is missed; shingles are compared by their 64-bit hashes. See `sketch_join` for the steps.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import sketch_join
@@ -24,12 +24,20 @@ PARTNERS = 32
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Every row's `doc_id`, `n_shingles` and `component_id`: the least id that its links reach.
 
+    `representative_id` is the least id with the very same text, by which `similar_pairs` names it.
     Rows are told apart by their texts, so sharing an id links nothing, and repeated rows are
     repeated. The component of a group without any id is null.
     """
-    rows = _rows_with_keepers(docs, similarity)
-    component = F.when(F.col("n_shingles") > 0, F.col("keeper_id")).otherwise(F.col("doc_id"))
-    return rows.select("doc_id", "n_shingles", component.alias("component_id"))
+
+    def unless_empty(least_id: str) -> Column:
+        return F.when(F.col("n_shingles") > 0, F.col(least_id)).otherwise(F.col("doc_id"))
+
+    return _rows_with_keepers(docs, similarity).select(
+        "doc_id",
+        "n_shingles",
+        unless_empty("keeper_id").alias("component_id"),
+        unless_empty("representative_id").alias("representative_id"),
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -84,6 +92,7 @@ def _rows_with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     grouped = balanced_join(nodes, firsts, "label").select("digest", "first")
     keepers = texts.join(grouped, "digest", "left").select(
         "digest",
+        F.col("doc_id").alias("representative_id"),
         F.coalesce("first.doc_id", "doc_id").alias("keeper_id"),
         F.coalesce("first.digest", "digest").alias("keeper_digest"),
     )

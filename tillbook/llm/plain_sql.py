@@ -47,8 +47,9 @@ windows AS (
     QUALIFY place = 0 OR len(shingle) = 5),
 held AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM windows),
 sets AS (
-    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN held USING (doc_id)
-    GROUP BY doc_id),
+    SELECT doc_id, coalesce(size, 0) AS n_shingles,
+        if(size > 0, min(doc_id) OVER (PARTITION BY text), doc_id) AS representative_id
+    FROM documents LEFT JOIN (SELECT DISTINCT doc_id, size FROM held) USING (doc_id)),
 links AS (
     SELECT a.doc_id, b.doc_id AS other FROM held a JOIN held b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
@@ -56,6 +57,6 @@ links AS (
 reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM sets
     UNION SELECT r.doc_id, l.other FROM reached r JOIN links l ON l.doc_id = r.other)
-SELECT doc_id, n_shingles, min(other) AS component_id
-FROM sets JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
+SELECT doc_id, n_shingles, min(other) AS component_id, representative_id
+FROM sets JOIN reached USING (doc_id) GROUP BY ALL
 """

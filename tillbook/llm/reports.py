@@ -1,7 +1,7 @@
 """Each corpus operator applied to a whole table of a corpus folder, with its usual settings.
 
-The folder holds `documents`, `labels` and `embeddings` as Parquet tables. Where an operator returns
-ids or spans, the report gives counts and checksums of them, which are cheap to store and compare.
+The folder holds `documents`, `labels`, `embeddings` and `conversations` as Parquet tables. Where an
+operator returns ids or spans, a report gives their counts and checksums, for cheap comparison.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,6 +62,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return search.top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
 
 
+def chat_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """One training example for each assistant turn of every conversation."""
+    return chat.expand_replies(read_table(spark, folder, "conversations"))
+
+
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Checksums of each conversation's turns and trainable text, read back from its examples."""
     read_back = chat.expand_replies(turns).select(

@@ -57,7 +57,7 @@ def sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def suspect_texts(signed: DataFrame) -> DataFrame:
-    """Each distinct `digest`, its least `doc_id`, its `copies` and whether it `is_suspect`."""
+    """Each distinct `digest`, its least `doc_id`, and whether it `is_suspect`."""
     holder = F.xxhash64("digest").alias("holder")
     same_key = Window.partitionBy("key")
     sharing = (
@@ -69,10 +69,7 @@ def suspect_texts(signed: DataFrame) -> DataFrame:
         .distinct()
     )
     texts = signed.groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"),
-        F.count("*").alias("copies"),
-        F.max("n_shingles").alias("n_shingles"),
-        F.bool_or("is_suspect").alias("is_suspect"),
+        F.min("doc_id").alias("doc_id"), F.bool_or("is_suspect").alias("is_suspect")
     )
     marked = texts.select("*", holder).join(sharing, "holder", "left")
     marked = marked.withColumn("is_suspect", F.col("is_suspect") | F.col("shares").isNotNull())
