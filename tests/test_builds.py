@@ -11,7 +11,7 @@ from tests.faults import Stopped, stopping_at
 from tests.rows import ad, insight, named, order, shipment
 from tillbook.plans import runs
 from tillbook.plans.build import Build
-from tillbook.plans.models import MODELS, with_dependents
+from tillbook.plans.models import MODELS, needed_columns, with_dependents
 from tillbook.settings import Settings
 from tillbook.sources.catalog import MissingSource, Sources
 from tillbook.sources.warehouse import Warehouse
@@ -29,7 +29,8 @@ def test_a_second_build_replaces_the_first_and_describes_every_model(spark, tabl
     monthly = warehouse["monthly_pnl"].read()
     assert rows_of(monthly, "platform") == [("all_platforms",), ("amazon",)]
     assert all(field.metadata["comment"] for field in monthly.schema)
-    assert {row.model for row in warehouse["data_dictionary"].read().collect()} == set(MODELS)
+    described = {row.relation for row in warehouse["data_dictionary"].read().collect()}
+    assert described == {*MODELS, *needed_columns(MODELS)}
     assert rows_of(spark.sql("SELECT order_id FROM stg_marketplace_orders")) == [("m",)]
     assert not any(name.startswith("stg_") for name in stored_tables(target))
 

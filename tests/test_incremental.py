@@ -169,6 +169,7 @@ def test_a_backfill_replaces_its_range_of_business_dates_and_nothing_else(spark,
     daily = backfill_daily_pnl(spark, now, target, day(2), day(4))
     expected = [(None, 1), (day(1), 1), (day(2), 2), (day(4), 2), (day(5), 1)]
     assert rows_of(daily, "date", "gross_revenue") == expected
+    assert rows_of(spark.table("daily_pnl")) == rows_of(daily)
 
 
 def test_a_backfill_skips_no_row_of_its_range_however_it_is_dated(spark, awkward, empty, target):
