@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from tests.comparing import in_order, rows_of
-from tests.llm.corpora import ODD_ROWS, documents, plain_words, prose
+from tests.llm.corpora import ODD_ROWS, documents, invented_words, plain_words, prose
 from tillbook.llm import reports
 from tillbook.llm.passages import SpanRule, find_repeated_passages, remove_repeated_passages
 
@@ -33,11 +33,40 @@ def words_of(found):
     return [(doc_id, plain_words(text)) for doc_id, text in rows_of(found, "doc_id", "text")]
 
 
-def test_the_corpus_loses_what_a_plain_walk_removes(spark, corpus, corpus_texts):
-    found = reports.repeated_passages(spark, corpus)
-    assert words_of(found) == list(words_left(corpus_texts.items(), SpanRule()))
-    untouched = found.where("removed_chars = 0").collect()
-    assert len(untouched) > 700 and all(row.text == corpus_texts[row.doc_id] for row in untouched)
+def test_the_corpus_loses_the_sentences_that_a_plain_walk_removes(spark, corpus_texts):
+    rows, rule = list(corpus_texts.items()), SpanRule(passage_words=None)
+    found = find_repeated_passages(documents(spark, rows), rule)
+    assert words_of(found) == list(words_left(rows, rule))
+
+
+def test_the_report_cuts_every_long_repeat_and_nothing_new(spark, corpus, corpus_texts):
+    found = {row.doc_id: row for row in reports.repeated_passages(spark, corpus).collect()}
+    seen = set()
+
+    def earlier_runs(words, width):
+        for first in range(len(words) - width + 1):
+            if (run := hash(tuple(words[first : first + width]))) in seen:
+                yield range(first, first + width)
+            seen.add(run)
+
+    for doc_id, text in sorted(corpus_texts.items()):
+        words, cuts = plain_words(text, lower=True), found[doc_id].removed
+        places = [word.start() for word in re.finditer(r"\S+", text)]
+        cut = {n for n, place in enumerate(places) if any(a <= place < b for a, b in cuts)}
+        assert cut <= {n for run in earlier_runs(words, 20) for n in run}
+        assert all(len(cut.intersection(run)) >= 20 for run in earlier_runs(words, 51))
+        assert cut or found[doc_id].text == text
+
+
+def test_a_passage_is_found_however_few_sentences_end_inside_it(spark):
+    chance, rows = Random(2), []
+    for n in range(150):
+        passage = [word + "." * (chance.random() < n / 1000) for word in invented_words(n, 51)]
+        for doc_id in (2 * n, 2 * n + 1):
+            host, place = prose(1000 + doc_id).split(), chance.randrange(61)
+            rows.append((doc_id, " ".join(host[:place] + passage + host[place:])))
+    left = [len(words) for _, words in words_of(find_repeated_passages(documents(spark, rows)))]
+    assert set(left[::2]) == {111} and 60 <= min(left[1::2]) <= max(left[1::2]) <= 91
 
 
 def test_texts_of_few_sentences_without_broadcasts(spark, monkeypatch, no_broadcast, tiny_slices):

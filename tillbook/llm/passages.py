@@ -1,7 +1,8 @@
 """Removing repeated passages from a corpus by sliding spans of sentences.
 
 A span starts at every sentence. Its words are hashed, all spans of the corpus are joined on that
-hash, and the sentences of every occurrence but the first are cut out.
+hash, and the sentences of every occurrence but the first are cut out. Text without enough sentence
+ends for a span gets stand-ins, so that a long passage cannot hide in it.
 
 The first occurrence is an aggregate and the join back is salted, so a passage in a third of all
 documents is no harder than any other. Texts move only if the list of cuts cannot be broadcast.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import batch_column, map_batches, offsets_of, owners
 from tillbook.llm.corpus import unwrapped, whole_text, wrapped
-from tillbook.llm.words import LINE_BREAK, Words, byte_class
+from tillbook.llm.words import LINE_BREAK, Words, byte_class, window_hashes
 from tillbook.operators.frames import computed_once
 from tillbook.operators.skew import balanced_join, lookup_join
 from tillbook.runtime import materialize
@@ -26,6 +27,9 @@ from tillbook.runtime import materialize
 SENTENCE_END = byte_class(b".!?")
 CLOSING_MARK = byte_class(b"\"')]")
 
+# A stand-in is chosen by the hash of so many of its first words.
+OPENING_WORDS = 2
+
 # The id by which rows without one are ordered: after all others.
 LAST_ID = 2**63 - 1
 
@@ -46,24 +50,23 @@ class SpanRule:
             stock phrases are not mistaken for a passage.
         enough_words: A span stops early at this many words, so that a passage of one or two very
             long sentences is found too.
+        passage_words: A repeated passage of this many words is always found, even if it begins and
+            ends inside sentences. Where so many words in a row hold no whole span, a run of two
+            thirds of them stands in for one. With None, only whole sentences are ever removed.
     """
 
     sentences: int = 3
     least_words: int = 20
     enough_words: int = 25
+    passage_words: int | None = 51
 
     def spans(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Each span's text `row`, its `start` and `end` in code points, and its 128-bit hash."""
         words = Words.of(pc.ascii_lower(texts))
-        edges = _sentence_edges(words)
-        first_sentences = np.searchsorted(edges, words.word_offsets)
-        rows, firsts = owners(first_sentences), edges[:-1]
-        by_count = np.arange(len(firsts)) + self.sentences
-        stops = np.minimum(by_count, np.searchsorted(edges, firsts + self.enough_words))
-        stops = np.maximum(stops, np.searchsorted(edges, firsts + self.least_words))
-        fits = stops <= first_sentences[rows + 1]
-        rows, firsts, lasts = rows[fits], firsts[fits], edges[stops[fits]] - 1
-
+        firsts, lasts = self._sentence_runs(words)
+        if self.passage_words:
+            firsts, lasts = np.hstack([(firsts, lasts), self._stand_ins(words, firsts, lasts)])
+        rows = np.searchsorted(words.word_offsets, firsts, side="right") - 1
         continuations = np.flatnonzero(words.data & 0xC0 == 0x80)
         origin, start, end = (
             places - np.searchsorted(continuations, places)
@@ -72,6 +75,34 @@ class SpanRule:
         high, low = _span_hashes(words, firsts, lasts)
         return {"row": rows, "start": start - origin, "end": end - origin, "high": high, "low": low}
 
+    def _sentence_runs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The first and last word of the span from each sentence on, where its text has one."""
+        edges = _sentence_edges(words)
+        first_sentences, firsts = np.searchsorted(edges, words.word_offsets), edges[:-1]
+        by_count = np.arange(len(firsts)) + self.sentences
+        stops = np.minimum(by_count, np.searchsorted(edges, firsts + self.enough_words))
+        stops = np.maximum(stops, np.searchsorted(edges, firsts + self.least_words))
+        fits = stops <= first_sentences[owners(first_sentences) + 1]
+        return firsts[fits], edges[stops[fits]] - 1
+
+    def _stand_ins(
+        self, words: Words, firsts: np.ndarray, lasts: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A run for each stretch without a span inside: the one whose opening hashes lowest.
+
+        That depends on the stretch's own words alone, so every copy of it chooses the same run.
+        """
+        width, words_left = 2 * self.passage_words // 3, words.words_left()
+        stretches = np.flatnonzero(words_left >= self.passage_words)
+        next_span = np.searchsorted(firsts, stretches, side="right")
+        span_ends = np.append(lasts, len(words_left))[next_span]
+        chosen = bare = stretches[span_ends >= stretches + self.passage_words - 1]
+        openings = window_hashes(words.hashes(), words_left, OPENING_WORDS)
+        for shift in range(1, self.passage_words - width + 1):
+            chosen = np.where(openings[bare + shift] < openings[chosen], bare + shift, chosen)
+        chosen = np.unique(chosen)
+        return chosen, chosen + width - 1
+
 
 def find_repeated_passages(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Every row's `doc_id`, the `removed` ranges of its text, and the `text` that is left.
