@@ -75,13 +75,15 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Keep Arrow batches small unless the session has its own size, and let workers find us.
+    """Keep Python workers small, unless the session has settings of its own, and let them find us.
 
     The path only helps executors that see the same checkout; others need the package installed.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     environment = spark.sparkContext.environment
+    # With an allocator of its own, Arrow holds on to memory that NumPy could use next.
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
 
