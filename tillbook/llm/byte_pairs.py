@@ -2,6 +2,7 @@
 
 import functools
 import json
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -9,14 +10,14 @@ from tokenizers import Tokenizer
 
 from tillbook.llm.batches import buffers, cut
 from tillbook.llm.word_cache import TOKEN, WordCache
-from tillbook.llm.words import SPACE, byte_class
+from tillbook.llm.words import byte_class, is_space
 
-LETTER = byte_class(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
-PUNCTUATION = byte_class(b".,;:!?*#$%&")
+is_letter = byte_class(string.ascii_letters.encode())
+is_punctuation = byte_class(b".,;:!?*#$%&")
 
 # The first bytes of the three-byte white space characters of Unicode, and of the two-byte ones.
-WIDE_SPACE_LEAD = byte_class(b"\xe1\xe2\xe3")
-NARROW_SPACE_LEAD = 0xC2
+may_lead_wide_space = byte_class(b"\xe1\xe2\xe3")
+may_lead_narrow_space = byte_class(b"\xc2")
 
 
 class TextEncoder:
@@ -63,10 +64,10 @@ def _begins_word(data: np.ndarray) -> np.ndarray:
     last = np.roll(data, 1)
     maybe_after_space = (
         (last <= ord(" "))
-        | (np.roll(data, 2) == NARROW_SPACE_LEAD)
-        | WIDE_SPACE_LEAD[np.roll(data, 3)]
+        | may_lead_narrow_space(np.roll(data, 2))
+        | may_lead_wide_space(np.roll(data, 3))
     )
-    return (SPACE[data] & ~maybe_after_space) | (PUNCTUATION[data] & LETTER[last])
+    return (is_space(data) & ~maybe_after_space) | (is_punctuation(data) & is_letter(last))
 
 
 def _splits_at_words(definition: dict) -> bool:

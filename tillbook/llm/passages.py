@@ -24,8 +24,8 @@ from tillbook.operators.frames import computed_once
 from tillbook.operators.skew import balanced_join, lookup_join
 from tillbook.runtime import materialize
 
-SENTENCE_END = byte_class(b".!?")
-CLOSING_MARK = byte_class(b"\"')]")
+ends_sentence = byte_class(b".!?")
+is_closing_mark = byte_class(b"\"')]")
 
 # A stand-in is chosen by the hash of so many of its first words.
 OPENING_WORDS = 2
@@ -187,7 +187,7 @@ def _merged_ranges(spans: DataFrame) -> DataFrame:
 def _sentence_edges(words: Words) -> np.ndarray:
     """The number of the first word of each sentence, and the number of all words."""
     last, before_last = words.data[words.ends - 1], words.data[words.ends - 2]
-    is_final = SENTENCE_END[last] | (CLOSING_MARK[last] & SENTENCE_END[before_last])
+    is_final = ends_sentence(last) | (is_closing_mark(last) & ends_sentence(before_last))
     begins = np.append(True, is_final)
     begins[np.searchsorted(words.starts, np.flatnonzero(words.data == LINE_BREAK))] = True
     return np.flatnonzero(begins)

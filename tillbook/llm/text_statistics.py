@@ -45,8 +45,8 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
         "n_words": np.diff(words.word_offsets),
         "word_chars": count_between(begins_character, words.text_offsets),
         **{
-            name: count_between(members[words.data], words.text_offsets)
-            for name, members in COUNTED_CHARACTERS.items()
+            name: count_between(is_member(words.data), words.text_offsets)
+            for name, is_member in COUNTED_CHARACTERS.items()
         },
         **_line_counts(words),
         "n_repeat_words": count_between(repeated, words.word_offsets),

@@ -13,8 +13,8 @@ from tillbook.llm.batches import buffers, cut
 
 TOKEN = np.dtype("<u4")
 
-# Together these bound a worker's cache to about 100 MB.
-CACHED_WORDS = 600_000
+# A worker keeps its cache while it serves other jobs, so these bound it to about 35 MB.
+CACHED_WORDS = 300_000
 CACHED_WORD_BYTES = 24
 
 

@@ -1,5 +1,6 @@
 """The words of a batch of texts, as NumPy arrays over their UTF-8 bytes."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,12 +15,13 @@ LINE_BREAK = ord("\n")
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def byte_class(members: bytes) -> np.ndarray:
-    """A table that tells for each byte value whether it is one of `members`."""
-    return np.isin(np.arange(256), list(members))
+def byte_class(members: bytes) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that tells for each byte of an array whether it is one of `members`."""
+    table = bytes(value in members for value in range(256))
+    return lambda data: np.frombuffer(data.tobytes().translate(table), bool)
 
 
-SPACE = byte_class(b" \t\n\v\f\r")
+is_space = byte_class(b" \t\n\v\f\r")
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ class Words:
     def of(cls, texts: pa.Array) -> "Words":
         data, offsets = buffers(texts)
         data, offsets = np.insert(data, offsets[1:], LINE_BREAK), offsets + np.arange(len(offsets))
-        in_word = ~SPACE[data]
+        in_word = ~is_space(data)
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
         starts, ends = edges[::2], edges[1::2]
         return cls(data, offsets, in_word, starts, ends, np.searchsorted(starts, offsets))
