@@ -40,8 +40,8 @@ def compare_builds(spark: SparkSession, before: Target, after: Target) -> DataFr
     """One row for each report and key whose rows were `added`, `removed` or `changed`.
 
     Repeated rows count, while their order and the time of the build do not. A changed key names the
-    columns whose values differ. The differing rows themselves are left in the session's views
-    `diff_<report>`, each with how often it occurs before and after.
+    columns whose values differ, which is all of them if its number of rows does. The differing rows
+    are left in the session's views `diff_<report>`, with how often each occurs before and after.
     """
     builds = Warehouse.of(spark, before), Warehouse.of(spark, after)
     changes = []
@@ -63,7 +63,7 @@ def _counted(before: DataFrame, after: DataFrame) -> DataFrame:
 def _changed_keys(counted: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """Count each column's values on their own, since rows can differ where no column does."""
     sums = [F.sum(side).alias(side) for side in SIDES]
-    compared = [name for name in counted.columns if name not in key + SIDES]
+    compared = [name for name in counted.columns if name not in SIDES]
     as_text = [F.col(name).cast("string").alias(name) for name in compared]
     has_change = F.bool_or("has_change").alias("has_change")
     keys = (
