@@ -136,6 +136,16 @@ def test_only_a_materialized_frame_can_be_discarded(spark):
     assert not any(shared.glob("*-passing-*"))
 
 
+def test_only_the_result_of_a_computation_stays_stored(spark):
+    def compute():
+        others.extend(runtime.together(spark, lambda: runtime.materialize(spark.range(2), "other")))
+        return runtime.materialize(spark.range(9), "on-the-way").where("id < 3")
+
+    shared, others = Path(spark.conf.get(runtime.SHARED_FOLDER_SETTING)), []
+    assert runtime.materialize_alone(compute, "result").count() == 3
+    assert others[0].count() == 2 and not any(shared.glob("*-on-the-way-*"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"

@@ -9,7 +9,7 @@ from tillbook.operators.frames import near_values
 from tillbook.operators.periods import state_periods
 from tillbook.operators.skew import lookup_join
 from tillbook.operators.versions import newest
-from tillbook.runtime import materialize
+from tillbook.runtime import materialize, temporary_tables
 from tillbook.sources.catalog import Source, Sources
 from tillbook.sources.schemas import ORDER_FEEDS, columns_through
 from tillbook.sources.warehouse import StoredTable, Target, Warehouse
@@ -49,6 +49,7 @@ def _apply(rows: DataFrame, feed: str, versions: StoredTable, history: StoredTab
         _refit(batch, versions.read(), history)
 
 
+@temporary_tables()
 def _refit(batch: Batch, versions: DataFrame, history: StoredTable) -> None:
     """Fit the batch's orders again, rewriting only the days on which a changed period begins."""
     begins, key = F.col("valid_from").cast("date"), ["order_id", "valid_from"]

@@ -11,7 +11,7 @@ from tillbook.functions.dates import day_name, days_named, month_names
 from tillbook.operators.frames import near_values, stacked
 from tillbook.operators.skew import lookup_join
 from tillbook.operators.versions import newest
-from tillbook.runtime import materialize
+from tillbook.runtime import materialize, temporary_tables
 from tillbook.sources.warehouse import StoredTable
 
 
@@ -34,6 +34,7 @@ class MergedTable:
     day: Column
     day_is_in_key: bool = False
 
+    @temporary_tables()
     def merge(self, batch: DataFrame, **notes: Any) -> None:
         """Insert or update the batch's rows. Rows with a null in the key are left out."""
         changes = materialize(newest(batch.dropna(subset=list(self.key)), self.key), "arrivals")

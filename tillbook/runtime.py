@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import TypeVar
 from weakref import WeakKeyDictionary
@@ -34,6 +35,9 @@ _scratch_scopes: list[list[str]] = []
 # The name of the folder that `materialize` made for each frame.
 _folder_names: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# What this thread has materialized in its innermost `temporary_tables` block.
+_temporary: ContextVar[list[DataFrame]] = ContextVar("temporary")
+
 
 def local_session(cores: int = 8, memory: str = "8g", **settings: str) -> SparkSession:
     """A single-machine session, for development and tests."""
@@ -138,9 +142,31 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     frame.write.parquet(path)
     stored = spark.read.schema(frame.schema).parquet(path)
     _folder_names[stored] = path.rpartition("/")[2]
+    _temporary.get([]).append(stored)
     return stored
 
 
+def materialize_alone(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Like `materialize`, and free the tables that `compute` stored on the way to its result."""
+    with temporary_tables():
+        stored = materialize(compute(), label)
+        _temporary.get().remove(stored)
+    _temporary.get([]).append(stored)
+    return stored
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Discard at the end of the block what this thread materializes inside it."""
+    made: list[DataFrame] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        discard(*(frame for frame in made if frame in _folder_names))
+
+
 def discard(*frames: DataFrame) -> None:
     """Free the space of frames that `materialize` returned and that nothing will read again."""
     for frame in frames:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.frames import stacked
 from tillbook.operators.skew import balanced_join, lookup_join, multiplying_join
-from tillbook.runtime import materialize
+from tillbook.runtime import materialize, temporary_tables
 from tillbook.sources.catalog import Source, Sources
 from tillbook.sources.warehouse import Target, Warehouse
 from tillbook.streaming.sinks import CATCH_UP, Pace, run_stream
@@ -33,6 +33,7 @@ def stream_refund_order_match(
     sources, warehouse = Sources.of(spark, source), Warehouse.of(spark, target)
     orders, matches = warehouse["refund_matches_orders"], warehouse["refund_matches"]
 
+    @temporary_tables()
     def apply(events: DataFrame, _: int) -> None:
         arrived = events.select(_period("ordered_at"), _period("refunded_at")).distinct().collect()
         redone = {refunded for _, refunded in arrived if refunded is not None}
