@@ -22,7 +22,7 @@ from tillbook.llm.corpus import unwrapped, whole_text, wrapped
 from tillbook.llm.words import LINE_BREAK, Words, byte_class, window_hashes
 from tillbook.operators.frames import computed_once
 from tillbook.operators.skew import balanced_join, lookup_join
-from tillbook.runtime import materialize
+from tillbook.runtime import discard, materialize, materialize_alone
 
 ends_sentence = byte_class(b".!?")
 is_closing_mark = byte_class(b"\"')]")
@@ -140,7 +140,7 @@ def _with_cuts(docs: DataFrame, rule: SpanRule) -> DataFrame:
         pairs = zip(texts.to_pylist(), ranges.to_pylist(), strict=True)
         return pa.array([text and _without(text, removed) for text, removed in pairs], pa.string())
 
-    cuts = _merged_ranges(_later_spans(docs, rule))
+    cuts = materialize_alone(lambda: _merged_ranges(_later_spans(docs, rule)), "cuts")
     rows = lookup_join(wrapped(docs, *_document_key()), cuts, DOCUMENT, "left")
     affected_text = F.when(F.col("removed").isNotNull(), whole_text("doc.text"))
     left = batch_column(docs.sparkSession, remainders, "string", affected_text, F.col("removed"))
@@ -158,20 +158,21 @@ def _later_spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
     spans = map_batches(docs.select(*_document_key(), whole_text()), spans_of, schema)
     spans = materialize(spans, "spans")
     # Half of the hash is enough to set aside the great majority of spans, which occur once.
-    halves = spans.groupBy("high").count().where("count > 1").select("high")
-    repeated = lookup_join(spans, materialize(halves, "repeated-halves"), "high", "semi")
-    repeated = materialize(repeated, "repeated-spans")
+    halves = materialize(spans.groupBy("high").count().where("count > 1"), "repeated-halves")
+    repeated = materialize(balanced_join(spans, halves, "high", "semi", "count"), "repeated-spans")
+    discard(spans, halves)
 
-    place = F.struct(*DOCUMENT, "start")
-    firsts = materialize(repeated.groupBy("high", "low").agg(F.min(place).alias("first")), "firsts")
-    return balanced_join(repeated, firsts, ["high", "low"]).where(place != F.col("first"))
+    place, key = F.struct(*DOCUMENT, "start"), ["high", "low"]
+    firsts = repeated.groupBy(key).agg(F.min(place).alias("first"), F.count("*").alias("count"))
+    met = balanced_join(repeated, materialize(firsts, "firsts"), key, counted_in="count")
+    return met.where(place != F.col("first"))
 
 
 def _merged_ranges(spans: DataFrame) -> DataFrame:
     """The `removed` ranges of each document, with overlapping spans made one."""
     in_order = Window.partitionBy(*DOCUMENT).orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    ranges = (
+    return (
         spans.select(*DOCUMENT, "start", "end")
         .distinct()
         .withColumn("is_apart", F.col("start") > reached)
@@ -181,7 +182,6 @@ def _merged_ranges(spans: DataFrame) -> DataFrame:
         .groupBy(*DOCUMENT)
         .agg(F.sort_array(F.collect_list("cut")).alias("removed"))
     )
-    return materialize(ranges, "cuts")
 
 
 def _sentence_edges(words: Words) -> np.ndarray:
