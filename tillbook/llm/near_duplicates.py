@@ -15,7 +15,7 @@ from tillbook.llm.corpus import text_digest, unwrapped, wrapped
 from tillbook.llm.parity import Similarity
 from tillbook.operators.graphs import connected_components
 from tillbook.operators.skew import balanced_join, lookup_join
-from tillbook.runtime import materialize
+from tillbook.runtime import materialize, materialize_alone
 
 # How many partners a text proposes at first, and the factor by which each further pass raises it.
 PARTNERS = 32
@@ -82,6 +82,10 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
 def _rows_with_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Every row with the id and the text digest of the first row of its group."""
+    return materialize_alone(lambda: _find_keepers(docs, similarity), "groups")
+
+
+def _find_keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
     signed = sketch_join.sign(docs, similarity)
     texts = sketch_join.suspect_texts(signed)
     sets = sketch_join.sketch_sets(docs, texts, similarity)
