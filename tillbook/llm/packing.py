@@ -1,9 +1,9 @@
 """Packing tokenized documents into as few training sequences as possible.
 
 Only a document that is longer than a sequence is cut. Its full pieces are sequences as they stand.
-All other pieces are dealt by hash into pools of a bounded size, and each pool is packed by bin
-completion. A pool is a random sample of the lengths, so it packs about as tightly as the whole
-corpus would, apart from its one last sequence.
+The lengths of all other pieces are dealt by hash into pools of a bounded size, and each pool is
+packed by bin completion. Every pool has the same mix of lengths, so it packs about as tightly as
+the whole corpus would, apart from its one last sequence.
 """
 
 from pathlib import Path
@@ -85,12 +85,16 @@ def pack_pieces(
 
     full = rows.where(~is_short).selectExpr("given", "number AS sequence_id", "0L AS offset")
     pools = max(-(-short_pieces // pool_pieces), 1)
-    packed = (
+    places = (
         rows.where(is_short)
-        .withColumn("pool", F.pmod(F.xxhash64("number"), F.lit(pools)))
+        .select("number", "length", F.pmod(F.xxhash64("number"), F.lit(pools)).alias("pool"))
         .groupBy("pool")
-        .applyInArrow(lambda pool: _pack_pool(pool, capacity, steps_per_piece), full.schema)
+        .applyInArrow(
+            lambda pool: _pack_pool(pool, capacity, steps_per_piece),
+            "number bigint, sequence_id bigint, offset bigint",
+        )
     )
+    packed = rows.where(is_short).join(places, "number").select(full.columns)
     return full.union(packed).select("given.*", "sequence_id", "offset")
 
 
@@ -112,17 +116,11 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 def _pack_pool(pool: pa.Table, capacity: int, steps_per_piece: int) -> pa.Table:
     """Place one pool. Its rows are taken in a fixed order, so a retry gives the same sequences."""
-    by_number = np.argsort(pool["number"].to_numpy())
-    numbers, lengths = (pool[name].to_numpy()[by_number] for name in ("number", "length"))
+    pool = pool.sort_by("number")
+    lengths = pool["length"].to_numpy()
     bins = np.array(assign_bins(lengths.tolist(), capacity, steps_per_piece * len(pool)))
     by_bin = np.argsort(bins, kind="stable")
-    first_in_bin = np.searchsorted(bins[by_bin], bins[by_bin])
-    edges = offsets_of(lengths[by_bin])
-    as_given = np.argsort(by_number[by_bin])
-    return pa.table(
-        {
-            "given": pool["given"],
-            "sequence_id": numbers[by_bin][first_in_bin][as_given],
-            "offset": (edges[:-1] - edges[first_in_bin])[as_given],
-        }
-    )
+    numbers, edges = pool["number"].to_numpy()[by_bin], offsets_of(lengths[by_bin])
+    first = np.searchsorted(bins[by_bin], bins[by_bin])
+    offsets = edges[:-1] - edges[first]
+    return pa.table({"number": numbers, "sequence_id": numbers[first], "offset": offsets})
