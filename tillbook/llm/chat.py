@@ -17,7 +17,7 @@ from tillbook.runtime import shuffle_tasks
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
-# The examples of a conversation grow with the square of its length, so tasks share them out.
+# The examples of a conversation grow with the square of its length, so tasks share a long one.
 EXAMPLES_PER_TASK = 16
 
 
@@ -92,15 +92,20 @@ def _example_ends(conversations: DataFrame, target_role: str) -> DataFrame:
     def end_at(turn: Column, place: Column) -> Column:
         return F.when((turn.role == target_role) | (place + 1 == F.size("turns")), place + 1)
 
-    tasks = shuffle_tasks(conversations.sparkSession)
+    ends = F.array_compact(F.transform("turns", end_at))
+    whole = conversations.withColumns({"ends": ends, "all_turns": F.size("turns")})
+    is_long = F.size("ends") > EXAMPLES_PER_TASK
     shares = F.sequence(F.lit(1), F.size("ends"), F.lit(EXAMPLES_PER_TASK))
-    return (
-        conversations.withColumn("ends", F.array_compact(F.transform("turns", end_at)))
+    shared_out = (
+        whole.where(is_long)
         .withColumn("share", F.explode(shares))
         .withColumn("ends", F.slice("ends", F.col("share"), EXAMPLES_PER_TASK))
-        .withColumn("all_turns", F.size("turns"))
         .withColumn("turns", F.slice("turns", 1, F.array_max("ends")))
-        .repartition(tasks, "conv_id", "share")
+        .repartition(shuffle_tasks(conversations.sparkSession), "conv_id", "share")
+    )
+    return (
+        whole.where(~is_long)
+        .union(shared_out.drop("share"))
         .withColumn("written", F.transform("turns", _write_turn))
         .withColumn("n_turns", F.explode("ends"))
     )
