@@ -15,6 +15,7 @@ from tillbook.incremental.batches import pending_batches
 from tillbook.incremental.daily import backfill_daily_pnl, daily_pnl_incremental_refresh
 from tillbook.incremental.history import order_status_history
 from tillbook.marts.plain_sql import DAILY_PNL
+from tillbook.operators.versions import newest
 from tillbook.plans.publish import daily_pnl
 from tillbook.settings import BadSettings, Settings
 from tillbook.sources.catalog import Sources
@@ -88,13 +89,19 @@ def test_a_merge_touches_only_the_days_that_an_order_leaves_and_enters(spark, ta
     orders.merge(sources["raw_orders"])
     other_days = [str(day(2)), str(day(3))]
     untouched = orders.table.paths(other_days)
-    with patch.object(merging, "newest", wraps=merging.newest) as newest:
+    compared = set()
+
+    def watched_newest(rows, *arguments, **aggregates):
+        compared.update(row.id for row in rows.collect())
+        return newest(rows, *arguments, **aggregates)
+
+    with patch.object(merging, "newest", watched_newest):
         orders.merge(sources["raw_order_updates"])
 
     assert sorted(orders.days_changed_since(1)) == [str(day(1)), str(day(4))]
     assert orders.table.paths(other_days) == untouched != []
     assert rows_of(orders.table.read(), "created_at") == [(noon(on),) for on in (1, 2, 3, 4)]
-    assert all(call.args[0].where("id = 3").isEmpty() for call in newest.call_args_list)
+    assert compared == {1, 2, 4}
 
 
 def test_replayed_rows_rewrite_nothing(spark, tables, target):
