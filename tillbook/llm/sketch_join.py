@@ -9,6 +9,8 @@
 5. `verified` intersects the shingles of the pairs that are left.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -25,9 +27,14 @@ from tillbook.runtime import materialize, shuffle_tasks
 SCREEN_FINENESS = 1.4
 JOIN_FINENESS = 2.0
 
-# A tile compares two chunks of a circle, each with about this many bytes of sketches.
+# A tile compares two chunks of a circle. Within these sizes, chunks are made small enough for one
+# circle to keep all tasks busy.
+LEAST_CHUNK_BYTES = 2**15
 CHUNK_BYTES = 2**18
 
+# What a member takes in a tile besides its sketch.
+MEMBER_BYTES = 64
+
 
 def sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Every row's `doc_id`, text `digest`, `n_shingles` and screening `keys`, stored.
@@ -143,9 +150,9 @@ def close_pairs(
         partners: If given, a node proposes only so many of its closest partners in each tile, and
             `has_more` tells that it held some back.
     """
-    sized = members.join(sets.select("node", F.length("sketch").alias("bytes")), "node")
-    sized = materialize(sized, "members")
-    placed = balanced_join(sized, _chunk_counts(sized), "leader")
+    tasks, size = shuffle_tasks(members.sparkSession), F.length("sketch") + MEMBER_BYTES
+    sized = materialize(members.join(sets.select("node", size.alias("bytes")), "node"), "members")
+    placed = balanced_join(sized, _chunk_counts(sized, tasks), "leader")
 
     # The largest label of a circle fills the last chunks, which need not meet each other.
     is_main = F.col("label") == F.col("main_label")
@@ -153,7 +160,6 @@ def close_pairs(
     chunk = F.when(is_main, minor + F.pmod(draw, "main_chunks")).otherwise(F.pmod(draw, minor))
     met = F.when(is_main, minor).otherwise(minor + F.col("main_chunks"))
     tile = {"low": F.least("chunk", "met"), "high": F.greatest("chunk", "met")}
-    tasks = shuffle_tasks(members.sparkSession)
     pairs = (
         placed.join(sets.select("node", "size", "sketch"), "node")
         .withColumn("chunk", chunk)
@@ -200,17 +206,19 @@ def _screening_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
     return np.concatenate([np.empty(0, np.int64), *fullest])
 
 
-def _chunk_counts(sized: DataFrame) -> DataFrame:
+def _chunk_counts(sized: DataFrame, tasks: int) -> DataFrame:
     """For each circle of several labels, its `main_label` and the chunks of it and of the rest."""
     labels = sized.groupBy("leader", "label").agg(F.sum("bytes").alias("bytes"))
     totals = labels.groupBy("leader").agg(
         F.max(F.struct("bytes", "label")).alias("main"), F.sum("bytes").alias("bytes")
     )
+    share = F.col("bytes") / math.sqrt(tasks)
+    chunk = F.least(F.greatest(share, F.lit(LEAST_CHUNK_BYTES)), F.lit(CHUNK_BYTES))
     counts = totals.select(
         "leader",
         F.col("main.label").alias("main_label"),
-        F.ceil(F.col("main.bytes") / CHUNK_BYTES).alias("main_chunks"),
-        F.ceil((F.col("bytes") - F.col("main.bytes")) / CHUNK_BYTES).alias("minor_chunks"),
+        F.ceil(F.col("main.bytes") / chunk).alias("main_chunks"),
+        F.ceil((F.col("bytes") - F.col("main.bytes")) / chunk).alias("minor_chunks"),
     )
     return materialize(counts.where("minor_chunks > 0"), "chunks")
 
