@@ -71,5 +71,11 @@ def test_the_examples_of_a_long_conversation_are_made_by_several_tasks(spark):
     assert len(tasks) == 75 and len(set(tasks)) > 1
 
 
+def test_unshared_examples_are_grouped_again_without_a_shuffle(spark, capsys):
+    examples = chat.expand_replies(turns_table(spark, ODD_TURNS).repartition(3))
+    examples.where("NOT is_shared").groupBy("conv_id").agg(F.max("text")).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_no_conversations(spark):
     assert chat_round_trip(turns_table(spark, [])).collect() == []

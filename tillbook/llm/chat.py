@@ -29,6 +29,9 @@ def expand_replies(turns: DataFrame, target_role: str = "assistant") -> DataFram
     `loss_length`. A conversation that does not end with a reply gets one more example, whole and
     with an empty span, so that no turn is lost; `is_reply` is false for it.
 
+    Examples stay in the task of their conversation, unless it is so long that it `is_shared` by
+    several tasks. Grouping the others by `conv_id` again therefore costs no shuffle.
+
     Turns are ordered by `turn` with nulls last, then by role and text. Repeated rows are repeated
     turns, a null role or text is empty, and rows without a `conv_id` form one conversation. The
     last example holds its whole conversation, so a conversation has to fit in one row.
@@ -47,6 +50,7 @@ def expand_replies(turns: DataFrame, target_role: str = "assistant") -> DataFram
         F.col("n_turns").cast("bigint"),
         is_reply.alias("is_reply"),
         (F.col("n_turns") == F.col("all_turns")).alias("is_whole"),
+        "is_shared",
         F.array_join(F.slice("written", 1, F.col("n_turns")), "").alias("text"),
         F.when(is_reply, F.length(escape(last.text))).otherwise(0).alias("loss_length"),
     )
@@ -105,7 +109,8 @@ def _example_ends(conversations: DataFrame, target_role: str) -> DataFrame:
     )
     return (
         whole.where(~is_long)
-        .union(shared_out.drop("share"))
+        .withColumn("is_shared", F.lit(False))
+        .union(shared_out.drop("share").withColumn("is_shared", F.lit(True)))
         .withColumn("written", F.transform("turns", _write_turn))
         .withColumn("n_turns", F.explode("ends"))
     )

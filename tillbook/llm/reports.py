@@ -69,29 +69,10 @@ def chat_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Checksums of each conversation's turns and trainable text, read back from its examples."""
-    read_back = chat.expand_replies(turns).select(
-        "conv_id",
-        F.when(F.col("is_whole"), chat.parse_turns(F.col("text"))).alias("turns"),
-        F.struct("n_turns", chat.trainable_text().alias("text")).alias("reply"),
-        F.length("text").alias("chars"),
-    )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    conversations = read_back.groupBy("conv_id").agg(
-        F.max(F.array_size("turns")).cast("bigint").alias("n_turns"),
-        F.max(F.sha2(F.array_join(lines, ""), 256)).alias("turns_sha256"),
-        F.array_join(F.sort_array(F.collect_list("reply")).getField("text"), "").alias("replies"),
-        F.sum("chars").alias("formatted_chars"),
-        F.count("*").alias("n_examples"),
-    )
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        "turns_sha256",
-        F.length("replies").cast("bigint").alias("loss_chars"),
-        F.sha2("replies", 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_examples",
-    )
+    examples = chat.expand_replies(turns)
+    # Read apart, only the examples of long conversations are shuffled a second time.
+    unshared, shared = examples.where("NOT is_shared"), examples.where("is_shared")
+    return _conversation_checksums(unshared).union(_conversation_checksums(shared))
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,3 +126,29 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = find_repeated_passages(read_table(spark, folder, "documents"))
     removed = F.aggregate("removed", F.lit(0), lambda chars, cut: chars + cut.end - cut.start)
     return found.select("doc_id", "text", removed.cast("bigint").alias("removed_chars"), "removed")
+
+
+def _conversation_checksums(examples: DataFrame) -> DataFrame:
+    read_back = examples.select(
+        "conv_id",
+        F.when(F.col("is_whole"), chat.parse_turns(F.col("text"))).alias("turns"),
+        F.struct("n_turns", chat.trainable_text().alias("text")).alias("reply"),
+        F.length("text").alias("chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    conversations = read_back.groupBy("conv_id").agg(
+        F.max(F.array_size("turns")).cast("bigint").alias("n_turns"),
+        F.max(F.sha2(F.array_join(lines, ""), 256)).alias("turns_sha256"),
+        F.array_join(F.sort_array(F.collect_list("reply")).getField("text"), "").alias("replies"),
+        F.sum("chars").alias("formatted_chars"),
+        F.count("*").alias("n_examples"),
+    )
+    return conversations.select(
+        "conv_id",
+        "n_turns",
+        "turns_sha256",
+        F.length("replies").cast("bigint").alias("loss_chars"),
+        F.sha2("replies", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_examples",
+    )
