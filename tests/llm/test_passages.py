@@ -66,7 +66,28 @@ def test_a_passage_is_found_however_few_sentences_end_inside_it(spark):
             host, place = prose(1000 + doc_id).split(), chance.randrange(61)
             rows.append((doc_id, " ".join(host[:place] + passage + host[place:])))
     left = [len(words) for _, words in words_of(find_repeated_passages(documents(spark, rows)))]
-    assert set(left[::2]) == {111} and 60 <= min(left[1::2]) <= max(left[1::2]) <= 91
+    assert set(left[::2]) == {111} and 60 <= min(left[1::2]) <= max(left[1::2]) <= 64
+
+
+def test_a_cut_ends_where_its_passage_does(spark, monkeypatch, no_broadcast, tiny_slices):
+    monkeypatch.setattr("tillbook.operators.skew.SMALL_TABLE_BYTES", -1)
+    passage = f"énd 😀 of one. {prose(0, 30)} Start of\tthe next"
+    rows = {
+        (1, f"The {passage} sentence."): f"The {passage} sentence.",
+        **{(n, f"Où {n} {passage} {n} là."): f"Où {n} {n} là." for n in range(2, 40)},
+        (40, f"Just one. {prose(0, 30)} Start of something."): "Just one. Start of something.",
+        (41, f"{prose(0, 30)} START OF THE day."): "day.",
+        (None, f"A {prose(0, 30)} START OF THE day."): "A",
+    }
+    found = find_repeated_passages(documents(spark, [*rows, *rows]))
+    expected = [(doc_id, left) for (doc_id, _), left in rows.items()]
+    assert rows_of(found, "doc_id", "text") == in_order(2 * expected)
+
+
+def test_a_text_that_repeats_itself_keeps_its_first_round(spark):
+    round_ = " ".join(invented_words(1, 70))
+    found = find_repeated_passages(documents(spark, [(1, " ".join(4 * [round_]))]))
+    assert found.first().text == round_
 
 
 def test_texts_of_few_sentences_without_broadcasts(spark, monkeypatch, no_broadcast, tiny_slices):

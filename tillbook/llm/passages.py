@@ -2,10 +2,11 @@
 
 A span starts at every sentence. Its words are hashed, all spans of the corpus are joined on that
 hash, and the sentences of every occurrence but the first are cut out. Text without enough sentence
-ends for a span gets stand-ins, so that a long passage cannot hide in it.
+ends for a span gets stand-ins, so that a long passage cannot hide in it, and `margins` follows each
+cut to where its passage really begins and ends.
 
 The first occurrence is an aggregate and the join back is salted, so a passage in a third of all
-documents is no harder than any other. Texts move only if the list of cuts cannot be broadcast.
+documents is no harder than any other. Texts move only if the lists of cuts cannot be broadcast.
 """
 
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import batch_column, map_batches, offsets_of, owners
 from tillbook.llm.corpus import unwrapped, whole_text, wrapped
+from tillbook.llm.margins import DOCUMENT, shared_margins
 from tillbook.llm.words import LINE_BREAK, Words, byte_class, window_hashes
 from tillbook.operators.frames import computed_once
 from tillbook.operators.skew import balanced_join, lookup_join
@@ -33,8 +35,6 @@ OPENING_WORDS = 2
 # The id by which rows without one are ordered: after all others.
 LAST_ID = 2**63 - 1
 
-DOCUMENT = ["order_id", "text_hash"]
-
 
 @dataclass(frozen=True)
 class SpanRule:
@@ -52,7 +52,9 @@ class SpanRule:
             long sentences is found too.
         passage_words: A repeated passage of this many words is always found, even if it begins and
             ends inside sentences. Where so many words in a row hold no whole span, a run of two
-            thirds of them stands in for one. With None, only whole sentences are ever removed.
+            thirds of them stands in for one. Words that stand beside both a cut and its first
+            occurrence go too, if they are three or more or reach the edge of the text. With None,
+            only whole sentences are ever removed.
     """
 
     sentences: int = 3
@@ -140,47 +142,60 @@ def _with_cuts(docs: DataFrame, rule: SpanRule) -> DataFrame:
         pairs = zip(texts.to_pylist(), ranges.to_pylist(), strict=True)
         return pa.array([text and _without(text, removed) for text, removed in pairs], pa.string())
 
-    cuts = materialize_alone(lambda: _merged_ranges(_later_spans(docs, rule)), "cuts")
+    keyed_texts = docs.select(*_document_key(), whole_text())
+    cuts = materialize_alone(lambda: _cuts(keyed_texts, rule), "cuts")
     rows = lookup_join(wrapped(docs, *_document_key()), cuts, DOCUMENT, "left")
     affected_text = F.when(F.col("removed").isNotNull(), whole_text("doc.text"))
     left = batch_column(docs.sparkSession, remainders, "string", affected_text, F.col("removed"))
     return computed_once(rows, "doc", "removed", left.alias("remainder"))
 
 
-def _later_spans(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """The spans that equal an earlier one."""
+def _cuts(texts: DataFrame, rule: SpanRule) -> DataFrame:
+    """The `removed` ranges of each document that has any."""
+    ranges = _merged_ranges(
+        _later_spans(texts, rule),
+        F.min(F.struct("start", "first")).getField("first").alias("opening"),
+        F.max(F.struct("end", "first")).getField("first").alias("closing"),
+    )
+    if rule.passage_words:
+        ranges = materialize(ranges, "ranges")
+        # A longer margin would hold a span, and so be a range of its own.
+        margins = shared_margins(ranges, texts, rule.passage_words)
+        ranges = _merged_ranges(ranges.select(margins.columns).union(margins))
+    removed = F.sort_array(F.collect_list(F.struct("start", "end")))
+    return ranges.groupBy(*DOCUMENT).agg(removed.alias("removed"))
+
+
+def _later_spans(texts: DataFrame, rule: SpanRule) -> DataFrame:
+    """The spans that equal an earlier one, with the place of the `first`."""
 
     def spans_of(batch: pa.RecordBatch) -> dict:
         spans = rule.spans(batch["text"])
         return spans | {name: batch[name].take(spans["row"]) for name in DOCUMENT}
 
     schema = "high bigint, low bigint, order_id bigint, text_hash bigint, start int, end int"
-    spans = map_batches(docs.select(*_document_key(), whole_text()), spans_of, schema)
-    spans = materialize(spans, "spans")
+    spans = materialize(map_batches(texts, spans_of, schema), "spans")
     # Half of the hash is enough to set aside the great majority of spans, which occur once.
     halves = materialize(spans.groupBy("high").count().where("count > 1"), "repeated-halves")
     repeated = materialize(balanced_join(spans, halves, "high", "semi", "count"), "repeated-spans")
     discard(spans, halves)
 
-    place, key = F.struct(*DOCUMENT, "start"), ["high", "low"]
+    place, key = F.struct(*DOCUMENT, "start", "end"), ["high", "low"]
     firsts = repeated.groupBy(key).agg(F.min(place).alias("first"), F.count("*").alias("count"))
     met = balanced_join(repeated, materialize(firsts, "firsts"), key, counted_in="count")
-    return met.where(place != F.col("first"))
+    return met.where(place != F.col("first")).select(*DOCUMENT, "start", "end", "first").distinct()
 
 
-def _merged_ranges(spans: DataFrame) -> DataFrame:
-    """The `removed` ranges of each document, with overlapping spans made one."""
-    in_order = Window.partitionBy(*DOCUMENT).orderBy("start")
+def _merged_ranges(spans: DataFrame, *aggregates: Column) -> DataFrame:
+    """The `start` and `end` of each run of spans that overlap or touch, and `aggregates` of it."""
+    in_order = Window.partitionBy(*DOCUMENT).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.select(*DOCUMENT, "start", "end")
-        .distinct()
-        .withColumn("is_apart", F.col("start") > reached)
+        spans.withColumn("is_apart", F.col("start") > reached)
         .withColumn("range", F.count_if("is_apart").over(in_order))
         .groupBy(*DOCUMENT, "range")
-        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("cut"))
-        .groupBy(*DOCUMENT)
-        .agg(F.sort_array(F.collect_list("cut")).alias("removed"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), *aggregates)
+        .drop("range")
     )
 
 
