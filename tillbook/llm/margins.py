@@ -68,18 +68,22 @@ def _words_beyond(edges: DataFrame, texts: DataFrame, most_words: int) -> DataFr
     run = re.compile(rf"(?:\s*+\S++){{0,{most_words}}}", re.ASCII)
 
     def read(batch: pa.RecordBatch) -> dict:
-        lowered, words = pc.ascii_lower(batch["text"]).to_pylist(), []
-        for text, own_edges in zip(lowered, batch["edges"].to_pylist(), strict=True):
+        columns = [batch[name].to_pylist() for name in (*DOCUMENT, "starts", "ends")]
+        lowered, words = pc.ascii_lower(batch["text"]).to_pylist(), {}
+        for *document, starts, ends, text in zip(*columns, lowered, strict=True):
             backwards = text[::-1]
-            for edge in own_edges:
-                place = edge["place"]
-                outwards = (text, place) if edge["is_end"] else (backwards, len(text) - place)
-                words.append(run.match(*outwards).group())
-        return {"edge": batch["edges"].flatten(), "words": words}
-
-    by_document = edges.groupBy(*(F.col("edge")[name].alias(name) for name in DOCUMENT))
-    wanted = materialize(by_document.agg(F.collect_set("edge").alias("edges")), "wanted-edges")
-    rows = lookup_join(texts, wanted, DOCUMENT).select("text", "edges")
+            for place in starts:
+                words[*document, place, False] = run.match(backwards, len(text) - place).group()
+            for place in ends:
+                words[*document, place, True] = run.match(text, place).group()
+        return {"edge": list(words), "words": list(words.values())}
+
+    def places(is_end: bool) -> Column:
+        return F.collect_set(F.when(F.col("is_end") == is_end, F.col("place")))
+
+    by_document = edges.select("edge.*").groupBy(*DOCUMENT)
+    wanted = by_document.agg(places(False).alias("starts"), places(True).alias("ends"))
+    rows = lookup_join(texts, materialize(wanted, "wanted-edges"), DOCUMENT)
     return map_batches(rows, read, f"edge {EDGE}, words string").where("words != ''").distinct()
 
 
