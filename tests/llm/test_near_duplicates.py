@@ -1,5 +1,6 @@
 """The Jaccard join against comparing every pair."""
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -110,3 +111,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_no_documents(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_a_task_sends_a_hot_key_once_and_loses_no_holder(spark, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    near_copies = [(n, f"{prose(0, 200)} Page {n}") for n in range(41)]
+    docs = documents(spark, near_copies).coalesce(1)
+    keys = [key for row in sketch_join.sign(docs, Similarity()).collect() for key in row["keys"]]
+    assert set(Counter(keys).values()) == {1}
+    lone = documents(spark, [(41, prose(0, 200)), (42, prose(1, 200))])
+    groups = group_near_duplicates(docs.union(lone))
+    assert rows_of(groups, "doc_id", "component_id") == [(n, 0) for n in range(42)] + [(42, 42)]

@@ -10,13 +10,14 @@
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import count_between, map_batches, offsets_of
+from tillbook.llm.batches import count_between, map_batches, map_partitions, offsets_of
 from tillbook.llm.corpus import numbered, text_digest, whole_text
 from tillbook.llm.parity import Similarity, dense_sketch, folded_alike
 from tillbook.operators.skew import balanced_join, lookup_join
@@ -39,27 +40,32 @@ MEMBER_BYTES = 64
 def sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Every row's `doc_id`, text `digest`, `n_shingles` and screening `keys`, stored.
 
-    A key that occurs twice in a batch marks its rows as `is_suspect` at once and is passed on only
-    once, so no key reaches the shuffle more often than there are batches.
+    A key that occurs twice in a batch marks its rows as `is_suspect` at once. It is passed on once,
+    and not again while the following batches keep holding it, so a task sends a hot key only once.
     """
 
-    def signed(batch: pa.RecordBatch) -> dict:
-        sets = list(similarity.shingle_sets(batch["text"]))
-        own = [_screening_keys(shingles, similarity) for shingles in sets]
-        keys, offsets = np.concatenate(own), offsets_of(np.fromiter(map(len, own), np.int64))
-        distinct = np.unique_all(keys)
-        firsts = np.sort(distinct.indices)
-        return {
-            "doc_id": batch["doc_id"],
-            "digest": batch["digest"],
-            "n_shingles": list(map(len, sets)),
-            "is_suspect": count_between(distinct.counts[distinct.inverse_indices] > 1, offsets) > 0,
-            "keys": pa.ListArray.from_arrays(np.searchsorted(firsts, offsets), keys[firsts]),
-        }
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        settled = np.empty(0, np.int64)
+        for batch in batches:
+            sets = list(similarity.shingle_sets(batch["text"]))
+            own = [_screening_keys(shingles, similarity) for shingles in sets]
+            keys, offsets = np.concatenate(own), offsets_of(np.fromiter(map(len, own), np.int64))
+            distinct = np.unique_all(keys)
+            is_settled = np.isin(distinct.values, settled, assume_unique=True)
+            is_shared = is_settled | (distinct.counts > 1)
+            settled = distinct.values[is_shared]
+            firsts = np.sort(distinct.indices[~is_settled])
+            yield {
+                "doc_id": batch["doc_id"],
+                "digest": batch["digest"],
+                "n_shingles": list(map(len, sets)),
+                "is_suspect": count_between(is_shared[distinct.inverse_indices], offsets) > 0,
+                "keys": pa.ListArray.from_arrays(np.searchsorted(firsts, offsets), keys[firsts]),
+            }
 
     schema = """doc_id bigint, digest binary, n_shingles bigint,
         is_suspect boolean, keys array<bigint>"""
-    rows = map_batches(docs.select("doc_id", text_digest(), whole_text()), signed, schema)
+    rows = map_partitions(docs.select("doc_id", text_digest(), whole_text()), signed, schema)
     return numbered(rows, "row", "signed")
 
 
