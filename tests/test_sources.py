@@ -1,9 +1,11 @@
 """Finding source tables, loading dumps, and keeping stored tables whole."""
 
+import gzip
 import json
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -107,6 +109,47 @@ def test_dumps_load_unchanged_and_once_with_broken_lines_set_aside(spark, awkwar
     assert rows_of(profile.where("lines_rejected > 0"), "source") == [("raw_orders",)]
 
 
+@pytest.fixture
+def gzipped_orders(tmp_path):
+    # Made up: a cut-off record ahead of three whole ones, one of which is repeated.
+    lines = ['{"id": 9, "fina', *(json.dumps(order(number), default=str) for number in (1, 2, 2))]
+    folder = tmp_path / "dumps" / "raw_orders"
+    folder.mkdir(parents=True)
+    (folder / "sync.jsonl.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    return str(folder.parent)
+
+
+def test_gzipped_dumps_load_once_into_compact_tables(spark, gzipped_orders, target):
+    zone = RawZone(spark, target, ["raw_orders"])
+    for _ in range(2):
+        zone.load(gzipped_orders)
+    assert rows_of(zone.table("raw_orders"), "id") == [(1,), (2,), (2,)]
+    assert rows_of(zone.quarantine(), "source", "text") == [("raw_orders", '{"id": 9, "fina')]
+    stored = map(pq.read_metadata, Path(target).rglob("*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in stored} == {"ZSTD"}
+
+
+def test_a_load_writes_lines_as_they_come_without_sorting(spark, gzipped_orders, target):
+    settings = spark.conf.getAll
+    RawZone(spark, target, ["raw_orders"]).load(gzipped_orders)
+    # The sink lists a task's files in the order it opened them; a sort would put `loaded` first.
+    _, *log = Path(target, "raw_orders", "_spark_metadata", "0").read_text().splitlines()
+    opened = [Path(json.loads(entry)["path"]).parent.name for entry in log]
+    assert opened == ["outcome=rejected", "outcome=loaded"]
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("own", [{}, {"spark.sql.maxConcurrentOutputFileWriters": "7"}])
+def test_a_failed_load_leaves_the_settings_of_the_session_alone(spark, tmp_path, target, own):
+    session = spark.newSession()
+    for name, value in own.items():
+        session.conf.set(name, value)
+    settings = session.conf.getAll
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        RawZone(session, target, ["raw_orders"]).load(str(tmp_path / "absent"))
+    assert session.conf.getAll == settings
+
+
 def test_clean_and_quarantined_rows_together_are_the_input(spark, awkward, target):
     quarantine.raw_value_quarantine(spark, awkward, target)
     clean = quarantine.clean_sources(spark, awkward, target)

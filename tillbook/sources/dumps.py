@@ -1,6 +1,7 @@
 """Loads the JSON-lines files that a connector drops into typed raw tables."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ from tillbook.sources.warehouse import Target, Warehouse
 
 BROKEN_LINE, BROKEN_FILE, OUTCOME = "broken_line", "broken_file", "outcome"
 
+# A task starts to sort its rows once it has this many files open: one more than there are outcomes.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = "3"
+
 
 class RawZone:
     """One raw table per source, and beside each the quarantine of its broken lines.
@@ -35,8 +40,9 @@ class RawZone:
         self.tables = tables
 
     def load(self, dumps: str) -> None:
-        """Load the files under `<dumps>/<table>/` that no earlier run has loaded."""
-        side_by_side(self.spark, lambda name: self._load(name, f"{dumps}/{name}"), self.tables)
+        """Load the files under `<dumps>/<table>/`, plain or `.gz`, that no earlier run loaded."""
+        with _writing_unsorted(self.spark):
+            side_by_side(self.spark, lambda name: self._load(name, f"{dumps}/{name}"), self.tables)
 
     def table(self, name: str) -> DataFrame:
         """The records loaded so far."""
@@ -67,6 +73,7 @@ class RawZone:
             F.when(broken, "rejected").otherwise("loaded").alias(OUTCOME),
         )
         writer = routed.writeStream.partitionBy(OUTCOME).trigger(availableNow=True)
+        writer = writer.option("compression", "zstd")
         checkpoint = self.warehouse.stream_checkpoint(name)
         writer.start(self._path(name), "parquet", checkpointLocation=checkpoint).awaitTermination()
 
@@ -96,6 +103,22 @@ class RawZone:
         )
 
 
+@contextmanager
+def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Write each row straight to its outcome's file, unless the session has a setting of its own.
+
+    By default Spark first sorts all of a task's rows by outcome, and a large task spills them.
+    """
+    unset = spark.conf.get(OPEN_FILES_SETTING, None) is None
+    if unset:
+        spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(OPEN_FILES_SETTING)
+
+
 def _with_text(schema: StructType, *names: str) -> StructType:
     wider = StructType(list(schema))
     for name in names:
