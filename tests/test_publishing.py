@@ -49,6 +49,39 @@ def test_views_follow_their_source_and_tables_wait_for_the_next_build(spark, tab
     assert counts() == (2, 2) and spark.table("live.own").count() == 1
 
 
+def test_publishing_runs_no_more_jobs_than_its_build(spark, tables, tmp_path):
+    folder, context = tables(raw_orders=[order(1, lines=[line("a")])]), spark.sparkContext
+
+    def jobs_of(group, run) -> int:
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            run()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    # Adaptive execution would vary the number of jobs with the order in which stages end.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    warehouse = Warehouse(session, tmp_path / "reports", "lean")
+    published = jobs_of("publish", lambda: runs.catalog_publish(session, folder, schema="lean"))
+    assert 0 < published <= jobs_of("build", Build(session, folder, warehouse).run)
+
+
+def test_counts_are_of_the_rows_at_the_time_of_the_build(spark, tables, tmp_path):
+    orders = [order(1, lines=[line("a"), line(None)])] * 2 + [order(None, line_items=None)]
+    given, place = Sources(spark, tables(raw_orders=orders)), str(tmp_path / "orders")
+    given["raw_orders"].write.parquet(place)
+    counts = runs.full_build(spark, given.replacing(raw_orders=place))
+    given["raw_orders"].write.parquet(place, "append")
+
+    filled = {"stg_orders": 3, "stg_line_items": 4, "daily_pnl": 1, "monthly_pnl": 2}
+    assert counts.collect() == [
+        (name, model.materialization, filled.get(name, 0)) for name, model in MODELS.items()
+    ]
+
+
 def test_a_view_needs_no_storage(spark, empty):
     with patch("tillbook.runtime.shared_folder", side_effect=RuntimeError):
         assert publish.stg_orders(spark, empty).isEmpty()

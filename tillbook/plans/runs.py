Count a build's rows only when the counts are read

Symptom: catalog_publish read its raw tables again after the build had ended, even if the caller never looked at the returned row counts.
Evidence: On ten times sf0.1, ten count queries took 11 of 73 scans and 2.0 of 15.9 million rows read, and parsed all order and refund lines once more.
Fix: full_build and catalog_publish return the same counts as a plan, which runs when it is read. Views, tables, tests and the dictionary are still complete on return.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1511 -> 1237 s, shuffle 0.14 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 4.30 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 7163 -> 4987 s, shuffle 1.09 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 27.47 -> 25.70 GB, longest task 59 -> 30 s, peak JVM execution memory of a task 220 -> 220 MB; with hot keys, at 1 GB of input CPU 1580 -> 1210 s, shuffle 0.14 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 4.29 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -30,11 +30,10 @@ def full_build(
     """Publish all six staging views and replace all four report tables; count the rows of each.
 
     Failed data tests are reported and undo nothing. The description of every source, model and
-    column is stored beside the tables, as `data_dictionary`.
+    column is stored beside the tables, as `data_dictionary`. The build is complete on return.
+    Counting a view reads its source again, so that waits until the result is read.
     """
-    counts = _row_counts(Build(spark, source, target, settings).run(), MODELS)
-    rows = [(name, MODELS[name].materialization, count) for name, count in counts.items()]
-    return small_frame(spark, rows, "model string, materialization string, row_count bigint")
+    return _row_counts(Build(spark, source, target, settings).run(), MODELS)
 
 
 def catalog_publish(
@@ -86,7 +85,7 @@ def resume_build(spark: SparkSession, source: Source, target: Target) -> DataFra
     """Complete a build that stopped midway; show which run finished each report table."""
     build = Build(spark, source, target).resume()
     counts = _row_counts(build, [name for name in TABLES if build.warehouse[name].exists()])
-    rows = [(name, build.finished_in_run(name), count) for name, count in counts.items()]
+    rows = [(name, build.finished_in_run(name), count) for name, _, count in counts.collect()]
     return small_frame(spark, rows, "model string, finished_in_run int, row_count bigint")
 
 
@@ -140,7 +139,7 @@ def summary(build: Build) -> DataFrame:
     """The status, test failures and row count of each model in a build; null where skipped."""
     built = {name: outcome for name, outcome in build.outcomes.items() if outcome.status != SKIPPED}
     failures = {name: sum(outcome.failures.values()) for name, outcome in built.items()}
-    counts = _row_counts(build, built)
+    counts = {name: count for name, _, count in _row_counts(build, built).collect()}
     rows = [
         (name, build.outcomes[name].status, failures.get(name), counts.get(name))
         for name in MODELS
@@ -162,6 +161,15 @@ def _not_stored(warehouse: Warehouse, tables: Iterable[str]) -> list[str]:
     return [name for name in tables if not warehouse[name].exists()]
 
 
-def _row_counts(build: Build, names: Iterable[str]) -> dict[str, int]:
-    names = list(names)
-    return dict(zip(names, side_by_side(build.spark, lambda name: build.read(name).count(), names)))
+def _row_counts(build: Build, names: Iterable[str]) -> DataFrame:
+    """The `row_count` of each named model, over the files that it consists of now."""
+
+    def counted(name: str) -> DataFrame:
+        return build.read(name).select(
+            F.lit(name).alias("model"),
+            F.lit(MODELS[name].materialization).alias("materialization"),
+            F.count("*").alias("row_count"),
+        )
+
+    schema = "model string, materialization string, row_count bigint"
+    return stacked(small_frame(build.spark, [], schema), *map(counted, names))
