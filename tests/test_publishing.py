@@ -1,5 +1,6 @@
 """What others see of a build: its catalog views, its dictionary and its changes."""
 
+from decimal import Decimal
 from unittest.mock import patch
 
 import pytest
@@ -13,6 +14,7 @@ from tillbook.quality.json_fields import json_field_inventory
 from tillbook.settings import Settings
 from tillbook.sources.catalog import Sources
 from tillbook.sources.warehouse import Warehouse
+from tillbook.staging import catalog_views
 from tillbook.staging.readability import UnreadableValues
 
 # Made up: texts that begin with a good JSON value and then go on.
@@ -82,6 +84,32 @@ def test_counts_are_of_the_rows_at_the_time_of_the_build(spark, tables, tmp_path
     ]
 
 
+def test_a_view_does_not_take_an_array_of_objects_apart(spark, tables):
+    orders = [order(1, lines=[line("a"), line("é", 2, tax_lines=[{"rate": 0.16}])]), order(2)]
+    sources = Sources(spark, tables(raw_orders=orders))
+    with patch.object(catalog_views, "_spaced", return_value="string(raise_error('parsed again'))"):
+        query = catalog_views.view_query("stg_line_items", sources)
+    assert rows_of(spark.sql(query), "sku", "units") == [("a", 1), ("é", 2)]
+
+
+def test_a_view_keeps_odd_lines_and_drops_broken_documents(spark, tables):
+    # Made up: arrays with odd elements and names, then texts that are not one JSON array.
+    texts = [
+        '[7,null,{},"{\\"sku\\":\\"x\\"}",{"sku":"a"}]',
+        '[{"sk\\u0075":"b","price":"x"}]',
+        '[{"sku":"x","sku":"c","price":12345678901234.5678}]',
+        *(None, "", '{"sku":"x"}', LINES_AND_MORE, '[{"sku":"\\x"}]', '[{"sku":"\t}]},null]"}]'),
+    ]
+    folder = tables(raw_orders=[order(n, line_items=text) for n, text in enumerate(texts)])
+    lines = spark.sql(catalog_views.view_query("stg_line_items", Sources(spark, folder)))
+    assert rows_of(lines, "order_id", "sku", "unit_price") == [
+        *[(0, None, None)] * 4,
+        (0, "a", None),
+        (1, "b", None),
+        (2, "c", Decimal("12345678901234.5678")),
+    ]
+
+
 def test_a_view_needs_no_storage(spark, empty):
     with patch("tillbook.runtime.shared_folder", side_effect=RuntimeError):
         assert publish.stg_orders(spark, empty).isEmpty()

Parse a JSON array once in the published staging views

Symptom: Reading the views that catalog_publish creates cost more than building the reports, and every dashboard query paid it again.
Evidence: On ten times sf0.1, the two readings of stg_line_items took 50 of 108 JVM CPU seconds. Each array was validated four times and split twice, and then each element was parsed again.
Fix: An array of objects is validated and then parsed straight into structs. Any text on which the parser reports a fault goes element by element as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1511 -> 1237 s, shuffle 0.14 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 4.30 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 7163 -> 4987 s, shuffle 1.09 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 27.47 -> 25.70 GB, longest task 59 -> 30 s, peak JVM execution memory of a task 220 -> 220 MB; with hot keys, at 1 GB of input CPU 1580 -> 1210 s, shuffle 0.14 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 4.29 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -1,7 +1,7 @@
 """The staging views as Spark SQL.
 
 A catalog keeps a view as text, which sessions without this library must be able to run, so these
-statements repeat the staging functions without their shortcuts. Tests hold the two to equal rows.
+statements repeat the staging functions with fewer shortcuts. Tests hold the two to equal rows.
 """
 
 from tillbook.functions.dates import BUSINESS_DAY_OFFSET
@@ -15,6 +15,11 @@ from tillbook.staging import marketplace, social, storefront
 
 VALID_ORDER = f"cancelled_at IS NULL AND financial_status IN {storefront.PAID_STATES}"
 
+JSON_OPTIONS = ", ".join(quoted(word) for option in STANDARD_JSON.items() for word in option)
+
+# The start of a JSON escape that can spell a lower-case letter or an underscore.
+ESCAPED_LETTER = r"\\u00[5-7]"
+
 
 def view_query(name: str, sources: Sources) -> str:
     """The statement of a staging view. Raises `MissingSource` if a source is only a DataFrame."""
@@ -138,25 +143,43 @@ def _purchases(column: str) -> str:
 
 
 def _elements(column: str, *fields: str) -> str:
+    """An array of objects is parsed in one go, and anything else element by element."""
     element = f"struct<{', '.join(f'{name}: string' for name in fields)}>"
     items, probes = (_parsed(text, "array<string>", *fields) for text in (column, _spaced(column)))
-    return f"""zip_with({items}, {probes},
-        (item, probe) -> if({_is_object("probe")}, from_json(item, '{element}'), NULL))"""
+    return f"""coalesce({_objects(column, element, *fields)}, zip_with({items}, {probes},
+        (item, probe) -> if({_is_object("probe")}, from_json(item, '{element}'), NULL)))"""
+
+
+def _objects(text: str, element: str, *numbers: str) -> str:
+    """An array of objects; null if the parser meets any fault or a name may hide in an escape."""
+    parsed = f"""from_json('{{"document":' || {_quote_fractions(text, *numbers)} || '}}',
+        'struct<document: array<{element}>, fault: string>',
+        map({JSON_OPTIONS}, 'columnNameOfCorruptRecord', 'fault'))"""
+    return f"""if({text} NOT RLIKE {quoted(ESCAPED_LETTER)} AND {_is_one_value(text)},
+        get(filter(array({parsed}), parsed -> parsed.fault IS NULL), 0).document, NULL)"""
 
 
 def _parsed(text: str, data_type: str, *numbers: str) -> str:
     """One whole JSON value, in which the fields named as `numbers` keep all their digits."""
-    fraction = quoted(rf'"({"|".join(numbers)})"\s*:\s*({BARE_FRACTION})')
-    options = ", ".join(quoted(word) for option in STANDARD_JSON.items() for word in option)
-    return f"""if(
-        json_array_length('[' || {text} || ']') = 1
-            AND json_array_length('[' || {text} || ',0]') = 2,
+    return f"""if({_is_one_value(text)},
         try_element_at(from_json(
-            '[{{"document":' || regexp_replace({text}, {fraction}, '"$1":"$2"') || '}},null]',
-            'array<struct<document: {data_type}>>', map({options})), -2).document,
+            '[{{"document":' || {_quote_fractions(text, *numbers)} || '}},null]',
+            'array<struct<document: {data_type}>>', map({JSON_OPTIONS})), -2).document,
         NULL)"""
 
 
+def _is_one_value(text: str) -> str:
+    """An array that closes only at its end cannot have a tail, which spares the second pass."""
+    closes_only_at_end = f"startswith({text}, '[') AND instr({text}, ']') = length({text})"
+    return f"""json_array_length('[' || {text} || ']') = 1
+        AND ({closes_only_at_end} OR json_array_length('[' || {text} || ',0]') = 2)"""
+
+
+def _quote_fractions(text: str, *names: str) -> str:
+    fraction = quoted(rf'"({"|".join(names)})"\s*:\s*({BARE_FRACTION})')
+    return f"""regexp_replace({text}, {fraction}, '"$1":"$2"')"""
+
+
 def _spaced(text: str) -> str:
     return f"replace({text}, '{{', '{{ ')"
 
