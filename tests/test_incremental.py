@@ -104,6 +104,24 @@ def test_a_merge_touches_only_the_days_that_an_order_leaves_and_enters(spark, ta
     assert compared == {1, 2, 4}
 
 
+def test_a_first_load_goes_straight_into_the_table(spark, tables, target):
+    rows = [order(1, on=1), *[order(1, on=2, version=1)] * 2, order(2, on=None), order(None, on=3)]
+    orders = syncs.merged_orders(Warehouse(spark, target)["orders"])
+    with patch.object(merging, "materialize", side_effect=AssertionError("stored twice")):
+        orders.merge(Sources(spark, tables(raw_orders=rows))["raw_orders"])
+    assert rows_of(orders.table.read(), "id", "created_at") == [(1, noon(2)), (2, None)]
+    assert sorted(orders.days_changed_since(0)) == [str(day(2)), "undated"]
+
+
+def test_days_that_gain_a_row_or_lose_their_last_count_as_changed(spark, tables, target):
+    orders = syncs.merged_orders(Warehouse(spark, target)["orders"])
+    first = [order(n, on=n) for n in (1, 2, 3)]
+    for batch in ([], first, [order(1, on=4, version=1)], [order(5, on=2)], []):
+        orders.merge(Sources(spark, tables(raw_orders=batch))["raw_orders"])
+    for version, days in {1: (1, 2, 3, 4), 2: (1, 2, 4), 3: (2,), 4: ()}.items():
+        assert sorted(orders.days_changed_since(version)) == [str(day(n)) for n in days]
+
+
 def test_replayed_rows_rewrite_nothing(spark, tables, target):
     current = [order(1, version=2), order(2, version=2)]
     replays = [order(1, status="pending", version=1) | {EXTRACTED_AT: noon(600)}, current[1]]

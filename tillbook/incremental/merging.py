@@ -21,7 +21,7 @@ class MergedTable:
 
     The newest row wins however the rows are batched, ordered or repeated, so a batch may safely
     be merged again. Only the batch and the stored rows of its keys are compared, and only the days
-    that lose a row are rewritten. A merge notes which days it changed, so that tables built from
+    that lose a row are rewritten. It knows which days each merge changed, so that tables built from
     this one can recompute just those.
 
     Attributes:
@@ -37,22 +37,24 @@ class MergedTable:
     @temporary_tables()
     def merge(self, batch: DataFrame, **notes: Any) -> None:
         """Insert or update the batch's rows. Rows with a null in the key are left out."""
-        changes = materialize(newest(batch.dropna(subset=list(self.key)), self.key), "arrivals")
+        changes = newest(batch.dropna(subset=list(self.key)), self.key)
         losing, carried = set(), None
         if self.table.exists():
-            changes = materialize(self._winning(changes), "changes")
+            changes = materialize(self._winning(materialize(changes, "arrivals")), "changes")
             losing = days_named(changes.dropna(subset="replaces_on"), "replaces_on")
             carried = lookup_join(self.table.read(losing), self._keys(changes), self.key, "anti")
 
-        changed, number = losing | days_named(changes, self.day), self.table.latest().number + 1
-        notes["changed_in"] = self.table.note("changed_in", {}) | dict.fromkeys(changed, number)
+        # A day that gains a row shows in the table's folders; one that loses its last would not.
+        number = self.table.latest().number + 1
+        notes["changed_in"] = self.table.note("changed_in", {}) | dict.fromkeys(losing, number)
         rows = changes.select(batch.columns)
         self.table.replace_partitions(losing, rows, day_name(self.day), carried, **notes)
 
     def days_changed_since(self, version: int) -> list[str]:
         """The names of the days that a row entered, left or changed on after the given version."""
-        changed_in = self.table.note("changed_in", {})
-        return [day for day, number in changed_in.items() if number > version]
+        latest = self.table.latest()
+        noted = {day for day, at in latest.notes.get("changed_in", {}).items() if at > version}
+        return sorted(noted | latest.written_since(version))
 
     def read_months(self, months: set[str]) -> DataFrame:
         """The stored rows of all days in the named months."""

@@ -43,6 +43,14 @@ class Version:
         """The top-level data folders that this version reads from."""
         return {path.split("/")[0] for paths in self.folders.values() for path in paths}
 
+    def written_since(self, number: int) -> set[str]:
+        """The partitions that have a folder, named `v<version>-...`, from a later version."""
+        return {
+            partition
+            for partition, paths in self.folders.items()
+            if any(int(path.partition("-")[0].removeprefix("v")) > number for path in paths)
+        }
+
 
 class StoredTable:
     """A table in a folder of its own.
