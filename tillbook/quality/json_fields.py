Walk JSON documents that differ only in their values once

Symptom: json_field_inventory spent nine tenths of its CPU in the Python workers.
Evidence: On ten times sf0.1, Python took 735 of 803 CPU seconds a GB. Every value of every document got its path built and its tally updated, although most documents have the same fields and types.
Fix: Arrow blanks out the fields' texts and numbers and groups each batch by what is left. Each distinct outline is walked once and counted for all its rows; names, types and faults stay as they are.
Effect: at 1 GB of input CPU 924 -> 258 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 54 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4868 -> 985 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 85 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 923 -> 250 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 54 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,13 +35,20 @@ TALLY = ("occurrences", "row_count", "first_seen", "last_seen")
 SCHEMA = """source string, column_name string, path string, json_type string,
     occurrences bigint, row_count bigint, first_seen timestamp_ntz, last_seen timestamp_ntz"""
 
+# A field's text or number. Neither pattern can match inside a string of valid JSON: the text starts
+# with a character that never follows a closing quote, and a quote after a word never opens one.
+ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
+TEXT_VALUE = rf': *"(?:[^"\\\x00-\x20,:\]}}]|{ESCAPE})(?:[^"\\\x00-\x1f]|{ESCAPE})*"'
+NUMBER_VALUE = r'\b": *-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?'
+
 
 def json_field_inventory(spark: SparkSession, source: Source) -> DataFrame:
     """List each path and type in the raw JSON columns, with how often and when it was delivered.
 
     A path is `$` for the document, with `.name` for a field and `[]` for an array's elements. A
     text that is not exactly one JSON value counts as `$` of type `malformed`. No schema is assumed,
-    so documents are walked in Python; each batch is tallied before anything is shuffled.
+    so documents are walked in Python, once for all in a batch that differ only in their values.
+    Each batch is tallied before anything is shuffled.
     """
     sources = Sources.of(spark, source)
     documents = [
@@ -76,11 +84,12 @@ def value_counts(document: str) -> Counter[tuple[str, str]]:
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tallies = {}
-        for table, column, document, time in zip(*batch.to_pydict().values(), strict=True):
-            for (path, kind), count in value_counts(document).items():
+        for table, column, outline, copies, since, until in _distinct_outlines(batch):
+            for (path, kind), count in value_counts(outline).items():
                 key = table, column, path, kind
-                values, rows, first, last = tallies.get(key, (0, 0, time, time))
-                tallies[key] = values + count, rows + 1, min(first, time), max(last, time)
+                values, rows, first, last = tallies.get(key, (0, 0, since, until))
+                first, last = min(first, since), max(last, until)
+                tallies[key] = values + count * copies, rows + copies, first, last
         # An escape can spell half a character, which no string column can hold.
         records = [
             (table, column, path.encode(errors="replace").decode(), kind, *tally)
@@ -90,6 +99,23 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(list(zip(*records, strict=True)), [*FIELD, *TALLY])
 
 
+def _distinct_outlines(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Each source, column and outline in a batch, with its rows and their first and last time."""
+    key = ["source", "column_name", "outline"]
+    rows = pa.table(batch).append_column("outline", _outlines(batch["document"]))
+    totals = [([], "count_all"), (EXTRACTED_AT, "min"), (EXTRACTED_AT, "max")]
+    groups = rows.group_by(key, use_threads=False).aggregate(totals)
+    names = [*key, "count_all", f"{EXTRACTED_AT}_min", f"{EXTRACTED_AT}_max"]
+    return zip(*(groups[name].to_pylist() for name in names), strict=True)
+
+
+def _outlines(documents: pa.Array) -> pa.Array:
+    """The documents with their fields' values blanked out. Names, types and faults all stay."""
+    without_texts = pc.replace_substring_regex(documents, TEXT_VALUE, ':"x"')
+    # The space keeps the rest of a broken number, such as 1.2.3, from making a good one.
+    return pc.replace_substring_regex(without_texts, NUMBER_VALUE, '":0 ')
+
+
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
