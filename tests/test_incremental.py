@@ -122,6 +122,31 @@ def test_days_that_gain_a_row_or_lose_their_last_count_as_changed(spark, tables,
         assert sorted(orders.days_changed_since(version)) == [str(day(n)) for n in days]
 
 
+def test_different_versions_are_compared_without_reading_stored_documents(spark, tables, target):
+    folder = tables(raw_orders=[order(1)], raw_order_updates=[order(1, on=2, version=1), order(2)])
+    sources = Sources(spark, folder)
+    orders = syncs.merged_orders(Warehouse(spark, target)["orders"])
+    orders.merge(sources["raw_orders"])
+    with patch.object(merging, "lookup_join", wraps=merging.lookup_join) as join:
+        orders.merge(sources["raw_order_updates"])
+    (looked_up,) = [call.args[0] for call in join.call_args_list if call.args[3] == "semi"]
+    assert "line_items" not in looked_up.columns
+    assert rows_of(orders.table.read(), "id", "created_at") == [(1, noon(2)), (2, noon(1))]
+
+
+def test_the_greatest_row_wins_between_equal_or_missing_update_times(spark, tables, target):
+    untimed = {"updated_at": None}
+    bare = {"id": 6, "updated_at": noon(400), EXTRACTED_AT: noon(401)}
+    stored = [order(n, on=2) for n in (1, 2, 3, 5, 6, 7)] + [order(4, on=None, **untimed)]
+    ties = [order(1, on=3), order(2, on=1), order(3, on=2), order(4, on=4, **untimed), bare]
+    others = [order(5, on=5, version=9, **untimed), order(7, on=1, version=1), order(None)]
+    orders = syncs.merged_orders(Warehouse(spark, target)["orders"])
+    for batch in (stored, (ties + others) * 2):
+        orders.merge(Sources(spark, tables(raw_orders=batch))["raw_orders"])
+    days = {1: 3, 2: 2, 3: 2, 4: 4, 5: 2, 6: 2, 7: 1}
+    assert rows_of(orders.table.read(), "id", "created_at") == [(n, noon(days[n])) for n in days]
+
+
 def test_replayed_rows_rewrite_nothing(spark, tables, target):
     current = [order(1, version=2), order(2, version=2)]
     replays = [order(1, status="pending", version=1) | {EXTRACTED_AT: noon(600)}, current[1]]

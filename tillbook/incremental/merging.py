@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import day_name, days_named, month_names
 from tillbook.operators.frames import near_values, stacked
 from tillbook.operators.skew import lookup_join
-from tillbook.operators.versions import newest
+from tillbook.operators.versions import VERSION_COLUMNS, newest
 from tillbook.runtime import materialize, temporary_tables
 from tillbook.sources.warehouse import StoredTable
 
@@ -40,8 +40,8 @@ class MergedTable:
         changes = newest(batch.dropna(subset=list(self.key)), self.key)
         losing, carried = set(), None
         if self.table.exists():
-            changes = materialize(self._winning(materialize(changes, "arrivals")), "changes")
-            losing = days_named(changes.dropna(subset="replaces_on"), "replaces_on")
+            changes = self._changes(materialize(changes, "arrivals"))
+            losing = self._days_holding(changes)
             carried = lookup_join(self.table.read(losing), self._keys(changes), self.key, "anti")
 
         # A day that gains a row shows in the table's folders; one that loses its last would not.
@@ -61,22 +61,41 @@ class MergedTable:
         days = self.table.latest().folders
         return self.table.read({day for day in days if month_names([day]) <= months})
 
-    def _winning(self, arrivals: DataFrame) -> DataFrame:
-        """The arrivals that are new or beat their stored row, whose day is then `replaces_on`."""
-        holding = self.table.read(self._days_holding(arrivals))
-        stored = lookup_join(holding, self._keys(arrivals), self.key, "semi")
-        # As the last column, it also lets the stored row win against an equal one.
-        rivals = stacked(arrivals, stored.withColumn("stored_on", day_name(self.day)))
-        winners = newest(rivals, self.key, replaces_on=F.max("stored_on"))
-        return winners.where(F.col("stored_on").isNull())
-
-    def _days_holding(self, arrivals: DataFrame) -> set[str]:
-        """The stored days that can hold an arrival's key. Only keys and dates are read for it."""
+    def _changes(self, arrivals: DataFrame) -> DataFrame:
+        """The arrivals that are new or beat their stored row, whose day is then `replaces_on`.
+
+        Looking up a key's day also reads its version times, and these decide unless they are equal.
+        Only for such a tie are whole stored rows read.
+        """
         if self.day_is_in_key:
-            return days_named(arrivals, self.day)
-        near = self.table.read().where(near_values(arrivals, self.key[0]))
-        dated = near.select(*self.key, self.day.alias("day"))
-        return days_named(lookup_join(dated, self._keys(arrivals), self.key, "semi"), "day")
+            return self._winning(arrivals, self._stored(days_named(arrivals, self.day)))
+        near = self._stored().where(near_values(arrivals, self.key[0]))
+        changes = self._winning(arrivals, near.select(*self.key, *_versions(near), "stored_on"))
+        tied = changes.where("is_tied")
+        if days := self._days_holding(tied):
+            settled = self._winning(tied.select(arrivals.columns), self._stored(days))
+            return stacked(changes.where(~F.col("is_tied")), settled)
+        return changes
+
+    def _winning(self, arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+        """The arrivals that no stored row beats or equals. Columns that it lacks count as null."""
+        # As the last column, `stored_on` also lets the stored row win against an equal one.
+        rivals = stacked(arrivals, lookup_join(stored, self._keys(arrivals), self.key, "semi"))
+        version = F.struct(*_versions(rivals))
+        is_tied = (F.count("*") > 1) & (F.min(version) == F.max(version))
+        winners = newest(rivals, self.key, replaces_on=F.max("stored_on"), is_tied=is_tied)
+        return materialize(winners.where(F.col("stored_on").isNull()), "changes")
+
+    def _stored(self, days: set[str] | None = None) -> DataFrame:
+        return self.table.read(days).withColumn("stored_on", day_name(self.day))
+
+    def _days_holding(self, changes: DataFrame) -> set[str]:
+        """The stored days that hold a row which one of the changes would replace."""
+        return days_named(changes.dropna(subset="replaces_on"), "replaces_on")
 
     def _keys(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.key)
+
+
+def _versions(rows: DataFrame) -> list[str]:
+    return [name for name in VERSION_COLUMNS if name in rows.columns]
